@@ -20,6 +20,11 @@ def normalized_phone(phone: str) -> str:
     return f"replace({phone}, ' ', '')"
 
 
+def is_real_phone(phone: str) -> str:
+    """Whether a phone without spaces is a plus and digits, and not the all-zero placeholder."""
+    return rf"{phone} RLIKE r'^\+0*+[1-9][0-9]*+\z'"
+
+
 def phone_digits(phone: str) -> str:
     """Only the ASCII digits of the phone."""
     return f"regexp_replace({phone}, '[^0-9]+', '')"

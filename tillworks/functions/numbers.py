@@ -15,23 +15,17 @@ def parse_integer(text: str) -> str:
 def parse_number(text: str) -> str:
     """The double nearest to a decimal or scientific number below 10^20 in size, else null."""
     value = f"try_cast({text} AS double)"
-    return f"if(abs({value}) < 1e20 AND {text} RLIKE r'{_NUMBER_PATTERN}', {value}, NULL)"
+    return f"if({text} RLIKE r'{_NUMBER_PATTERN}' AND abs({value}) < 1e20, {value}, NULL)"
 
 
-def shortest_decimal(number: str) -> str:
-    """The shortest decimal form of a double, rounded half up to 18 places.
+def shortest_spelling(number: str) -> str:
+    """The text with the fewest digits that reads back as the same double.
 
-    Whole cents, the usual case, are converted by arithmetic. Very large values are printed with
-    ever more digits until they read back, because some JVMs print them longer than necessary.
+    Very large values are tried with ever more digits, as some JVMs print them longer than needed.
     """
-    cents = f"rint({number} * 100)"
     short, medium, full = (f"format_string('%.{digits}g', {number})" for digits in (15, 16, 17))
-    printed = f"""
-        CASE WHEN double({short}) = {number} THEN {short}
-             WHEN double({medium}) = {number} THEN {medium}
-             ELSE {full} END"""
     return f"""
-        CASE WHEN abs({number}) < 1e13 AND {cents} / 100 = {number}
-                  THEN cast(bigint({cents}) * 0.01 AS {DECIMAL})
-             WHEN abs({number}) >= 1e15 THEN cast({printed} AS {DECIMAL})
-             ELSE cast({number} AS {DECIMAL}) END"""
+        CASE WHEN {number} IS NULL OR abs({number}) < 1e15 THEN string({number})
+             WHEN try_cast({short} AS double) = {number} THEN {short}
+             WHEN try_cast({medium} AS double) = {number} THEN {medium}
+             ELSE {full} END"""

@@ -25,9 +25,14 @@ def micros_in(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def duration(length: timedelta) -> str:
+    """``length`` as the text that windows, watermarks and triggers take."""
+    return f"{micros_in(length)} microseconds"
+
+
 def interval(length: timedelta) -> str:
     """``length`` as a literal."""
-    return f"INTERVAL {micros_in(length)} MICROSECONDS"
+    return f"INTERVAL {duration(length)}"
 
 
 def micros_between(start: str, end: str) -> str:

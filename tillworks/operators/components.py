@@ -6,6 +6,8 @@ Brand and Todor, "In-database connected component analysis", 2020). Once the cou
 edges is within the task limit, they are labelled in memory.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -37,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: list[str]) -> DataFrame:
+def relabel(
+    rows: DataFrame, column: str, labels: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace each node in ``column`` by its component; a node without a label stands for itself."""
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
     joined = join_dimension(rows, renamed, [column], "left", spread_by)

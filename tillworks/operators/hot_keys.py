@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tillworks.functions.sql import comma_list, named, quoted
+from tillworks.operators.sizes import fits_broadcast, shuffle_partitions
 from tillworks.settings import HOT_KEY_ROWS
 
 DRAWS_PER_PARTITION = 8
@@ -66,12 +67,13 @@ def find_hot_keys(
     """The keys that hold many rows, with the ``keep`` columns of the rows drawn from each.
 
     ``row_id`` names columns that tell rows apart. Rows are picked by its hash, so the draw is
-    repeatable, and where it is a raw column only the picked lines are parsed.
+    repeatable, and where it is a raw column only the picked lines are parsed. A table that every
+    executor could hold whole has no hot keys and is not even looked at.
     """
-    spark = rows.sparkSession
-    least_rows = HOT_KEY_ROWS.get(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lots = min(DRAWS_PER_PARTITION * partitions, MAX_DRAWS)
+    if fits_broadcast(rows):
+        return HotKeys(tuple(keys), {})
+    least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
+    lots = min(DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_DRAWS)
     stride = max(1, least_rows // _EVIDENCE_ROWS)
 
     ticket = f"xxhash64({comma_list(row_id)})"

@@ -7,17 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.sql import comma_list
 from tillworks.operators.hot_keys import HotKeys, find_hot_keys
-from tillworks.settings import BROADCAST_BYTES
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the broadcast limit.
-
-    The size is the one Spark derives from the bytes of the files behind ``rows``. Filters and
-    aggregates get no credit, and a source of unknown size never fits.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= BROADCAST_BYTES.get(rows.sparkSession)
+from tillworks.operators.sizes import fits_broadcast
 
 
 def join_dimension(
@@ -27,39 +17,33 @@ def join_dimension(
     how: str = "inner",
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``facts`` to a dimension with few rows per key: inner, left, semi or anti.
+    """Join ``facts`` to a dimension with few rows per key: inner, left, right, semi or anti.
 
     A dimension that fits the broadcast limit is broadcast, and the facts stay where they are. A
-    larger one is joined by a shuffle. Where one key may hold many facts, ``spread_by`` names the
-    columns that tell them apart: the facts of each hot key are then salted over as many tasks as
-    the key deserves, and only those keys' dimension rows are copied.
+    larger one, and that of a right join, is joined by a shuffle. Where one key may hold many facts,
+    ``spread_by`` names the columns that tell them apart, and the shuffle is salted.
     """
-    if fits_broadcast(dimension):
+    if how != "right" and fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if not spread_by or facts.isStreaming:
         return facts.join(dimension, list(keys), how)
-    return _salted_join(facts, dimension, find_hot_keys(facts, keys, spread_by), how, spread_by)
+    return salted_join(facts, dimension, find_hot_keys(facts, keys, spread_by), how, spread_by)
 
 
-def join_keeping_dimension(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """A salted inner join, plus one row with null facts for each dimension row that has none."""
-    hot = find_hot_keys(facts, keys, spread_by)
-    marked = facts.selectExpr("*", "true AS _has_fact")
-    joined = _salted_join(marked, dimension, hot, "right", spread_by)
-    # A hot key has facts for sure, so a copy of its dimension row that met none is just surplus.
-    return joined.where(f"_has_fact OR NOT {hot.is_hot}").drop("_has_fact")
-
-
-def _salted_join(
+def salted_join(
     facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, spread_by: Sequence[str]
 ) -> DataFrame:
+    """A join that spreads the facts of each hot key over as many tasks as the key deserves.
+
+    Only the hot keys' dimension rows are copied.
+    """
     keys = list(hot.keys)
     if not hot:
         return facts.join(dimension, keys, how)
     if facts.select(keys).dtypes != dimension.select(keys).dtypes:
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
-    salted = facts.selectExpr("*", f"pmod(hash({comma_list(spread_by)}), {hot.ways}) AS _salt")
+    salt = f"pmod(hash({comma_list(spread_by)}), {hot.ways}) AS _salt"
     copies = dimension.selectExpr("*", f"explode(sequence(0, {hot.ways} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    joined = facts.selectExpr("*", salt, "true AS _is_fact").join(copies, [*keys, "_salt"], how)
+    # A hot key has facts for sure, so a copy of its dimension row that met none is just surplus.
+    return joined.where(f"_is_fact OR NOT {hot.is_hot}").drop("_salt", "_is_fact")

@@ -100,13 +100,22 @@ class KeyOrder:
         present, absent = self.hot.split_by_presence(other)
         return replace(self, hot=present), rows.where(f"NOT {absent.is_hot}")
 
+    @property
+    def last_slice(self) -> int:
+        """A number that no slice of any key exceeds."""
+        return sum(map(len, self.hot.draws.values()))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a ``_slice`` number that rises along a hot key and is 0 for the others."""
+        return rows.selectExpr("*", f"{self._slice(rows) if self.hot else 0} AS _slice")
+
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """``rows`` with one more column per fold."""
         if not self.hot:
             return self._fold_inside(rows, self.hot.keys, folds)
 
         slice_keys = [*self.hot.keys, "_slice"]
-        sliced = rows.selectExpr("*", f"{self._slice(rows)} AS _slice")
+        sliced = self.sliced(rows)
         inside = self._fold_inside(sliced, slice_keys, folds)
         # At most one row per draw and one per hot key, both limited by MAX_DRAWS.
         outside = F.broadcast(self._fold_outside(sliced, folds))

@@ -17,6 +17,7 @@ from tillworks.functions.sql import named
 from tillworks.functions.text import trigrams
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.kernels import sketch_trigrams
+from tillworks.operators.sizes import shuffle_partitions
 from tillworks.sinks.workspace import materialize
 
 CHUNK_SIZE = 500
@@ -148,5 +149,4 @@ def _chunks(rows: DataFrame, group: str, size: str, member_id: str, member: str)
 
 def _spread(chunk_pairs: DataFrame, *columns: str) -> DataFrame:
     """Spread pairs of chunks evenly. The count is explicit, as few bytes here mean much work."""
-    partitions = int(chunk_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunk_pairs.repartition(partitions, *columns)
+    return chunk_pairs.repartition(shuffle_partitions(chunk_pairs.sparkSession), *columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGIONS
 from tillworks.functions.sql import comma_list, named
-from tillworks.operators.joins import join_dimension, join_keeping_dimension
+from tillworks.operators.joins import join_dimension
 from tillworks.plans.lookups import DISCOUNTABLE, discountable_sales, with_store_and_discount
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import SALE_DETAILS
@@ -38,12 +38,11 @@ def matchable_customers(customers: DataFrame, fields: Sequence[str] = ()) -> Dat
     return customers_per_key(customers, **only_line).where("lines = 1").drop("lines")
 
 
-def dropped_customers(customers: DataFrame) -> DataFrame:
-    """The customers that are not matchable, with the ``reason``."""
+def mark_dropped(customers: DataFrame) -> DataFrame:
+    """Every customer with the ``reason`` why it is not matchable, which is null if it is."""
     marked = join_dimension(customers, shared_keys(customers), CUSTOMER_KEY, "left", LINE)
-    return marked.where("region IS NULL OR lines > 1").selectExpr(
-        *customers.columns, "if(region IS NULL, 'blank_country', 'repeated_key') AS reason"
-    )
+    reason = "CASE WHEN region IS NULL THEN 'blank_country' WHEN lines > 1 THEN 'repeated_key' END"
+    return marked.selectExpr(*customers.columns, f"{reason} AS reason")
 
 
 def customer_keys(customers: DataFrame) -> DataFrame:
@@ -51,6 +50,18 @@ def customer_keys(customers: DataFrame) -> DataFrame:
     return customers.select(*KEY).distinct()
 
 
+def with_known_key(rows: DataFrame, customers: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose match key some customer has, matchable or not."""
+    return join_dimension(rows, customer_keys(customers), KEY, "semi", spread_by)
+
+
+def with_unknown_key(
+    rows: DataFrame, customers: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose match key no customer has."""
+    return join_dimension(rows, customer_keys(customers), KEY, "anti", spread_by)
+
+
 def key_standing(customers: DataFrame) -> DataFrame:
     """Per match key: the ``regions`` where it is matchable, and whether any line ``has_region``."""
     lone = (f"if(count_if(region = '{name}') = 1, '{name}', NULL)" for name in sorted(REGIONS))
@@ -111,7 +122,7 @@ def find_orphans(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def flat_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per match, and one with null sale columns per matchable customer without sales."""
-    joined = join_keeping_dimension(sales, matchable_customers(customers), KEY, LINE)
+    joined = join_dimension(sales, matchable_customers(customers), KEY, "right", LINE)
     return joined.selectExpr(
         "region", "customer_line_id", "match_key", "line_id AS sale_line_id", *SALE_DETAILS
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.keys import REGION_ARRAY
 from tillworks.functions.sql import comma_list, named
 from tillworks.operators.guards import ChecksFailed, count_offenders, raise_on_failure
+from tillworks.operators.joins import salted_join
 from tillworks.operators.ordered import KeyOrder, row_count, row_number
 from tillworks.operators.unions import union_all
 from tillworks.plans.audit import strict_checks
@@ -14,8 +15,8 @@ from tillworks.plans.matching import (
     CUSTOMER_KEY,
     KEY,
     LINE,
-    dropped_customers,
     integrity_violations,
+    mark_dropped,
     matchable_customers,
 )
 from tillworks.plans.routing import merge_regions, split_by_region, with_country_name
@@ -57,7 +58,8 @@ def join_sales_pages(
             **aggregates,
         )
     )
-    return order.hot.join(pages, customers, "inner" if require_sales else "right", ["page_no"])
+    how = "inner" if require_sales else "right"
+    return salted_join(pages, customers, order.hot, how, spread_by=["page_no"])
 
 
 def assemble_report(

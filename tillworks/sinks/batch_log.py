@@ -1,6 +1,6 @@
 """A table that grows by numbered batches, each in a folder of its own."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -18,21 +18,17 @@ class BatchLog:
     folder as complete, so a write that was stopped half-way is never read.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def write(self, batch_no: int, rows: DataFrame, **counters: str) -> dict[str, int]:
-        """Store ``rows`` as that batch, and return the aggregates asked for in ``counters``."""
-        output = Output(rows, self.partition_by, counters)
+    def write(self, batch_no: int, output: Output) -> dict[str, int]:
+        """Store the output as that batch, and return its counters."""
         return replace_output(self._folder(batch_no), output)
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending; optionally only those below ``before``."""
+        """The numbers of the complete batches, or of those below ``before``, ascending."""
         markers = matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
         numbers = (int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
@@ -43,9 +39,9 @@ class BatchLog:
 
     def read_numbered(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Like ``read``, with each row's batch number in one more column."""
-        folders = map(self._folder, self.batches() if batches is None else batches)
-        numbered = StructType([*self.schema, StructField(BATCH, LongType())])
-        return self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
+        folders = list(map(self._folder, self.batches() if batches is None else batches))
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(BATCH, LongType())]))
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
 
     def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/{BATCH}={batch_no}"

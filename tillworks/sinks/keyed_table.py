@@ -3,55 +3,84 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillworks.functions.sql import comma_list
+from tillworks.functions.sql import comma_list, named
+from tillworks.settings import CHANGES_PER_SNAPSHOT
 from tillworks.sinks.batch_log import BATCH, BatchLog
+from tillworks.sinks.outputs import Output
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def newest_wins(keys: Sequence[str], deleted: str = "false") -> Transform:
+    """The rule that a key's newest row replaces the others, or removes it if ``deleted`` holds."""
+    age = f"row_number() OVER (PARTITION BY {comma_list(keys)} ORDER BY {BATCH} DESC) AS _age"
+    return lambda rows: rows.selectExpr("*", age).where(f"_age = 1 AND NOT ({deleted})")
+
+
+def aggregated(keys: Sequence[str], **columns: str) -> Transform:
+    """The rule that a key's rows combine by one aggregate per column."""
+    return lambda rows: rows.groupBy(*keys).agg(*named(**columns))
 
 
 class KeyedTable:
-    """A table with one current row per key, stored as a log of changed rows.
+    """A table with one current row per key, stored as a snapshot and the changes made since.
 
-    An upsert writes only what changed, as a new version, and never touches an earlier one: it
-    costs what the change costs, and if it is stopped the table reads as before. Reading keeps each
-    key's newest row. A key has at most one row per version, so no key can be hot.
+    A merge writes its rows as a new version and never touches an earlier one: it costs what the
+    change costs, and if it is stopped the table reads as before. Reading makes one row of each
+    key's rows by the rule ``combine``. Once enough changes have piled up, a merge writes a new
+    snapshot instead, after which older versions are no longer read and may be expired. A key has
+    at most one row per version, so no key can be hot.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Transform
     ) -> None:
-        self.schema = schema
-        self.keys = list(keys)
-        stored = StructType([*schema, StructField("is_deleted", BooleanType())])
-        self._log = BatchLog(spark, path, stored)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._changes = BatchLog(spark, f"{path}/changes", schema)
+        self._combine = combine
+        self._columns = self._snapshots.schema.names
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any below ``before``, has been written."""
-        return bool(self._log.batches(before))
+        return bool(self._snapshots.batches(before))
 
-    def upsert(self, changes: DataFrame, version: int | None = None, delete: str = "false") -> None:
-        """Insert or replace the rows of ``changes``, but delete the keys of those meeting ``delete``.
+    def merge(self, rows: DataFrame, version: int | None = None) -> None:
+        """Merge in ``rows``, at most one per key, creating the table if it is absent.
 
         A stream passes its batch number as ``version``, so that a replay replaces its own attempt.
         """
+        snapshot, changes = self._versions(version)
         if version is None:
-            version = max(self._log.batches(), default=-1) + 1
-        self._log.write(version, changes.selectExpr(*self.schema.names, f"{delete} AS is_deleted"))
-
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
+            version = max([*snapshot, *changes], default=-1) + 1
+        rows = rows.select(self._columns)
+        if not snapshot:
+            self._snapshots.write(version, Output(rows))
+        elif len(changes) < CHANGES_PER_SNAPSHOT.get(rows.sparkSession):
+            self._changes.write(version, Output(rows))
+        else:
+            numbered = rows.selectExpr("*", f"{version}L AS {BATCH}")
+            whole = self._combine(numbered.unionByName(self._stored(snapshot, changes)))
+            self._snapshots.write(version, Output(whole.select(self._columns)))
+
+    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The current rows, or those that were current before a version.
 
-        ``narrow`` may select some keys. It runs first, so the other keys are never shuffled.
+        ``narrow`` may select some keys. It runs first, so the other keys are never combined.
         """
-        versions = self._log.batches(before)
-        rows = self._log.read_numbered(versions)
+        snapshot, changes = self._versions(before)
+        rows = self._stored(snapshot, changes)
         if narrow:
             rows = narrow(rows)
-        if len(versions) > 1:
-            newest_first = f"PARTITION BY {comma_list(self.keys)} ORDER BY {BATCH} DESC"
-            rows = rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS age").where("age = 1")
-        return rows.where("NOT is_deleted").selectExpr(*self.schema.names)
+        return (self._combine(rows) if changes else rows).select(self._columns)
+
+    def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the changes that follow it."""
+        snapshot = self._snapshots.batches(before)[-1:]
+        since = max(snapshot, default=-1)
+        return snapshot, [version for version in self._changes.batches(before) if version > since]
+
+    def _stored(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        rows = self._snapshots.read_numbered(snapshot)
+        return rows.unionByName(self._changes.read_numbered(changes)) if changes else rows

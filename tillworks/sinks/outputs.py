@@ -15,11 +15,16 @@ from tillworks.functions.sql import named
 
 @dataclass(frozen=True)
 class Output:
-    """Rows to write, the columns that split them into folders, and aggregates to count on the way."""
+    """Rows to write, and the columns that split them into folders.
+
+    ``counters`` are aggregates taken over all rows on the way; only those that meet ``keep`` are
+    then written.
+    """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     counters: Mapping[str, str] = field(default_factory=dict)
+    keep: str | None = None
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,8 @@ def replace_output(path: str, output: Output) -> dict[str, int]:
     observation = Observation()
     if output.counters:
         rows = rows.observe(observation, *named(**output.counters))
+    if output.keep:
+        rows = rows.where(output.keep)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*output.partition_by).parquet(path)
     return observation.get if output.counters else {}

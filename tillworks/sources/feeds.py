@@ -53,6 +53,12 @@ class Feeds:
 
         return Feeds(open_feed, self.region_rules)
 
+    def replacing(self, layout: Layout, lines: DataFrame) -> "Feeds":
+        """The same feeds, but with other lines, such as a stream's latest batch, for one of them."""
+        return Feeds(
+            lambda feed: lines if feed == layout.feed else self._open_feed(feed), self.region_rules
+        )
+
     def lines(self, layout: Layout) -> DataFrame:
         """The raw lines of one feed."""
         return self._open_feed(layout.feed)

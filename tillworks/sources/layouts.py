@@ -1,7 +1,9 @@
 """Positional layouts that turn a table of raw lines into typed records and rejects.
 
 A layout works on any DataFrame with a ``line`` column, batch or streaming, and carries the other
-columns along.
+columns along. Nearly all lines are *plain*: one pattern shows that they are well-formed and need no
+clean-up, so their fields are converted only if a query reads them. The other lines are checked
+field by field.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tillworks.functions.keys import match_key, normalized_phone
-from tillworks.functions.numbers import parse_integer, parse_number, shortest_decimal
+from tillworks.functions.numbers import DECIMAL, parse_integer, parse_number, shortest_spelling
 from tillworks.functions.text import field_at, has_fields, split_line, tighten_commas
 
 NULL_LINE = "null_line"
@@ -19,30 +21,26 @@ TOO_FEW_FIELDS = "too_few_fields"
 # Holds for a line that has all its fields but an unreadable number among them.
 BAD_NUMBER = f"reason NOT IN ('{NULL_LINE}', '{TOO_FEW_FIELDS}')"
 
-# Nearly all lines spell their fields in these ways, which need no further check or clean-up.
-_PLAIN_TEXT = r"[^,\t-\r]*+"
-_PLAIN_INTEGER = r" *+-?+[0-9]{1,9}+ *+"
-_PLAIN_NUMBER = r" *+[0-9]{1,15}+\.[0-9]*+ *+"
-
-
-@dataclass(frozen=True)
-class NumberType:
-    """How a numeric field is read, and a pattern for spellings that are sure to be readable."""
-
-    parse: Callable[[str], str]
-    plain_pattern: str
-
-
-INTEGER = NumberType(parse_integer, _PLAIN_INTEGER)
-NUMBER = NumberType(parse_number, _PLAIN_NUMBER)
+# The fields of a plain line. With at most 15 digits, a number is already in its shortest form.
+_PLAIN_TEXT = r"[^,\t-\r]*"
+_PLAIN_INTEGER = r" *-?[0-9]{1,9} *"
+_PLAIN_NUMBER = r" *[0-9]{1,13}\.[0-9][0-9] *"
 
 
 @dataclass(frozen=True)
 class Numeric:
-    """The type of a numeric field and the reason given when it cannot be read."""
+    """A numeric field: its column type, and the reason given when it cannot be read."""
 
-    type: NumberType
     reason: str
+    sql_type: str
+    parse: Callable[[str], str] = parse_number
+    plain_pattern: str = _PLAIN_NUMBER
+
+    def value(self, plain_text: str, parsed: str) -> str:
+        """The typed value, from the text on a plain line and from the result of ``parse`` else."""
+        if self.sql_type == DECIMAL:
+            return f"try_cast(if(_plain, {plain_text}, {shortest_spelling(parsed)}) AS {DECIMAL})"
+        return f"if(_plain, try_cast({plain_text} AS {self.sql_type}), {parsed})"
 
 
 @dataclass(frozen=True)
@@ -61,55 +59,63 @@ class Layout:
 
     def parsed(self, lines: DataFrame) -> DataFrame:
         """Every line with its record and a ``reason``, which is null if the line is well-formed."""
-        return self._with_fields(lines).selectExpr(*lines.columns, *self._record(), "reason")
+        fields = self._with_fields(self._split(lines, plain_line="line"))
+        return fields.selectExpr(*lines.columns, *self._record(), "reason")
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The typed records of the well-formed lines."""
         carried = [name for name in lines.columns if name != "line"]
-        well_formed = self._with_fields(lines).where("reason IS NULL")
-        return well_formed.selectExpr(*carried, *self._record())
+        well_formed = self._split(lines, plain_line="line").where("reason IS NULL")
+        return self._with_fields(well_formed).selectExpr(*carried, *self._record())
 
     def checked(self, lines: DataFrame) -> DataFrame:
         """Every line with its ``reason``, but no record. Plain lines are not even split."""
-        split = self._with_parts(lines, plain_line="NULL")
-        return split.selectExpr(*lines.columns, f"{self._reason()} AS reason")
+        return self._split(lines, plain_line="NULL").selectExpr(*lines.columns, "reason")
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, unchanged, each with its feed and the first reason that applies."""
         malformed = self.checked(lines).where("reason IS NOT NULL")
         return malformed.selectExpr(f"'{self.feed}' AS feed", "*")
 
-    def _with_parts(self, lines: DataFrame, plain_line: str) -> DataFrame:
+    def _split(self, lines: DataFrame, plain_line: str) -> DataFrame:
         # Exploding a one-element array makes Catalyst evaluate an expression once per line instead
         # of copying it into every filter and column that depends on it.
         is_plain = f"line RLIKE r'{self._plain_pattern()}'"
         parts = split_line(f"if(_plain, {plain_line}, {tighten_commas('line')})", len(self.fields))
-        flagged = lines.selectExpr("*", f"explode(array({is_plain})) AS _plain")
-        return flagged.selectExpr("*", f"explode(array({parts})) AS _parts")
+        numbers = (
+            f"if(_plain, NULL, {number.parse(self._part(name))}) AS _{name}"
+            for name, number in self.numbers.items()
+        )
+        return (
+            lines.selectExpr("*", f"explode(array({is_plain})) AS _plain")
+            .selectExpr("*", f"explode(array({parts})) AS _parts")
+            .selectExpr("*", *numbers)
+            .selectExpr("*", f"{self._reason()} AS reason")
+        )
 
-    def _with_fields(self, lines: DataFrame) -> DataFrame:
-        values = [f"{self._value(name)} AS {name}" for name in self.fields]
-        split = self._with_parts(lines, plain_line="line")
-        return split.selectExpr("*", *values, f"{self._reason()} AS reason")
+    def _with_fields(self, split: DataFrame) -> DataFrame:
+        return split.selectExpr("*", *(f"{self._value(name)} AS {name}" for name in self.fields))
 
     def _plain_pattern(self) -> str:
         *leading, last = (
-            self.numbers[name].type.plain_pattern if name in self.numbers else _PLAIN_TEXT
+            self.numbers[name].plain_pattern if name in self.numbers else _PLAIN_TEXT
             for name in self.fields
         )
-        return rf"^{','.join(leading)},(?! *+\z){last}\z"
+        return rf"^{','.join(leading)},(?! *\z){last}\z"
+
+    def _part(self, name: str) -> str:
+        return f"get(_parts, {self.fields.index(name)})"
 
     def _value(self, name: str) -> str:
-        position = self.fields.index(name)
         if name in self.numbers:
-            return self.numbers[name].type.parse(f"get(_parts, {position})")
-        return field_at("_parts", position, len(self.fields))
+            return self.numbers[name].value(self._part(name), f"_{name}")
+        return field_at("_parts", self.fields.index(name), len(self.fields))
 
     def _reason(self) -> str:
         faults = {
             NULL_LINE: "_parts IS NULL",
             TOO_FEW_FIELDS: f"NOT {has_fields('_parts', len(self.fields))}",
-            **{rule.reason: f"{self._value(name)} IS NULL" for name, rule in self.numbers.items()},
+            **{number.reason: f"_{name} IS NULL" for name, number in self.numbers.items()},
         }
         branches = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in faults.items())
         return f"CASE WHEN _plain THEN NULL {branches} END"
@@ -120,6 +126,7 @@ class Layout:
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "country_code", "city", "line_address", "phone_no")
 CUSTOMER_RECORD = ("unique_identity", *CUSTOMER_FIELDS, "country_name")
+NAME_AND_ADDRESS = ("first_name", "last_name", "city", "line_address")
 
 CUSTOMER = Layout(
     feed="customer",
@@ -143,20 +150,21 @@ SALE_DETAILS = (
 )
 SALE_RECORD = ("last_customer_name", "normalized_phone_number", *SALE_DETAILS)
 
+RECEIPT = ("store_id", "tx_id")
+RECEIPT_LINE = (*RECEIPT, "product_code")
+
 SALE = Layout(
     feed="sale",
     fields=("last_customer_name", "phone", *SALE_DETAILS),
     columns=("match_key", *SALE_RECORD),
     numbers={
-        "quantity": Numeric(INTEGER, "bad_quantity"),
-        "price": Numeric(NUMBER, "bad_price"),
-        "discount": Numeric(NUMBER, "bad_discount"),
+        "quantity": Numeric("bad_quantity", "int", parse_integer, _PLAIN_INTEGER),
+        "price": Numeric("bad_price", DECIMAL),
+        "discount": Numeric("bad_discount", DECIMAL),
     },
     derived={
         "match_key": match_key("phone", "last_customer_name"),
         "normalized_phone_number": normalized_phone("phone"),
-        "price": shortest_decimal("price"),
-        "discount": shortest_decimal("discount"),
     },
 )
 
@@ -176,7 +184,7 @@ DISCOUNT = Layout(
     feed="discount",
     fields=("currency_code", "percent_of_discount"),
     columns=("currency_code", "percent_of_discount"),
-    numbers={"percent_of_discount": Numeric(NUMBER, "bad_percent")},
+    numbers={"percent_of_discount": Numeric("bad_percent", "double")},
 )
 
 LAYOUTS = (CUSTOMER, COUNTRY, SALE, STORE, DISCOUNT)

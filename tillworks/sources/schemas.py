@@ -1,4 +1,4 @@
-"""The declared schema of every input table. Nothing is ever inferred."""
+"""The declared schemas of the input tables and of the report. Nothing is ever inferred."""
 
 TABLE_SCHEMAS = {
     "customer_feed": "line_id bigint, received_at timestamp_ntz, line string",
@@ -20,3 +20,13 @@ TABLE_SCHEMAS = {
     "ticks": "run_id bigint, seq_no bigint, event_time timestamp_ntz, received_at timestamp_ntz",
     "tally_feed": "line_id bigint, event_time timestamp_ntz, line string",
 }
+
+REPORT_SCHEMA = """
+    region string, match_key string, page_no bigint,
+    customer struct<unique_identity string, first_name string, last_name string,
+                    country_code string, city string, line_address string, phone_no string,
+                    country_name string>,
+    sales array<struct<last_customer_name string, normalized_phone_number string, store_id string,
+                       product_code string, tx_id string, quantity int, price decimal(38,18),
+                       discount decimal(38,18), currency_code string>>,
+    max_discounts_per_store_name map<string, double>"""

@@ -1,0 +1,17 @@
+"""Dropping repeats from a stream."""
+
+from pyspark.sql import DataFrame
+
+from tillworks.functions.sql import named
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+
+    Unlike ``dropDuplicates`` this is an aggregate, so copies collapse before the shuffle and a
+    flood of them never meets in one task. In a stream the current timestamp is that of the batch,
+    which the checkpoint keeps for a replay.
+    """
+    seen = stream.selectExpr("*", "current_timestamp() AS _batch_time")
+    first = seen.groupBy(*stream.columns).agg(*named(_batch_time="min(_batch_time)"))
+    return first.where("_batch_time = current_timestamp()").drop("_batch_time")
