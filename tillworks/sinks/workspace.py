@@ -9,7 +9,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+
+from tillworks.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,11 +27,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and compute some aggregates over all rows in the same pass."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *named(**aggregates)))
+    return table, observation.get
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like ``materialize``, and count in the same pass the rows that meet ``condition``."""
-    counter = Observation()
-    table = materialize(rows.observe(counter, F.expr(f"count_if({condition}) AS rows")))
-    return table, counter.get["rows"]
+    table, measured = materialize_measuring(rows, rows=f"count_if({condition})")
+    return table, measured["rows"]
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
