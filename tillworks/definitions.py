@@ -17,6 +17,11 @@ def defined_queries() -> list[str]:
 
 
 def definition(query: str) -> str:
-    """One self-contained statement: the shared views of the inputs, then the query's own SQL."""
+    """The definition of a query as one self-contained statement."""
     (path,) = _PACKAGE.glob(f"*/sql/{query}.sql")
-    return f"{_SHARED_VIEWS.read_text()}\nSELECT * FROM (\n{path.read_text()})"
+    return over_typed_inputs(path.read_text())
+
+
+def over_typed_inputs(statement: str) -> str:
+    """The statement, preceded by the typed views of the input tables that it may use."""
+    return f"{_SHARED_VIEWS.read_text()}\nSELECT * FROM (\n{statement})"

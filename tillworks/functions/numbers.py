@@ -18,14 +18,17 @@ def parse_number(text: str) -> str:
     return f"if({text} RLIKE r'{_NUMBER_PATTERN}' AND abs({value}) < 1e20, {value}, NULL)"
 
 
-def shortest_spelling(number: str) -> str:
-    """The text with the fewest digits that reads back as the same double.
+def shortest_decimal(number: str) -> str:
+    """The decimal with the fewest digits that reads back as a double, rounded half up to 18 places.
 
-    Very large values are tried with ever more digits, as some JVMs print them longer than needed.
+    A cast does that, but some JVMs add surplus digits from 10^16 on. There the last five digits are
+    rounded as coarsely as leaves the double unchanged.
     """
-    short, medium, full = (f"format_string('%.{digits}g', {number})" for digits in (15, 16, 17))
-    return f"""
-        CASE WHEN {number} IS NULL OR abs({number}) < 1e15 THEN string({number})
-             WHEN try_cast({short} AS double) = {number} THEN {short}
-             WHEN try_cast({medium} AS double) = {number} THEN {medium}
-             ELSE {full} END"""
+    low = f"({number} % 1e5)"
+    coarsest = " ".join(
+        f"WHEN {number} + (round({low}, {places}) - {low}) = {number} THEN round({low}, {places})"
+        for places in range(-5, 0)
+    )
+    high = f"bigint(rint(({number} - {low}) / 1e5)) * 100000BD"
+    large = f"{high} + bigint(CASE {coarsest} ELSE {low} END)"
+    return f"if(abs({number}) >= 1e16, cast({large} AS {DECIMAL}), cast({number} AS {DECIMAL}))"

@@ -22,6 +22,6 @@ def comma_list(items: Iterable[object]) -> str:
 
 
 def quoted(text: str) -> str:
-    """``text`` as a string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a string literal, safe from the session's variable substitution."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"

@@ -1,9 +1,9 @@
 """Product suggestions from buyers of like taste.
 
-Buyers whose most widely bought product is the same form a circle. A buyer is offered what most of
-its circle bought, and after that what most buyers of all bought. The best ``n`` products that a
-buyer of ``m`` products lacks are among the first ``n + m`` of such a ranking, so the work is linear
-in the purchases and no products or buyers are ever paired.
+A buyer's staple is the product that it buys often and that many others buy too. Buyers with the
+same staple form a circle. A buyer is offered what most of its circle bought, and after that what
+most buyers of all bought. The best ``n`` products that a buyer of ``m`` products lacks are among the
+first ``n + m`` of such a ranking, so the work is linear in the purchases and nothing is paired.
 """
 
 from datetime import datetime
@@ -32,14 +32,14 @@ _EVERYONE = "','"
 
 def suggest_products(history: DataFrame, customers: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each known key in the ``history`` of sales, ``count`` products that it has not bought."""
-    owned = materialize(with_known_key(history.select(_PURCHASE).distinct(), customers))
+    purchases = history.groupBy(*_PURCHASE).agg(*named(times="count(*)"))
+    owned = materialize(with_known_key(purchases, customers))
     members = materialize(_circles(owned))
-    bought = (
+    bought = materialize(
         join_dimension(owned, members, KEY, spread_by=_PURCHASE)
         .groupBy("circle", "product_code")
         .agg(*named(rarity="-count(*)"))
     )
-    bought = materialize(bought)
     order = KeyOrder.of(bought, ["circle"], ["rarity", "product_code"])
     rankings = order.scan(bought, rank=row_number())
 
@@ -64,10 +64,11 @@ def suggest_products(history: DataFrame, customers: DataFrame, count: int = SUGG
 def _circles(owned: DataFrame) -> DataFrame:
     """Each buyer with its number of ``products``, once for each of its two circles."""
     reach = owned.groupBy("product_code").agg(*named(buyers="count(*)"))
+    staple = "max(struct(buyers * pow(times, 2), product_code)).product_code"
     return (
         join_dimension(owned, reach, ["product_code"], spread_by=_PURCHASE)
         .groupBy(*KEY)
-        .agg(*named(products="count(*)", staple="min(struct(-buyers, product_code)).product_code"))
+        .agg(*named(products="count(*)", staple=staple))
         .selectExpr(*KEY, "products", f"explode(array(staple, {_EVERYONE})) AS circle")
     )
 

@@ -29,13 +29,8 @@ def count_offenders(checks: Mapping[str, DataFrame]) -> DataFrame:
     return counts.selectExpr("*", "offenders = 0 AS passed")
 
 
-def raise_on_failure(counts: DataFrame) -> None:
-    """Raise ``ChecksFailed`` if any row of ``count_offenders`` did not pass."""
-    failed = {row.check_name: row.offenders for row in counts.where("NOT passed").collect()}
-    if failed:
-        raise ChecksFailed(failed)
-
-
 def require_none(checks: Mapping[str, DataFrame]) -> None:
     """Raise ``ChecksFailed`` unless every given DataFrame is empty."""
-    raise_on_failure(count_offenders(checks))
+    failed = count_offenders(checks).where("NOT passed").collect()
+    if failed:
+        raise ChecksFailed({row.check_name: row.offenders for row in failed})

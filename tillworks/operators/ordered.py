@@ -109,7 +109,7 @@ class KeyOrder:
         """``rows`` with a ``_slice`` number that rises along a hot key and is 0 for the others."""
         return rows.selectExpr("*", f"{self._slice(rows) if self.hot else 0} AS _slice")
 
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+    def scan(self, rows: DataFrame, /, **folds: Fold) -> DataFrame:
         """``rows`` with one more column per fold."""
         if not self.hot:
             return self._fold_inside(rows, self.hot.keys, folds)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions.numbers import DECIMAL, shortest_spelling
+from tillworks.functions.numbers import shortest_decimal
 from tillworks.functions.sql import comma_list, named
 from tillworks.functions.times import week_of
 from tillworks.operators.joins import join_dimension
@@ -60,7 +60,7 @@ def price_percentiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES
             "currency_code",
             f"array({comma_list(percentiles)})[place] AS percentile",
             "sales",
-            f"cast({shortest_spelling('price')} AS {DECIMAL}) AS price",
+            f"{shortest_decimal('price')} AS price",
         )
     )
 

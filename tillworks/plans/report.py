@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_ARRAY
 from tillworks.functions.sql import comma_list, named
-from tillworks.operators.guards import ChecksFailed, count_offenders, raise_on_failure
+from tillworks.operators.guards import count_offenders, require_none
 from tillworks.operators.joins import salted_join
 from tillworks.operators.ordered import KeyOrder, row_count, row_number
 from tillworks.operators.unions import union_all
@@ -21,7 +21,7 @@ from tillworks.plans.matching import (
 )
 from tillworks.plans.routing import merge_regions, split_by_region, with_country_name
 from tillworks.sinks.outputs import JobResult, Output, replace_outputs
-from tillworks.sinks.workspace import materialize, new_folder
+from tillworks.sinks.workspace import materialize_counting, new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import CUSTOMER_RECORD, SALE_RECORD
 
@@ -102,13 +102,20 @@ def report_output(
 
 
 def write_report(
-    feeds: Feeds, folder: str, require_sales: bool = False, page_size: int = REPORT_PAGE_SIZE
+    feeds: Feeds,
+    folder: str,
+    strict: bool = False,
+    require_sales: bool = False,
+    page_size: int = REPORT_PAGE_SIZE,
 ) -> JobResult:
     """Write the ``report`` and, beside it, everything that did not get into it as it came.
 
     The side outputs are ``quarantine``, ``dropped_customers``, ``repeated_codes`` and
-    ``integrity_violations``.
+    ``integrity_violations``. A strict run first checks all five feeds, and if any check fails it
+    raises ``ChecksFailed`` and leaves an earlier report as it is.
     """
+    if strict:
+        require_none(strict_checks(feeds))
     return replace_outputs(
         folder,
         report=report_output(feeds, require_sales, page_size),
@@ -125,11 +132,6 @@ def write_report(
     )
 
 
-def check_feeds(feeds: Feeds) -> DataFrame:
-    """Run every strict check now: ``check_name``, ``offenders`` and ``passed``."""
-    return materialize(count_offenders(strict_checks(feeds)))
-
-
 def customer_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every matchable customer with its sales and best discounts, all regions merged."""
     written = write_report(Feeds.in_folder(spark, data_dir), new_folder(spark, "report"))
@@ -165,13 +167,10 @@ def regional_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all five feeds, publish the report only if they are clean, and list the checks."""
     feeds = Feeds.in_folder(spark, data_dir)
-    checks = check_feeds(feeds)
-    try:
-        raise_on_failure(checks)
-    except ChecksFailed:
-        return checks.selectExpr("*", "false AS published")
-    write_report(feeds, new_folder(spark, "report"))
-    return checks.selectExpr("*", "true AS published")
+    checks, failed = materialize_counting(count_offenders(strict_checks(feeds)), "NOT passed")
+    if not failed:
+        write_report(feeds, new_folder(spark, "report"))
+    return checks.selectExpr("*", f"{not failed} AS published")
 
 
 def buyer_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:

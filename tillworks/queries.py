@@ -75,7 +75,10 @@ from tillworks.streaming.monitoring import (
     stream_reject_rate_alerts,
     stream_terminal_totals,
 )
-from tillworks.streaming.on_time import stream_on_time_window_counts
+from tillworks.streaming.on_time import (
+    stream_on_time_window_counts,
+    stream_watermarked_window_counts,
+)
 from tillworks.streaming.windows import (
     stream_deduplicated_window_counts,
     window_counts_to_table,
@@ -144,6 +147,7 @@ __all__ = [
     "stream_sales_ingest",
     "stream_sales_matching",
     "stream_terminal_totals",
+    "stream_watermarked_window_counts",
     "strict_report_run",
     "top_customers_per_vendor",
     "total_tick_count",

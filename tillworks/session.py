@@ -1,19 +1,11 @@
 """The Spark session that the command line runs its jobs in."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-# Streaming state lives on the executors' disks, and each batch saves only what it changed.
-DISK_STATE_SETTINGS = {
+    # Streaming state lives on the executors' disks, and each batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,7 +13,15 @@ DISK_STATE_SETTINGS = {
 }
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str) -> SparkSession:
     """Get or create a session. The master and the cluster's size come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return with_job_settings(builder.getOrCreate())
+
+
+def with_job_settings(spark: SparkSession) -> SparkSession:
+    """Give the session those of the ``SESSION_SETTINGS`` that nobody has chosen otherwise."""
+    for key, value in SESSION_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

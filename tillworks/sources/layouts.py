@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tillworks.functions.keys import match_key, normalized_phone
-from tillworks.functions.numbers import DECIMAL, parse_integer, parse_number, shortest_spelling
+from tillworks.functions.numbers import DECIMAL, parse_integer, parse_number, shortest_decimal
 from tillworks.functions.text import field_at, has_fields, split_line, tighten_commas
 
 NULL_LINE = "null_line"
@@ -38,9 +38,8 @@ class Numeric:
 
     def value(self, plain_text: str, parsed: str) -> str:
         """The typed value, from the text on a plain line and from the result of ``parse`` else."""
-        if self.sql_type == DECIMAL:
-            return f"try_cast(if(_plain, {plain_text}, {shortest_spelling(parsed)}) AS {DECIMAL})"
-        return f"if(_plain, try_cast({plain_text} AS {self.sql_type}), {parsed})"
+        checked = shortest_decimal(parsed) if self.sql_type == DECIMAL else parsed
+        return f"if(_plain, try_cast({plain_text} AS {self.sql_type}), {checked})"
 
 
 @dataclass(frozen=True)

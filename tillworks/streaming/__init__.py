@@ -1,6 +1,6 @@
 """The streaming jobs.
 
-None of their results depends on how the input is cut into batches, on the order of its files or on
-stops and restarts. A function that takes ``(spark, data_dir)`` streams a folder's tables through a
-job once and returns what the job's tables then hold.
+Unless a job uses a watermark, its result does not depend on how the input is cut into batches, on
+the order of the files or on stops and restarts. A function that takes ``(spark, data_dir)`` streams
+a folder's tables through a job once and returns what the job's tables then hold.
 """

@@ -24,6 +24,18 @@ class SalesIntake(AppendJob):
             "quarantine": Output(SALE.rejected(batch), counters=_REJECTED),
         }
 
+    def per_day(self) -> DataFrame:
+        """What the two outputs hold for each day of arrival."""
+        stored = union_all([self.read("sales"), self.read("quarantine")])
+        return stored.groupBy(*named(day="date(received_at)")).agg(
+            *named(
+                accepted="count(quantity)",
+                rejected="count(reason)",
+                quantity="coalesce(sum(quantity), 0)",
+                match_keys="count(DISTINCT match_key)",
+            )
+        )
+
 
 class CustomerRouting(AppendJob):
     """Appends customer lines to their region's ``customers``, to ``skipped`` or to ``quarantine``.
@@ -41,27 +53,20 @@ class CustomerRouting(AppendJob):
             "quarantine": Output(CUSTOMER.rejected(batch), counters=_REJECTED),
         }
 
+    def per_country(self) -> DataFrame:
+        """What the regional outputs hold for each country code."""
+        countries = self.read("customers").groupBy("region", "country_code", "country_name")
+        return countries.agg(*named(customers="count(*)", last_received_at="max(received_at)"))
+
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streamed sales table and its quarantine hold for each day of arrival."""
     lines = stream_table(spark, data_dir, "sale_feed")
-    job = SalesIntake(lines, new_folder(spark, "sales-intake")).catch_up()
-    stored = union_all([job.read("sales"), job.read("quarantine")])
-    return stored.groupBy(*named(day="date(received_at)")).agg(
-        *named(
-            accepted="count(quantity)",
-            rejected="count(reason)",
-            quantity="coalesce(sum(quantity), 0)",
-            match_keys="count(DISTINCT match_key)",
-        )
-    )
+    return SalesIntake(lines, new_folder(spark, "sales-intake")).catch_up().per_day()
 
 
 def stream_customer_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streamed regional outputs hold for each country code."""
     lines = stream_table(spark, data_dir, "customer_feed")
     job = CustomerRouting(lines, new_folder(spark, "routing"), Feeds.in_folder(spark, data_dir))
-    routed = job.catch_up().read("customers")
-    return routed.groupBy("region", "country_code", "country_name").agg(
-        *named(customers="count(*)", last_received_at="max(received_at)")
-    )
+    return job.catch_up().per_country()

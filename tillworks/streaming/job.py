@@ -56,6 +56,9 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+            self.counters["dropped_by_watermark"] += dropped
         return self
 
     def _store_and_count(self, batch: DataFrame, batch_no: int) -> None:

@@ -14,6 +14,8 @@ from tillworks.sources.layouts import SALE
 from tillworks.sources.tables import stream_table
 from tillworks.streaming.job import AppendJob, StreamJob
 
+_SALE_COLUMNS = ["line_id", *KEY, "store_id", "tx_id", "store_name", "percent_of_discount"]
+
 
 class SalesMatching(AppendJob):
     """Appends each sale once per customer that it matches, or once as unmatched.
@@ -22,24 +24,27 @@ class SalesMatching(AppendJob):
     """
 
     def __init__(self, sale_lines: DataFrame, folder: str, feeds: Feeds) -> None:
-        sales = with_store_and_discount(SALE.accepted(sale_lines), feeds)
-        columns = ["line_id", *KEY, "store_id", "tx_id", "store_name", "percent_of_discount"]
-        super().__init__(sales.select(columns), folder)
+        super().__init__(sale_lines.select("line_id", "line"), folder)
+        self.feeds = feeds
         self._customers = materialize(matchable_customers(feeds.customers))
 
     def outputs(self, batch: DataFrame) -> dict[str, Output]:
-        joined = join_dimension(batch, self._customers, KEY, "left", LINE)
+        sales = with_store_and_discount(SALE.accepted(batch), self.feeds).select(_SALE_COLUMNS)
+        joined = join_dimension(sales, self._customers, KEY, "left", LINE)
         rows = extend(joined, outcome="if(region IS NULL, 'unmatched', 'matched')")
         counters = {"sale_matches": "count(region)", "sales_unmatched": "count_if(region IS NULL)"}
         return {"sales": Output(rows, partition_by=["outcome"], counters=counters)}
 
     def matches(self) -> DataFrame:
         """The matches so far."""
-        return self.read("sales").where("outcome = 'matched'").drop("outcome")
+        matched = self.read("sales").where("outcome = 'matched'")
+        return matched.select(
+            "line_id", "region", "customer_line_id", "tx_id", "store_name", "percent_of_discount"
+        )
 
     def unmatched(self) -> DataFrame:
         """The sales so far that matched nobody."""
-        return self.read("sales").where("outcome = 'unmatched'").select(self.stream.columns)
+        return self.read("sales").where("outcome = 'unmatched'").select(_SALE_COLUMNS)
 
 
 class BestDiscounts(StreamJob):
@@ -81,8 +86,7 @@ def stream_sales_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed sale with its customer, its store's name and its regional discount."""
     lines = stream_table(spark, data_dir, "sale_feed")
     job = SalesMatching(lines, new_folder(spark, "matching"), Feeds.in_folder(spark, data_dir))
-    columns = ["line_id", "region", "customer_line_id", "tx_id", "store_name", "percent_of_discount"]
-    return job.catch_up().matches().select(columns)
+    return job.catch_up().matches()
 
 
 def stream_best_discounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One final count per window, with no lateness allowed."""
+"""One final count per window. Events that come after their window has closed are dropped."""
 
 from datetime import timedelta
 from typing import Self
@@ -6,14 +6,20 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.sql import extend, named
-from tillworks.functions.times import epoch_micros, interval, window_start
+from tillworks.functions.times import (
+    duration,
+    epoch_micros,
+    from_epoch_micros,
+    interval,
+    window_start,
+)
 from tillworks.operators.unions import union_all
-from tillworks.operators.windows import SECOND
+from tillworks.operators.windows import SECOND, count_per_window
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.outputs import Output
 from tillworks.sinks.workspace import new_folder
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import AppendJob, StreamJob
 from tillworks.streaming.windows import WINDOW
 
 _COUNTS = "window_start timestamp_ntz, window_end timestamp_ntz, value bigint"
@@ -36,7 +42,7 @@ class OnTimeWindowCounts(StreamJob):
         self._working = BatchLog(self.spark, f"{folder}/working", f"{_COUNTS}, arrival bigint")
 
     def store(self, batch: DataFrame, batch_no: int) -> dict[str, int]:
-        if batch_no + 1 in self.emitted.batches() or self._is_finished_at(batch_no):
+        if batch_no in self.emitted.batches() and batch_no not in self._working.batches():
             raise RuntimeError(f"the stream in {self.folder} was finished and takes no more input")
         arrived = batch.selectExpr(
             *WINDOW,
@@ -54,7 +60,8 @@ class OnTimeWindowCounts(StreamJob):
         return counters
 
     def finish(self) -> Self:
-        """Declare the input ended, and emit the windows that are still open."""
+        """Take the input that has arrived as the last, and emit the windows that stay open."""
+        self.catch_up()
         last = max(self._working.batches(), default=-1)
         self.emitted.write(last + 1, Output(self._left_open_by(last).drop("arrival")))
         return self
@@ -63,9 +70,6 @@ class OnTimeWindowCounts(StreamJob):
         """The number of on-time ticks, as ``value``, of each window emitted so far."""
         return self.emitted.read().groupBy(*WINDOW).agg(*named(value="sum(value)"))
 
-    def _is_finished_at(self, batch_no: int) -> bool:
-        return batch_no in self.emitted.batches() and batch_no not in self._working.batches()
-
     def _left_open_by(self, batch_no: int) -> DataFrame:
         return self._windows(batch_no, closed=False) if batch_no >= 0 else self._working.read([])
 
@@ -77,7 +81,37 @@ class OnTimeWindowCounts(StreamJob):
         return working.withColumn("arrival", clock).where(f"value > 0 AND ({has_ended}) = {closed}")
 
 
+class WatermarkedWindowCounts(AppendJob):
+    """Emits each window's ``counts`` once the newest event time is ``allowance`` past its end.
+
+    This is the cheapest count for a stream without end, as Spark forgets a window once it is out.
+    The watermark moves between batches, so which late events still count depends on the batches.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        folder: str,
+        allowance: timedelta = timedelta(),
+        length: timedelta = SECOND,
+    ) -> None:
+        # A watermark needs a timestamp with a zone.
+        zoned = extend(events, event_time=f"timestamp_micros({epoch_micros('event_time')})")
+        counts = count_per_window(zoned.withWatermark("event_time", duration(allowance)), length)
+        bounds = {name: from_epoch_micros(f"unix_micros({name})") for name in WINDOW}
+        super().__init__(extend(counts, **bounds), folder)
+
+    def outputs(self, batch: DataFrame) -> dict[str, Output]:
+        return {"counts": Output(batch, counters={"windows_emitted": "count(*)"})}
+
+
 def stream_on_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks per second that arrived before their second was over."""
     job = OnTimeWindowCounts(stream_table(spark, data_dir, "ticks"), new_folder(spark, "on-time"))
-    return job.catch_up().finish().read()
+    return job.finish().read()
+
+
+def stream_watermarked_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks per second, for the seconds that a watermark without allowance has closed."""
+    ticks = stream_table(spark, data_dir, "ticks")
+    return WatermarkedWindowCounts(ticks, new_folder(spark, "watermark")).catch_up().read("counts")
