@@ -111,6 +111,7 @@ def test_each_other_command_runs_on_parquet_tables(run, tmp_path, command, sourc
         **{option: table_path(data_dir, f"{feed}_feed") for feed, option in cli.FEED_OPTIONS.items()},
         "source": table_path(data_dir, source),
         "format": "parquet",
+        "delivery-no": 1,
         "output": tmp_path / "out",
     }
     _, options = cli.COMMANDS[command]
@@ -126,4 +127,5 @@ def test_text_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_pat
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    assert values(read_input(session, str(tmp_path), "store_feed")) == list(enumerate(lines, start=1))
+    numbered = read_input(session, str(tmp_path), "store_feed", "text")
+    assert values(numbered) == list(enumerate(lines, start=1))

@@ -76,6 +76,8 @@ def heavy_keys(sales: DataFrame, customers: DataFrame, one_in: int = HEAVY_ONE_I
         sales.selectExpr(*KEY, f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(total="count(*)", sketch=f"approx_top_k_accumulate(match_key, {tracked})"))
+        # Without any grouping, Spark cannot combine the sketches of a task that has none.
+        .groupBy(*named(everything="true"))
         .agg(*named(total="sum(total)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
     )
     heavy = materialize(
