@@ -25,10 +25,7 @@ def shortest_decimal(number: str) -> str:
     rounded as coarsely as leaves the double unchanged.
     """
     low = f"({number} % 1e5)"
-    coarsest = " ".join(
-        f"WHEN {number} + (round({low}, {places}) - {low}) = {number} THEN round({low}, {places})"
-        for places in range(-5, 0)
-    )
-    high = f"bigint(rint(({number} - {low}) / 1e5)) * 100000BD"
-    large = f"{high} + bigint(CASE {coarsest} ELSE {low} END)"
+    endings = f"transform(array(1e5, 1e4, 1e3, 1e2, 1e1, 1e0), unit -> rint({low} / unit) * unit)"
+    coarsest = f"filter({endings}, ending -> {number} + (ending - {low}) = {number})[0]"
+    large = f"bigint(rint(({number} - {low}) / 1e5)) * 100000BD + bigint({coarsest})"
     return f"if(abs({number}) >= 1e16, cast({large} AS {DECIMAL}), cast({number} AS {DECIMAL}))"

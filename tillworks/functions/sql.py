@@ -16,6 +16,14 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def once(expression: str) -> str:
+    """The expression as a column that is computed once per row.
+
+    Catalyst copies an ordinary column's expression into every filter on it, but not a generator's.
+    """
+    return f"explode(array({expression}))"
+
+
 def comma_list(items: Iterable[object]) -> str:
     """The items as an argument list."""
     return ", ".join(str(item) for item in items)

@@ -4,19 +4,21 @@ A line splits at every comma. ASCII white space beside a comma is dropped, and t
 fields are. There is no quoting, and the two ends of the line are not trimmed.
 """
 
-
-def tighten_commas(line: str) -> str:
-    """The line without the white space beside its commas."""
-    return rf"regexp_replace({line}, r'(?:(?<!\s)\s++)?,\s*+', ',')"
+_RARE_WHITE_SPACE = "\t\n\v\f\r"
 
 
 def split_line(line: str, width: int) -> str:
-    """The first ``width`` parts of a line, spaces still around them, and then the unsplit rest."""
-    return f"split({line}, ',', {width + 1})"
+    """The first ``width`` parts of a line, spaces still around them, and then the unsplit rest.
+
+    Only a line with other white space than spaces pays for a regular expression.
+    """
+    is_rare = " OR ".join(f"contains({line}, chr({ord(mark)}))" for mark in _RARE_WHITE_SPACE)
+    tightened = rf"regexp_replace({line}, r'(?:(?<!\s)\s++)?,\s*+', ',')"
+    return f"split(if({is_rare}, {tightened}, {line}), ',', {width + 1})"
 
 
 def field_at(parts: str, position: int, width: int) -> str:
-    """The field at ``position`` of a split line that had at most spaces beside its commas."""
+    """The field at ``position`` of a split line."""
     part = f"get({parts}, {position})"
     if position == 0:
         return f"rtrim({part})"
@@ -27,7 +29,8 @@ def field_at(parts: str, position: int, width: int) -> str:
 
 def has_fields(parts: str, width: int) -> str:
     """Whether a split line still has ``width`` fields once the trailing empty ones are gone."""
-    return rf"concat_ws('', slice({parts}, {width}, 2)) RLIKE r'[^,\s]'"
+    last, rest = f"get({parts}, {width - 1})", f"get({parts}, {width})"
+    return f"coalesce(trim({last}) != '' OR {rest} RLIKE '[^, ]', false)"
 
 
 def is_blank(text: str) -> str:

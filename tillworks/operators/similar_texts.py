@@ -105,7 +105,7 @@ class SimilarTexts:
         # Not broadcast on an estimate, which would not allow for the bands.
         members = banded.join(shared.hint("shuffle_hash"), "bucket")
         member = "struct(text_id, grams, low_mask, high_mask)"
-        chunks = _chunks(members, "bucket", size="texts", member_id="text_id", member=member)
+        chunks = materialize(_chunks(members, "bucket", "texts", "text_id", member))
         met = (
             chunks.toDF("bucket", "chunk_a", "members_a")
             .join(chunks.toDF("bucket", "chunk_b", "members_b"), "bucket")

@@ -10,6 +10,7 @@ from tillworks.operators.ordered import KeyOrder
 from tillworks.operators.sessions import with_sessions
 from tillworks.plans.matching import CUSTOMER_KEY, KEY, LINE, match, matchable_customers
 from tillworks.sources.feeds import Feeds
+from tillworks.sources.layouts import RECEIPT
 
 VISIT_PAUSE = timedelta(minutes=30)
 
@@ -39,7 +40,7 @@ def purchase_profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "sold_at AS first_sold_at",
         "sold_at AS last_sold_at",
     )
-    per_receipt = condensed(lines, ["store_id", "tx_id"])
+    per_receipt = condensed(lines, list(RECEIPT))
     per_store = condensed(per_receipt, ["store_id"], receipts="count(*)")
     per_key = condensed(
         per_store,
@@ -60,18 +61,19 @@ def purchase_profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def visits(sales: DataFrame, customers: DataFrame, pause: timedelta = VISIT_PAUSE) -> DataFrame:
     """Each matchable customer's visits. A sale ``pause`` or more after the last starts a new one."""
     timed = sales.where("sold_at IS NOT NULL").selectExpr(
-        *KEY, f"{epoch_micros('sold_at')} AS at", "line_id", "store_id", "tx_id"
+        *KEY, f"{epoch_micros('sold_at')} AS at", *LINE, *RECEIPT
     )
-    order = KeyOrder.of(timed, KEY, ["at", *LINE], row_id=LINE)
+    order = KeyOrder.of(timed, KEY, ["at", *RECEIPT], row_id=LINE)
     order, timed = order.shed_keys_missing_from(timed, matchable_customers(customers))
+    receipts = timed.groupBy(*KEY, *order.order).agg(*named(sales="count(*)"))
     per_store = (
-        with_sessions(timed, order, max_gap=micros_in(pause) - 1)
+        with_sessions(receipts, order, max_gap=micros_in(pause) - 1)
         .groupBy(*KEY, "session", "store_id")
         .agg(
             *named(
                 first_at="min(at)",
                 last_at="max(at)",
-                sales="count(*)",
+                sales="sum(sales)",
                 receipts="count(DISTINCT tx_id)",
             )
         )

@@ -1,9 +1,8 @@
 """Positional layouts that turn a table of raw lines into typed records and rejects.
 
 A layout works on any DataFrame with a ``line`` column, batch or streaming, and carries the other
-columns along. Nearly all lines are *plain*: one pattern shows that they are well-formed and need no
-clean-up, so their fields are converted only if a query reads them. The other lines are checked
-field by field.
+columns along. Nearly all lines are *plain*: one short pattern shows that their numbers are
+readable, so these are converted only if a query uses them. Other lines are checked number by number.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.keys import match_key, normalized_phone
 from tillworks.functions.numbers import DECIMAL, parse_integer, parse_number, shortest_decimal
-from tillworks.functions.text import field_at, has_fields, split_line, tighten_commas
+from tillworks.functions.sql import comma_list, once
+from tillworks.functions.text import field_at, has_fields, split_line
 
 NULL_LINE = "null_line"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -21,8 +21,7 @@ TOO_FEW_FIELDS = "too_few_fields"
 # Holds for a line that has all its fields but an unreadable number among them.
 BAD_NUMBER = f"reason NOT IN ('{NULL_LINE}', '{TOO_FEW_FIELDS}')"
 
-# The fields of a plain line. With at most 15 digits, a number is already in its shortest form.
-_PLAIN_TEXT = r"[^,\t-\r]*"
+# The numbers of a plain line. With at most 15 digits, a number is already in its shortest form.
 _PLAIN_INTEGER = r" *-?[0-9]{1,9} *"
 _PLAIN_NUMBER = r" *[0-9]{1,13}\.[0-9][0-9] *"
 
@@ -58,49 +57,39 @@ class Layout:
 
     def parsed(self, lines: DataFrame) -> DataFrame:
         """Every line with its record and a ``reason``, which is null if the line is well-formed."""
-        fields = self._with_fields(self._split(lines, plain_line="line"))
-        return fields.selectExpr(*lines.columns, *self._record(), "reason")
+        return self._with_fields(lines).selectExpr(*lines.columns, *self._record(), "reason")
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The typed records of the well-formed lines."""
         carried = [name for name in lines.columns if name != "line"]
-        well_formed = self._split(lines, plain_line="line").where("reason IS NULL")
-        return self._with_fields(well_formed).selectExpr(*carried, *self._record())
+        well_formed = self._with_fields(lines).where("reason IS NULL")
+        return well_formed.selectExpr(*carried, *self._record())
 
     def checked(self, lines: DataFrame) -> DataFrame:
-        """Every line with its ``reason``, but no record. Plain lines are not even split."""
-        return self._split(lines, plain_line="NULL").selectExpr(*lines.columns, "reason")
+        """Every line with its ``reason``, but no record."""
+        return self._split(lines).selectExpr(*lines.columns, f"{self._reason()} AS reason")
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, unchanged, each with its feed and the first reason that applies."""
         malformed = self.checked(lines).where("reason IS NOT NULL")
         return malformed.selectExpr(f"'{self.feed}' AS feed", "*")
 
-    def _split(self, lines: DataFrame, plain_line: str) -> DataFrame:
-        # Exploding a one-element array makes Catalyst evaluate an expression once per line instead
-        # of copying it into every filter and column that depends on it.
-        is_plain = f"line RLIKE r'{self._plain_pattern()}'"
-        parts = split_line(f"if(_plain, {plain_line}, {tighten_commas('line')})", len(self.fields))
-        numbers = (
+    def _split(self, lines: DataFrame) -> DataFrame:
+        split = lines.selectExpr("*", f"{once(split_line('line', len(self.fields)))} AS _parts")
+        if not self.numbers:
+            return split
+        spelled = comma_list(map(self._part, self.numbers))
+        pattern = ",".join(number.plain_pattern for number in self.numbers.values())
+        is_plain = rf"concat_ws(',', {spelled}) RLIKE r'^{pattern}\z'"
+        checked = (
             f"if(_plain, NULL, {number.parse(self._part(name))}) AS _{name}"
             for name, number in self.numbers.items()
         )
-        return (
-            lines.selectExpr("*", f"explode(array({is_plain})) AS _plain")
-            .selectExpr("*", f"explode(array({parts})) AS _parts")
-            .selectExpr("*", *numbers)
-            .selectExpr("*", f"{self._reason()} AS reason")
-        )
-
-    def _with_fields(self, split: DataFrame) -> DataFrame:
-        return split.selectExpr("*", *(f"{self._value(name)} AS {name}" for name in self.fields))
+        return split.selectExpr("*", f"{once(is_plain)} AS _plain").selectExpr("*", *checked)
 
-    def _plain_pattern(self) -> str:
-        *leading, last = (
-            self.numbers[name].plain_pattern if name in self.numbers else _PLAIN_TEXT
-            for name in self.fields
-        )
-        return rf"^{','.join(leading)},(?! *\z){last}\z"
+    def _with_fields(self, lines: DataFrame) -> DataFrame:
+        values = (f"{self._value(name)} AS {name}" for name in self.fields)
+        return self._split(lines).selectExpr("*", *values, f"{self._reason()} AS reason")
 
     def _part(self, name: str) -> str:
         return f"get(_parts, {self.fields.index(name)})"
@@ -114,10 +103,11 @@ class Layout:
         faults = {
             NULL_LINE: "_parts IS NULL",
             TOO_FEW_FIELDS: f"NOT {has_fields('_parts', len(self.fields))}",
-            **{number.reason: f"_{name} IS NULL" for name, number in self.numbers.items()},
         }
+        for name, number in self.numbers.items():
+            faults[number.reason] = f"NOT _plain AND _{name} IS NULL"
         branches = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in faults.items())
-        return f"CASE WHEN _plain THEN NULL {branches} END"
+        return f"CASE {branches} END"
 
     def _record(self) -> list[str]:
         return [f"{self.derived.get(name, name)} AS {name}" for name in self.columns]

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import MONEY
-from tillworks.functions.sql import extend, named
+from tillworks.functions.sql import extend, named, once
 from tillworks.functions.times import interval, parse_zoned_stamp, window_start
 from tillworks.operators.unions import union_all
 from tillworks.operators.windows import HOUR, per_window
@@ -114,9 +114,7 @@ class TerminalTotals(StreamJob):
     output_mode = "update"
 
     def __init__(self, messages: DataFrame, folder: str, length: timedelta = HOUR) -> None:
-        paid = extend(messages, paid_at=parse_zoned_stamp("tx_time_stamp"))
-        payments = paid.select("message_id", "paid_at", "store_id", "terminal_id", "amount")
-        super().__init__(first_arrivals(payments), folder)
+        super().__init__(first_arrivals(messages.drop("received_at", "magnet_holder_name")), folder)
         self.length = length
         self._totals = KeyedTable(
             self.spark,
@@ -132,7 +130,8 @@ class TerminalTotals(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         totals = {"payments": "count(*)", "amount": f"cast(sum(amount) AS {MONEY})"}
-        added = per_window(batch, self.length, ["store_id", "terminal_id"], "paid_at", **totals)
+        paid = extend(batch, paid_at=once(parse_zoned_stamp("tx_time_stamp")))
+        added = per_window(paid, self.length, ["store_id", "terminal_id"], "paid_at", **totals)
         self._totals.merge(added, batch_no)
 
     def read(self) -> DataFrame:
