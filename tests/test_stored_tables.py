@@ -13,6 +13,7 @@ from tillworks.plans.refresh import StoredReport
 from tillworks.plans.report import assemble_report
 from tillworks.plans.restatement import DailyTotalsTable, daily_totals, restate_late_sales
 from tillworks.sinks.keyed_table import KeyedTable, aggregated, newest_wins
+from tillworks.sinks.outputs import TargetTable
 from tillworks.sinks.workspace import CHECKPOINT_SETTING, materialize
 from tillworks.sources.feeds import Feeds
 
@@ -53,6 +54,13 @@ def test_a_merge_that_fails_half_way_leaves_the_table_as_it_was(spark, tmp_path)
     assert values(table.read()) == [("0", 7), ("1", 8)]
 
 
+def test_a_folder_with_other_files_is_not_taken_for_a_table_to_replace(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        TargetTable(str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

@@ -1,7 +1,7 @@
 """An exact join on edit distance within blocks, without comparing all pairs of a large block.
 
-A block with few known spellings is compared directly. In a crowded block two texts only meet if
-they share a signature, which any two within the distance do: short texts become equal after some
+A block with few texts is compared directly. In a crowded block two texts only meet if they
+share a signature, which any two within the distance do: short texts become equal after some
 deletions from each, and of a long text cut into more pieces than there are edits, one piece
 survives unchanged.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.sql import named
 from tillworks.operators.joins import join_dimension
+from tillworks.operators.unions import union_all
 
 DIRECT_BLOCK_SIZE = 32
 
@@ -24,7 +25,8 @@ def join_within_distance(probes: DataFrame, known: DataFrame, max_distance: int)
     ``known_text``. Rows must be distinct; other columns are carried along, and ``distance`` is added.
     """
     crowded = (
-        known.groupBy("block")
+        union_all(side.select("block") for side in (probes, known))
+        .groupBy("block")
         .agg(*named(crowded=f"count(*) > {DIRECT_BLOCK_SIZE}"))
         .where("crowded")
     )
@@ -34,11 +36,9 @@ def join_within_distance(probes: DataFrame, known: DataFrame, max_distance: int)
         signature = f"explode(if(crowded, array_distinct({signatures}), array(0L))) AS signature"
         return marked.selectExpr(*rows.columns, signature)
 
-    met = join_dimension(
-        signed(probes, "probe_text", _probe_signatures("probe_text", max_distance)),
+    met = signed(probes, "probe_text", _probe_signatures("probe_text", max_distance)).join(
         signed(known, "known_text", _known_signatures("known_text", max_distance)),
         ["block", "signature"],
-        spread_by=["block", "probe_text"],
     )
     distance = f"levenshtein(probe_text, known_text, {max_distance}) AS distance"
     return met.drop("signature").selectExpr("*", distance).where("distance >= 0").distinct()
@@ -60,12 +60,14 @@ def _probe_signatures(text: str, edits: int) -> str:
 
 
 def _deletions(text: str, edits: int) -> str:
-    """Hashes of the text with up to ``edits`` code points removed."""
-    variants = f"array({text})"
+    """Hashes of the text with up to ``edits`` code points removed, from left to right."""
+    variants = f"array(struct({text} AS text, 1 AS cut))"
     for _ in range(edits):
-        shorter = "transform(sequence(1, length(variant) + 1), i -> overlay(variant, '', i, 1))"
+        shorter = """
+            transform(sequence(variant.cut, length(variant.text) + 1),
+                      cut -> struct(overlay(variant.text, '', cut, 1) AS text, cut AS cut))"""
         variants = f"flatten(transform({variants}, variant -> {shorter}))"
-    return f"transform({variants}, variant -> xxhash64(variant))"
+    return f"transform({variants}, variant -> xxhash64(variant.text))"
 
 
 def _pieces(text: str, length: str, shift: str, edits: int) -> str:

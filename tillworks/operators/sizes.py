@@ -6,13 +6,14 @@ from tillworks.settings import BROADCAST_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the broadcast limit.
+    """Whether all the files that ``rows`` is computed from are together within the broadcast limit.
 
-    The size is the one Spark derives from the bytes of the files behind ``rows``. Filters and
-    aggregates get no credit, and a source of unknown size never fits.
+    That bounds any plan that does not multiply rows. Filters and aggregates get no credit, and a
+    source of unknown size never fits.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= BROADCAST_BYTES.get(rows.sparkSession)
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    return sum(map(int, sizes)) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

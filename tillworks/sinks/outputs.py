@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillworks.functions.sql import named
+from tillworks.sinks.workspace import matching_paths
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,18 @@ class TargetTable:
     in_catalog: bool = False
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only content, creating the table if it is absent."""
+        """Make ``rows`` the table's only content, creating the table if it is absent.
+
+        A folder that holds anything but the files of such a table is refused.
+        """
         writer = rows.write.mode("overwrite")
         if self.in_catalog:
             writer.saveAsTable(self.location)
-        else:
-            writer.parquet(self.location)
+            return
+        for path in matching_paths(rows.sparkSession, f"{self.location}/*"):
+            if not path.rpartition("/")[2].startswith(("part-", "_", ".")):
+                raise FileExistsError(f"{self.location} is not a table: it holds {path}")
+        writer.parquet(self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current content."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_COUNTRIES, RegionRules, region_of
 from tillworks.functions.sql import named
-from tillworks.functions.times import interval, seconds_between
+from tillworks.functions.times import interval, seconds_between, timestamp
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import KEY, LINE
@@ -73,10 +73,11 @@ class LateRegistrationMatching(StreamJob):
         self._waiting.write(batch_no, Output(early.select(self._waiting.schema.names)))
 
         judged = [self._judge(self._waiting.read([batch_no]), first_customers).dropna()]
-        if earlier_batches := self._waiting.batches(before=batch_no):
+        if batch_no > 0 and (earliest := registered.selectExpr("min(first.received_at)").first()[0]):
+            in_reach = f"received_at >= {timestamp(earliest - self.max_wait)}"
+            waiting = self._waiting.read(self._waiting.batches(before=batch_no)).where(in_reach)
             of_batch = partial(join_dimension, dimension=registered, keys=KEY, how="semi")
-            news = self._first_customers.read(narrow=of_batch)
-            judged.append(self._judge(self._waiting.read(earlier_batches), news))
+            judged.append(self._judge(waiting, self._first_customers.read(narrow=of_batch)))
         self._matches.merge(union_all(judged), batch_no)
 
     def read(self) -> DataFrame:
