@@ -16,7 +16,8 @@ _PHONES = [
     *("+48100", "+48-100", "+48\t101", "+000", "none", "+48 100;A"),
 ]
 _HOT = ("HOT", "+1 555")
-_COUNTRIES = ["POL", "POL", "UK", "US", "US", "us", "XX", "TWICE", "", " ", " ", "\x1c"]
+_WALK_IN = ("WALK-IN", "+000")
+_COUNTRIES = ["POL", "POL", "UK", "US", "US", "us", "XX", "TWICE", "", "\u2003", "\u00a0", "\x1c"]
 _STORES = ["S1", "S1", "S2", "S3", "S4", "TWICE", "UNLISTED", ""]
 _CURRENCIES = ["EUR", "EUR", "USD", "NIL", "NEG", "TWICE", "UNLISTED", "EUR "]
 _QUANTITIES = ["1", "1", "1", "2", "-1", "0", "+03", "2147483647"]
@@ -87,7 +88,7 @@ def _customers(rng: random.Random, people: list[tuple[str, str]]) -> list[tuple]
 def _sales(rng: random.Random, people: list[tuple[str, str]]) -> list[tuple]:
     rows = []
     for line_id in rng.sample(range(-100, 1100), 1200):
-        name, phone = [_HOT, ("WALK-IN", "+000"), rng.choice(people)][rng.choice([0, 0, 1, 2, 2, 2])]
+        name, phone = [_HOT, _WALK_IN, rng.choice(people)][rng.choice([0, 0, 1, 2, 2, 2])]
         numbers = [rng.choice(_QUANTITIES), rng.choice(_PRICES), rng.choice(["0.00", "0", "0.125"])]
         if rng.random() < 0.06:
             numbers[rng.randrange(3)] = rng.choice(_NOT_NUMBERS)

@@ -66,7 +66,7 @@ def test_a_text_file_of_ones_is_summed_as_it_arrives(spark, run, tmp_path):
 
 def test_ticks_are_counted_into_a_catalog_table_with_the_given_window(spark, run, small_dir):
     source = Path(small_dir, "{ticks}.parquet")
-    run("count-windows", "--source", source, "--target", "per_minute", "--in-catalog", "--window", 60)
+    run("count-windows", "--source", source, "--target=per_minute", "--in-catalog", "--window=60")
     ticks = read_input(spark, table_path(small_dir, "ticks"), "ticks")
     assert values(spark.table("per_minute"), "sum(value)", "count(*)") == values(
         ticks, "count(event_time)", "count(DISTINCT date_trunc('minute', event_time))"
@@ -108,7 +108,7 @@ def test_any_query_can_be_stored(spark, run, tmp_path):
 def test_each_other_command_runs_on_parquet_tables(run, tmp_path, command, source, counters):
     data_dir = write_shop(tmp_path, sale=["CUT"])
     given = {
-        **{option: table_path(data_dir, f"{feed}_feed") for feed, option in cli.FEED_OPTIONS.items()},
+        **{name: table_path(data_dir, f"{feed}_feed") for feed, name in cli.FEED_OPTIONS.items()},
         "source": table_path(data_dir, source),
         "format": "parquet",
         "delivery-no": 1,

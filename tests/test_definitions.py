@@ -22,7 +22,8 @@ def outcomes(request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run side by side: a query on tiny tables leaves most cores idle."""
 
     def run(name, session, data_dir):
-        return records(getattr(queries, name)(session, data_dir)), run_sql(data_dir, definition(name))
+        actual = records(getattr(queries, name)(session, data_dir))
+        return actual, run_sql(data_dir, definition(name))
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

@@ -4,6 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -16,10 +17,8 @@ from tillworks import queries
 def many_keys_dir(spark, tmp_path_factory) -> str:
     """More distinct keys and prices than any sketch can hold exactly."""
     rng = random.Random(9)
-    sales = [
-        f"NOWAK, +48{int(rng.paretovariate(0.5)) if at % 2 else at:09}, S, P, T, 1, {at / 7}, 0, EUR"
-        for at in rng.sample(range(120_000), 120_000)
-    ]
+    phones = [int(rng.paretovariate(0.5)) if at % 2 else at for at in range(120_000)]
+    sales = [f"NOWAK, +48{phone:09}, S, P, T, 1, {rng.uniform(0, 99)}, 0, EUR" for phone in phones]
     return write_shop(tmp_path_factory.mktemp("many"), sale=sales)
 
 
@@ -39,17 +38,18 @@ def test_buyer_estimates_are_within_five_percent(spark, data_dir):
     found = values(queries.approx_buyers_per_store(spark, data_dir), "* EXCEPT (level)", "level")
 
     levels = {(1, 1): "store_week", (1, 0): "store", (0, 1): "week", (0, 0): "all"}
-    for (store, week, sales, buyers, level), (*group, true_buyers) in zip(found, exact, strict=True):
+    for (store, week, sales, buyers, level), (*group, truth) in zip(found, exact, strict=True):
         assert [store, week, sales] == group
         assert level == levels[store is not None, week is not None]
-        assert abs(buyers - true_buyers) <= max(2, 0.05 * true_buyers)
+        assert abs(buyers - truth) <= max(2, 0.05 * truth)
 
 
 def test_percentiles_are_real_prices_within_a_thousandth_of_their_rank(spark, data_dir):
-    exact = dict(ask(data_dir, "SELECT currency_code, list(price ORDER BY price) FROM sales GROUP BY 1"))
+    in_order = "SELECT currency_code, list(price ORDER BY price) FROM sales GROUP BY 1"
+    exact = dict(ask(data_dir, in_order))
     found = values(queries.approx_price_percentiles(spark, data_dir))
 
-    assert [row[:2] for row in found] == [(c, p) for c in sorted(exact) for p in (1, 25, 50, 75, 99)]
+    assert [row[:2] for row in found] == list(product(sorted(exact), (1, 25, 50, 75, 99)))
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     for currency, percentile, sales, price in found:
         prices = exact[currency]

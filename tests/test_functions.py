@@ -19,8 +19,8 @@ def assert_maps(spark, expression, cases, input_type="string"):
 
 
 def test_blank_means_white_space_other_than_no_break_spaces(spark):
-    blank = dict.fromkeys([None, "", " \t\r", "\x1c", "  "], True)
-    filled = dict.fromkeys(["a", " a ", " ", " ", " ", "\x85"], False)
+    blank = dict.fromkeys([None, "", " \t\r", "\x1c", "\u2003\u2028"], True)
+    filled = dict.fromkeys(["a", " a ", "\u00a0", "\u2007", "\u202f", "\x85"], False)
     assert_maps(spark, is_blank("x"), blank | filled)
 
 
@@ -94,7 +94,8 @@ def test_amounts_are_summed_exactly_and_rounded_once(spark):
         exact = defaultdict(Decimal)
         for group, quantity, price in rows:
             exact[group] += quantity * price
-        expected = {key: total.quantize(Decimal("0.01"), ROUND_HALF_UP) for key, total in exact.items()}
+        cent = Decimal("0.01")
+        expected = {group: total.quantize(cent, ROUND_HALF_UP) for group, total in exact.items()}
 
     sales = frame(spark, "group int, quantity int, price decimal(38,18)", rows)
     totals = extend(sales, value=line_value()).groupBy("group")

@@ -28,8 +28,8 @@ def integer(text):
 
 
 def number(text):
-    spelled = re.fullmatch(rf"{SPACE}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE}", text)
-    if spelled and abs(float(text)) < 1e20:
+    pattern = rf"{SPACE}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE}"
+    if re.fullmatch(pattern, text) and abs(float(text)) < 1e20:
         return Decimal(repr(float(text))).quantize(Decimal("1e-18"), ROUND_HALF_UP, Context(38))
     return None
 
@@ -39,16 +39,16 @@ def read_sale(line):
     fields = split(line)
     if len(fields) < 9:
         return "too_few_fields"
-    numbers = {"quantity": integer(fields[5]), "price": number(fields[6]), "discount": number(fields[7])}
-    for name, value in numbers.items():
-        if value is None:
-            return f"bad_{name}"
-    return (fields[0], fields[1].replace(" ", ""), *fields[2:5], *numbers.values(), fields[8])
+    numbers = [integer(fields[5]), number(fields[6]), number(fields[7])]
+    if None in numbers:
+        return ["bad_quantity", "bad_price", "bad_discount"][numbers.index(None)]
+    return (fields[0], fields[1].replace(" ", ""), *fields[2:5], *numbers, fields[8])
 
 
 def random_sale_line(rng):
     def text():
-        return "".join(rng.choices("aż𝒜  \t\n\x0b\x1c  ", [30, *[1] * 10], k=rng.randrange(4)))
+        letters = "aż𝒜  \t\n\x0b\x1c  "
+        return "".join(rng.choices(letters, [30, *[1] * 10], k=rng.randrange(4)))
 
     def numeric():
         scrambled = "".join(rng.choices("0159..e+- d\x01", k=rng.randrange(5)))
@@ -113,6 +113,6 @@ def test_a_rejected_line_keeps_its_text_and_gets_the_first_reason_that_applies(s
 
 def test_very_long_fields_and_runs_of_spaces_are_read_whole(spark):
     long = "x" + " " * 200_000 + "y"
-    lines = [f"{long}, 1, S, P, T, {' ' * 200_000}1, 1.00, 0.00, {long}{end}" for end in ("", "\t,")]
-    sales = SALE.accepted(lines_of(spark, lines))
+    line = f"{long}, 1, S, P, T, {' ' * 200_000}1, 1.00, 0.00, {long}"
+    sales = SALE.accepted(lines_of(spark, [line, f"{line}\t,"]))
     assert values(sales, "last_customer_name", "quantity", "currency_code") == [(long, 1, long)] * 2

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support.brute_force import greedy_pairs, jaccard
+from tests.support.brute_force import components, greedy_pairs, jaccard
 from tests.support.results import area_under_roc, ask, values
 from tests.support.tables import NOON, NOWAK, add_file, shop_feeds, write_shop
 from tillworks import queries
@@ -14,7 +14,10 @@ from tillworks.sources.feeds import Feeds
 from tillworks.sources.tables import read_table
 
 
-@pytest.fixture(params=[("spark", "small_dir"), ("strained", "odd_dir"), ("spark", "empty_dir")], ids=str)
+@pytest.fixture(
+    params=[("spark", "small_dir"), ("strained", "odd_dir"), ("spark", "empty_dir")],
+    ids=["ordinary", "odd", "empty"],
+)
 def tables(request):
     return tuple(map(request.getfixturevalue, request.param))
 
@@ -40,6 +43,11 @@ def test_near_duplicates_hold_no_false_pair_and_nearly_all_true_ones(tables):
     assert len(found) == len(set(found))
     assert copies <= set(found) <= true_pairs
     assert len(set(found) - copies) >= int(0.95 * len(true_pairs - copies))
+    assert values(queries.near_duplicate_groups(session, data_dir)) == sorted(
+        (line_id, group[0], len(group))
+        for group in components(pair[:2] for pair in found)
+        for line_id in group
+    )
 
 
 def test_payments_and_receipts_pair_up_closest_first(tables):
@@ -47,7 +55,8 @@ def test_payments_and_receipts_pair_up_closest_first(tables):
     payments = ask(data_dir, "SELECT store_id, amount, epoch_us(paid_at), message_id FROM payments")
     receipts = ask(
         data_dir,
-        """SELECT store_id, round(sum(quantity * price - discount), 2), epoch_us(min(sold_at)), tx_id
+        """SELECT store_id, round(sum(quantity * price - discount), 2), epoch_us(min(sold_at)),
+               tx_id
            FROM (FROM sales QUALIFY row_number() OVER (PARTITION BY store_id, tx_id, product_code
                                                        ORDER BY received_at DESC, line_id DESC) = 1)
            GROUP BY ALL""",
@@ -88,7 +97,8 @@ def test_match_scores_rank_the_verdicts_that_they_have_not_seen(spark, medium_di
 def test_without_verdicts_of_both_kinds_every_score_is_one_half(spark, tmp_path):
     later = NOON.replace(day=20)
     reviews = [(1, 1, 1, NOON, True), (2, 2, 1, NOON, None), (3, 3, 1, later, False)]
-    add_file(tmp_path, "match_reviews", [*reviews, (4, 99, 1, NOON, False), (5, 1, 99, later, True)])
+    of_erased_lines = [(4, 99, 1, NOON, False), (5, 1, 99, later, True)]
+    add_file(tmp_path, "match_reviews", reviews + of_erased_lines)
     assert values(queries.learned_match_scores(spark, write_shop(tmp_path))) == [(3, 3, 1, 0.5)]
 
 
@@ -96,8 +106,9 @@ def test_slips_are_linked_and_strangers_are_not(spark, medium_dir, tmp_path):
     reviews = read_table(spark, medium_dir, "match_reviews")
     score = learn_score(reviewed_pairs(reviews, Feeds.in_folder(spark, medium_dir)))
     # Made-up slips of one customer, and a namesake.
-    buyers = ["nowak, +48-000-000-001", "NOVAK, +48000000001", "NOWAK, +48000000007", "NOWAK, +3312345"]
-    feeds = shop_feeds(spark, tmp_path, sale=[f"{buyer}, S, P, T, 1, 1, 0, EUR" for buyer in buyers])
+    slips = ["nowak, +48-000-000-001", "NOVAK, +48000000001", "NOWAK, +48000000007"]
+    sales = [f"{buyer}, S, P, T, 1, 1, 0, EUR" for buyer in [*slips, "NOWAK, +3312345"]]
+    feeds = shop_feeds(spark, tmp_path, sale=sales)
 
     links = values(link_orphans(feeds, score), "line_id", "customer_key")
 

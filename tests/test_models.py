@@ -68,8 +68,8 @@ def test_with_nothing_to_learn_from_the_region_is_undefined(spark, tmp_path):
 def test_repeat_purchase_scores_beat_the_number_of_past_sales(spark, medium_dir):
     rows = values(queries.repeat_purchase_scores(spark, medium_dir))
     past = ask(medium_dir, f"SELECT match_key, count(*) FROM {HISTORY} GROUP BY 1 ORDER BY 1")
-    later = "SELECT match_key FROM sales WHERE received_at::DATE BETWEEN '2026-03-16' AND '2026-03-29'"
-    came_back = {key for (key,) in ask(medium_dir, later)}
+    soon = "received_at::DATE BETWEEN '2026-03-16' AND '2026-03-29'"
+    came_back = {key for (key,) in ask(medium_dir, f"SELECT match_key FROM sales WHERE {soon}")}
 
     assert [row[:2] for row in rows] == past
     assert all(0 <= score <= 1 for *_, score in rows)
@@ -97,7 +97,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
 def check_suggestions(session, data_dir) -> tuple[set, set]:
     """Check that every buyer gets fresh products. Returns them, and those of plain popularity."""
     owned = dict(ask(data_dir, f"SELECT match_key, list(product_code) FROM {HISTORY} GROUP BY 1"))
-    ranking = f"SELECT product_code FROM {HISTORY} GROUP BY 1 ORDER BY -count(DISTINCT match_key), 1"
+    ranking = f"""
+        SELECT product_code FROM {HISTORY} GROUP BY 1 ORDER BY count(DISTINCT match_key) DESC, 1"""
     products = [product for (product,) in ask(data_dir, ranking)]
     suggested = defaultdict(list)
     for key, position, product in values(queries.recommend_products(session, data_dir)):
@@ -109,7 +110,8 @@ def check_suggestions(session, data_dir) -> tuple[set, set]:
     for key, own in owned.items():
         own = set(own)
         eligible = [product for product in products if product not in own]
-        assert len(suggested[key]) == len(set(suggested[key]).intersection(eligible)) == len(eligible[:5])
+        fresh = set(suggested[key]).intersection(eligible)
+        assert len(suggested[key]) == len(fresh) == len(eligible[:5])
         popular |= {(key, product) for product in eligible[:5]}
     return {(key, product) for key in suggested for product in suggested[key]}, popular
 

@@ -59,7 +59,8 @@ def test_only_the_large_key_is_hot(skewed):
 
 def test_a_hot_key_is_cut_into_consecutive_slices_much_smaller_than_itself(skewed):
     order = KeyOrder.of(skewed, ["key"], ["at", "id"])
-    slices = [row[2] for row in values(order.sliced(skewed).where("key = 'hot'"), "at", "id", "_slice")]
+    hot_rows = order.sliced(skewed).where("key = 'hot'")
+    slices = [number for *_, number in values(hot_rows, "at", "id", "_slice")]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < 300 / 4
 

@@ -127,7 +127,7 @@ def test_a_hot_customer_continues_on_further_pages_with_every_sale_in_order(stra
     ]
 
 
-def test_a_failed_strict_run_names_every_fault_and_keeps_the_earlier_report(clean, faulty, tmp_path):
+def test_a_failed_strict_run_names_every_fault_and_keeps_the_old_report(clean, faulty, tmp_path):
     earlier = write_report(clean, str(tmp_path), strict=True)
     files = sorted(tmp_path.rglob("*"))
 
@@ -154,7 +154,10 @@ def test_a_failed_strict_run_names_every_fault_and_keeps_the_earlier_report(clea
         (load_customers, {"short_customer_line"}),
         (load_sales, {"bad_sale_number"}),
         (route_customers, {"country_missing", "country_repeated"}),
-        (load_lookup_lists, {"bad_percent", "country_repeated", "store_repeated", "currency_repeated"}),
+        (
+            load_lookup_lists,
+            {"bad_percent", "country_repeated", "store_repeated", "currency_repeated"},
+        ),
     ],
 )
 def test_a_strict_job_fails_on_its_own_checks_before_writing(faulty, tmp_path, job, checks):
@@ -166,7 +169,11 @@ def test_a_strict_job_fails_on_its_own_checks_before_writing(faulty, tmp_path, j
 
 @pytest.mark.parametrize(
     "audit",
-    [queries.country_code_violations, queries.repeated_customer_keys, queries.repeated_lookup_codes],
+    [
+        queries.country_code_violations,
+        queries.repeated_customer_keys,
+        queries.repeated_lookup_codes,
+    ],
 )
 def test_a_strict_audit_fails_only_if_it_finds_something(spark, tmp_path, audit):
     audit(spark, write_shop(tmp_path / "clean"), strict=True)

@@ -44,7 +44,9 @@ def test_a_replayed_version_replaces_its_first_attempt(strained, tmp_path):
 def test_a_merge_that_fails_half_way_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, newest_wins(["key"]))
     table.merge(frame(spark, PAIRS, [("0", 7)]))
-    doomed = spark.range(100).selectExpr("string(id) AS key", "if(id < 99, id, raise_error('lost')) AS value")
+    doomed = spark.range(100).selectExpr(
+        "string(id) AS key", "if(id < 99, id, raise_error('lost')) AS value"
+    )
 
     with pytest.raises(PySparkException):
         table.merge(doomed)
@@ -85,7 +87,7 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(
     assert_same_records(merged, run_sql(odd_dir, definition(query)))
 
 
-def test_a_refreshed_report_equals_a_rebuilt_one_and_a_repeat_changes_nothing(spark, odd_dir, tmp_path):
+def test_a_refresh_equals_a_rebuild_and_a_repeat_changes_nothing(spark, odd_dir, tmp_path):
     feeds = Feeds.in_folder(spark, odd_dir)
     report = StoredReport(spark, str(tmp_path), page_size=50)
     report.apply(feeds.arrivals("line_id % 2 = 0"), delivery_no=1)

@@ -14,14 +14,13 @@ from tests.support.odd_rows import odd_tables
 from tests.support.results import ask, assert_same_records, records, run_sql, values
 from tests.support.tables import NOON, add_file
 from tillworks.definitions import definition
-from tillworks.session import with_job_settings
 from tillworks.settings import CHANGES_PER_SNAPSHOT
 from tillworks.sinks.outputs import TargetTable
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.sequence import TickSequence
 from tillworks.sources.tables import stream_input, table_path
 from tillworks.streaming.intake import CustomerRouting, SalesIntake
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import STATE_ON_DISK, StreamJob
 from tillworks.streaming.late_registration import LateRegistrationMatching
 from tillworks.streaming.matching import BestDiscounts, SalesMatching
 from tillworks.streaming.monitoring import GatewaySilences, RejectRateAlerts, TerminalTotals
@@ -74,8 +73,8 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def session(spark) -> SparkSession:
-    """A session set up like the command line's, with a snapshot after every change."""
-    session = with_job_settings(spark.newSession())
+    """A session with few state stores, whose tables write a snapshot after every change."""
+    session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set(CHANGES_PER_SNAPSHOT.key, "1")
     return session
@@ -108,9 +107,9 @@ def add_ticks(folder: Path, *times: tuple[float, float]) -> None:
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_shuffled_files_restarts_and_a_crash_do_not_change_the_result(session, odd_dir, tmp_path, name):
+def test_shuffled_files_restarts_and_a_crash_change_nothing(session, odd_dir, tmp_path, name):
     case, rng = CASES[name], random.Random(8)
-    rows = {table: rng.sample(odd_tables()[table], len(odd_tables()[table])) for table in case.tables}
+    rows = {table: rng.sample(given, len(given)) for table, given in odd_tables().items()}
     fixed = [Feeds.in_folder(session, odd_dir)] if case.takes_feeds else []
 
     def restart_with_part(part: int) -> StreamJob:
@@ -138,10 +137,21 @@ def test_a_new_run_replaces_the_counts_even_if_it_has_no_input(session, tmp_path
     assert job.read().columns == ["window_start", "window_end", "value"]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(session, tmp_path):
+    add_ticks(tmp_path, (0, 0))
+    ticks = arriving(session, tmp_path, "ticks")
+    query = DistinctWindowCounts(ticks, str(tmp_path / "job")).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert all(session.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
 def test_a_generated_sequence_is_counted_to_its_end(session, tmp_path):
     target = TargetTable(str(tmp_path / "counts"))
     count_sequence(session, TickSequence(stop=10), NOON, target)
-    assert values(target.read(session), "window_start", "value") == [(at(0), 4), (at(1), 4), (at(2), 2)]
+    counts = values(target.read(session), "window_start", "value")
+    assert counts == [(at(0), 4), (at(1), 4), (at(2), 2)]
 
 
 def test_on_time_windows_are_emitted_once_as_arrival_time_passes_them(session, tmp_path):
@@ -166,8 +176,8 @@ def test_on_time_windows_are_emitted_once_as_arrival_time_passes_them(session, t
 
 def test_a_watermark_holds_open_windows_back_and_drops_what_comes_after_them(session, tmp_path):
     def catch_up():
-        ticks = arriving(session, tmp_path, "ticks")
-        return WatermarkedWindowCounts(ticks, str(tmp_path / "job"), timedelta(seconds=2)).catch_up()
+        ticks, allowance = arriving(session, tmp_path, "ticks"), timedelta(seconds=2)
+        return WatermarkedWindowCounts(ticks, str(tmp_path / "job"), allowance).catch_up()
 
     add_ticks(tmp_path, (0, 0), (2, 2), (3, 3))
     assert values(catch_up().read("counts"), "window_start", "value") == [(at(0), 1)]
@@ -181,7 +191,8 @@ def test_a_watermark_holds_open_windows_back_and_drops_what_comes_after_them(ses
 def test_tally_lines_that_cannot_count_are_set_aside_with_the_reason(session, tmp_path):
     add_file(tmp_path, "tally_feed", [(1, NOON, "1"), (2, NOON, "one"), (3, None, "1")])
     job = WindowSums(arriving(session, tmp_path, "tally_feed"), str(tmp_path / "job")).catch_up()
-    assert values(job.set_aside.read(), "line", "reason") == [("1", "no_time"), ("one", "not_an_integer")]
+    set_aside = values(job.set_aside.read(), "line", "reason")
+    assert set_aside == [("1", "no_time"), ("one", "not_an_integer")]
     assert job.counters == {"set_aside": 2}
 
 

@@ -75,7 +75,7 @@ OPTIONS = {
     "every": {"type": seconds, "help": "keep running, with a batch every so many seconds"},
     "files-per-batch": {"type": int, "help": "the most input files in one batch"},
     "finish": {"action": "store_true", "help": "the input has ended: emit the open windows"},
-    "name": {"required": True, "choices": queries.__all__, "metavar": "QUERY", "help": "%(choices)s"},
+    "name": {"required": True, "choices": queries.__all__, "metavar": "N", "help": "%(choices)s"},
     "data-dir": {"required": True, "help": "the folder that holds the Parquet tables"},
 }
 

@@ -56,7 +56,7 @@ def from_epoch_micros(micros: str) -> str:
 
 
 def window_start(moment: str, length: timedelta) -> str:
-    """The start of the epoch-aligned window of ``length`` that holds ``moment``; null stays null."""
+    """The start of the epoch-aligned window of ``length`` that holds ``moment``."""
     return f"({moment} - {_MICROSECOND} * pmod({epoch_micros(moment)}, {micros_in(length)}))"
 
 
@@ -69,6 +69,6 @@ def parse_zoned_stamp(text: str) -> str:
     """The UTC time of a stamp such as ``2026-01-07T11:16:37+06:00``; null unless it is valid."""
     local = f"try_cast(substr({text}, 1, 19) AS timestamp_ntz)"
     sign = f"if(substr({text}, 20, 1) = '-', -1, 1)"
-    minutes = f"try_cast(substr({text}, 21, 2) AS int) * 60 + try_cast(substr({text}, 24, 2) AS int)"
-    offset = f"INTERVAL '1' MINUTE * ({sign} * coalesce({minutes}, 0))"
+    hours, minutes = (f"try_cast(substr({text}, {at}, 2) AS int)" for at in (21, 24))
+    offset = f"INTERVAL '1' MINUTE * ({sign} * coalesce({hours} * 60 + {minutes}, 0))"
     return f"if({text} RLIKE r'{_STAMP_PATTERN}', {local} - {offset}, NULL)"

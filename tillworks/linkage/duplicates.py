@@ -21,3 +21,9 @@ def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customers with nearly the same name and address, whatever their phones."""
     pairs = similar_customers(Feeds.in_folder(spark, data_dir)).row_pairs()
     return pairs.toDF("line_id_a", "line_id_b", "similarity")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate customers in groups to merge, one row each however large a group is."""
+    groups = similar_customers(Feeds.in_folder(spark, data_dir)).groups()
+    return groups.toDF("line_id", "first_line_id", "lines")

@@ -1,4 +1,4 @@
-"""Persons: the customer records that a chain of shared phones or shared addresses holds together."""
+"""Persons: the customer records that a chain of shared phones or addresses holds together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from tillworks.sources.layouts import NAME_AND_ADDRESS
 
 
 def identify(customers: DataFrame) -> DataFrame:
-    """Each customer's ``unique_identity``, the person's lowest line id, and the size of that person.
+    """Each customer's ``unique_identity``, the person's lowest line id, and that person's size.
 
     Two records are linked by the same real phone, or by the same complete name and address. Each
     record is only tied to the first one with the same trait, so a common trait costs one link per

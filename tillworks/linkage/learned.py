@@ -71,7 +71,7 @@ def reviewed_pairs(reviews: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def learn_score(pairs: DataFrame) -> str:
-    """From the decided ``reviewed_pairs``, the expression for the chance that a pair is one person."""
+    """The expression for the chance that a pair is one person, learned from ``reviewed_pairs``."""
     return fit_probability(pairs.where("same_person IS NOT NULL"), _FEATURES, "same_person")
 
 
@@ -105,9 +105,10 @@ def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:
         known = extend(customers, block=f"customer_{same}", known_text=f"customer_{other}")
         probes, known = probes.where("block != ''"), known.where("block != ''")
         only_one = {name: f"min({name})" for name in customers.columns}
-        alone = known.groupBy("block").agg(*named(holders="count(*)", **only_one))
+        holders = known.groupBy("block").agg(*named(holders="count(*)", **only_one))
+        alone = holders.where("holders = 1")
         found.append(join_within_distance(probes, known, CANDIDATE_EDITS))
-        found.append(join_dimension(probes, alone.where("holders = 1"), ["block"], spread_by=_BUYER))
+        found.append(join_dimension(probes, alone, ["block"], spread_by=_BUYER))
     return union_all(pairs.select(*_BUYER, *customers.columns) for pairs in found)
 
 
@@ -119,9 +120,10 @@ def write_linked_report(reviews: DataFrame, feeds: Feeds, folder: str) -> JobRes
         join_dimension(feeds.sales, new_keys, LINE, "left"),
         match_key="coalesce(customer_key, match_key)",
     )
+    counters = {"sales_unmatched": "count(*)", "sales_linked": "count(score)"}
     return replace_outputs(
         folder,
-        links=Output(links, counters={"sales_unmatched": "count(*)", "sales_linked": "count(score)"}),
+        links=Output(links, counters=counters),
         report=Output(assemble_report(feeds.customers, relinked, feeds), partition_by=["region"]),
     )
 
@@ -129,7 +131,7 @@ def write_linked_report(reviews: DataFrame, feeds: Feeds, folder: str) -> JobRes
 def learned_match_scores(
     spark: SparkSession, data_dir: str, learn_until: datetime = LEARN_UNTIL
 ) -> DataFrame:
-    """For each newer review, the chance that buyer and customer are one, from the older verdicts."""
+    """For each newer review, the chance that buyer and customer are one, from older verdicts."""
     reviews = read_table(spark, data_dir, "match_reviews")
     pairs = reviewed_pairs(reviews, Feeds.in_folder(spark, data_dir))
     score = learn_score(pairs.where(f"reviewed_at < {timestamp(learn_until)}"))

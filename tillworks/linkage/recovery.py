@@ -37,8 +37,9 @@ def spellings_of(customers: DataFrame) -> DataFrame:
 
 def match_relaxed(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The unknown buyers that equal customers but for case, outer spaces and phone punctuation."""
+    relaxed_key = named(digits=phone_digits("phone_no"), letters=relaxed_name("last_name"))
     known = (
-        customers.groupBy(*named(digits=phone_digits("phone_no"), letters=relaxed_name("last_name")))
+        customers.groupBy(*relaxed_key)
         .agg(*named(candidates="count(*)", customer_line_id="min(line_id)"))
         .where("digits != ''")
     )
@@ -50,7 +51,7 @@ def match_relaxed(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def match_mistyped(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The unknown buyers with the closest customer whose phone or last name alone is slightly off."""
+    """The unknown buyers with the closest customer whose phone or last name alone is a bit off."""
     spellings = materialize(spellings_of(customers))
     complete = "phone != '' AND name != ''"
     unknown = materialize(with_unknown_key(buyers_of(sales).where(complete), spellings))

@@ -1,18 +1,3 @@
-WITH RECURSIVE
-traits AS (
-    SELECT line_id, [phone] AS trait FROM customers WHERE regexp_full_match(phone, '\+0*[1-9][0-9]*')
-    UNION ALL
-    SELECT line_id, [first_name, last_name, city, line_address] FROM customers
-    WHERE '' NOT IN (first_name, last_name, city, line_address)
-),
-stars AS (SELECT line_id, min(line_id) OVER (PARTITION BY trait) AS centre FROM traits),
-links(here, there) AS (SELECT line_id, centre FROM stars UNION SELECT centre, line_id FROM stars),
-reached(origin, line_id) AS (
-    SELECT line_id, line_id FROM customers ANTI JOIN links ON here = line_id AND there < here
-    UNION
-    SELECT origin, there FROM reached JOIN links ON here = line_id WHERE there > origin
-),
-identities AS (SELECT line_id, min(origin)::VARCHAR AS unique_identity FROM reached GROUP BY ALL)
 SELECT line_id, match_key, unique_identity, count(*) OVER (PARTITION BY unique_identity) AS lines,
     count(DISTINCT match_key) OVER (PARTITION BY unique_identity) AS match_keys
 FROM customers JOIN identities USING (line_id)

@@ -14,8 +14,8 @@ spelled AS (
 ),
 measured AS (
     SELECT *, levenshtein(
-        array_to_string([chr(list_position(alphabet, point)) FOR point IN string_split(typed, '')], ''),
-        array_to_string([chr(list_position(alphabet, point)) FOR point IN string_split(known, '')], '')
+        array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(typed, '')], ''),
+        array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(known, '')], '')
     )::INTEGER AS edits
     FROM spelled
 )

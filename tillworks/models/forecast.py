@@ -1,6 +1,6 @@
 """Next week's matched sales per region and hour.
 
-The forecast is a region's weekly level, shared out by its usual day of the week and hour of the day.
+The forecast is a region's weekly level, shared out by its usual weekdays and hours of the day.
 Days and hours are estimated apart, which needs far less history than 168 separate averages.
 """
 
@@ -27,7 +27,7 @@ _WEEK_HOURS = 7 * 24
 
 
 def forecast_week(sales: DataFrame, customers: DataFrame, start: datetime) -> DataFrame:
-    """For each region and hour of the week from ``start``: the ``week_before`` and the ``forecast``."""
+    """For each region and hour of the week from ``start``: ``week_before`` and ``forecast``."""
     origin = timestamp(start - timedelta(weeks=HISTORY_WEEKS))
     history = sales.where(
         f"received_at < {timestamp(start)} AND sold_at >= {origin} AND sold_at < {timestamp(start)}"

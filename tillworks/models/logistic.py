@@ -22,15 +22,15 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     Unless both outcomes occur among the examples, it is the constant ``UNDECIDED``.
     """
     values = [f"double({feature})" for feature in features]
-    cases = examples.groupBy(*named(values=f"array({comma_list(values)})", label=f"double({outcome})"))
-    cases, seen = materialize_measuring(
-        cases.agg(*named(weight="count(*)")), both_outcomes="min(label) < max(label)"
-    )
+    case = named(values=f"array({comma_list(values)})", label=f"double({outcome})")
+    weighted = examples.groupBy(*case).agg(*named(weight="count(*)"))
+    cases, seen = materialize_measuring(weighted, both_outcomes="min(label) < max(label)")
     if not seen["both_outcomes"]:
         return f"{UNDECIDED}D"
 
     learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, tol=1e-4)
     model = learner.fit(cases.withColumn("features", array_to_vector(F.col("values"))))
     # Dropping the last digits hides the order in which tasks added up, so reruns score alike.
-    terms = (f"{weight:.6f}D * {value}" for weight, value in zip(model.coefficients, values, strict=True))
+    weights = (f"{weight:.6f}D" for weight in model.coefficients)
+    terms = (f"{weight} * {value}" for weight, value in zip(weights, values, strict=True))
     return f"(1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)}))))"

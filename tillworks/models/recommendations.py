@@ -2,8 +2,8 @@
 
 A buyer's staple is the product that it buys often and that many others buy too. Buyers with the
 same staple form a circle. A buyer is offered what most of its circle bought, and after that what
-most buyers of all bought. The best ``n`` products that a buyer of ``m`` products lacks are among the
-first ``n + m`` of such a ranking, so the work is linear in the purchases and nothing is paired.
+most buyers of all bought. The best ``n`` products that a buyer of ``m`` products lacks are among
+the first ``n + m`` of such a ranking, so the work is linear in the purchases and nothing is paired.
 """
 
 from datetime import datetime
@@ -30,7 +30,9 @@ _PURCHASE = [*KEY, "product_code"]
 _EVERYONE = "','"
 
 
-def suggest_products(history: DataFrame, customers: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+def suggest_products(
+    history: DataFrame, customers: DataFrame, count: int = SUGGESTIONS
+) -> DataFrame:
     """For each known key in the ``history`` of sales, ``count`` products that it has not bought."""
     purchases = history.groupBy(*_PURCHASE).agg(*named(times="count(*)"))
     owned = materialize(with_known_key(purchases, customers))
@@ -73,7 +75,9 @@ def _circles(owned: DataFrame) -> DataFrame:
     )
 
 
-def recommend_products(spark: SparkSession, data_dir: str, now: datetime = SUGGESTED_AT) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, now: datetime = SUGGESTED_AT
+) -> DataFrame:
     """Five products for each buying customer that it has not bought yet, best first."""
     feeds = Feeds.in_folder(spark, data_dir)
     return suggest_products(feeds.sales.where(f"received_at < {timestamp(now)}"), feeds.customers)

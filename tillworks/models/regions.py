@@ -40,7 +40,8 @@ def predict_regions(known: DataFrame, wanted: DataFrame) -> DataFrame:
         f"struct({_odds(region, prior)} AS odds, '{region}' AS region)"
         for region, prior in priors.items()
     )
-    return described.selectExpr(*wanted.columns, f"array_max(array({odds})).region AS predicted_region")
+    likeliest = f"array_max(array({odds})).region"
+    return described.selectExpr(*wanted.columns, f"{likeliest} AS predicted_region")
 
 
 def _odds(region: str, prior: float) -> str:

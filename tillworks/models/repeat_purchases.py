@@ -62,7 +62,9 @@ def _buying_days(days_ago: int) -> str:
                round(sum(exp(-{age} / 28)) {earlier}, 2) AS recent_days)"""
 
 
-def repeat_purchase_scores(spark: SparkSession, data_dir: str, now: datetime = SCORED_AT) -> DataFrame:
+def repeat_purchase_scores(
+    spark: SparkSession, data_dir: str, now: datetime = SCORED_AT
+) -> DataFrame:
     """Each buying customer's chance of buying within two weeks, to find those about to leave."""
     feeds = Feeds.in_folder(spark, data_dir)
     return score_repeat_purchases(feeds.sales, feeds.customers, now)

@@ -18,14 +18,18 @@ _AXES = {"amount": "ln(sales)", "breadth": "ln(stores)", "recency": "unix_date(l
 _STARTS = 20
 
 
-def segment_customers(sales: DataFrame, customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment_customers(
+    sales: DataFrame, customers: DataFrame, segments: int = SEGMENTS
+) -> DataFrame:
     """Each known key that has sales, with its ``sales``, ``stores``, ``last_day`` and ``segment``.
 
     The segments are k-means clusters of the standardised axes, numbered from the smallest buyers
     up. Most keys share their point with others, so the fit runs on the weighted distinct points.
     """
     per_key = sales.groupBy(*KEY).agg(
-        *named(sales="count(*)", stores="count(DISTINCT store_id)", last_day="max(date(received_at))")
+        *named(
+            sales="count(*)", stores="count(DISTINCT store_id)", last_day="max(date(received_at))"
+        )
     )
     moments = {name: f"array(avg({axis}), stddev_pop({axis}))" for name, axis in _AXES.items()}
     profiles, measured = materialize_measuring(with_known_key(per_key, customers), **moments)

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(
     rows: DataFrame, column: str, labels: DataFrame, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each node in ``column`` by its component; a node without a label stands for itself."""
+    """Replace each node in ``column`` by its component; one without a label stands for itself."""
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
     joined = join_dimension(rows, renamed, [column], "left", spread_by)
     others = [name for name in rows.columns if name != column]

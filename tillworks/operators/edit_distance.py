@@ -22,7 +22,7 @@ def join_within_distance(probes: DataFrame, known: DataFrame, max_distance: int)
     """Each probe with every known row of its block at most ``max_distance`` edits away.
 
     Both sides have a ``block``. Probes spell their text in ``probe_text``, known rows in
-    ``known_text``. Rows must be distinct; other columns are carried along, and ``distance`` is added.
+    ``known_text``. Rows must be distinct. Other columns are kept, and ``distance`` is added.
     """
     crowded = (
         union_all(side.select("block") for side in (probes, known))
@@ -71,7 +71,7 @@ def _deletions(text: str, edits: int) -> str:
 
 
 def _pieces(text: str, length: str, shift: str, edits: int) -> str:
-    """Hashes of the pieces that a text of ``length`` is cut into, taken ``shift`` places further."""
+    """Hashes of the pieces that a text of ``length`` is cut into, taken ``shift`` places on."""
     width = f"int({length} DIV {edits + 1})"
     piece = f"substr({text}, greatest(piece * {width} + {shift}, 0) + 1, {width})"
     return f"transform(sequence(0, {edits}), piece -> xxhash64({length}, piece, {piece}))"

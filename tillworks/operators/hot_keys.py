@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tillworks.functions.sql import comma_list, named, quoted
-from tillworks.operators.sizes import fits_broadcast, shuffle_partitions
+from tillworks.operators.sizes import input_bytes, shuffle_partitions
 from tillworks.settings import HOT_KEY_ROWS
 
 DRAWS_PER_PARTITION = 8
@@ -21,6 +21,9 @@ MAX_DRAWS = 32_768
 # How many rows of a key that is just hot should be looked at, for its size to be judged fairly.
 _EVIDENCE_ROWS = 32
 
+# A low guess at a stored row. Input smaller than one hot key of such rows is not looked at.
+_BYTES_PER_ROW = 20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -67,12 +70,11 @@ def find_hot_keys(
     """The keys that hold many rows, with the ``keep`` columns of the rows drawn from each.
 
     ``row_id`` names columns that tell rows apart. Rows are picked by its hash, so the draw is
-    repeatable, and where it is a raw column only the picked lines are parsed. A table that every
-    executor could hold whole has no hot keys and is not even looked at.
+    repeatable, and where it is a raw column only the picked lines are parsed.
     """
-    if fits_broadcast(rows):
-        return HotKeys(tuple(keys), {})
     least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
+    if input_bytes(rows) < least_rows * _BYTES_PER_ROW:
+        return HotKeys(tuple(keys), {})
     lots = min(DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_DRAWS)
     stride = max(1, least_rows // _EVIDENCE_ROWS)
 

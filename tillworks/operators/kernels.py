@@ -76,7 +76,7 @@ def closest_pairs(lefts: Iterable[tuple], rights: Iterable[tuple], max_gap: int)
 def sketch_trigrams(
     texts: Sequence[str], bands: int, hashes_per_band: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For texts of three or more code points: their MinHash band keys, and 128-bit trigram masks."""
+    """For texts of three or more code points: their MinHash band keys and 128-bit trigram masks."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(lengths)
     points = np.frombuffer(("".join(texts) + "  ").encode("utf-32-le"), "<u4").astype(np.uint64)

@@ -24,7 +24,7 @@ _OTHER_SIDE = {"left": "right", "right": "left"}
 
 
 def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Repeatedly pair the two free events with equal keys that are closest, up to ``max_gap`` apart.
+    """Repeatedly pair the closest two free events with equal keys, up to ``max_gap`` apart.
 
     Both sides have the keys and an integer time ``at``; ``left`` has a ``left_id`` and ``right`` a
     ``right_id``, none of them null. Ties go to the lowest ``left_id``, then ``right_id``. Returns

@@ -13,7 +13,8 @@ def with_sessions(rows: DataFrame, order: KeyOrder, max_gap: int) -> DataFrame:
     """
     time = order.order[0]
     numbered = order.scan(rows, _before=previous(time), _position=row_number(), _rows=row_count())
-    marked = numbered.selectExpr("*", f"if({time} - _before <= {max_gap}, NULL, _position) AS _opens")
+    opens = f"if({time} - _before <= {max_gap}, NULL, _position)"
+    marked = numbered.selectExpr("*", f"{opens} AS _opens")
     bounded = order.scan(marked, _opened=previous("_opens"), _next=following("_opens"))
     session = "coalesce(_opens, _opened)"
     return bounded.selectExpr(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.sql import named
 from tillworks.functions.text import trigrams
+from tillworks.operators.components import connected_components
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.kernels import sketch_trigrams
 from tillworks.operators.sizes import shuffle_partitions
@@ -93,6 +94,18 @@ class SimilarTexts:
             .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
         )
 
+    def groups(self) -> DataFrame:
+        """The rows that chains of similar pairs connect: ``id``, ``group`` (its lowest), ``size``.
+
+        Copies are not paired for this, so it stays linear however often a text repeats.
+        """
+        similar = self.text_pairs().selectExpr("text_id_a AS source", "text_id_b AS target")
+        identical = self.copies().selectExpr("id AS source", "text_id AS target")
+        labels = connected_components(similar.unionByName(identical))
+        totals = labels.groupBy("component").agg(*named(group="min(node)", size="count(*)"))
+        grouped = join_dimension(labels, totals, ["component"], spread_by=["node"])
+        return grouped.selectExpr("node AS id", "group", "size")
+
     def _candidates(self) -> DataFrame:
         banded = self.texts.selectExpr(
             "explode(sketch.buckets) AS bucket",

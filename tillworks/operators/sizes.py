@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.settings import BROADCAST_BYTES
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files that ``rows`` is computed from. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(at).computeStats().sizeInBytes()) for at in range(sources.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all the files that ``rows`` is computed from are together within the broadcast limit.
+    """Whether the whole input of ``rows`` is within the broadcast limit.
 
-    That bounds any plan that does not multiply rows. Filters and aggregates get no credit, and a
-    source of unknown size never fits.
+    That bounds any plan that does not multiply rows. Filters and aggregates get no credit.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
-    return sum(map(int, sizes)) <= BROADCAST_BYTES.get(rows.sparkSession)
+    return input_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -66,7 +66,7 @@ def price_percentiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES
 
 
 def heavy_keys(sales: DataFrame, customers: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
-    """The match keys with over one in ``one_in`` sales, their estimated sales, and ``has_customer``.
+    """The keys with over one in ``one_in`` sales, their estimated sales, and ``has_customer``.
 
     The sketch never counts too few, so no heavy key is missed. It tracks enough keys to count at
     most a quarter of the threshold too many.
@@ -92,8 +92,8 @@ def heavy_keys(sales: DataFrame, customers: DataFrame, one_in: int = HEAVY_ONE_I
 
 def approx_buyers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per store and week, with totals merged from the stored weekly sketches."""
-    sales = Feeds.in_folder(spark, data_dir).sales
-    return estimate_buyers(store_buyer_sketches(sales, new_folder(spark, "buyers")).read("sketches"))
+    stored = store_buyer_sketches(Feeds.in_folder(spark, data_dir).sales, new_folder(spark, "hll"))
+    return estimate_buyers(stored.read("sketches"))
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def purchase_profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def visits(sales: DataFrame, customers: DataFrame, pause: timedelta = VISIT_PAUSE) -> DataFrame:
-    """Each matchable customer's visits. A sale ``pause`` or more after the last starts a new one."""
+    """Each matchable customer's visits. A sale ``pause`` or more after the last starts one."""
     timed = sales.where("sold_at IS NOT NULL").selectExpr(
         *KEY, f"{epoch_micros('sold_at')} AS at", *LINE, *RECEIPT
     )

@@ -30,7 +30,7 @@ def customer_versions(customers: DataFrame) -> DataFrame:
 
 
 def credit_at_sale_time(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every sale with the latest routed customer line of its key that had arrived when it was made."""
+    """Every sale with the latest routed customer line of its key that had arrived by then."""
     timed_sales = sales.selectExpr(
         *KEY,
         f"coalesce({epoch_micros('sold_at')}, {_BEFORE_ALL_TIME}) AS at",

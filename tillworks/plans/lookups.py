@@ -35,11 +35,13 @@ class LookupList:
         return self.layout.fields[1]
 
     def codes(self, feeds: Feeds) -> DataFrame:
-        """Each ``code`` of the list with its ``feed``, its ``lines`` and its ``distinct_values``."""
+        """Each ``code`` of the list with its ``feed``, ``lines`` and ``distinct_values``."""
         by_code = feeds.records(self.layout).groupBy(
             *named(feed=f"'{self.layout.feed}'", code=self.code)
         )
-        return by_code.agg(*named(lines="count(*)", distinct_values=f"count(DISTINCT {self.value})"))
+        return by_code.agg(
+            *named(lines="count(*)", distinct_values=f"count(DISTINCT {self.value})")
+        )
 
     def repeated_codes(self, feeds: Feeds) -> DataFrame:
         """The rows of ``codes`` that are on several lines."""
@@ -52,7 +54,7 @@ class LookupList:
         how: str = "left",
         spread_by: Sequence[str] = ("line_id",),
     ) -> DataFrame:
-        """``rows`` with the listed value. An unlisted code gives null, or no row in an inner join."""
+        """``rows`` with the listed value. An unlisted code gives null, or no row if ``inner``."""
         listed = (
             feeds.records(self.layout)
             .groupBy(self.code)

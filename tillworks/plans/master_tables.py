@@ -41,7 +41,7 @@ class CustomerMaster:
         self._table = KeyedTable(spark, path, self._SCHEMA, combine)
 
     def merge(self, customers: DataFrame) -> None:
-        """Merge the typed customers of some whole deliveries, creating the table if it is absent."""
+        """Merge the typed customers of whole deliveries, creating the table if it is absent."""
         per_day = customers.groupBy(*KEY, *named(day="date(received_at)")).agg(
             *named(
                 latest=_latest(CUSTOMER_FIELDS),

@@ -50,7 +50,9 @@ def customer_keys(customers: DataFrame) -> DataFrame:
     return customers.select(*KEY).distinct()
 
 
-def with_known_key(rows: DataFrame, customers: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+def with_known_key(
+    rows: DataFrame, customers: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose match key some customer has, matchable or not."""
     return join_dimension(rows, customer_keys(customers), KEY, "semi", spread_by)
 
@@ -78,7 +80,9 @@ def match(rows: DataFrame, customers: DataFrame, spread_by: Sequence[str] = ())
     return join_dimension(rows, matchable_customers(customers), KEY, "inner", spread_by)
 
 
-def with_sale_counts(keyed: DataFrame, sales: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+def with_sale_counts(
+    keyed: DataFrame, sales: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """``keyed`` with the number of ``sales`` under each row's match key, zero if there are none."""
     counts = sales.groupBy(*KEY).agg(*named(sales="count(*)"))
     counted = join_dimension(keyed, counts, KEY, "left", spread_by)
@@ -95,7 +99,7 @@ def discounts_per_key(feeds: Feeds) -> DataFrame:
 
 
 def integrity_violations(feeds: Feeds) -> DataFrame:
-    """The matches that earn no discount, and whether the store, the currency or both is unlisted."""
+    """The matches that earn no discount, and whether store, currency or both are unlisted."""
     unlisted = with_store_and_discount(feeds.sales, feeds).where(f"NOT {DISCOUNTABLE}")
     reason = """
         CASE WHEN percent_of_discount IS NOT NULL THEN 'store'

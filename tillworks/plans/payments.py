@@ -65,7 +65,7 @@ def receipt_totals(sales: DataFrame) -> DataFrame:
 def reconcile(
     payments: DataFrame, sales: DataFrame, max_gap: timedelta = MAX_PAYMENT_GAP
 ) -> DataFrame:
-    """Every typed payment with the ``tx_id`` of its receipt and the ``gap_seconds`` to it, or nulls.
+    """Every typed payment with its receipt's ``tx_id`` and the ``gap_seconds`` to it, or nulls.
 
     A payment and a receipt of one store can pair if the amounts are equal and the times at most
     ``max_gap`` apart. The closest pairs are taken first, and nothing pairs twice.

@@ -44,8 +44,8 @@ def join_sales_pages(
 ) -> DataFrame:
     """Matchable customers with their sales in line order, one row per page of ``page_size`` sales.
 
-    Adds ``page_no``, ``pages``, ``sales`` and any further ``aggregates`` over the page's sales. They
-    are null for a customer without sales, who is left out if ``require_sales`` is set.
+    Adds ``page_no``, ``pages``, ``sales`` and any further ``aggregates`` over the page's sales.
+    They are null for a customer without sales, who is left out if ``require_sales`` is set.
     """
     order = KeyOrder.of(sales, KEY, LINE, row_id=LINE)
     order, sales = order.shed_keys_missing_from(sales, customers)
@@ -72,8 +72,8 @@ def assemble_report(
     """The report for some typed customers and sales, with the lookup lists of ``feeds``.
 
     A row holds ``region``, ``match_key``, ``page_no``, the ``customer``, its ``sales`` and the best
-    discount per store name among those sales. A sale at an unlisted store or in an unlisted currency
-    is listed but earns no discount.
+    discount per store name among those sales. A sale at an unlisted store or in an unlisted
+    currency is listed but earns no discount.
     """
     matchable = matchable_customers(with_country_name(customers, feeds), CUSTOMER_RECORD)
     offer = "struct(store_name AS key, percent_of_discount AS value)"
@@ -133,7 +133,7 @@ def write_report(
 
 
 def customer_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: every matchable customer with its sales and best discounts, all regions merged."""
+    """The main job: each matchable customer with its sales and best discounts, regions merged."""
     written = write_report(Feeds.in_folder(spark, data_dir), new_folder(spark, "report"))
     return merge_regions(split_by_region(written.read("report")).values()).drop("page_no")
 

@@ -14,7 +14,7 @@ _SCHEMA = f"store_id string, currency_code string, sales bigint, amount {MONEY},
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:
-    """Per day, store and currency: the totals as ``published`` at midnight, and the ``final`` ones."""
+    """Per day, store and currency: the totals ``published`` at midnight, and the ``final`` ones."""
     dated = extend(
         sales.where("sold_at IS NOT NULL"),
         day="date(sold_at)",
@@ -61,7 +61,7 @@ class DailyTotalsTable:
 
 
 def restate_late_sales(sales: DataFrame, path: str) -> DataFrame:
-    """Bring the daily totals at ``path`` up to date, and list the totals that late sales changed."""
+    """Bring the daily totals at ``path`` up to date, and list those that late sales changed."""
     totals = materialize(daily_totals(sales))
     table = DailyTotalsTable(sales.sparkSession, path)
     table.publish(totals)

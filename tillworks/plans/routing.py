@@ -58,4 +58,4 @@ def route_customers(feeds: Feeds, folder: str, strict: bool = False) -> JobResul
 def enrich_and_route_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the EU, US and UNDEF outputs, each with its country's name."""
     routed = route_customers(Feeds.in_folder(spark, data_dir), new_folder(spark, "routing"))
-    return routed.read("customers").selectExpr("line_id", "region", *CUSTOMER_FIELDS, "country_name")
+    return routed.read("customers").select("line_id", "region", *CUSTOMER_FIELDS, "country_name")

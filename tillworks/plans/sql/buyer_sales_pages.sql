@@ -1,6 +1,8 @@
 WITH
 numbered AS (
-    SELECT *, (row_number() OVER (PARTITION BY region, match_key ORDER BY line_id) + 99) // 100 AS page_no,
+    SELECT *,
+        (row_number() OVER (PARTITION BY region, match_key ORDER BY line_id) + 99) // 100
+            AS page_no,
         (count(*) OVER (PARTITION BY region, match_key) + 99) // 100 AS page_count
     FROM matches
 )

@@ -1,6 +1,7 @@
 WITH
 listed AS (
-    SELECT code AS country_code, count(*) AS lines FROM lookup_lines WHERE feed = 'country' GROUP BY ALL
+    SELECT code AS country_code, count(*) AS lines
+    FROM lookup_lines WHERE feed = 'country' GROUP BY ALL
 ),
 used AS (SELECT country_code, count(*) AS holders FROM customers GROUP BY ALL)
 SELECT country_code, if(lines IS NULL, 'missing', 'repeated') AS problem,

@@ -1,7 +1,7 @@
 WITH
 marked AS (
-    SELECT *, coalesce(sold_at >= lag(sold_at) OVER (PARTITION BY region, match_key ORDER BY sold_at)
-                                  + INTERVAL 30 MINUTE, true) AS opens
+    SELECT *, lag(sold_at) OVER (PARTITION BY region, match_key ORDER BY sold_at) AS earlier,
+        coalesce(sold_at >= earlier + INTERVAL 30 MINUTE, true) AS opens
     FROM matches WHERE sold_at IS NOT NULL
 ),
 numbered AS (

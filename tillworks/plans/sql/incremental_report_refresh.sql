@@ -8,7 +8,8 @@ per_store AS (
     SELECT match_key, count(*) AS new_sales,
         count(*) FILTER (received_at < TIMESTAMP '2026-03-23') AS old_sales,
         max(percent_of_discount) FILTER (discountable) AS new_top,
-        max(percent_of_discount) FILTER (discountable AND received_at < TIMESTAMP '2026-03-23') AS old_top
+        max(percent_of_discount) FILTER (discountable AND received_at < TIMESTAMP '2026-03-23')
+            AS old_top
     FROM looked_up_sales GROUP BY match_key, store_name
 ),
 per_key AS (

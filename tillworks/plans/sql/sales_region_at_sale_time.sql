@@ -1,6 +1,7 @@
 WITH
 records AS (
-    SELECT match_key, received_at, max(line_id) AS customer_line_id, arg_max(region, line_id) AS region
+    SELECT match_key, received_at, max(line_id) AS customer_line_id,
+        arg_max(region, line_id) AS region
     FROM customers WHERE region IS NOT NULL GROUP BY ALL
 ),
 credited AS (

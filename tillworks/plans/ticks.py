@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.sql import comma_list, named
 from tillworks.functions.times import MICROS_PER_SECOND, epoch_micros, window_start
 from tillworks.operators.ordered import KeyOrder, highest_before, previous
-from tillworks.operators.windows import count_all, count_per_window
+from tillworks.operators.windows import as_ones, count_all, count_per_window, sum_per_window
 from tillworks.sources.sequence import TickSequence
 from tillworks.sources.tables import read_table
 
@@ -128,6 +128,11 @@ def total_tick_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_all(read_table(spark, data_dir, "ticks"))
 
 
+def tick_sums_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick taken as a one and summed per second: the batch job that backfills the counts."""
+    return sum_per_window(as_ones(read_table(spark, data_dir, "ticks"))).drop("lines")
+
+
 def window_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks per minute, hour and day, each period with its busiest second."""
     return roll_up_counts(read_table(spark, data_dir, "ticks"))

@@ -1,6 +1,6 @@
 """Every ready-made query in one place. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
-from tillworks.linkage.duplicates import near_duplicate_customers
+from tillworks.linkage.duplicates import near_duplicate_customers, near_duplicate_groups
 from tillworks.linkage.identities import customer_identities, identity_best_discounts
 from tillworks.linkage.learned import learned_match_scores, learned_orphan_linking
 from tillworks.linkage.recovery import mistyped_key_matches, relaxed_key_matches
@@ -57,6 +57,7 @@ from tillworks.plans.routing import enrich_and_route_customers
 from tillworks.plans.ticks import (
     lateness_allowance_profile,
     sequence_gaps,
+    tick_sums_per_window,
     total_tick_count,
     window_counts_rollup,
     window_rate_check,
@@ -118,6 +119,7 @@ __all__ = [
     "max_discount_per_store",
     "mistyped_key_matches",
     "near_duplicate_customers",
+    "near_duplicate_groups",
     "orphan_sales",
     "payments_matched_to_receipts",
     "predict_missing_region",
@@ -149,6 +151,7 @@ __all__ = [
     "stream_terminal_totals",
     "stream_watermarked_window_counts",
     "strict_report_run",
+    "tick_sums_per_window",
     "top_customers_per_vendor",
     "total_tick_count",
     "unknown_sales_review_sample",

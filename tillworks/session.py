@@ -1,27 +1,34 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the jobs run in."""
+
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state lives on the executors' disks, and each batch saves only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 def build_session(app_name: str) -> SparkSession:
     """Get or create a session. The master and the cluster's size come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return with_job_settings(builder.getOrCreate())
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def with_job_settings(spark: SparkSession) -> SparkSession:
-    """Give the session those of the ``SESSION_SETTINGS`` that nobody has chosen otherwise."""
-    for key, value in SESSION_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these settings wherever it has none of its own."""
+    with _changing_settings:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -41,7 +41,9 @@ class BatchLog:
         """Like ``read``, with each row's batch number in one more column."""
         folders = list(map(self._folder, self.batches() if batches is None else batches))
         reader = self.spark.read.schema(StructType([*self.schema, StructField(BATCH, LongType())]))
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders)
 
     def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/{BATCH}={batch_no}"

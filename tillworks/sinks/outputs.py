@@ -72,7 +72,7 @@ def add_counters(parts: Iterable[Mapping[str, int]]) -> dict[str, int]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side, so that one's tail does not idle the cluster."""
+    """Submit independent actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

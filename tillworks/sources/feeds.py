@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_COUNTRIES, RegionRules, region_of
-from tillworks.sources.layouts import COUNTRY, CUSTOMER, DISCOUNT, SALE, STORE, Layout
+from tillworks.sources.layouts import CUSTOMER, SALE, Layout
 from tillworks.sources.tables import read_input, read_table
 
 
@@ -54,7 +54,7 @@ class Feeds:
         return Feeds(open_feed, self.region_rules)
 
     def replacing(self, layout: Layout, lines: DataFrame) -> "Feeds":
-        """The same feeds, but with other lines, such as a stream's latest batch, for one of them."""
+        """The same feeds, but one of them with other lines, such as a stream's latest batch."""
         return Feeds(
             lambda feed: lines if feed == layout.feed else self._open_feed(feed), self.region_rules
         )

@@ -2,7 +2,7 @@
 
 A layout works on any DataFrame with a ``line`` column, batch or streaming, and carries the other
 columns along. Nearly all lines are *plain*: one short pattern shows that their numbers are
-readable, so these are converted only if a query uses them. Other lines are checked number by number.
+readable, so these are converted only if a query uses them. On other lines each number is checked.
 """
 
 from collections.abc import Callable, Mapping

@@ -1,5 +1,5 @@
 -- The typed views of the input tables that every definition may use.
-WITH
+WITH RECURSIVE
 feed_lines AS NOT MATERIALIZED (
     SELECT 'customer' AS feed, 6 AS width, * FROM customer_feed
     UNION ALL BY NAME SELECT 'sale' AS feed, 9 AS width, * FROM sale_feed
@@ -8,12 +8,13 @@ feed_lines AS NOT MATERIALIZED (
     UNION ALL BY NAME SELECT 'discount' AS feed, 2 AS width, * FROM discount_feed
 ),
 split_lines AS NOT MATERIALIZED (
-    SELECT *, string_split(rtrim(regexp_replace(line, '[\t-\r ]*,[\t-\r ]*', ',', 'g'), ','), ',') AS f
+    SELECT *,
+        string_split(rtrim(regexp_replace(line, '[\t-\r ]*,[\t-\r ]*', ',', 'g'), ','), ',') AS f
     FROM feed_lines
 ),
 read_lines AS NOT MATERIALIZED (
     SELECT *,
-        try_cast(regexp_extract(f[6], '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS INTEGER) AS quantity,
+        try_cast(regexp_extract(f[6], '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS INT) AS quantity,
         list_transform([f[7], f[8], f[2]], lambda field: try_cast(regexp_extract(
             field, '^[\t-\r ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\t-\r ]*$', 1
         ) AS DOUBLE)) AS numbers
@@ -85,10 +86,24 @@ unknown_buyers AS (
     SELECT normalized_phone_number, last_customer_name, count(*) AS sales
     FROM sales ANTI JOIN customers USING (match_key) GROUP BY ALL
 ),
+traits AS (
+    SELECT line_id, [phone] AS trait FROM customers WHERE regexp_full_match(phone, '\+0*[1-9]\d*')
+    UNION ALL
+    SELECT line_id, [first_name, last_name, city, line_address] FROM customers
+    WHERE '' NOT IN (first_name, last_name, city, line_address)
+),
+stars AS (SELECT line_id, min(line_id) OVER (PARTITION BY trait) AS centre FROM traits),
+links(here, there) AS (SELECT line_id, centre FROM stars UNION SELECT centre, line_id FROM stars),
+reached(origin, line_id) AS (
+    SELECT line_id, line_id FROM customers ANTI JOIN links ON here = line_id AND there < here
+    UNION
+    SELECT origin, there FROM reached JOIN links ON here = line_id WHERE there > origin
+),
+identities AS (SELECT line_id, min(origin)::VARCHAR AS unique_identity FROM reached GROUP BY ALL),
 payments AS (
     SELECT message_id, magnet_holder_name, store_id, terminal_id, amount, count(*) AS deliveries,
-        CASE WHEN regexp_full_match(tx_time_stamp, '(19|2\d)\d\d-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}'
-                                                || '(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))')
+        CASE WHEN tx_time_stamp SIMILAR TO ('(19|2\d)\d\d-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}'
+                                            || '(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))')
              THEN make_timestamp(epoch_us(try_cast(tx_time_stamp AS TIMESTAMPTZ)))
         END AS paid_at
     FROM pos_transactions GROUP BY ALL

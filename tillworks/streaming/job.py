@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.times import duration
+from tillworks.session import with_defaults
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.outputs import Output, add_counters, run_together
 
 logger = logging.getLogger(__name__)
 
+# State may outgrow memory, so it lives on the executors' disks and a batch saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables below ``folder``.
@@ -41,13 +51,14 @@ class StreamJob(ABC):
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Run in the background: a batch ``every`` so often, or until the present input is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_and_count)
             .trigger(**trigger)
-            .start()
         )
+        with with_defaults(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> Self:
         """Process all input that has arrived, and stop."""

@@ -23,11 +23,13 @@ MAX_WAIT = timedelta(hours=72)
 
 _FIRST = "first struct<received_at timestamp_ntz, line_id bigint, region string>"
 _SALE = "line_id bigint, match_key string, received_at timestamp_ntz"
-_MATCH = "line_id bigint, match_key string, customer_line_id bigint, region string, wait_seconds double"
+_MATCH = (
+    "line_id bigint, match_key string, customer_line_id bigint, region string, wait_seconds double"
+)
 
 
 class LateRegistrationMatching(StreamJob):
-    """Holds the sales that precede their key's first customer, and matches those it follows in time.
+    """Holds the sales that precede their key's first customer, and matches them if it comes soon.
 
     A join of the two streams would keep all sales of a placeholder key in one task's state, and its
     watermark would drop rows whenever one stream lags. Here the first customers and the waiting
@@ -73,7 +75,7 @@ class LateRegistrationMatching(StreamJob):
         self._waiting.write(batch_no, Output(early.select(self._waiting.schema.names)))
 
         judged = [self._judge(self._waiting.read([batch_no]), first_customers).dropna()]
-        if batch_no > 0 and (earliest := registered.selectExpr("min(first.received_at)").first()[0]):
+        if batch_no and (earliest := registered.selectExpr("min(first.received_at)").first()[0]):
             in_reach = f"received_at >= {timestamp(earliest - self.max_wait)}"
             waiting = self._waiting.read(self._waiting.batches(before=batch_no)).where(in_reach)
             of_batch = partial(join_dimension, dimension=registered, keys=KEY, how="semi")
@@ -109,7 +111,7 @@ class LateRegistrationMatching(StreamJob):
 
 
 def stream_late_registration_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales whose customer registered within three days after them, and how long they waited."""
+    """The sales whose customer registered up to three days later, and how long they waited."""
     job = LateRegistrationMatching(
         stream_table(spark, data_dir, "customer_feed"),
         stream_table(spark, data_dir, "sale_feed"),

@@ -90,7 +90,7 @@ def stream_sales_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_best_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's best regional discount and where it applies, after all sales have streamed in."""
+    """Each customer's best regional discount and where it applies, once all sales have come in."""
     lines = stream_table(spark, data_dir, "sale_feed")
     job = BestDiscounts(lines, new_folder(spark, "discounts"), Feeds.in_folder(spark, data_dir))
     return job.catch_up().read()

@@ -103,7 +103,9 @@ class GatewaySilences(StreamJob):
 
 def _join_spells(pieces: DataFrame) -> DataFrame:
     joined = pieces.groupBy("gateway_id", "spell").agg(
-        *named(first_at="min(first_at)", last_at="max(last_at)", backlog="min_by(backlog, first_at)")
+        *named(
+            first_at="min(first_at)", last_at="max(last_at)", backlog="min_by(backlog, first_at)"
+        )
     )
     return joined.drop("spell")
 

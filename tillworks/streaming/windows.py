@@ -70,7 +70,7 @@ def count_sequence(
 
 
 class WindowSums(StreamJob):
-    """Sums lines of one integer each per window. Other lines, and untimed ones, are ``set_aside``."""
+    """Sums lines of one integer each per window. Other and untimed lines are ``set_aside``."""
 
     def __init__(self, lines: DataFrame, folder: str, length: timedelta = SECOND) -> None:
         reason = """
@@ -78,7 +78,9 @@ class WindowSums(StreamJob):
                  WHEN event_time IS NULL THEN 'no_time' END"""
         super().__init__(extend(extend(lines, value=parse_integer("line")), reason=reason), folder)
         self.length = length
-        self.set_aside = BatchLog(self.spark, f"{folder}/set_aside", self.stream.drop("value").schema)
+        self.set_aside = BatchLog(
+            self.spark, f"{folder}/set_aside", self.stream.drop("value").schema
+        )
         self._sums = KeyedTable(
             self.spark,
             f"{folder}/sums",
