@@ -42,19 +42,18 @@ def test_only_what_fits_the_limit_is_broadcast(large_customers, medium_dir):
     assert not fits_broadcast(large_customers.createDataFrame([(1,)], "of_unknown_size int"))
 
 
-def test_lookups_never_shuffle_the_sales(large_customers, medium_dir, plan_of):
+def test_lookups_need_no_shuffle(large_customers, medium_dir, plan_of):
     plan = plan_of(queries.sales_with_lookups(large_customers, medium_dir))
     assert plan.count("BroadcastHashJoin") == 2
-    assert sorted(shuffles(plan)) == ["currency_code", "store_code"]
+    assert shuffles(plan) == []
 
 
-def test_the_report_reads_and_shuffles_the_sales_once(large_customers, medium_dir, plan_of):
+def test_the_report_reads_each_feed_once_and_shuffles_twice(large_customers, medium_dir, plan_of):
     feeds = Feeds.in_folder(large_customers, medium_dir)
     plan = plan_of(assemble_report(feeds.customers, feeds.sales, feeds))
     assert plan.count("FileScan") == 5
     assert plan.count("SortMergeJoin") == 1
-    by_key = [keys for keys in shuffles(plan) if "match_key" in keys]
-    assert by_key == ["match_key", "match_key", "region, match_key"]
+    assert shuffles(plan) == ["match_key", "match_key"]
 
 
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, medium_dir, plan_of):

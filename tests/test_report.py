@@ -10,8 +10,9 @@ from tests.support.tables import MILLER, NOWAK, SHOP, shop_feeds, write_shop
 from tillworks import queries
 from tillworks.operators.guards import ChecksFailed
 from tillworks.plans.ingest import load_customers, load_lookup_lists, load_sales
-from tillworks.plans.report import DISCOUNT_MAP, assemble_report, write_report
+from tillworks.plans.report import DISCOUNT_MAP, assemble_report, whole_records, write_report
 from tillworks.plans.routing import merge_regions, route_customers, split_by_region
+from tillworks.sinks.workspace import materialize
 
 # One made-up fault of every kind.
 FAULTS = {
@@ -114,6 +115,7 @@ def test_customers_without_sales_can_be_left_out(faulty):
 def test_a_hot_customer_continues_on_further_pages_with_every_sale_in_order(strained, tmp_path):
     receipts = [f"R{number}" for number in range(249)]
     sales = [f"NOWAK, +48000000001, STORE.1, P, {receipt}, 1, 1, 0, EUR" for receipt in receipts]
+    sales[120] = sales[120].replace("EUR", "USD")
     feeds = shop_feeds(strained, tmp_path, sale=sales)
 
     report = assemble_report(feeds.customers, feeds.sales, feeds, page_size=100)
@@ -125,6 +127,9 @@ def test_a_hot_customer_continues_on_further_pages_with_every_sale_in_order(stra
         ("EU", 3, listed[200:]),
         ("US", 1, ["TX-2"]),
     ]
+    stored = materialize(report)
+    assert outline(whole_records(stored))[0] == ("EU", NOWAK, listed, [("ALPHA", 5.0)])
+    assert values(whole_records(stored, pages_per_record=2), "size(sales)") == [(1,), (50,), (200,)]
 
 
 def test_a_failed_strict_run_names_every_fault_and_keeps_the_old_report(clean, faulty, tmp_path):

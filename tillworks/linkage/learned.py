@@ -16,7 +16,7 @@ from tillworks.plans.report import assemble_report
 from tillworks.sinks.outputs import JobResult, Output, replace_outputs
 from tillworks.sinks.workspace import materialize, new_folder
 from tillworks.sources.feeds import Feeds
-from tillworks.sources.layouts import CUSTOMER, SALE, Layout
+from tillworks.sources.layouts import CUSTOMER, SALE, SALE_RECORD, Layout
 from tillworks.sources.tables import read_table
 
 LEARN_UNTIL = datetime(2026, 3, 9)
@@ -24,6 +24,7 @@ LEARN_UNTIL = datetime(2026, 3, 9)
 # How far a candidate's phone or name may be off where the other one is equal.
 CANDIDATE_EDITS = 2
 
+_SALE = ("line_id", *KEY, *SALE_RECORD)
 _BUYER = ["buyer_digits", "buyer_name"]
 
 _NO_PHONE = "(buyer_digits = '' OR customer_digits = '')"
@@ -81,7 +82,7 @@ def link_orphans(feeds: Feeds, score: str) -> DataFrame:
     The customer's columns are null unless it is more likely than not to be the buyer.
     """
     orphans = find_orphans(feeds.sales, feeds.customers)
-    orphans = materialize(orphans.select("line_id", *KEY, *named(**_BUYER_SPELLING)))
+    orphans = materialize(orphans.select(*_SALE, *named(**_BUYER_SPELLING)))
     customers = materialize(
         matchable_customers(feeds.customers, ["phone_no", "last_name"])
         .groupBy(*named(**_CUSTOMER_SPELLING))
@@ -94,7 +95,7 @@ def link_orphans(feeds: Feeds, score: str) -> DataFrame:
         .agg(*named(customer="min(struct(-score, customer)).customer", score="max(score)"))
     )
     linked = join_dimension(orphans, materialize(likely), _BUYER, "left", LINE)
-    return linked.select("line_id", *KEY, "customer.*", "score")
+    return linked.select(*_SALE, "customer.*", "score")
 
 
 def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -115,16 +116,14 @@ def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:
 def write_linked_report(reviews: DataFrame, feeds: Feeds, folder: str) -> JobResult:
     """Write the ``links``, and a ``report`` that lists the linked sales under their customers."""
     links = link_orphans(feeds, learn_score(reviewed_pairs(reviews, feeds)))
-    new_keys = links.where("customer_key IS NOT NULL").select("line_id", "customer_key")
-    relinked = extend(
-        join_dimension(feeds.sales, new_keys, LINE, "left"),
-        match_key="coalesce(customer_key, match_key)",
-    )
+    # Under its own key a linked sale matches nobody, so adding it again does not double it.
+    linked = extend(links.where("customer_key IS NOT NULL"), match_key="customer_key")
+    sales = union_all(part.select(*_SALE) for part in (feeds.sales, linked))
     counters = {"sales_unmatched": "count(*)", "sales_linked": "count(score)"}
     return replace_outputs(
         folder,
-        links=Output(links, counters=counters),
-        report=Output(assemble_report(feeds.customers, relinked, feeds), partition_by=["region"]),
+        links=Output(links.drop(*SALE_RECORD), counters=counters),
+        report=Output(assemble_report(feeds.customers, sales, feeds), partition_by=["region"]),
     )
 
 

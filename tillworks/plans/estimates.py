@@ -21,6 +21,9 @@ PERCENTILES = (1, 25, 50, 75, 99)
 # A percentile's rank is off by at most the number of prices divided by this.
 PERCENTILE_ACCURACY = 4000
 
+# A currency's percentile sketches can only be merged in one step, so there must not be too many.
+_PERCENTILE_SKETCHES = 8192
+
 # A key is heavy if it holds more than one in this many sales.
 HEAVY_ONE_IN = 2000
 
@@ -53,7 +56,8 @@ def price_percentiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES
     shares = comma_list(f"{percentile / 100}D" for percentile in percentiles)
     prices = f"percentile_approx(double(price), array({shares}), {PERCENTILE_ACCURACY})"
     return (
-        sales.groupBy("currency_code")
+        sales.coalesce(_PERCENTILE_SKETCHES)
+        .groupBy("currency_code")
         .agg(*named(sales="count(*)", prices=prices))
         .selectExpr("*", "posexplode(prices) AS (place, price)")
         .selectExpr(

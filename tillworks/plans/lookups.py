@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.sql import named
 from tillworks.operators.joins import join_dimension
+from tillworks.operators.sizes import fits_broadcast
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import COUNTRY, DISCOUNT, STORE, Layout
 
@@ -36,9 +37,7 @@ class LookupList:
 
     def codes(self, feeds: Feeds) -> DataFrame:
         """Each ``code`` of the list with its ``feed``, ``lines`` and ``distinct_values``."""
-        by_code = feeds.records(self.layout).groupBy(
-            *named(feed=f"'{self.layout.feed}'", code=self.code)
-        )
+        by_code = self._entries(feeds).groupBy(*named(feed=f"'{self.layout.feed}'", code=self.code))
         return by_code.agg(
             *named(lines="count(*)", distinct_values=f"count(DISTINCT {self.value})")
         )
@@ -56,7 +55,7 @@ class LookupList:
     ) -> DataFrame:
         """``rows`` with the listed value. An unlisted code gives null, or no row if ``inner``."""
         listed = (
-            feeds.records(self.layout)
+            self._entries(feeds)
             .groupBy(self.code)
             .agg(*named(lines="count(*)", listed_value=f"min({self.value})"))
             .where("lines = 1")
@@ -64,6 +63,11 @@ class LookupList:
         )
         return join_dimension(rows, listed, [self.used_as], how, spread_by)
 
+    def _entries(self, feeds: Feeds) -> DataFrame:
+        # A list that is small enough to broadcast is grouped in place, without a shuffle.
+        entries = feeds.records(self.layout)
+        return entries.coalesce(1) if fits_broadcast(entries) else entries
+
 
 COUNTRIES = LookupList(COUNTRY, used_as="country_code")
 STORES = LookupList(STORE, used_as="store_id")

@@ -21,21 +21,30 @@ CUSTOMER_KEY = ("region", "match_key")
 LINE = ("line_id",)
 
 
-def customers_per_key(customers: DataFrame, **aggregates: str) -> DataFrame:
-    """The number of ``lines`` per region and match key, and any further aggregates."""
-    routed = customers.where("region IS NOT NULL")
-    return routed.groupBy(*CUSTOMER_KEY).agg(*named(lines="count(*)", **aggregates))
-
-
 def shared_keys(customers: DataFrame, **aggregates: str) -> DataFrame:
-    """The rows of ``customers_per_key`` that several customers hold."""
-    return customers_per_key(customers, **aggregates).where("lines > 1")
+    """Each region and match key that several customers hold, with ``lines`` and ``aggregates``."""
+    per_key = customers.where("region IS NOT NULL").groupBy(*CUSTOMER_KEY)
+    return per_key.agg(*named(lines="count(*)", **aggregates)).where("lines > 1")
 
 
 def matchable_customers(customers: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """``region``, ``match_key``, ``customer_line_id`` and ``fields`` of each matchable customer."""
-    only_line = {"customer_line_id": "min(line_id)", **{name: f"min({name})" for name in fields}}
-    return customers_per_key(customers, **only_line).where("lines = 1").drop("lines")
+    """``region``, ``match_key``, ``customer_line_id`` and ``fields`` of each matchable customer.
+
+    The regions are aggregated side by side, so a join on the key needs no second shuffle.
+    """
+    record = f"struct(line_id AS customer_line_id, {comma_list(fields)})" if fields else "line_id"
+    regions = comma_list(
+        f"""struct('{name}' AS region, count_if(region = '{name}') AS lines,
+                   min({record}) FILTER (WHERE region = '{name}') AS record)"""
+        for name in REGIONS
+    )
+    return (
+        customers.groupBy(*KEY)
+        .agg(*named(regions=f"array({regions})"))
+        .selectExpr(*KEY, "inline(regions)")
+        .where("lines = 1")
+        .selectExpr(*CUSTOMER_KEY, "record.*" if fields else "record AS customer_line_id")
+    )
 
 
 def mark_dropped(customers: DataFrame) -> DataFrame:

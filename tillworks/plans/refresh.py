@@ -10,7 +10,7 @@ from tillworks.functions.times import timestamp
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import CUSTOMER_KEY, KEY, LINE
-from tillworks.plans.report import DISCOUNT_MAP, REPORT_PAGE_SIZE, assemble_report, best_offers
+from tillworks.plans.report import BEST_OF_PAGES, REPORT_PAGE_SIZE, assemble_report
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.keyed_table import KeyedTable, newest_wins
 from tillworks.sinks.outputs import Output, run_together
@@ -75,11 +75,7 @@ class StoredReport:
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def records(pages: DataFrame, when: str) -> DataFrame:
-        offers = f"flatten(collect_list(map_entries({DISCOUNT_MAP})))"
-        facts = {
-            f"sales_{when}": "sum(size(sales.quantity))",
-            f"offers_{when}": best_offers(offers),
-        }
+        facts = {f"sales_{when}": "sum(size(sales.quantity))", f"offers_{when}": BEST_OF_PAGES}
         return pages.groupBy(*CUSTOMER_KEY).agg(*named(**facts))
 
     change = """

@@ -25,8 +25,11 @@ from tillworks.sinks.workspace import materialize_counting, new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import CUSTOMER_RECORD, SALE_RECORD
 
-# About 200 MB of sales. A customer with more continues on further pages, so no row outgrows a task.
-REPORT_PAGE_SIZE = 1_000_000
+# About 2 MB of sales. A customer with more is stored on several pages, so all rows stay small.
+REPORT_PAGE_SIZE = 10_000
+
+# How many pages may be joined into one row. A Spark row ends at 2 GB, and a task holds several.
+PAGES_PER_RECORD = 100
 
 BUYER_PAGE_SIZE = 100
 
@@ -39,6 +42,10 @@ def best_offers(offers: str) -> str:
     return f"transform(array(sort_array({offers})), sorted -> filter(sorted, {last_of_key}))[0]"
 
 
+# The aggregate for the best offers over several pages.
+BEST_OF_PAGES = best_offers(f"flatten(collect_list(map_entries({DISCOUNT_MAP})))")
+
+
 def join_sales_pages(
     customers: DataFrame, sales: DataFrame, page_size: int, require_sales: bool, **aggregates: str
 ) -> DataFrame:
@@ -71,9 +78,9 @@ def assemble_report(
 ) -> DataFrame:
     """The report for some typed customers and sales, with the lookup lists of ``feeds``.
 
-    A row holds ``region``, ``match_key``, ``page_no``, the ``customer``, its ``sales`` and the best
-    discount per store name among those sales. A sale at an unlisted store or in an unlisted
-    currency is listed but earns no discount.
+    A row is page ``page_no`` of a customer's ``pages``; most customers have just one. It holds
+    the ``customer``, its ``sales`` and the best discount per store name among them. A sale at an
+    unlisted store or in an unlisted currency is listed but earns no discount.
     """
     matchable = matchable_customers(with_country_name(customers, feeds), CUSTOMER_RECORD)
     offer = "struct(store_name AS key, percent_of_discount AS value)"
@@ -87,12 +94,30 @@ def assemble_report(
     return records.selectExpr(
         *CUSTOMER_KEY,
         "coalesce(page_no, 1) AS page_no",
+        "coalesce(pages, 1) AS pages",
         f"struct({comma_list(CUSTOMER_RECORD)}) AS customer",
         "coalesce(sales, array()) AS sales",
         f"coalesce(map_from_entries({best_offers('offers')}), map()) AS {DISCOUNT_MAP}",
     )
 
 
+def whole_records(report: DataFrame, pages_per_record: int = PAGES_PER_RECORD) -> DataFrame:
+    """A stored report with each customer's pages joined into one row.
+
+    Only customers with several pages are shuffled. One with more than a row can take continues on
+    further rows.
+    """
+    record = [*CUSTOMER_KEY, "customer", "sales", DISCOUNT_MAP]
+    part = named(part=f"(page_no - 1) DIV {pages_per_record}")
+    contents = {
+        "sales": "flatten(sort_array(collect_list(struct(page_no, sales))).sales)",
+        DISCOUNT_MAP: f"map_from_entries({BEST_OF_PAGES})",
+    }
+    long = report.where("pages > 1").groupBy(*CUSTOMER_KEY, "customer", *part)
+    joined = long.agg(*named(**contents))
+    return union_all(rows.select(record) for rows in (report.where("pages = 1"), joined))
+
+
 def report_output(
     feeds: Feeds, require_sales: bool = False, page_size: int = REPORT_PAGE_SIZE
 ) -> Output:
@@ -135,7 +160,7 @@ def write_report(
 def customer_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: each matchable customer with its sales and best discounts, regions merged."""
     written = write_report(Feeds.in_folder(spark, data_dir), new_folder(spark, "report"))
-    return merge_regions(split_by_region(written.read("report")).values()).drop("page_no")
+    return whole_records(merge_regions(split_by_region(written.read("report")).values()))
 
 
 def regional_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:

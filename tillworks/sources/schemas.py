@@ -22,7 +22,7 @@ TABLE_SCHEMAS = {
 }
 
 REPORT_SCHEMA = """
-    region string, match_key string, page_no bigint,
+    region string, match_key string, page_no bigint, pages bigint,
     customer struct<unique_identity string, first_name string, last_name string,
                     country_code string, city string, line_address string, phone_no string,
                     country_name string>,
