@@ -33,7 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
-    """A session in which small tables take the paths of huge ones, and whose zone is not UTC."""
+    """A session in which small tables take the paths of huge ones, and with unusual defaults."""
     session = spark.newSession()
     for key, value in {
         BROADCAST_BYTES.key: "-1",
@@ -42,6 +42,8 @@ def strained(spark) -> SparkSession:
         CHANGES_PER_SNAPSHOT.key: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }.items():
         session.conf.set(key, value)
     return session

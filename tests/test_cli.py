@@ -57,10 +57,10 @@ def test_the_output_is_required_and_the_feeds_have_default_places(capsys):
 
 
 def test_a_text_file_of_ones_is_summed_as_it_arrives(spark, run, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "ones.txt").write_text("1\n" * 23)
-    run("sum-windows", "--source", tmp_path / "in", "--output", tmp_path / "out")
-    sums = spark.read.parquet(str(tmp_path / "out" / "sums" / "snapshots"))
+    (tmp_path / "source").mkdir()
+    (tmp_path / "source" / "ones.txt").write_text("1\n" * 23)
+    run("sum-windows", *(f"--{name}={tmp_path / name}" for name in ("source", "output", "export")))
+    sums = spark.read.parquet(str(tmp_path / "export"))
     assert values(sums, "lines", "value") == [(23, 23)]
 
 
@@ -113,11 +113,13 @@ def test_each_other_command_runs_on_parquet_tables(run, tmp_path, command, sourc
         "format": "parquet",
         "delivery-no": 1,
         "output": tmp_path / "out",
+        "export": tmp_path / "export",
     }
     _, options = cli.COMMANDS[command]
     printed = run(command, *(f"--{name}={given[name]}" for name in options if name in given))
     assert printed.items() >= counters.items()
     assert (tmp_path / "out").is_dir()
+    assert (tmp_path / "export").is_dir() == ("export" in options)
 
 
 def test_text_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):

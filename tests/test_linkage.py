@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.brute_force import components, greedy_pairs, jaccard
 from tests.support.results import area_under_roc, ask, values
-from tests.support.tables import NOON, NOWAK, add_file, shop_feeds, write_shop
+from tests.support.tables import MILLER, NOON, NOWAK, SHOP, add_file, shop_feeds, write_shop
 from tillworks import queries
 from tillworks.linkage.learned import learn_score, link_orphans, reviewed_pairs, write_linked_report
 from tillworks.sources.feeds import Feeds
@@ -108,11 +108,16 @@ def test_slips_are_linked_and_strangers_are_not(spark, medium_dir, tmp_path):
     # Made-up slips of one customer, and a namesake.
     slips = ["nowak, +48-000-000-001", "NOVAK, +48000000001", "NOWAK, +48000000007"]
     sales = [f"{buyer}, S, P, T, 1, 1, 0, EUR" for buyer in [*slips, "NOWAK, +3312345"]]
-    feeds = shop_feeds(spark, tmp_path, sale=sales)
+    feeds = shop_feeds(spark, tmp_path, sale=sales, customer=SHOP["customer"][1:])
 
-    links = values(link_orphans(feeds, score), "line_id", "customer_key")
+    links = values(link_orphans(feeds, score), "line_id", "customer_key", "left_out")
 
-    assert links == [(3, None), (4, NOWAK), (5, NOWAK), (6, NOWAK), (7, None)]
+    assert links == [
+        (2, MILLER, "repeated_key"),
+        (3, None, None),
+        *((line_id, NOWAK, None) for line_id in (4, 5, 6)),
+        (7, None, None),
+    ]
 
 
 def test_links_agree_with_held_out_verdicts_and_enter_the_report(spark, medium_dir, tmp_path):
@@ -126,7 +131,7 @@ def test_links_agree_with_held_out_verdicts_and_enter_the_report(spark, medium_d
     held_out = ask(
         medium_dir,
         """SELECT sale_line_id, match_key, same_person
-           FROM match_reviews JOIN matchable USING (customer_line_id)
+           FROM match_reviews JOIN customers ON line_id = customer_line_id
            WHERE reviewed_at >= '2026-03-01' AND same_person IS NOT NULL""",
     )
     agrees = [(links[sale] == key) == same for sale, key, same in held_out if sale in links]

@@ -171,6 +171,14 @@ def test_pairing_is_greedy_also_where_a_session_is_too_large_for_a_task(strained
     assert values(pairs, "key", "left_id", "right_id", "gap") == expected
 
 
+def test_a_chain_of_evenly_spaced_events_is_not_solved_one_pair_per_step(strained):
+    lefts = strained.range(100).selectExpr("0 AS key", "2 * id AS at", "id AS left_id")
+    rights = strained.range(100).selectExpr("0 AS key", "2 * id + 1 AS at", "id AS right_id")
+    pairs = pair_closest(lefts, rights, ["key"], max_gap=5)
+    assert values(pairs, "left_id", "right_id") == [(number, number) for number in range(100)]
+    assert len({file.rpartition("/")[0] for file in pairs.inputFiles()}) < 10
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_the_edit_distance_join_misses_nothing_in_small_or_crowded_blocks(strained, edits):
     rng = random.Random(edits)

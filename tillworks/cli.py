@@ -74,6 +74,7 @@ OPTIONS = {
     "allowance": {"type": seconds, "default": timedelta(), "help": "seconds of lateness (0)"},
     "every": {"type": seconds, "help": "keep running, with a batch every so many seconds"},
     "files-per-batch": {"type": int, "help": "the most input files in one batch"},
+    "export": {"help": "a folder to replace by the stored table's content after the run"},
     "finish": {"action": "store_true", "help": "the input has ended: emit the open windows"},
     "name": {"required": True, "choices": queries.__all__, "metavar": "N", "help": "%(choices)s"},
     "data-dir": {"required": True, "help": "the folder that holds the Parquet tables"},
@@ -105,13 +106,17 @@ class Run:
         path = path or self.args.source
         return stream_input(self.spark, path, table, file_format, self.args.files_per_batch)
 
-    def follow(self, job: StreamJob) -> Mapping[str, int]:
+    def follow(self, job: StreamJob) -> None:
         """Run a streaming job until it has caught up, or for good if an interval is given."""
         if self.args.every is None:
             job.catch_up()
         else:
             job.start(self.args.every).awaitTermination()
-        return job.counters
+
+    def export(self, read: Callable[[], DataFrame]) -> None:
+        """Write a stored table's content as one plain table, if that was asked for."""
+        if folder := vars(self.args).get("export"):
+            TargetTable(folder).replace(read())
 
 
 Action = Callable[[Run], Mapping[str, int] | JobResult | StreamJob | None]
@@ -135,10 +140,12 @@ def report(run: Run) -> JobResult:
     return write_report(run.feeds, run.args.output, run.args.strict, run.args.require_sales)
 
 
-@command(*ALL_FEEDS, "format", "output", "delivery-no")
+@command(*ALL_FEEDS, "format", "output", "delivery-no", "export")
 def refresh_report(run: Run) -> dict[str, int]:
     """Merge a delivery of customers and sales into a stored report."""
-    changes = StoredReport(run.spark, run.args.output).apply(run.feeds, run.args.delivery_no)
+    stored = StoredReport(run.spark, run.args.output)
+    changes = stored.apply(run.feeds, run.args.delivery_no)
+    run.export(stored.read)
     return dict(changes.groupBy("change").count().collect())
 
 
@@ -179,16 +186,20 @@ def quarantine(run: Run) -> JobResult:
     return load_quarantine(run.feeds, run.args.output)
 
 
-@command("customers", "format", "output")
+@command("customers", "format", "output", "export")
 def merge_customers(run: Run) -> None:
     """Merge whole days of customer lines into the customer master."""
-    CustomerMaster(run.spark, run.args.output).merge(run.feeds.customers)
+    master = CustomerMaster(run.spark, run.args.output)
+    master.merge(run.feeds.customers)
+    run.export(master.read)
 
 
-@command("sales", "format", "output")
+@command("sales", "format", "output", "export")
 def merge_sales(run: Run) -> None:
     """Merge resent and corrected sale lines into the sales table."""
-    CorrectedSales(run.spark, run.args.output).merge(run.feeds.sales)
+    table = CorrectedSales(run.spark, run.args.output)
+    table.merge(run.feeds.sales)
+    run.export(table.read)
 
 
 @command("source", "output")
@@ -212,17 +223,17 @@ def count_generated(run: Run) -> None:
     count_sequence(run.spark, TickSequence(), now, run.target, run.args.window)
 
 
-@command("source", "window", *STREAMING)
+@command("source", "window", *STREAMING, "export")
 def count_distinct(run: Run) -> StreamJob:
     """Count ticks per window, repeated ones only once."""
     return DistinctWindowCounts(run.stream("ticks"), run.args.output, run.args.window)
 
 
-@command("source", "window", "finish", *STREAMING)
-def count_on_time(run: Run) -> StreamJob | Mapping[str, int]:
+@command("source", "window", "finish", *STREAMING, "export")
+def count_on_time(run: Run) -> StreamJob:
     """Emit one count per window of the ticks that arrived before its end."""
     job = OnTimeWindowCounts(run.stream("ticks"), run.args.output, run.args.window)
-    return job.finish().counters if run.args.finish else job
+    return job.finish() if run.args.finish else job
 
 
 @command("source", "window", "allowance", *STREAMING)
@@ -232,7 +243,7 @@ def count_watermarked(run: Run) -> StreamJob:
     return WatermarkedWindowCounts(ticks, run.args.output, run.args.allowance, run.args.window)
 
 
-@command("source", "format", "window", *STREAMING)
+@command("source", "format", "window", *STREAMING, "export")
 def sum_windows(run: Run) -> StreamJob:
     """Sum lines of one integer per window."""
     return WindowSums(run.stream("tally_feed"), run.args.output, run.args.window)
@@ -256,13 +267,13 @@ def stream_matches(run: Run) -> StreamJob:
     return SalesMatching(run.stream("sale_feed"), run.args.output, run.feeds)
 
 
-@command("source", "customers", "stores", "discounts", "format", *STREAMING)
+@command("source", "customers", "stores", "discounts", "format", *STREAMING, "export")
 def stream_discounts(run: Run) -> StreamJob:
     """Keep each customer's best regional discount as sale lines arrive."""
     return BestDiscounts(run.stream("sale_feed"), run.args.output, run.feeds)
 
 
-@command("customers", "sales", *STREAMING)
+@command("customers", "sales", *STREAMING, "export")
 def stream_late_registrations(run: Run) -> StreamJob:
     """Hold arriving sales until their customer registers. Both inputs are Parquet."""
     customers = run.stream("customer_feed", run.args.customers)
@@ -270,19 +281,19 @@ def stream_late_registrations(run: Run) -> StreamJob:
     return LateRegistrationMatching(customers, sales, run.args.output)
 
 
-@command("source", *STREAMING)
+@command("source", *STREAMING, "export")
 def watch_rejects(run: Run) -> StreamJob:
     """Alert when a gateway sends too many malformed sale lines."""
     return RejectRateAlerts(run.stream("sale_feed"), run.args.output)
 
 
-@command("source", *STREAMING)
+@command("source", *STREAMING, "export")
 def watch_silences(run: Run) -> StreamJob:
     """Note when a gateway sends no sale lines for hours."""
     return GatewaySilences(run.stream("sale_feed"), run.args.output)
 
 
-@command("source", *STREAMING)
+@command("source", *STREAMING, "export")
 def watch_terminals(run: Run) -> StreamJob:
     """Total arriving card payments per terminal and hour."""
     return TerminalTotals(run.stream("pos_transactions"), run.args.output)
@@ -318,8 +329,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(failure, file=sys.stderr)
         return 1
     if isinstance(outcome, StreamJob):
-        outcome = run.follow(outcome)
-    elif isinstance(outcome, JobResult):
-        outcome = outcome.counters
-    print(json.dumps(outcome or {}, sort_keys=True))
+        run.follow(outcome)
+        run.export(outcome.read)
+    counters = outcome.counters if isinstance(outcome, StreamJob | JobResult) else outcome
+    print(json.dumps(counters or {}, sort_keys=True))
     return 0

@@ -11,7 +11,7 @@ from tillworks.models.logistic import UNDECIDED, fit_probability
 from tillworks.operators.edit_distance import join_within_distance
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.unions import union_all
-from tillworks.plans.matching import KEY, LINE, find_orphans, matchable_customers
+from tillworks.plans.matching import KEY, LINE, find_orphans, mark_dropped
 from tillworks.plans.report import assemble_report
 from tillworks.sinks.outputs import JobResult, Output, replace_outputs
 from tillworks.sinks.workspace import materialize, new_folder
@@ -32,7 +32,7 @@ _NO_PHONE = "(buyer_digits = '' OR customer_digits = '')"
 
 def _edits(part: str, most: int) -> str:
     """The edit distance between the buyer's and the customer's part, counted up to ``most``."""
-    return f"pmod(levenshtein(buyer_{part}, customer_{part}, {most - 1}), {most + 1})"
+    return f"coalesce(nullif(levenshtein(buyer_{part}, customer_{part}, {most}), -1), {most})"
 
 
 _FEATURES = (
@@ -77,17 +77,17 @@ def learn_score(pairs: DataFrame) -> str:
 
 
 def link_orphans(feeds: Feeds, score: str) -> DataFrame:
-    """Each unmatched sale with its likeliest matchable customer and that ``score``.
+    """Each unmatched sale with its likeliest customer and that ``score``.
 
-    The customer's columns are null unless it is more likely than not to be the buyer.
+    The customer's columns are null unless it is more likely than not to be the buyer. Among lines
+    that are spelled alike a matchable one is preferred; ``left_out`` says why the report lacks the
+    customer, and is null if it does not.
     """
     orphans = find_orphans(feeds.sales, feeds.customers)
     orphans = materialize(orphans.select(*_SALE, *named(**_BUYER_SPELLING)))
-    customers = materialize(
-        matchable_customers(feeds.customers, ["phone_no", "last_name"])
-        .groupBy(*named(**_CUSTOMER_SPELLING))
-        .agg(*named(customer="min(struct(customer_line_id, region, match_key AS customer_key))"))
-    )
+    line = "reason AS left_out, line_id AS customer_line_id, match_key AS customer_key, region"
+    spellings = mark_dropped(feeds.customers).groupBy(*named(**_CUSTOMER_SPELLING))
+    customers = materialize(spellings.agg(*named(customer=f"min(struct({line}))")))
     likely = (
         extend(_candidates(orphans.select(_BUYER).distinct(), customers), score=score)
         .where(f"score > {UNDECIDED}")
@@ -95,7 +95,8 @@ def link_orphans(feeds: Feeds, score: str) -> DataFrame:
         .agg(*named(customer="min(struct(-score, customer)).customer", score="max(score)"))
     )
     linked = join_dimension(orphans, materialize(likely), _BUYER, "left", LINE)
-    return linked.select(*_SALE, "customer.*", "score")
+    found = ("customer_line_id", "customer_key", "region", "left_out")
+    return linked.select(*_SALE, *(f"customer.{name}" for name in found), "score")
 
 
 def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:

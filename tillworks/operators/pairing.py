@@ -4,6 +4,9 @@ No pair spans a pause longer than the allowed gap, so each key's timeline falls
 sessions. A session of one event per side is its own answer, and one within the task limit is solved
 in memory. Larger ones are thinned by joins, which pair the events that are each other's first
 choice, until they fall apart. The outcome is exactly that of one greedy pass over everything.
+
+In a chain of evenly spaced events each pair hangs on the one before, and thinning gets nowhere.
+Such a chain has to be walked in order, so the task limit doubles after each step that stalls.
 """
 
 from collections.abc import Sequence
@@ -22,6 +25,9 @@ from tillworks.sinks.workspace import materialize, materialize_counting
 
 _OTHER_SIDE = {"left": "right", "right": "left"}
 
+# A step has stalled if it leaves more than this share of its events.
+_STALLED = 0.98
+
 
 def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     """Repeatedly pair the closest two free events with equal keys, up to ``max_gap`` apart.
@@ -47,6 +53,8 @@ def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
         large = sessions.where(f"NOT {small}").select(event_columns)
         thinned = _pair_first_choices(large, keys, max_gap)
         thinned, count = materialize_counting(thinned, "gap IS NULL")
+        if count > in_large * _STALLED:
+            task_rows *= 2
         pairs.append(thinned.where("gap IS NOT NULL").drop("at"))
         events = thinned.where("gap IS NULL").select(event_columns)
 

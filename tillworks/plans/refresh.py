@@ -28,6 +28,7 @@ class StoredReport:
 
     The typed rows are kept because a new customer claims earlier sales of its key. So raw lines
     are parsed only once, and only the keys that new lines touch are regrouped and rewritten.
+    Changed lookup lists reach only those keys, and so call for a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, page_size: int = REPORT_PAGE_SIZE) -> None:

@@ -28,3 +28,6 @@ TASK_ROWS = Setting("spark.tillworks.taskRows", 200_000)
 
 # How many sets of changes a keyed table collects before it is written whole again.
 CHANGES_PER_SNAPSHOT = Setting("spark.tillworks.changesPerSnapshot", 30)
+
+# The most input in one batch of a stream, so that a backlog is worked off in steps that are saved.
+BATCH_BYTES = Setting("spark.tillworks.batchBytes", 1024**4)

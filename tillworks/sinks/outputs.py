@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tillworks.functions.sql import named
 from tillworks.sinks.workspace import matching_paths
 
+# Whatever the cluster's defaults: an output is replaced whole, and marked once it is complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -58,7 +64,7 @@ def replace_output(path: str, output: Output) -> dict[str, int]:
         rows = rows.observe(observation, *named(**output.counters))
     if output.keep:
         rows = rows.where(output.keep)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.partitionBy(*output.partition_by).parquet(path)
     return observation.get if output.counters else {}
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.sql import named
 from tillworks.operators.joins import join_dimension
+from tillworks.settings import BATCH_BYTES
 from tillworks.sinks.workspace import materialize
 from tillworks.sources.schemas import TABLE_SCHEMAS
 
@@ -53,9 +54,10 @@ def stream_input(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files arriving at ``path`` as a stream, like ``read_input`` but without line numbers."""
-    reader = spark.readStream
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
     if file_format == "text":
         return _as_table(reader.text(path).selectExpr("value AS line", _FILE_TIME), table)
     return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
