@@ -1,6 +1,7 @@
 """The streaming jobs under disorder, stops and crashes."""
 
 import random
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.odd_rows import odd_tables
 from tests.support.results import ask, assert_same_records, records, run_sql, values
-from tests.support.tables import NOON, add_file
+from tests.support.tables import NOON, add_file, shop_feeds
 from tillworks.definitions import definition
-from tillworks.settings import CHANGES_PER_SNAPSHOT
+from tillworks.settings import BROADCAST_BYTES, CHANGES_PER_SNAPSHOT
 from tillworks.sinks.outputs import TargetTable
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.sequence import TickSequence
@@ -27,9 +28,9 @@ from tillworks.streaming.monitoring import GatewaySilences, RejectRateAlerts, Te
 from tillworks.streaming.on_time import OnTimeWindowCounts, WatermarkedWindowCounts
 from tillworks.streaming.windows import (
     DistinctWindowCounts,
+    SequenceCounts,
     WindowCounts,
     WindowSums,
-    count_sequence,
 )
 
 
@@ -149,8 +150,8 @@ def test_state_is_kept_on_disk_without_changing_the_session(session, tmp_path):
 
 def test_a_generated_sequence_is_counted_to_its_end(session, tmp_path):
     target = TargetTable(str(tmp_path / "counts"))
-    count_sequence(session, TickSequence(stop=10), NOON, target)
-    counts = values(target.read(session), "window_start", "value")
+    job = SequenceCounts(session, TickSequence(stop=10), NOON, target).catch_up()
+    counts = values(job.read(), "window_start", "value")
     assert counts == [(at(0), 4), (at(1), 4), (at(2), 2)]
 
 
@@ -204,6 +205,23 @@ def test_unmatched_sales_go_to_a_side_output(session, odd_dir, tmp_path):
     assert job.counters["sales_unmatched"] == len(orphans)
 
 
+def test_a_small_batch_picks_its_customers_before_they_are_shuffled(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "10000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    others = [f"A, B, US, C, D, +{number}" for number in range(5000)]
+    feeds = shop_feeds(session, tmp_path, customer=others)
+
+    class ExplainedMatching(SalesMatching):
+        def store(self, batch, batch_no):
+            self.outputs(batch)["sales"].rows.explain()
+            return super().store(batch, batch_no)
+
+    job = ExplainedMatching(arriving(session, tmp_path, "sale_feed"), str(tmp_path / "job"), feeds)
+    assert values(job.catch_up().matches(), "tx_id", "region") == [("TX-1", "EU"), ("TX-2", "US")]
+    assert re.search("BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+
+
 def test_every_customer_line_is_routed_skipped_or_quarantined(session, odd_dir, tmp_path):
     lines = arriving(session, Path(odd_dir), "customer_feed")
     job = CustomerRouting(lines, str(tmp_path), Feeds.in_folder(session, odd_dir)).catch_up()

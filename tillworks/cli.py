@@ -34,9 +34,9 @@ from tillworks.streaming.monitoring import GatewaySilences, RejectRateAlerts, Te
 from tillworks.streaming.on_time import OnTimeWindowCounts, WatermarkedWindowCounts
 from tillworks.streaming.windows import (
     DistinctWindowCounts,
+    SequenceCounts,
     WindowCounts,
     WindowSums,
-    count_sequence,
 )
 
 # The option that gives the path of each feed.
@@ -220,7 +220,7 @@ def count_windows(run: Run) -> StreamJob:
 def count_generated(run: Run) -> None:
     """Like count-windows, but for a generated sequence of four ticks a second."""
     now = datetime.now(UTC).replace(tzinfo=None)
-    count_sequence(run.spark, TickSequence(), now, run.target, run.args.window)
+    SequenceCounts(run.spark, TickSequence(), now, run.target, run.args.window).catch_up()
 
 
 @command("source", "window", *STREAMING, "export")

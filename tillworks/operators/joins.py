@@ -30,6 +30,16 @@ def join_dimension(
     return salted_join(facts, dimension, find_hot_keys(facts, keys, spread_by), how, spread_by)
 
 
+def narrowed_to(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large dimension cut down to the keys of few facts, so that joining does not shuffle it all.
+
+    With a small dimension, or with facts beyond the broadcast limit, it is left as it is.
+    """
+    if fits_broadcast(dimension) or not fits_broadcast(facts):
+        return dimension
+    return dimension.join(F.broadcast(facts.select(*keys).distinct()), list(keys), "semi")
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, spread_by: Sequence[str]
 ) -> DataFrame:

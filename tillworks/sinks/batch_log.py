@@ -23,6 +23,9 @@ class BatchLog:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def __contains__(self, batch_no: int) -> bool:
+        return bool(matching_paths(self.spark, f"{self._folder(batch_no)}/_SUCCESS"))
+
     def write(self, batch_no: int, output: Output) -> dict[str, int]:
         """Store the output as that batch, and return its counters."""
         return replace_output(self._folder(batch_no), output)
@@ -37,6 +40,10 @@ class BatchLog:
         """The rows of the given batches, or of all complete ones."""
         return self.read_numbered(batches).selectExpr(*self.schema.names)
 
+    def read_previous(self, batch_no: int) -> DataFrame:
+        """The rows of the batch just before that one of a stream; none before the first."""
+        return self.read([batch_no - 1] if batch_no else [])
+
     def read_numbered(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Like ``read``, with each row's batch number in one more column."""
         folders = list(map(self._folder, self.batches() if batches is None else batches))

@@ -36,7 +36,7 @@ class Numeric:
     plain_pattern: str = _PLAIN_NUMBER
 
     def value(self, plain_text: str, parsed: str) -> str:
-        """The typed value, from the text on a plain line and from the result of ``parse`` else."""
+        """The typed value: from the text on a plain line, otherwise from what ``parse`` gave."""
         checked = shortest_decimal(parsed) if self.sql_type == DECIMAL else parsed
         return f"if(_plain, try_cast({plain_text} AS {self.sql_type}), {checked})"
 

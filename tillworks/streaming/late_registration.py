@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.keys import REGION_COUNTRIES, RegionRules, region_of
 from tillworks.functions.sql import named
 from tillworks.functions.times import interval, seconds_between, timestamp
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, narrowed_to
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import KEY, LINE
 from tillworks.sinks.batch_log import BatchLog
@@ -66,15 +66,8 @@ class LateRegistrationMatching(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         registered = self._earliest_per_key(batch.where(f"feed = '{CUSTOMER.feed}'"))
         self._first_customers.merge(registered, batch_no)
-        first_customers = self._first_customers.read()
-
         sales = SALE.accepted(batch.where(f"feed = '{SALE.feed}'"))
-        early = join_dimension(sales, first_customers, KEY, "left", LINE).where(
-            "first IS NULL OR received_at < first.received_at"
-        )
-        self._waiting.write(batch_no, Output(early.select(self._waiting.schema.names)))
-
-        judged = [self._judge(self._waiting.read([batch_no]), first_customers).dropna()]
+        judged = [self._hold_and_judge(sales, batch_no)]
         if batch_no and (earliest := registered.selectExpr("min(first.received_at)").first()[0]):
             in_reach = f"received_at >= {timestamp(earliest - self.max_wait)}"
             waiting = self._waiting.read(self._waiting.batches(before=batch_no)).where(in_reach)
@@ -95,6 +88,15 @@ class LateRegistrationMatching(StreamJob):
             .agg(*named(first="min(struct(received_at, line_id, region))"))
         )
 
+    def _hold_and_judge(self, sales: DataFrame, batch_no: int) -> DataFrame:
+        """Keep the new sales that no customer precedes, and return those that match already."""
+        first_customers = narrowed_to(self._first_customers.read(), sales, KEY)
+        early = join_dimension(sales, first_customers, KEY, "left", LINE).where(
+            "first IS NULL OR received_at < first.received_at"
+        )
+        self._waiting.write(batch_no, Output(early.select(self._waiting.schema.names)))
+        return self._judge(self._waiting.read([batch_no]), first_customers).dropna()
+
     def _judge(self, sales: DataFrame, first_customers: DataFrame) -> DataFrame:
         """The sales with their key's first customer; ``wait_seconds`` is null unless they match."""
         in_time = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.sql import extend, named
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, narrowed_to
 from tillworks.plans.lookups import discountable_sales, with_store_and_discount
 from tillworks.plans.matching import CUSTOMER_KEY, KEY, LINE, matchable_customers
 from tillworks.sinks.keyed_table import KeyedTable, newest_wins
@@ -30,7 +30,7 @@ class SalesMatching(AppendJob):
 
     def outputs(self, batch: DataFrame) -> dict[str, Output]:
         sales = with_store_and_discount(SALE.accepted(batch), self.feeds).select(_SALE_COLUMNS)
-        joined = join_dimension(sales, self._customers, KEY, "left", LINE)
+        joined = join_dimension(sales, narrowed_to(self._customers, sales, KEY), KEY, "left", LINE)
         rows = extend(joined, outcome="if(region IS NULL, 'unmatched', 'matched')")
         counters = {"sale_matches": "count(region)", "sales_unmatched": "count_if(region IS NULL)"}
         return {"sales": Output(rows, partition_by=["outcome"], counters=counters)}

@@ -75,7 +75,7 @@ class GatewaySilences(StreamJob):
             *named(last_at="max(received_at)", backlog="count(*)")
         )
         periods = _join_spells(extend(instants, spell=window_start("first_at", self.longest_pause)))
-        pieces = union_all([periods, self._spells.read(self._spells.batches(batch_no)[-1:])])
+        pieces = union_all([periods, self._spells.read_previous(batch_no)])
 
         in_order = "PARTITION BY gateway_id ORDER BY first_at"
         reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

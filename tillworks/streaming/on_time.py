@@ -42,7 +42,7 @@ class OnTimeWindowCounts(StreamJob):
         self._working = BatchLog(self.spark, f"{folder}/working", f"{_COUNTS}, arrival bigint")
 
     def store(self, batch: DataFrame, batch_no: int) -> dict[str, int]:
-        if batch_no in self.emitted.batches() and batch_no not in self._working.batches():
+        if batch_no in self.emitted and batch_no not in self._working:
             raise RuntimeError(f"the stream in {self.folder} was finished and takes no more input")
         arrived = batch.selectExpr(
             *WINDOW,
@@ -50,35 +50,35 @@ class OnTimeWindowCounts(StreamJob):
             f"{epoch_micros('received_at')} AS arrival",
             "received_at >= window_end AS is_late",
         )
-        windows = union_all([arrived, self._left_open_by(batch_no - 1)]).groupBy(*WINDOW)
+        still_open = _windows(self._working.read_previous(batch_no), closed=False)
+        windows = union_all([arrived, still_open]).groupBy(*WINDOW)
         working = windows.agg(
             *named(value="sum(value)", arrival="max(arrival)", late="count_if(is_late)")
         )
         late = {"late_ticks": "coalesce(sum(late), 0)"}
         counters = self._working.write(batch_no, Output(working, counters=late))
-        self.emitted.write(batch_no, Output(self._windows(batch_no, closed=True).drop("arrival")))
+        closed = _windows(self._working.read([batch_no]), closed=True)
+        self.emitted.write(batch_no, Output(closed.drop("arrival")))
         return counters
 
     def finish(self) -> Self:
         """Take the input that has arrived as the last, and emit the windows that stay open."""
         self.catch_up()
-        last = max(self._working.batches(), default=-1)
-        self.emitted.write(last + 1, Output(self._left_open_by(last).drop("arrival")))
+        end = max(self._working.batches(), default=-1) + 1
+        still_open = _windows(self._working.read_previous(end), closed=False)
+        self.emitted.write(end, Output(still_open.drop("arrival")))
         return self
 
     def read(self) -> DataFrame:
         """The number of on-time ticks, as ``value``, of each window emitted so far."""
         return self.emitted.read().groupBy(*WINDOW).agg(*named(value="sum(value)"))
 
-    def _left_open_by(self, batch_no: int) -> DataFrame:
-        return self._windows(batch_no, closed=False) if batch_no >= 0 else self._working.read([])
 
-    def _windows(self, batch_no: int, closed: bool) -> DataFrame:
-        """The windows that had, or had not, ended by the latest arrival up to that batch."""
-        working = self._working.read([batch_no])
-        clock = working.agg(*named(clock="max(arrival)")).scalar()
-        has_ended = f"{epoch_micros('window_end')} <= arrival"
-        return working.withColumn("arrival", clock).where(f"value > 0 AND ({has_ended}) = {closed}")
+def _windows(counted: DataFrame, closed: bool) -> DataFrame:
+    """The windows with on-time ticks that have, or have not, ended by the latest arrival."""
+    clock = counted.agg(*named(clock="max(arrival)")).scalar()
+    has_ended = f"{epoch_micros('window_end')} <= arrival"
+    return counted.withColumn("arrival", clock).where(f"value > 0 AND ({has_ended}) = {closed}")
 
 
 class WatermarkedWindowCounts(AppendJob):

@@ -50,23 +50,38 @@ class WindowCounts(StreamJob):
         return self.target.read(self.spark)
 
 
-def count_sequence(
-    spark: SparkSession,
-    sequence: TickSequence,
-    started_at: datetime,
-    target: TargetTable,
-    length: timedelta = SECOND,
-) -> None:
-    """Generate the sequence at its own rate, and keep its counts in ``target`` until it ends."""
-    folder = new_folder(spark, "sequence")
-    query = WindowCounts(sequence.stream(spark, started_at), folder, target, length).start(SECOND)
-    try:
-        while not query.awaitTermination(0.1):
-            progress = query.lastProgress
-            if progress and (progress.batchId + 1) * sequence.per_second >= sequence.length:
-                return
-    finally:
-        query.stop()
+class SequenceCounts(WindowCounts):
+    """Counts a generated sequence, which runs at its own rate and then ends."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        sequence: TickSequence,
+        started_at: datetime,
+        target: TargetTable,
+        length: timedelta = SECOND,
+    ) -> None:
+        ticks = sequence.stream(spark, started_at)
+        super().__init__(ticks, new_folder(spark, "sequence"), target, length)
+        self.sequence = sequence
+        self._has_ended = False
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        if self._has_ended:
+            # The stop may cut this batch short, so it must not begin to replace the table.
+            batch.count()
+            return
+        super().store(batch, batch_no)
+        self._has_ended = (batch_no + 1) * self.sequence.per_second >= self.sequence.length
+
+    def catch_up(self) -> Self:
+        query = self.start(every=SECOND)
+        try:
+            while not (self._has_ended or query.awaitTermination(timeout=0.1)):
+                continue
+        finally:
+            query.stop()
+        return self
 
 
 class WindowSums(StreamJob):
