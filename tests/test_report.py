@@ -10,7 +10,13 @@ from tests.support.tables import MILLER, NOWAK, SHOP, shop_feeds, write_shop
 from tillworks import queries
 from tillworks.operators.guards import ChecksFailed
 from tillworks.plans.ingest import load_customers, load_lookup_lists, load_sales
-from tillworks.plans.report import DISCOUNT_MAP, assemble_report, whole_records, write_report
+from tillworks.plans.report import (
+    DISCOUNT_MAP,
+    assemble_report,
+    describe_regions,
+    whole_records,
+    write_report,
+)
 from tillworks.plans.routing import merge_regions, route_customers, split_by_region
 from tillworks.sinks.workspace import materialize
 
@@ -130,6 +136,11 @@ def test_a_hot_customer_continues_on_further_pages_with_every_sale_in_order(stra
     stored = materialize(report)
     assert outline(whole_records(stored))[0] == ("EU", NOWAK, listed, [("ALPHA", 5.0)])
     assert values(whole_records(stored, pages_per_record=2), "size(sales)") == [(1,), (50,), (200,)]
+    assert values(describe_regions(stored)) == [
+        ("EU", 1, 0, 0, 250, 1, 5.0),
+        ("UNDEF", 0, 0, 0, 0, 0, None),
+        ("US", 1, 0, 0, 1, 1, 2.0),
+    ]
 
 
 def test_a_failed_strict_run_names_every_fault_and_keeps_the_old_report(clean, faulty, tmp_path):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_ARRAY
-from tillworks.functions.sql import comma_list, named
+from tillworks.functions.sql import comma_list, extend, named
 from tillworks.operators.guards import count_offenders, require_none
 from tillworks.operators.joins import salted_join
 from tillworks.operators.ordered import KeyOrder, row_count, row_number
@@ -157,6 +157,32 @@ def write_report(
     )
 
 
+def describe_regions(report: DataFrame) -> DataFrame:
+    """What each region of a stored report holds. A region without customers has zero counts."""
+    pages = extend(report, country_name="customer.country_name", sales="size(sales.quantity)")
+    short = extend(pages.where("pages = 1"), percents=f"map_values({DISCOUNT_MAP})")
+    long = (
+        pages.where("pages > 1")
+        .groupBy(*CUSTOMER_KEY, "country_name")
+        .agg(*named(sales="sum(sales)", percents=f"{BEST_OF_PAGES}.value"))
+    )
+    regions = report.sparkSession.sql(f"SELECT explode({REGION_ARRAY}) AS region")
+    return (
+        union_all([short, long, regions])
+        .groupBy("region")
+        .agg(
+            *named(
+                customers="count(sales)",
+                without_sales="count_if(sales = 0)",
+                without_country_name="count(sales) - count(country_name)",
+                sales="coalesce(sum(sales), 0)",
+                discount_entries="coalesce(sum(array_size(percents)), 0)",
+                top_percent="max(array_max(percents))",
+            )
+        )
+    )
+
+
 def customer_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: each matchable customer with its sales and best discounts, regions merged."""
     written = write_report(Feeds.in_folder(spark, data_dir), new_folder(spark, "report"))
@@ -167,26 +193,7 @@ def regional_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as one output per region, and describe what each of the three holds."""
     report = report_output(Feeds.in_folder(spark, data_dir))
     stored = replace_outputs(new_folder(spark, "regions"), report=report).read("report")
-    records = stored.groupBy("region").agg(
-        *named(
-            customers="count_if(page_no = 1)",
-            without_sales="count_if(size(sales.quantity) = 0)",
-            without_country_name="count_if(page_no = 1 AND customer.country_name IS NULL)",
-            sales="sum(size(sales.quantity))",
-        )
-    )
-    discounts = (
-        stored.selectExpr(*CUSTOMER_KEY, f"explode({DISCOUNT_MAP}) AS (store_name, percent)")
-        .groupBy("region")
-        .agg(
-            *named(
-                discount_entries="count(DISTINCT match_key, store_name)", top_percent="max(percent)"
-            )
-        )
-    )
-    regions = spark.sql(f"SELECT explode({REGION_ARRAY}) AS region")
-    described = regions.join(records, "region", "left").join(discounts, "region", "left")
-    return described.fillna(0, [*records.columns[1:], "discount_entries"])
+    return describe_regions(stored)
 
 
 def strict_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

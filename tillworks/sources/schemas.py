@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables and of the report. Nothing is ever inferred."""
+"""The declared schemas of the input tables and the main outputs. Nothing is ever inferred."""
 
 TABLE_SCHEMAS = {
     "customer_feed": "line_id bigint, received_at timestamp_ntz, line string",
@@ -21,6 +21,8 @@ TABLE_SCHEMAS = {
     "tally_feed": "line_id bigint, event_time timestamp_ntz, line string",
 }
 
+WINDOW_COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, value bigint"
+
 REPORT_SCHEMA = """
     region string, match_key string, page_no bigint, pages bigint,
     customer struct<unique_identity string, first_name string, last_name string,

@@ -18,12 +18,11 @@ from tillworks.operators.windows import SECOND, count_per_window
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.outputs import Output
 from tillworks.sinks.workspace import new_folder
+from tillworks.sources.schemas import WINDOW_COUNTS_SCHEMA
 from tillworks.sources.tables import stream_table
 from tillworks.streaming.job import AppendJob, StreamJob
 from tillworks.streaming.windows import WINDOW
 
-_COUNTS = "window_start timestamp_ntz, window_end timestamp_ntz, value bigint"
-
 
 class OnTimeWindowCounts(StreamJob):
     """Emits each window's count when arrival time reaches the window's end, and drops later ticks.
@@ -38,8 +37,10 @@ class OnTimeWindowCounts(StreamJob):
         start = window_start("event_time", length)
         windowed = extend(ticks, window_start=start, window_end=f"{start} + {interval(length)}")
         super().__init__(windowed.select(*WINDOW, "received_at"), folder)
-        self.emitted = BatchLog(self.spark, f"{folder}/counts", _COUNTS)
-        self._working = BatchLog(self.spark, f"{folder}/working", f"{_COUNTS}, arrival bigint")
+        self.emitted = BatchLog(self.spark, f"{folder}/counts", WINDOW_COUNTS_SCHEMA)
+        self._working = BatchLog(
+            self.spark, f"{folder}/working", f"{WINDOW_COUNTS_SCHEMA}, arrival bigint"
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> dict[str, int]:
         if batch_no in self.emitted and batch_no not in self._working:

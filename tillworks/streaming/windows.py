@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillworks.functions.numbers import parse_integer
 from tillworks.functions.sql import extend, named
@@ -13,6 +14,7 @@ from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.keyed_table import KeyedTable, aggregated
 from tillworks.sinks.outputs import Output, TargetTable
 from tillworks.sinks.workspace import matching_paths, new_folder
+from tillworks.sources.schemas import WINDOW_COUNTS_SCHEMA
 from tillworks.sources.sequence import TickSequence
 from tillworks.sources.tables import stream_table
 from tillworks.streaming.distinct import first_arrivals
@@ -37,12 +39,12 @@ class WindowCounts(StreamJob):
         self.target = target
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.target.replace(batch)
+        self.target.replace(batch.to(StructType.fromDDL(WINDOW_COUNTS_SCHEMA)))
 
     def catch_up(self) -> Self:
         super().catch_up()
         if not matching_paths(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*"):
-            self.target.replace(self.spark.read.schema(self.stream.schema).parquet())
+            self.target.replace(self.spark.read.schema(WINDOW_COUNTS_SCHEMA).parquet())
         return self
 
     def read(self) -> DataFrame:
