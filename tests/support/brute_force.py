@@ -12,8 +12,12 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
+def trigram_set(text: str) -> set[str]:
+    return {text[at : at + 3] for at in range(len(text) - 2)}
+
+
 def jaccard(first: str, second: str) -> float:
-    a, b = ({text[at : at + 3] for at in range(len(text) - 2)} for text in (first, second))
+    a, b = trigram_set(first), trigram_set(second)
     return len(a & b) / len(a | b)
 
 

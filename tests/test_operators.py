@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support.brute_force import components, edit_distance, greedy_pairs, jaccard
+from tests.support.brute_force import components, edit_distance, greedy_pairs, jaccard, trigram_set
 from tests.support.results import values
 from tests.support.tables import NOON, frame
 from tillworks.operators import similar_texts
@@ -19,7 +19,7 @@ from tillworks.operators.components import connected_components
 from tillworks.operators.edit_distance import join_within_distance
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import join_dimension
-from tillworks.operators.kernels import closest_pairs, label_components
+from tillworks.operators.kernels import closest_pairs, label_components, sketch_trigrams
 from tillworks.operators.ordered import (
     KeyOrder,
     following,
@@ -228,6 +228,16 @@ def test_similar_texts_are_found_once_also_when_buckets_are_cut_into_chunks(stra
     assert {pair for pair in true_pairs if texts[pair[0]] == texts[pair[1]]} <= set(found)
 
 
+@given(st.lists(st.text("abc𝒜 ", min_size=3), min_size=2, max_size=2))
+@settings(database=None, deadline=None)
+def test_masks_never_differ_in_more_bits_than_their_texts_in_trigrams(texts):
+    _, counts, masks = sketch_trigrams(texts, bands=2, hashes_per_band=2)
+    first, second = map(trigram_set, texts)
+    assert list(counts) == [len(first), len(second)]
+    differing = np.bitwise_count((masks[:, 0] ^ masks[:, 1]).view(np.uint64)).sum()
+    assert differing <= len(first ^ second)
+
+
 @pytest.mark.parametrize("texts", [0, 10**4, 10**10])
 def test_the_banding_keeps_its_miss_rate_at_any_size(texts):
     banding = Banding.for_size(texts, 0.8)

@@ -10,6 +10,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,14 +76,13 @@ def closest_pairs(lefts: Iterable[tuple], rights: Iterable[tuple], max_gap: int)
 
 def sketch_trigrams(
     texts: Sequence[str], bands: int, hashes_per_band: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For texts of three or more code points: their MinHash band keys and 128-bit trigram masks."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    ends = np.cumsum(lengths)
-    points = np.frombuffer(("".join(texts) + "  ").encode("utf-32-le"), "<u4").astype(np.uint64)
-    packed = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
-    grams = _scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1])))
-    starts = np.cumsum(lengths - 2) - (lengths - 2)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts of three or more code points: MinHash band keys, trigram counts and two mask words.
+
+    Each distinct trigram of a text flips one of its mask's 128 bits.
+    """
+    grams, counts = _distinct_trigrams(texts)
+    starts = np.cumsum(counts) - counts
 
     multipliers = _scramble(np.arange(bands * hashes_per_band, dtype=np.uint64)) | 1
     keys = np.zeros((bands, len(texts)), np.uint64)
@@ -91,8 +91,23 @@ def sketch_trigrams(
             key[:] = _scramble(key ^ np.minimum.reduceat(grams * multiplier, starts))
 
     bits, word = np.uint64(1) << (grams & 63), grams >> 63
-    masks = [np.bitwise_or.reduceat(bits * (word == half), starts) for half in (0, 1)]
-    return keys.view(np.int64).T, np.array(masks).view(np.int64).T
+    masks = [np.bitwise_xor.reduceat(bits * (word == half), starts) for half in (0, 1)]
+    return keys.view(np.int64).T, counts, np.array(masks).view(np.int64)
+
+
+def _distinct_trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct trigrams, text after text, and how many each has."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(lengths)
+    points = np.frombuffer(("".join(texts) + "  ").encode("utf-32-le"), "<u4").astype(np.uint64)
+    packed = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+    grams = pd.DataFrame(
+        {
+            "text": np.repeat(np.arange(len(texts)), lengths - 2),
+            "gram": _scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1]))),
+        }
+    ).drop_duplicates()
+    return grams["gram"].to_numpy(), np.bincount(grams["text"])
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.sql import named
+from tillworks.functions.sql import named, once
 from tillworks.functions.text import trigrams
 from tillworks.operators.components import connected_components
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.operators.joins import join_dimension, salted_join
 from tillworks.operators.kernels import sketch_trigrams
 from tillworks.operators.sizes import shuffle_partitions
 from tillworks.sinks.workspace import materialize
@@ -69,9 +70,10 @@ class SimilarTexts:
             texts = self.texts.selectExpr(f"text_id AS text_id_{side}", f"text AS text_{side}")
             pairs = pairs.join(texts, f"text_id_{side}")
         both_sets = f"array(struct({trigrams('text_a')} AS a, {trigrams('text_b')} AS b))"
-        jaccard = "size(array_intersect(a, b)) / size(array_union(a, b))"
+        jaccard = "shared / (size(a) + size(b) - shared)"
         return (
             pairs.selectExpr("text_id_a", "text_id_b", f"inline({both_sets})")
+            .selectExpr("*", f"{once('size(array_intersect(a, b))')} AS shared")
             .selectExpr("text_id_a", "text_id_b", f"{jaccard} AS similarity")
             .where(f"similarity >= {self.threshold}D")
         )
@@ -110,13 +112,14 @@ class SimilarTexts:
         banded = self.texts.selectExpr(
             "explode(sketch.buckets) AS bucket",
             "text_id",
-            "length(text) - 2 AS grams",
+            "sketch.grams",
             "sketch.low_mask",
             "sketch.high_mask",
         )
         shared = banded.groupBy("bucket").agg(*named(texts="count(*)")).where("texts > 1")
+        hot = find_hot_keys(banded, ["bucket"], ["bucket", "text_id"])
         # Not broadcast on an estimate, which would not allow for the bands.
-        members = banded.join(shared.hint("shuffle_hash"), "bucket")
+        members = salted_join(banded, shared.hint("shuffle_hash"), hot, "inner", ["text_id"])
         member = "struct(text_id, grams, low_mask, high_mask)"
         chunks = materialize(_chunks(members, "bucket", "texts", "text_id", member))
         met = (
@@ -125,9 +128,9 @@ class SimilarTexts:
             .where("chunk_a <= chunk_b")
         )
 
-        # Each bit set in only one mask stands for at least one trigram that only one text has.
+        # Each bit in which the masks differ stands for at least one trigram that only one text has.
         differing = "bit_count(a.low_mask ^ b.low_mask) + bit_count(a.high_mask ^ b.high_mask)"
-        allowed = f"ceil((a.grams + b.grams) * {(1 - self.threshold) / (1 + self.threshold)}D)"
+        allowed = f"(a.grams + b.grams) * {(1 - self.threshold) / (1 + self.threshold)}D + 1e-6"
         return (
             _spread(met, "bucket", "chunk_a", "chunk_b")
             .selectExpr("*", "explode(members_a) AS a")
@@ -144,12 +147,12 @@ class SimilarTexts:
 def _with_sketch(texts: DataFrame, banding: Banding) -> DataFrame:
     bands, hashes_per_band = banding.bands, banding.hashes_per_band
 
-    @F.arrow_udf("buckets array<bigint>, low_mask bigint, high_mask bigint")
+    @F.arrow_udf("buckets array<bigint>, grams bigint, low_mask bigint, high_mask bigint")
     def sketch(batch: pa.Array) -> pa.Array:
-        keys, masks = sketch_trigrams(batch.to_pylist(), bands, hashes_per_band)
+        keys, counts, masks = sketch_trigrams(batch.to_pylist(), bands, hashes_per_band)
         buckets = pa.FixedSizeListArray.from_arrays(keys.ravel(), bands).cast(pa.list_(pa.int64()))
-        columns = [buckets, pa.array(masks[:, 0]), pa.array(masks[:, 1])]
-        return pa.StructArray.from_arrays(columns, ["buckets", "low_mask", "high_mask"])
+        columns = [buckets, *map(pa.array, (counts, *masks))]
+        return pa.StructArray.from_arrays(columns, ["buckets", "grams", "low_mask", "high_mask"])
 
     return texts.withColumn("sketch", sketch("text"))
 
