@@ -105,18 +105,20 @@ def test_without_verdicts_of_both_kinds_every_score_is_one_half(spark, tmp_path)
 def test_slips_are_linked_and_strangers_are_not(spark, medium_dir, tmp_path):
     reviews = read_table(spark, medium_dir, "match_reviews")
     score = learn_score(reviewed_pairs(reviews, Feeds.in_folder(spark, medium_dir)))
-    # Made-up slips of one customer, and a namesake.
+    # Made-up slips of one customer, and a stranger of the same name.
     slips = ["nowak, +48-000-000-001", "NOVAK, +48000000001", "NOWAK, +48000000007"]
+    slips += ["NOWAK, +48000123001", "NOWAK, +4800000001"]
     sales = [f"{buyer}, S, P, T, 1, 1, 0, EUR" for buyer in [*slips, "NOWAK, +3312345"]]
-    feeds = shop_feeds(spark, tmp_path, sale=sales, customer=SHOP["customer"][1:])
+    namesake = "EWA, NOWAK, POL, HEL, PIER 1, +48 765 432 198"
+    feeds = shop_feeds(spark, tmp_path, sale=sales, customer=[namesake, SHOP["customer"][1]])
 
     links = values(link_orphans(feeds, score), "line_id", "customer_key", "left_out")
 
     assert links == [
         (2, MILLER, "repeated_key"),
         (3, None, None),
-        *((line_id, NOWAK, None) for line_id in (4, 5, 6)),
-        (7, None, None),
+        *((line_id, NOWAK, None) for line_id in range(4, 9)),
+        (9, None, None),
     ]
 
 

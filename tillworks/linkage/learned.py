@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import phone_digits, relaxed_name
-from tillworks.functions.sql import extend, named
+from tillworks.functions.sql import extend, named, once
 from tillworks.functions.times import timestamp
+from tillworks.linkage.recovery import NAME_EDITS
 from tillworks.models.logistic import UNDECIDED, fit_probability
 from tillworks.operators.edit_distance import join_within_distance
 from tillworks.operators.joins import join_dimension
@@ -21,8 +22,8 @@ from tillworks.sources.tables import read_table
 
 LEARN_UNTIL = datetime(2026, 3, 9)
 
-# How far a candidate's phone or name may be off where the other one is equal.
-CANDIDATE_EDITS = 2
+# A slip changes up to this many neighbouring digits of a phone, and may add or drop one of them.
+SLIP_DIGITS = 3
 
 _SALE = ("line_id", *KEY, *SALE_RECORD)
 _BUYER = ["buyer_digits", "buyer_name"]
@@ -88,8 +89,9 @@ def link_orphans(feeds: Feeds, score: str) -> DataFrame:
     line = "reason AS left_out, line_id AS customer_line_id, match_key AS customer_key, region"
     spellings = mark_dropped(feeds.customers).groupBy(*named(**_CUSTOMER_SPELLING))
     customers = materialize(spellings.agg(*named(customer=f"min(struct({line}))")))
+    buyers = materialize(orphans.select(_BUYER).distinct())
     likely = (
-        extend(_candidates(orphans.select(_BUYER).distinct(), customers), score=score)
+        extend(_candidates(buyers, customers).distinct(), score=once(score))
         .where(f"score > {UNDECIDED}")
         .groupBy(*_BUYER)
         .agg(*named(customer="min(struct(-score, customer)).customer", score="max(score)"))
@@ -101,19 +103,46 @@ def link_orphans(feeds: Feeds, score: str) -> DataFrame:
 
 def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     """Buyers with the customers that share their phone or name, and are close or alone in it."""
-    found = []
-    for same, other in (("digits", "name"), ("name", "digits")):
-        probes = extend(buyers, block=f"buyer_{same}", probe_text=f"buyer_{other}")
-        known = extend(customers, block=f"customer_{same}", known_text=f"customer_{other}")
-        probes, known = probes.where("block != ''"), known.where("block != ''")
-        only_one = {name: f"min({name})" for name in customers.columns}
-        holders = known.groupBy("block").agg(*named(holders="count(*)", **only_one))
-        alone = holders.where("holders = 1")
-        found.append(join_within_distance(probes, known, CANDIDATE_EDITS))
-        found.append(join_dimension(probes, alone, ["block"], spread_by=_BUYER))
+    found = [
+        _with_slip_in_name(buyers, customers),
+        _with_slip_in_phone(buyers, customers),
+        *(_with_sole_holder(buyers, customers, part) for part in ("digits", "name")),
+    ]
     return union_all(pairs.select(*_BUYER, *customers.columns) for pairs in found)
 
 
+def _with_slip_in_name(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    probes = extend(buyers, block="buyer_digits", probe_text="buyer_name")
+    known = extend(customers, block="customer_digits", known_text="customer_name")
+    return join_within_distance(probes.where("block != ''"), known.where("block != ''"), NAME_EDITS)
+
+
+def _with_slip_in_phone(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    def signed(rows: DataFrame, side: str, slack: int) -> DataFrame:
+        digits, name = f"{side}_digits", f"{side}_name"
+        widths = f"sequence({SLIP_DIGITS - slack}, {SLIP_DIGITS + slack})"
+        signature = f"xxhash64({name}, at, overlay({digits}, '', at, width))"
+        return (
+            rows.where(f"{digits} != '' AND {name} != ''")
+            .selectExpr("*", f"explode(sequence(1, length({digits}))) AS at")
+            .selectExpr("*", f"explode({widths}) AS width")
+            .selectExpr(*rows.columns, f"{signature} AS signature")
+        )
+
+    # Not broadcast on an estimate, which would not allow for the signatures.
+    probes = signed(buyers, "buyer", slack=1).hint("merge")
+    return probes.join(signed(customers, "customer", slack=0), "signature")
+
+
+def _with_sole_holder(buyers: DataFrame, customers: DataFrame, part: str) -> DataFrame:
+    shared = f"buyer_{part}"
+    holders = customers.groupBy(*named(**{shared: f"customer_{part}"})).agg(
+        *named(holders="count(*)", **{name: f"min({name})" for name in customers.columns})
+    )
+    alone = holders.where(f"holders = 1 AND {shared} != ''")
+    return join_dimension(buyers, alone, [shared], spread_by=_BUYER)
+
+
 def write_linked_report(reviews: DataFrame, feeds: Feeds, folder: str) -> JobResult:
     """Write the ``links``, and a ``report`` that lists the linked sales under their customers."""
     links = link_orphans(feeds, learn_score(reviewed_pairs(reviews, feeds)))
