@@ -1,6 +1,7 @@
 """Tables that change over time: merges, refreshes and restatements."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from tillworks.plans.report import assemble_report
 from tillworks.plans.restatement import DailyTotalsTable, daily_totals, restate_late_sales
 from tillworks.sinks.keyed_table import KeyedTable, aggregated, newest_wins
 from tillworks.sinks.outputs import TargetTable
-from tillworks.sinks.workspace import CHECKPOINT_SETTING, materialize
+from tillworks.sinks.workspace import CHECKPOINT_SETTING, materialize, new_folder
 from tillworks.sources.feeds import Feeds
 
 PAIRS = "key string, value bigint"
@@ -68,6 +69,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
 @pytest.mark.parametrize(
     ("table_type", "rows", "query"),
     [

@@ -15,7 +15,7 @@ from tests.support.odd_rows import odd_tables
 from tests.support.results import ask, assert_same_records, records, run_sql, values
 from tests.support.tables import NOON, add_file, shop_feeds
 from tillworks.definitions import definition
-from tillworks.settings import BROADCAST_BYTES, CHANGES_PER_SNAPSHOT
+from tillworks.settings import BATCH_BYTES, BROADCAST_BYTES, CHANGES_PER_SNAPSHOT
 from tillworks.sinks.outputs import TargetTable
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.sequence import TickSequence
@@ -138,6 +138,16 @@ def test_a_new_run_replaces_the_counts_even_if_it_has_no_input(session, tmp_path
     assert job.read().columns == ["window_start", "window_end", "value"]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES.key, "1")
+    for line_id in range(3):
+        add_file(tmp_path, "tally_feed", [(line_id, NOON, "2")])
+    job = WindowSums(arriving(session, tmp_path, "tally_feed"), str(tmp_path / "job")).catch_up()
+    assert job.set_aside.batches() == [0, 1, 2]
+    assert values(job.read(), "lines", "value") == [(3, 6)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(session, tmp_path):
     add_ticks(tmp_path, (0, 0))
     ticks = arriving(session, tmp_path, "ticks")

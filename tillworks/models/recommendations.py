@@ -65,7 +65,7 @@ def suggest_products(
 
 def _circles(owned: DataFrame) -> DataFrame:
     """Each buyer with its number of ``products``, once for each of its two circles."""
-    reach = owned.groupBy("product_code").agg(*named(buyers="count(*)"))
+    reach = materialize(owned.groupBy("product_code").agg(*named(buyers="count(*)")))
     staple = "max(struct(buyers * pow(times, 2), product_code)).product_code"
     return (
         join_dimension(owned, reach, ["product_code"], spread_by=_PURCHASE)

@@ -4,14 +4,13 @@ A bounded number of rows is drawn from a table, so each key is drawn in proporti
 draws only steer how work is spread; no result ever depends on them.
 """
 
-import json
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillworks.functions.sql import comma_list, named, quoted
+from tillworks.functions.sql import comma_list, named
 from tillworks.operators.sizes import input_bytes, shuffle_partitions
 from tillworks.settings import HOT_KEY_ROWS
 
@@ -43,15 +42,19 @@ class HotKeys:
     @property
     def is_hot(self) -> str:
         """The expression for whether a row has a hot key."""
-        known = comma_list(f"{fingerprint}L" for fingerprint in self.draws)
-        return f"{self.fingerprint} IN ({known})" if self else "false"
+        return self._is_among(self.draws) if self else "false"
 
     @property
     def ways(self) -> str:
-        """The expression for the number of tasks that a row's key deserves."""
-        counts = json.dumps({fingerprint: len(rows) for fingerprint, rows in self.draws.items()})
-        by_key = f"from_json({quoted(counts)}, 'map<string,int>')"
-        return f"if({self.is_hot}, {by_key}[string({self.fingerprint})], 1)"
+        """The expression for the number of tasks that a row's key deserves.
+
+        That is its draws, raised to a power of two, so a few set lookups serve any number of keys.
+        """
+        tiers = defaultdict(list)
+        for fingerprint, rows in self.draws.items():
+            tiers[2 ** (len(rows) - 1).bit_length()].append(fingerprint)
+        branches = " ".join(f"WHEN {self._is_among(tiers[ways])} THEN {ways}" for ways in tiers)
+        return f"CASE WHEN NOT {self.is_hot} THEN 1 {branches} ELSE 1 END"
 
     def split_by_presence(self, other: DataFrame) -> tuple["HotKeys", "HotKeys"]:
         """The hot keys that also occur in ``other``, and those that do not."""
@@ -63,6 +66,9 @@ class HotKeys:
         absent = {key: rows for key, rows in self.draws.items() if key not in found}
         return replace(self, draws=present), replace(self, draws=absent)
 
+    def _is_among(self, fingerprints: Iterable[int]) -> str:
+        return f"{self.fingerprint} IN ({comma_list(f'{value}L' for value in fingerprints)})"
+
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], keep: Sequence[str] = ()
