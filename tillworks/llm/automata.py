@@ -77,7 +77,8 @@ def _compatible(kept: _State, tree: _State, tolerance: float) -> bool:
         if bound >= 1:
             continue
         for symbol in first.counts.keys() | second.counts.keys():
-            if abs(first.counts[symbol] / first_total - second.counts[symbol] / second_total) > bound:
+            difference = first.counts[symbol] / first_total - second.counts[symbol] / second_total
+            if abs(difference) > bound:
                 return False
         pending += [(first.next[at], second.next[at]) for at in second.next if at in first.next]
     return True

@@ -85,7 +85,9 @@ class Boosting:
         """Each node's feature and last bin on the left; the very last where no split gains."""
         left = histograms.cumsum(axis=-1)
         right = left[..., -1:] - left
-        worth = sum(error**2 / (curvature + self.shrinkage) for error, curvature, _ in (left, right))
+        worth = sum(
+            error**2 / (curvature + self.shrinkage) for error, curvature, _ in (left, right)
+        )
         allowed = np.minimum(left[2], right[2]) >= self.min_leaf_cases
         allowed[..., -1] = True
         best = np.where(allowed, worth, -np.inf).reshape(len(worth), -1).argmax(axis=1)

@@ -54,7 +54,9 @@ class Criteria:
     enough_words: int = 20
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria | None = None) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria | None = None
+) -> DataFrame:
     """For each row ``doc_id`` and ``leaks``: the items of ``benchmark`` in it, best first.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case. A
@@ -131,7 +133,9 @@ class _SeededItems:
         leaks = [{} for _ in range(len(texts))]
         for text, item, start, end in self._passages(words):
             if found := self._judge(item, words.values[start:end], start - words.offsets[text]):
-                leaks[text][item] = max(leaks[text].get(item, found), found, key=lambda leak: leak[1])
+                leaks[text][item] = max(
+                    leaks[text].get(item, found), found, key=lambda leak: leak[1]
+                )
         return pa.array([list(found.values()) for found in leaks], pa.list_(_LEAK))
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:

@@ -26,7 +26,7 @@ _UNSEEN = {
     for tag in "audio iframe noscript script style svg template textarea title video".split()
 }
 
-# The open elements that a start tag ends, besides a paragraph.
+# The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDS = {
     "li": ("li",),
     "dd": ("dd", "dt"),
@@ -110,8 +110,8 @@ class _Builder:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            ended = _ENDS.get(tag, ())
-            while (top := self.nodes[self._blocks[-1]].tag) == "p" or top in HEADINGS or top in ended:
+            ended = ("p", *_ENDS.get(tag, ()))
+            while (top := self.nodes[self._blocks[-1]].tag) in ended or top in HEADINGS:
                 self._close_block()
             self._break()
             self.nodes.append(Node(self._parent(), tag, _names(attributes)))

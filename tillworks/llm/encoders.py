@@ -90,8 +90,11 @@ class WordCachingEncoder(TextEncoder):
         words = Words.of(texts)
         entries = self._entries.take(words.values.view(np.int64) & _CACHE_SLOTS - 1)
         missed = np.flatnonzero(entries["word"] != words.values)
-        hashes, first, same = np.unique(words.values[missed], return_index=True, return_inverse=True)
-        entries[missed] = self._learn(hashes, words.excerpts(missed[first], missed[first] + 1))[same]
+        hashes, first, same = np.unique(
+            words.values[missed], return_index=True, return_inverse=True
+        )
+        new_words = words.excerpts(missed[first], missed[first] + 1)
+        entries[missed] = self._learn(hashes, new_words)[same]
         counts = entries["count"].astype(np.int64)
         return self._pool[ranges(entries["start"], counts)], list_sums(counts, words.offsets)
 
@@ -114,7 +117,9 @@ class WordCachingEncoder(TextEncoder):
         if plain := _PLAIN_WORD.fullmatch(word):
             letters, marks = plain.groups()
             tokens = self._model.tokenize(letters.translate(self._spelling))
-            return [token.id for token in (tokens + self._model.tokenize(marks) if marks else tokens)]
+            return [
+                token.id for token in (tokens + self._model.tokenize(marks) if marks else tokens)
+            ]
         return self._ids(word)
 
 
@@ -135,7 +140,9 @@ class SpanEncoder:
     def __init__(self, rank_file: bytes, pattern: str = BYTE_PATTERN) -> None:
         lines = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.llm.arrays import flattened, lists, owners, structs
 from tillworks.llm.dom import TEXT, Node, paragraphs, parse
 from tillworks.llm.page_features import KINDS, PageTrees
-from tillworks.llm.page_layouts import lay_out
+from tillworks.llm.page_layouts import as_filling, lay_out
 from tillworks.llm.tables import bounded_sample, read_corpus, store
 from tillworks.llm.tasks import text_function
 from tillworks.llm.tree_model import TreeModel, Trees
@@ -43,7 +43,7 @@ def label_pages(pages: DataFrame, max_pages: int = 150, layouts: int = 750) -> D
         for page in (page for batch in batches for page in batch["html"].to_pylist()):
             nodes = parse(page)
             (declared,) = _kept_texts([nodes], PageTrees([nodes]).marked_content())
-            if filling := _blocks(declared) or list(paragraphs(nodes).values()):
+            if filling := as_filling(_blocks(declared) or list(paragraphs(nodes).values())):
                 labelled = [lay_out(filling, f"{filling[0]} {number}") for number in range(each)]
                 labelled += [(page, declared)] * bool(declared)
                 yield pa.record_batch(list(zip(*labelled, strict=True)), ["html", "main_text"])
@@ -66,7 +66,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> TreeModel:
     columns = [flattened(column.combine_chunks()) for column in table.columns]
     parents, kinds, features, on = (flat.to_numpy(zero_copy_only=False) for flat, _ in columns)
     offsets = columns[0][1]
-    trees = Trees(np.where(parents < 0, -1, parents + offsets[owners(offsets)]), kinds, len(KINDS) + 1)
+    trees = Trees(
+        np.where(parents < 0, -1, parents + offsets[owners(offsets)]), kinds, len(KINDS) + 1
+    )
     return TreeModel.fit(trees, features.reshape(len(parents), -1), on)
 
 
@@ -74,8 +76,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     """All rows and columns of ``pages``, and as ``text`` the main text of ``html``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by an empty line. A null, empty or contentless page gives the empty text. Broken markup is
-    read as far as it goes. Rows are treated each by itself, and a column ``text`` is replaced.
+    joined by an empty line. A null, empty or contentless page gives the empty text. Broken markup
+    is read as far as it goes. Rows are treated each by itself, and a column ``text`` is replaced.
     """
 
     def extract(column: pa.Array) -> pa.Array:
@@ -104,7 +106,9 @@ def _examples(pages: pa.Array, main_texts: pa.Array) -> pa.StructArray:
     trees = PageTrees(parsed)
     sizes, features = np.diff(trees.offsets), trees.features()
     return structs(
-        parents=lists(np.array([node.parent for nodes in parsed for node in nodes], np.int32), sizes),
+        parents=lists(
+            np.array([node.parent for nodes in parsed for node in nodes], np.int32), sizes
+        ),
         kinds=lists(trees.kinds.astype(np.int32), sizes),
         features=lists(features.ravel(), sizes * features.shape[1]),
         on=lists(trees.holds(np.array(is_content)), sizes),
@@ -115,7 +119,11 @@ def _content_blocks(nodes: list[Node], main_text: str | None) -> set[int]:
     found = paragraphs(nodes)
     numbers = list(found)
     matcher = SequenceMatcher(None, list(found.values()), _blocks(main_text), autojunk=False)
-    return {number for at, _, size in matcher.get_matching_blocks() for number in numbers[at : at + size]}
+    return {
+        number
+        for at, _, size in matcher.get_matching_blocks()
+        for number in numbers[at : at + size]
+    }
 
 
 def _blocks(main_text: str | None) -> list[str]:

@@ -68,7 +68,7 @@ class JaccardJoin:
         return rows.selectExpr("doc_id", "size AS n_shingles", *ids)
 
     def links(self) -> DataFrame:
-        """Each pair of similar, unequal sets as ``class_id``, ``other_class_id``, ``similarity``."""
+        """Each pair of similar, unequal sets: ``class_id``, ``other_class_id``, ``similarity``."""
         postings = self._postings()
         links = self._verify(self._seats(postings, self._teams(postings)), spanning=False)
         for end in ("source", "target"):
@@ -109,7 +109,9 @@ class JaccardJoin:
         postings = nodes.selectExpr("node", "size", "explode(signatures) AS signature")
         holders = postings.groupBy("signature").agg(*named(leader="min(node)", last="max(node)"))
         shared = holders.where("leader < last").drop("last")
-        return store(join_dimension(postings, shared, ["signature"], spread_by=["node", "signature"]))
+        return store(
+            join_dimension(postings, shared, ["signature"], spread_by=["node", "signature"])
+        )
 
     def _teams(self, postings: DataFrame) -> DataFrame:
         followers = store(postings.groupBy("node", "size").agg(*named(id="min(leader)")))

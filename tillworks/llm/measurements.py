@@ -71,7 +71,9 @@ def _measure(column: pa.Array, blocked: np.ndarray) -> pa.StructArray:
     texts = Texts.of(column)
     words = texts.words()
     counts = {
-        name: list_sums(np.frombuffer(texts.raw.translate(table), np.uint8), texts.offsets, np.int32)
+        name: list_sums(
+            np.frombuffer(texts.raw.translate(table), np.uint8), texts.offsets, np.int32
+        )
         for name, table in _MEMBERSHIP.items()
     }
     counts |= _word_counts(words, blocked) | _line_counts(words)

@@ -60,7 +60,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``boundaries`` and the padded ``ids``.
 
     A short sequence is padded to ``sequence_length``, unless its length is a power of two.
@@ -69,12 +71,13 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     sequences = pieces.groupBy("sequence_id").agg(*named(n_tokens="sum(length)", pieces=in_order))
     boundary = ", ".join(f"p.{name} AS {name}" for name in ("offset", "doc_id", "start", "length"))
     joined = "aggregate(pieces, X'', (ids, p) -> concat(ids, p.ids))"
+    padding = pad_id.to_bytes(ID_BYTES, "little").hex()
     padded_length = f"if(bit_count(n_tokens) = 1, n_tokens, {sequence_length}) * {ID_BYTES}"
     return sequences.selectExpr(
         "sequence_id",
         "n_tokens",
         f"transform(pieces, p -> struct({boundary})) AS boundaries",
-        f"rpad({joined}, int({padded_length}), X'{pad_id.to_bytes(ID_BYTES, 'little').hex()}') AS ids",
+        f"rpad({joined}, int({padded_length}), X'{padding}') AS ids",
     )
 
 

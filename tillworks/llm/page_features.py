@@ -63,7 +63,7 @@ class PageTrees(Trees):
 
         # A wrapper of the article is not furniture, whatever it is named after.
         main = (self.kinds == _KIND["main"]) | called("main") & ~called(*FURNITURE_NAMES)
-        wraps = self.holds(tags == "main") | (self._share > 0.95)
+        wraps = self.holds(tags == "main") | (tags == "form") & (self._share > 0.95)
         wraps |= self.holds(self._is_headline) & (self.holds(main) | (self._share > 0.5))
         marked = np.array([tag in FURNITURE_TAGS for tag in tags], bool) | called(*FURNITURE_NAMES)
         page_header = ((tags == "header") | called("header")) & ~self.within(main)
@@ -97,7 +97,9 @@ class PageTrees(Trees):
             self._beside(self._articles),
             self.holds(headlines),
             self.within(headlines),
-            self._at_root(self.holds(headlines)) & (headlines_so_far == self._at_root(headlines_so_far)),
+            self._at_root(self.holds(headlines)) & (
+                headlines_so_far == self._at_root(headlines_so_far)
+            ),
             self._beside(story),
             self.within(densest),
             self.holds(densest),

@@ -23,6 +23,14 @@ _PARTS = {
     "sidebar": ("aside", "sidebar"),
 }
 
+_FILLING_PARAGRAPHS = 50
+_FILLING_CHARS = 1500
+
+
+def as_filling(paragraphs: Sequence[str]) -> list[str]:
+    """Enough of some paragraphs to fill layouts with, which keeps the made pages small."""
+    return [text[:_FILLING_CHARS].rstrip() for text in paragraphs[:_FILLING_PARAGRAPHS]]
+
 
 def lay_out(paragraphs: Sequence[str], seed: str) -> tuple[str, str]:
     """A page filled from some paragraphs, and its main text."""
@@ -62,9 +70,13 @@ class _Layout:
         for _ in range(self._draw.choice([1, 1, 2, 3])):
             blocks = self._kept(tag, self._paragraph())
             for _ in range(self._draw.choice([0, 1, 3, 6])):
-                blocks += self._kept(tag, self._paragraph()) if self._chance(0.7) else self._insert()
-                blocks += self._some(self._advert, self._sidebar, self._form, chance=0.04 * declared)
-            body += self._draw.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"]).format(blocks)
+                plain = self._chance(0.7)
+                blocks += self._kept(tag, self._paragraph()) if plain else self._insert()
+                blocks += self._some(
+                    self._advert, self._sidebar, self._form, chance=0.04 * declared
+                )
+            wrapper = self._draw.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
+            body += wrapper.format(blocks)
         ending = self._some(self._menu, self._footer, self._comments, chance=0.12 * declared)
         return self._box("article", title + body + ending)
 

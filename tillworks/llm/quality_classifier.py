@@ -44,8 +44,9 @@ GOOD_FROM = 0.3
 def document_statistics(docs: DataFrame) -> DataFrame:
     """For each row ``doc_id`` and the ``statistics`` of its whole text; all 0 for a null text."""
     ratios = comma_list(f"{count} / greatest({base}, 1)" for count, base in STATISTICS)
-    measures = docs.select("doc_id", measured("text").alias("measures")).select("doc_id", "measures.*")
-    return measures.selectExpr("doc_id", f"array({ratios}) AS statistics")
+    measures = docs.select("doc_id", measured("text").alias("measures"))
+    counts = measures.select("doc_id", "measures.*")
+    return counts.selectExpr("doc_id", f"array({ratios}) AS statistics")
 
 
 def train_classifier(

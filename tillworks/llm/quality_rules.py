@@ -82,12 +82,15 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def ablate(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """For each rule that fails somewhere, what switching it in the policy would change.
 
-    ``failed`` counts the documents that fail it. ``decided`` and ``decided_words`` count those among
-    them that no other rule of the policy rejects: they come back if the rule is ``in_policy`` and is
-    dropped, and go if it is added. ``always_with`` names the rules that fail wherever it does.
+    ``failed`` counts the documents that fail it. ``decided`` and ``decided_words`` count those
+    among them that no other rule of the policy rejects: they come back if the rule is ``in_policy``
+    and is dropped, and go if it is added. ``always_with`` names the rules that fail wherever it
+    does.
     """
     patterns = ledger.groupBy("failures").agg(*named(docs="count(*)", words="sum(n_words)"))
-    rules = comma_list(f"struct('{rule}' AS rule, {bit}L AS bit)" for rule, bit in RULE_BITS.items())
+    rules = comma_list(
+        f"struct('{rule}' AS rule, {bit}L AS bit)" for rule, bit in RULE_BITS.items()
+    )
     failed = patterns.selectExpr("*", f"inline(array({rules}))").where("(failures & bit) != 0")
     alone = f"(failures & {policy.mask} & ~bit) = 0"
     effects = failed.groupBy("rule", *named(in_policy=f"(bit & {policy.mask}) != 0")).agg(
@@ -124,7 +127,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _entries(docs: DataFrame, carried: Column, blocked_words: Sequence[str]) -> DataFrame:
     measures = docs.select(carried, measured("text", blocked_words).alias("measures"))
     bits = " | ".join(f"if({RULES[rule]}, {bit}L, 0L)" for rule, bit in RULE_BITS.items())
-    return measures.select("*", "measures.*").drop("measures").selectExpr("*", f"{bits} AS failures")
+    return measures.select("*", "measures.*").drop("measures").selectExpr(
+        "*", f"{bits} AS failures"
+    )
 
 
 def _rule_names(bits: str) -> str:

@@ -72,7 +72,9 @@ def signatures(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fractio
     return [
         (level + sum(combination)) % 2**63
         for level in levels
-        for combination in _prefix_combinations(shingles[order], frequencies[order], level, threshold)
+        for combination in _prefix_combinations(
+            shingles[order], frequencies[order], level, threshold
+        )
     ]
 
 

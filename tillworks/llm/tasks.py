@@ -32,7 +32,9 @@ def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[...
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` to about ``rows`` rows, never inside a key."""
     held = []
     for batch in batches:

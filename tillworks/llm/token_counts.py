@@ -56,7 +56,7 @@ def count_tokens(
     attribute = text_function(lambda *row: _attribute(*row, encoder(), allocate), _RESULT)
 
     parts = docs.select("doc_id", sections.alias("parts"))
-    layout = "transform(parts, part -> struct(part.name AS name, nvl(length(part.text), 0) AS size))"
+    layout = "transform(parts, p -> struct(p.name AS name, nvl(length(p.text), 0) AS size))"
     result = attribute(F.array_join("parts.text", ""), F.expr(layout)).alias("result")
     counted = parts.select("doc_id", result).select("doc_id", "result.*")
     return counted.selectExpr("doc_id", "inline(sections)", "doc_tokens")

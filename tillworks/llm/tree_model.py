@@ -83,10 +83,13 @@ class TreeModel:
 
     def _propagate(self, trees: Trees, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """The chances that a node is on, and on with its parent; and the log partition function."""
-        odds, off, on = scores.astype(float), self.child_off[trees.kinds], self.child_on[trees.kinds]
+        odds = scores.astype(float)
+        off, on = self.child_off[trees.kinds], self.child_on[trees.kinds]
         for nodes, parents in reversed(trees.levels):
             own = odds[nodes]
-            np.add.at(odds, parents, np.logaddexp(off[nodes], own + on[nodes]) - np.logaddexp(0, own))
+            np.add.at(
+                odds, parents, np.logaddexp(off[nodes], own + on[nodes]) - np.logaddexp(0, own)
+            )
 
         node_on, both_on = sigmoid(odds), np.zeros(len(odds))
         follows_parent = sigmoid(odds + on - off)

@@ -56,11 +56,12 @@ class Winnowing:
         """The seeds of all windows that lie within one text."""
         starts = tokens.offsets[:-1]
         stops = starts + np.maximum(tokens.counts - self.window + 1, 0)
-        total = max(len(tokens.values) - self.window + 1, 0)
-        borders = np.zeros(len(tokens.values) + 1, bool)
+        values = tokens.values[: tokens.offsets[-1]]
+        total = max(len(values) - self.window + 1, 0)
+        borders = np.zeros(len(values) + 1, bool)
         borders[starts] = borders[stops] = True
 
-        steps = [self._runs(tokens.values, borders, at) for at in range(0, total + 1, _STEP)]
+        steps = [self._runs(values, borders, at) for at in range(0, total + 1, _STEP)]
         anchor, position, first = map(np.concatenate, zip(*steps, strict=True))
         whole = run_heads(position) | borders[first]
         anchor, position, first = anchor[whole], position[whole], first[whole]
