@@ -1,15 +1,16 @@
 """The models are judged on what they have not seen, and must cope with odd and empty input."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tests.support.odd_rows import odd_tables
 from tests.support.results import area_under_roc, ask, values
-from tests.support.tables import write_shop, write_tables
+from tests.support.tables import frame, write_shop, write_tables
 from tillworks import queries
+from tillworks.models.forecast import forecast_week
 
 HISTORY = "(FROM sales SEMI JOIN customers USING (match_key) WHERE received_at < '2026-03-16')"
 
@@ -94,6 +95,24 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
     assert abs(forecast - actual).sum() < 0.9 * abs(week_before - actual).sum()
 
 
+def test_the_forecast_reads_all_history_and_is_not_misled_by_a_wrong_clock(spark):
+    start = datetime(2026, 3, 23)
+    customers = frame(spark, "line_id bigint, match_key string, region string", [(1, "k", "EU")])
+
+    def weekly_total(hours_ago):
+        rows = [
+            ("k", start - timedelta(hours=hours), start - timedelta(hours=1)) for hours in hours_ago
+        ]
+        sales = frame(
+            spark, "match_key string, sold_at timestamp_ntz, received_at timestamp_ntz", rows
+        )
+        return values(forecast_week(sales, customers, start), "sum(forecast)")[0][0]
+
+    four_weeks = range(1, 4 * 168 + 1)
+    assert weekly_total([*four_weeks, 25 * 168, 26 * 52 * 168]) == pytest.approx(168, rel=0.001)
+    assert weekly_total(hours + 40 * 168 for hours in four_weeks) == pytest.approx(168)
+
+
 def check_suggestions(session, data_dir) -> tuple[set, set]:
     """Check that every buyer gets fresh products. Returns them, and those of plain popularity."""
     owned = dict(ask(data_dir, f"SELECT match_key, list(product_code) FROM {HISTORY} GROUP BY 1"))

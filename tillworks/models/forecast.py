@@ -4,12 +4,12 @@ The forecast is a region's weekly level, shared out by its usual weekdays and ho
 Days and hours are estimated apart, which needs far less history than 168 separate averages.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_ARRAY
-from tillworks.functions.sql import named
+from tillworks.functions.sql import extend, named
 from tillworks.functions.times import micros_between, micros_in, timestamp
 from tillworks.operators.unions import union_all
 from tillworks.operators.windows import HOUR
@@ -18,43 +18,50 @@ from tillworks.sources.feeds import Feeds
 
 FORECAST_FROM = datetime(2026, 3, 23)
 
-HISTORY_WEEKS = 26
-
 # Each week counts this much of the week after it.
 WEEKLY_DECAY = 0.9
 
+# A week with less than this share of a usual week's sales was no trading week. Its sales come from
+# tills whose clocks are wrong, and it does not lower the weekly level.
+TRADING_SHARE = 0.2
+
 _WEEK_HOURS = 7 * 24
 
 
 def forecast_week(sales: DataFrame, customers: DataFrame, start: datetime) -> DataFrame:
     """For each region and hour of the week from ``start``: ``week_before`` and ``forecast``."""
-    origin = timestamp(start - timedelta(weeks=HISTORY_WEEKS))
-    history = sales.where(
-        f"received_at < {timestamp(start)} AND sold_at >= {origin} AND sold_at < {timestamp(start)}"
+    history = sales.where(f"received_at < {timestamp(start)} AND sold_at < {timestamp(start)}")
+    hours_ago = f"({micros_between('sold_at', timestamp(start))} - 1) DIV {micros_in(HOUR)}"
+    per_key = history.groupBy(*KEY, *named(hours_ago=hours_ago)).agg(*named(sales="count(*)"))
+    per_hour = match(per_key, customers).groupBy("region", "hours_ago").agg(
+        *named(sales="sum(sales)")
     )
-    hour_no = f"{micros_between(origin, 'sold_at')} DIV {micros_in(HOUR)}"
-    per_key = history.groupBy(*KEY, *named(hour_no=hour_no)).agg(*named(sales="count(*)"))
-    seen = match(per_key, customers).selectExpr(
-        "region",
-        f"hour_no % {_WEEK_HOURS} AS hour",
-        f"{HISTORY_WEEKS - 1} - hour_no DIV {_WEEK_HOURS} AS weeks_ago",
-        "sales",
+    in_week = f"OVER (PARTITION BY region, hours_ago DIV {_WEEK_HOURS})"
+    seen = per_hour.repartition("region").selectExpr(
+        "*",
+        f"{_WEEK_HOURS - 1} - hours_ago % {_WEEK_HOURS} AS hour",
+        f"pow({WEEKLY_DECAY}, hours_ago DIV {_WEEK_HOURS}) AS weight",
+        f"sum(sales) {in_week} AS week_sales",
     )
+    usual = """
+        try_divide(sum(weight * sales * week_sales) OVER (PARTITION BY region),
+                   sum(weight * sales) OVER (PARTITION BY region))"""
+    seen = extend(seen, trading=f"week_sales >= {TRADING_SHARE} * {usual}")
     every_hour = sales.sparkSession.range(_WEEK_HOURS, numPartitions=1).selectExpr(
         f"explode({REGION_ARRAY}) AS region", "id AS hour"
     )
     hours = union_all([seen, every_hour]).groupBy("region", "hour")
     weighted = hours.agg(
         *named(
-            week_before="sum(if(weeks_ago = 0, sales, 0))",
-            mass=f"coalesce(sum(sales * pow({WEEKLY_DECAY}, weeks_ago)), 0)",
-            weeks="max(weeks_ago) + 1",
+            week_before=f"sum(if(hours_ago < {_WEEK_HOURS}, sales, 0))",
+            mass="coalesce(sum(weight * sales), 0)",
+            weeks="sum(weight * sales / week_sales) FILTER (WHERE trading)",
         )
     )
 
-    weeks = "max(weeks) OVER (PARTITION BY region)"
-    all_weights = f"(1 - pow({WEEKLY_DECAY}, {weeks})) / (1 - {WEEKLY_DECAY})"
-    per_day = f"sum(mass) OVER (PARTITION BY region, hour DIV 24) / ({all_weights})"
+    per_day = """
+        try_divide(sum(mass) OVER (PARTITION BY region, hour DIV 24),
+                   sum(weeks) OVER (PARTITION BY region))"""
     hour_share = """
         try_divide(sum(mass) OVER (PARTITION BY region, hour % 24),
                    sum(mass) OVER (PARTITION BY region))"""
