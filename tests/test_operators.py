@@ -13,13 +13,18 @@ from hypothesis import strategies as st
 from tests.support.brute_force import components, edit_distance, greedy_pairs, jaccard, trigram_set
 from tests.support.results import values
 from tests.support.tables import NOON, frame
-from tillworks.operators import similar_texts
+from tillworks.operators import pairing, similar_texts
 from tillworks.operators.as_of import join_as_of
 from tillworks.operators.components import connected_components
 from tillworks.operators.edit_distance import join_within_distance
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.operators.joins import join_dimension
-from tillworks.operators.kernels import closest_pairs, label_components, sketch_trigrams
+from tillworks.operators.joins import join_dimension, with_keys_of
+from tillworks.operators.kernels import (
+    certain_pairs,
+    closest_pairs,
+    label_components,
+    sketch_trigrams,
+)
 from tillworks.operators.ordered import (
     KeyOrder,
     following,
@@ -32,6 +37,7 @@ from tillworks.operators.pairing import pair_closest
 from tillworks.operators.sessions import with_sessions
 from tillworks.operators.similar_texts import Banding, SimilarTexts
 from tillworks.operators.windows import as_ones, count_all, count_per_window, sum_per_window
+from tillworks.settings import TASK_ROWS
 from tillworks.sources.sequence import TickSequence
 
 
@@ -171,12 +177,88 @@ def test_pairing_is_greedy_also_where_a_session_is_too_large_for_a_task(strained
     assert values(pairs, "key", "left_id", "right_id", "gap") == expected
 
 
-def test_a_chain_of_evenly_spaced_events_is_not_solved_one_pair_per_step(strained):
-    lefts = strained.range(100).selectExpr("0 AS key", "2 * id AS at", "id AS left_id")
-    rights = strained.range(100).selectExpr("0 AS key", "2 * id + 1 AS at", "id AS right_id")
-    pairs = pair_closest(lefts, rights, ["key"], max_gap=5)
-    assert values(pairs, "left_id", "right_id") == [(number, number) for number in range(100)]
-    assert len({file.rpartition("/")[0] for file in pairs.inputFiles()}) < 10
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.booleans()), max_size=25),
+    st.integers(0, 6),
+    st.integers(0, 10),
+    st.integers(0, 25),
+)
+@settings(database=None, deadline=None, max_examples=1000)
+def test_the_certain_pairs_of_a_slice_are_pairs_of_the_whole(events, max_gap, start, size):
+    def sides(part):
+        return [[(at, n) for at, n, is_left in part if is_left == side] for side in (True, False)]
+
+    timeline = sorted((at, n, is_left) for n, (at, is_left) in enumerate(events))
+    before = max((at for at, *_ in timeline[:start]), default=None)
+    after = min((at for at, *_ in timeline[start + size :]), default=None)
+    certain = certain_pairs(*sides(timeline[start : start + size]), max_gap, before, after)
+    assert set(certain) <= set(greedy_pairs(*sides(timeline), max_gap))
+
+
+def test_chains_far_beyond_the_task_limit_are_paired_within_it_in_few_rounds(strained, monkeypatch):
+    limit = TASK_ROWS.get(strained)
+
+    def limited(kernel):
+        def checked(*arguments):
+            if sum(len(rows) for rows in arguments if isinstance(rows, list)) > limit:
+                raise MemoryError("more events than the limit")
+            return kernel(*arguments)
+
+        return checked
+
+    for name in ("closest_pairs", "solve_slice"):
+        monkeypatch.setattr(pairing, name, limited(getattr(pairing, name)))
+    # Every pair hangs on the one with the next lower ids: forwards in time for one key, back for
+    # the other.
+    lefts, rights = (
+        [(way, way * (2 * n + shift), n) for way in (-1, 1) for n in range(100)] for shift in (0, 1)
+    )
+
+    pairs = pair_closest(
+        frame(strained, "key int, at bigint, left_id bigint", lefts),
+        frame(strained, "key int, at bigint, right_id bigint", rights),
+        ["key"],
+        max_gap=5,
+    )
+
+    assert values(pairs) == [(way, n, n, -way) for way in (-1, 1) for n in range(100)]
+    assert len({file.rpartition("/")[0] for file in pairs.inputFiles()}) < 12
+
+
+def test_screening_by_many_keys_loses_no_row(strained):
+    rows = strained.range(5000).selectExpr("id", "string(id % 1000) AS key")
+    wanted = strained.range(0, 2000, 7).selectExpr("string(id) AS key")
+    expected = [(n,) for n in range(5000) if n % 1000 % 7 == 0]
+    assert values(with_keys_of(rows, wanted, ["key"], ["id"]), "id") == expected
+
+
+def test_near_copies_are_grouped_without_verifying_all_their_pairs(spark, monkeypatch):
+    # Two made-up records, each in 300 slightly different spellings.
+    stems = [
+        "anna nowak gdansk lipowa street by the old harbour",
+        "beth miller boston elm avenue north of the park",
+    ]
+    rows = [(2 * n + side, f"{stem} {n}") for n in range(300) for side, stem in enumerate(stems)]
+    verify, verified = SimilarTexts._verified, []
+    monkeypatch.setattr(
+        SimilarTexts, "_verified", lambda self, pairs: verified.append(pairs) or verify(self, pairs)
+    )
+    monkeypatch.setattr(similar_texts, "CHUNK_SIZE", 40)
+
+    groups = SimilarTexts(frame(spark, "id bigint, text string", rows), 0.8, len(rows)).groups()
+
+    assert values(groups) == [(n, n % 2, 300) for n in range(600)]
+    assert verified[-1].count() < 300 * 299 / 4
+
+
+def test_a_crowded_bucket_is_paired_in_many_tiles(spark, monkeypatch):
+    rows = [
+        (n, f"anna nowak gdansk lipowa street by the old harbour {n % 50 * (n < 50)}")
+        for n in range(70)
+    ]
+    monkeypatch.setattr(similar_texts, "CHUNK_SIZE", 8)
+    pairs = SimilarTexts(frame(spark, "id bigint, text string", rows), 0.8, len(rows)).row_pairs()
+    assert values(pairs, "id_a", "id_b") == [(a, b) for a in range(70) for b in range(a + 1, 70)]
 
 
 @pytest.mark.parametrize("edits", [1, 2])

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.sql import comma_list
+from tillworks.functions.sql import comma_list, named
 from tillworks.operators.hot_keys import HotKeys, find_hot_keys
 from tillworks.operators.sizes import fits_broadcast
 
+# The 64-bit words of a Bloom filter. A million of them screen well for up to ten million keys.
+_FILTER_WORDS = 2**20
+
 
 def join_dimension(
     facts: DataFrame,
@@ -40,6 +43,27 @@ def narrowed_to(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) ->
     return dimension.join(F.broadcast(facts.select(*keys).distinct()), list(keys), "semi")
 
 
+def with_keys_of(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose keys are among those of ``wanted``, without shuffling all the others.
+
+    Keys beyond the broadcast limit go into a Bloom filter of fixed size, which screens the rows
+    where they are read. Only what passes is joined.
+    """
+    wanted = wanted.select(*keys)
+    if not fits_broadcast(wanted):
+        fingerprint = f"xxhash64({comma_list(keys)})"
+        word = named(_word=f"({fingerprint} >> 32) & {_FILTER_WORDS - 1}")
+        bits = " | ".join(
+            f"shiftleft(1L, int({fingerprint} >> {at} & 63))" for at in (0, 6, 12, 18)
+        )
+        bloom_filter = F.broadcast(wanted.groupBy(*word).agg(*named(_bits=f"bit_or({bits})")))
+        screened = rows.select("*", *word).join(bloom_filter, "_word")
+        rows = screened.where(f"(({bits}) & ~_bits) = 0").select(*rows.columns)
+    return join_dimension(rows, wanted, keys, "semi", spread_by)
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ For that it must not import any other part of it.
 """
 
 import heapq
+import math
 import sys
 from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
@@ -74,6 +75,62 @@ def closest_pairs(lefts: Iterable[tuple], rights: Iterable[tuple], max_gap: int)
     return pairs
 
 
+def certain_pairs(
+    lefts: Sequence[tuple],
+    rights: Sequence[tuple],
+    max_gap: int,
+    before: int | None,
+    after: int | None,
+) -> list[tuple]:
+    """Those ``closest_pairs`` that hold whatever events lie up to ``before`` and from ``after`` on.
+
+    A pair is in doubt if an unknown event may be as close to it as its own two are to each other.
+    Its events then count as unknown too, for all pairs that are made later.
+    """
+    low, high = -math.inf if before is None else before, math.inf if after is None else after
+    left_times = {event_id: time for time, event_id in lefts}
+    certain = []
+    for left_id, right_id, gap in closest_pairs(lefts, rights, max_gap):
+        first, last = sorted((left_times[left_id], left_times[left_id] - gap))
+        near_low, near_high = first - low <= abs(gap), high - last <= abs(gap)
+        if near_low:
+            low = max(low, last)
+        if near_high:
+            high = min(high, first)
+        if not (near_low or near_high):
+            certain.append((left_id, right_id, gap))
+    return certain
+
+
+def solve_slice(rows: Sequence[dict], max_gap: int, carry: int) -> list[dict]:
+    """A slice's certain pairs, which have a ``gap``, and the events that stay free.
+
+    Events have ``at`` and a ``left_id`` or ``right_id``. Any row may say that there are other
+    events ``before`` or ``after`` the slice. The last ``carry`` free events are marked as
+    ``carried``, and so is one more row, which says what lies before those.
+    """
+    earlier = [row["before"] for row in rows if row["before"] is not None]
+    later = [row["after"] for row in rows if row["after"] is not None]
+    lefts, rights = (
+        [(row["at"], row[side]) for row in rows if row[side] is not None]
+        for side in ("left_id", "right_id")
+    )
+    pairs = certain_pairs(
+        lefts, rights, max_gap, max(earlier, default=None), min(later, default=None)
+    )
+    taken_lefts, taken_rights = {pair[0] for pair in pairs}, {pair[1] for pair in pairs}
+    free = [{"at": at, "left_id": own} for at, own in lefts if own not in taken_lefts]
+    free += [{"at": at, "right_id": own} for at, own in rights if own not in taken_rights]
+    free.sort(key=lambda event: event["at"], reverse=True)
+
+    border = {"before": max([*earlier, *(event["at"] for event in free[carry:])], default=None)}
+    return [
+        *({"left_id": left, "right_id": right, "gap": gap} for left, right, gap in pairs),
+        *free[carry:],
+        *(row | {"carried": True} for row in [*free[:carry], border]),
+    ]
+
+
 def sketch_trigrams(
     texts: Sequence[str], bands: int, hashes_per_band: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,31 +2,42 @@
 
 No pair spans a pause longer than the allowed gap, so each key's timeline falls into independent
 sessions. A session of one event per side is its own answer, and one within the task limit is solved
-in memory. Larger ones are thinned by joins, which pair the events that are each other's first
-choice, until they fall apart. The outcome is exactly that of one greedy pass over everything.
+in memory. From larger ones, pairs that are certain are taken out until they fall apart:
 
-In a chain of evenly spaced events each pair hangs on the one before, and thinning gets nowhere.
-Such a chain has to be walked in order, so the task limit doubles after each step that stalls.
+* by joins, where events are each other's first choice, which copes with any crowd on one instant;
+* by solving time slices side by side, and keeping what does not depend on the other slices;
+* by solving the slices in order and passing on only the state at each border. That is for chains
+  of evenly spaced events, in which every pair hangs on the one before.
+
+No task ever holds more than the limit, and the outcome is exactly that of one greedy pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillworks.functions.sql import named
+from tillworks.functions.sql import extend, named
 from tillworks.operators.joins import join_dimension
-from tillworks.operators.kernels import closest_pairs
+from tillworks.operators.kernels import closest_pairs, solve_slice
 from tillworks.operators.ordered import KeyOrder, following, previous, row_number
 from tillworks.operators.sessions import with_sessions
 from tillworks.operators.unions import union_all
 from tillworks.settings import TASK_ROWS
-from tillworks.sinks.workspace import materialize, materialize_counting
+from tillworks.sinks.batch_log import BatchLog
+from tillworks.sinks.outputs import Output, replace_outputs
+from tillworks.sinks.workspace import materialize, materialize_counting, new_folder
 
 _OTHER_SIDE = {"left": "right", "right": "left"}
+_EVENT = ("at", "left_id", "right_id")
+_PAIR = ("left_id", "right_id", "gap")
+_IS_FREE = "gap IS NULL AND at IS NOT NULL"
 
-# A step has stalled if it leaves more than this share of its events.
-_STALLED = 0.98
+# A step has stalled if it leaves more than this share of its events. The next method then gets a
+# turn.
+_STALLED = 0.75
 
 
 def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
@@ -37,8 +48,11 @@ def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
     the keys, both ids and the ``gap``, left time minus right time.
     """
     task_rows = TASK_ROWS.get(left.sparkSession)
-    event_columns = [*keys, "at", "left_id", "right_id"]
-    events, count = materialize_counting(union_all([left, right]).select(event_columns))
+    events, count = materialize_counting(union_all([left, right]).select(*keys, *_EVENT))
+    methods = cycle(
+        [_pair_first_choices, _solve_slices_apart, _walk_slices, _walk_slices_backwards]
+    )
+    take_out_pairs = next(methods)
 
     pairs = []
     while True:
@@ -50,42 +64,105 @@ def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
         if not in_large:
             return union_all(pairs)
 
-        large = sessions.where(f"NOT {small}").select(event_columns)
-        thinned = _pair_first_choices(large, keys, max_gap)
-        thinned, count = materialize_counting(thinned, "gap IS NULL")
+        large = sessions.where(f"NOT {small}").select(*keys, "session", *_EVENT)
+        thinned, count = materialize_counting(take_out_pairs(large, keys, max_gap), _IS_FREE)
         if count > in_large * _STALLED:
-            task_rows *= 2
-        pairs.append(thinned.where("gap IS NOT NULL").drop("at"))
-        events = thinned.where("gap IS NULL").select(event_columns)
+            take_out_pairs = next(methods)
+        pairs.append(thinned.where("gap IS NOT NULL").select(*keys, *_PAIR))
+        events = thinned.where(_IS_FREE).select(*keys, *_EVENT)
 
 
-def _sessions(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+def _in_order(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, KeyOrder]:
     tagged = events.selectExpr("*", "coalesce('L' || left_id, 'R' || right_id) AS event")
-    order = KeyOrder.of(tagged, keys, ["at", "event"])
-    return with_sessions(tagged, order, max_gap).where("session_rows > 1").drop("event")
+    return tagged, KeyOrder.of(tagged, keys, ["at", "event"])
 
 
-def _solve_sessions(sessions: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    types = dict(sessions.dtypes)
-    pair_type = f"struct<left_id:{types['left_id']},right_id:{types['right_id']},gap:bigint>"
+def _sessions(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    return with_sessions(*_in_order(events, keys), max_gap).where("session_rows > 1").drop("event")
 
-    @F.udf(f"array<{pair_type}>", useArrow=True)
-    def solve(contest):
-        return contest and closest_pairs(contest.lefts, contest.rights, max_gap)
 
+def _solve_sessions(sessions: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     sides = sessions.groupBy(*keys, "session").agg(
         *named(
             lefts="collect_list(struct(at, left_id)) FILTER (WHERE left_id IS NOT NULL)",
             rights="collect_list(struct(at, right_id)) FILTER (WHERE right_id IS NOT NULL)",
         )
     )
-    contest = F.expr("if(size(lefts) + size(rights) > 2, struct(lefts, rights), NULL)")
-    only_pair = F.expr(
-        "array(named_struct('left_id', lefts[0].left_id, 'right_id', rights[0].right_id,"
-        " 'gap', lefts[0].at - rights[0].at))"
-    )
     two_sided = sides.where("size(lefts) > 0 AND size(rights) > 0")
-    return two_sided.select(*keys, F.inline(F.coalesce(solve(contest), only_pair)))
+    uncontested = two_sided.where("size(lefts) + size(rights) = 2").selectExpr(
+        *keys,
+        "lefts[0].left_id AS left_id",
+        "rights[0].right_id AS right_id",
+        "bigint(lefts[0].at - rights[0].at) AS gap",
+    )
+    arrow_schema = to_arrow_schema(uncontested.schema)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = []
+            for session in map(pa.StructScalar.as_py, batch.to_struct_array()):
+                events = (
+                    [tuple(e.values()) for e in session[side]] for side in ("lefts", "rights")
+                )
+                found = closest_pairs(*events, max_gap)
+                key = {name: session[name] for name in keys}
+                pairs += [key | dict(zip(_PAIR, pair, strict=True)) for pair in found]
+            yield pa.RecordBatch.from_pylist(pairs, arrow_schema)
+
+    contested = two_sided.where("size(lefts) + size(rights) > 2")
+    return uncontested.unionByName(contested.mapInArrow(solve, uncontested.schema))
+
+
+def _solve_slices_apart(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    sliced = _sliced(events, keys, TASK_ROWS.get(events.sparkSession))
+    return _solve_slices(sliced, keys, max_gap, carry=0)
+
+
+def _walk_slices(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """One step per slice, for all sessions at once. A step reads only its slice and the border."""
+    spark = events.sparkSession
+    carry, folder = TASK_ROWS.get(spark) // 4, new_folder(spark, "pairing")
+    sliced = _sliced(events, keys, max(TASK_ROWS.get(spark) - carry - 1, 1))
+    # What lies before a slice is for the step before it to say.
+    slices = Output(extend(sliced, before="bigint(NULL)"), ["slice"], {"last": "max(slice)"})
+    stored = replace_outputs(folder, slices=slices)
+    slices = stored.read("slices")
+    steps = BatchLog(spark, f"{folder}/steps", _solve_slices(slices, keys, max_gap, carry).schema)
+    for step in range(stored.counters["last"] + 1):
+        border = extend(steps.read_previous(step).where("carried"), slice=f"{step}L")
+        rows = union_all([slices.where(f"slice = {step}"), border])
+        steps.write(step, Output(_solve_slices(rows, keys, max_gap, carry)))
+    return steps.read_numbered().where(f"carried IS NULL OR batch_no = {stored.counters['last']}")
+
+
+def _walk_slices_backwards(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    return extend(_walk_slices(extend(events, at="-at"), keys, max_gap), at="-at", gap="-gap")
+
+
+def _sliced(events: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Each session in slices, whose outermost events know the times ``before`` and ``after``."""
+    tagged, order = _in_order(events, [*keys, "session"])
+    placed = order.scan(tagged, place=row_number(), before=previous("at"), after=following("at"))
+    return placed.selectExpr(
+        *events.columns,
+        f"(place - 1) DIV {size} AS slice",
+        f"if((place - 1) % {size} = 0, bigint(before), NULL) AS before",
+        f"if(place % {size} = 0, bigint(after), NULL) AS after",
+    )
+
+
+def _solve_slices(rows: DataFrame, keys: Sequence[str], max_gap: int, carry: int) -> DataFrame:
+    session = [*keys, "session"]
+    outcome = ("bigint(NULL) AS gap", "bigint(NULL) AS before", "boolean(NULL) AS carried")
+    schema = rows.selectExpr(*session, *_EVENT, *outcome).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve(table: pa.Table) -> pa.Table:
+        (key,) = table.select(session)[:1].to_pylist()
+        solved = solve_slice(table.to_pylist(), max_gap, carry)
+        return pa.Table.from_pylist([key | row for row in solved], arrow_schema)
+
+    return rows.groupBy(*session, "slice").applyInArrow(solve, schema)
 
 
 def _pair_first_choices(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:

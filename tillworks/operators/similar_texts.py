@@ -13,17 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.sql import named, once
+from tillworks.functions.sql import extend, named, once
 from tillworks.functions.text import trigrams
 from tillworks.operators.components import connected_components
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import join_dimension, salted_join
 from tillworks.operators.kernels import sketch_trigrams
 from tillworks.operators.sizes import shuffle_partitions
-from tillworks.sinks.workspace import materialize
+from tillworks.sinks.workspace import materialize, materialize_counting
 
 CHUNK_SIZE = 500
 
+# A bucket with more texts than this is crowded. For groups, up to so many of them lead in turn.
+CROWD = 32
+LEADERS = 4
+
 # The chance of missing a pair that is exactly at the threshold. It falls quickly above it.
 MISS_RATE = 0.002
 
@@ -65,18 +69,7 @@ class SimilarTexts:
 
     def text_pairs(self) -> DataFrame:
         """Similar distinct texts: ``text_id_a`` below ``text_id_b``, and their ``similarity``."""
-        pairs = self._candidates()
-        for side in "ab":
-            texts = self.texts.selectExpr(f"text_id AS text_id_{side}", f"text AS text_{side}")
-            pairs = pairs.join(texts, f"text_id_{side}")
-        both_sets = f"array(struct({trigrams('text_a')} AS a, {trigrams('text_b')} AS b))"
-        jaccard = "shared / (size(a) + size(b) - shared)"
-        return (
-            pairs.selectExpr("text_id_a", "text_id_b", f"inline({both_sets})")
-            .selectExpr("*", f"{once('size(array_intersect(a, b))')} AS shared")
-            .selectExpr("text_id_a", "text_id_b", f"{jaccard} AS similarity")
-            .where(f"similarity >= {self.threshold}D")
-        )
+        return self._verified(self._candidates(extend(self._bucket_members(), team="bigint(NULL)")))
 
     def row_pairs(self) -> DataFrame:
         """Similar rows, copies included: ``id_a`` below ``id_b``, and their ``similarity``."""
@@ -84,10 +77,17 @@ class SimilarTexts:
             "text_id AS text_id_a", "text_id AS text_id_b", "1D AS similarity"
         )
         pairs = self.text_pairs().unionByName(identical)
-        chunks = _chunks(self.copies(), "text_id", size="copies", member_id="id", member="id")
+        chunks = self.copies().groupBy("text_id", *named(chunk=_chunk_of("id", "copies")))
+        chunks = materialize(chunks.agg(*named(members="collect_list(id)")))
         for side in "ab":
-            renamed = chunks.toDF(f"text_id_{side}", f"chunk_{side}", f"members_{side}")
-            pairs = pairs.join(renamed, f"text_id_{side}", "left")
+            text_id, chunk = f"text_id_{side}", f"chunk_{side}"
+            sizes = self.texts.where("copies > 1").selectExpr(f"text_id AS {text_id}", "copies")
+            sized = join_dimension(pairs, sizes, [text_id], "left")
+            every_chunk = f"explode(sequence(0, nvl(copies, 1) DIV {CHUNK_SIZE})) AS {chunk}"
+            members = chunks.toDF(text_id, chunk, f"members_{side}")
+            pairs = sized.selectExpr(*pairs.columns, every_chunk).join(
+                members, [text_id, chunk], "left"
+            )
         return (
             _spread(pairs, "text_id_a", "text_id_b", "chunk_a", "chunk_b")
             .selectExpr("*", "explode(coalesce(members_a, array(text_id_a))) AS a")
@@ -99,16 +99,35 @@ class SimilarTexts:
     def groups(self) -> DataFrame:
         """The rows that chains of similar pairs connect: ``id``, ``group`` (its lowest), ``size``.
 
-        Copies are not paired for this, so it stays linear however often a text repeats.
+        Neither copies nor near copies are all paired for this. The texts of a crowded bucket are
+        first compared with one of them, and those that this connects need not meet each other.
         """
-        similar = self.text_pairs().selectExpr("text_id_a AS source", "text_id_b AS target")
+        members = self._bucket_members()
+        teams = self._teams(members.where(f"texts > {CROWD}"))
+        teamed = join_dimension(members, teams, ["text_id"], "left")
+        pairs = self._verified(self._candidates(teamed)).select("text_id_a", "text_id_b")
+        similar = pairs.union(teams).toDF("source", "target")
         identical = self.copies().selectExpr("id AS source", "text_id AS target")
         labels = connected_components(similar.unionByName(identical))
         totals = labels.groupBy("component").agg(*named(group="min(node)", size="count(*)"))
         grouped = join_dimension(labels, totals, ["component"], spread_by=["node"])
         return grouped.selectExpr("node AS id", "group", "size")
 
-    def _candidates(self) -> DataFrame:
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            texts = self.texts.selectExpr(f"text_id AS text_id_{side}", f"text AS text_{side}")
+            pairs = pairs.join(texts, f"text_id_{side}")
+        both_sets = f"array(struct({trigrams('text_a')} AS a, {trigrams('text_b')} AS b))"
+        jaccard = "shared / (size(a) + size(b) - shared)"
+        return (
+            pairs.selectExpr("text_id_a", "text_id_b", f"inline({both_sets})")
+            .selectExpr("*", f"{once('size(array_intersect(a, b))')} AS shared")
+            .selectExpr("text_id_a", "text_id_b", f"{jaccard} AS similarity")
+            .where(f"similarity >= {self.threshold}D")
+        )
+
+    def _bucket_members(self) -> DataFrame:
+        """Each text in each bucket that it shares, with the number of ``texts`` there."""
         banded = self.texts.selectExpr(
             "explode(sketch.buckets) AS bucket",
             "text_id",
@@ -120,28 +139,54 @@ class SimilarTexts:
         hot = find_hot_keys(banded, ["bucket"], ["bucket", "text_id"])
         # Not broadcast on an estimate, which would not allow for the bands.
         members = salted_join(banded, shared.hint("shuffle_hash"), hot, "inner", ["text_id"])
-        member = "struct(text_id, grams, low_mask, high_mask)"
-        chunks = materialize(_chunks(members, "bucket", "texts", "text_id", member))
-        met = (
-            chunks.toDF("bucket", "chunk_a", "members_a")
-            .join(chunks.toDF("bucket", "chunk_b", "members_b"), "bucket")
-            .where("chunk_a <= chunk_b")
+        member = "struct(text_id, grams, low_mask, high_mask) AS member"
+        return materialize(members.selectExpr("bucket", "texts", "text_id", member))
+
+    def _teams(self, crowded: DataFrame) -> DataFrame:
+        """``text_id`` and ``team`` for the texts that are connected through buckets' leaders."""
+        teams = crowded.selectExpr("text_id", "text_id AS team").limit(0)
+        for turn in range(LEADERS):
+            sizes = named(texts="count(*)", a=f"min_by(member, xxhash64(text_id, bucket, {turn}))")
+            led = crowded.groupBy("bucket").agg(*sizes).where(f"texts > {CROWD}").drop("texts")
+            leaders, buckets = materialize_counting(led)
+            if not buckets:
+                break
+            met = join_dimension(crowded, leaders, ["bucket"], spread_by=["bucket", "text_id"])
+            links = self._verified(self._plausible(extend(met, b="member"), "a != b"))
+            edges = links.select("text_id_a", "text_id_b").union(teams).toDF("source", "target")
+            teams = connected_components(edges).selectExpr("node AS text_id", "component AS team")
+            crowded = join_dimension(crowded, teams, ["text_id"], "anti")
+        return teams
+
+    def _candidates(self, members: DataFrame) -> DataFrame:
+        """The plausible pairs of each bucket's members, but for those within one ``team``."""
+        chunks = materialize(_bucket_chunks(members))
+        tile = ("bucket", "chunk_a", "chunk_b")
+        lower = chunks.where("first_partner <= last_chunk").selectExpr(
+            "bucket",
+            "chunk AS chunk_a",
+            "explode(sequence(first_partner, last_chunk)) AS chunk_b",
+            "members AS members_a",
         )
+        upper = chunks.where("last_partner >= 0").selectExpr(
+            "bucket",
+            "explode(sequence(0, last_partner)) AS chunk_a",
+            "chunk AS chunk_b",
+            "members AS members_b",
+        )
+        tiles = _spread(lower, *tile).join(_spread(upper, *tile).hint("merge"), list(tile))
+        met = extend(extend(tiles, a="explode(members_a)"), b="explode(members_b)")
+        return self._plausible(met, "chunk_a < chunk_b OR a.text_id < b.text_id")
 
+    def _plausible(self, met: DataFrame, condition: str) -> DataFrame:
+        """The distinct pairs of members ``a`` and ``b`` whose masks allow them to be similar."""
         # Each bit in which the masks differ stands for at least one trigram that only one text has.
         differing = "bit_count(a.low_mask ^ b.low_mask) + bit_count(a.high_mask ^ b.high_mask)"
         allowed = f"(a.grams + b.grams) * {(1 - self.threshold) / (1 + self.threshold)}D + 1e-6"
-        return (
-            _spread(met, "bucket", "chunk_a", "chunk_b")
-            .selectExpr("*", "explode(members_a) AS a")
-            .selectExpr("*", "explode(members_b) AS b")
-            .where(f"(chunk_a < chunk_b OR a.text_id < b.text_id) AND {differing} <= {allowed}")
-            .selectExpr(
-                "least(a.text_id, b.text_id) AS text_id_a",
-                "greatest(a.text_id, b.text_id) AS text_id_b",
-            )
-            .distinct()
+        ids = named(
+            text_id_a="least(a.text_id, b.text_id)", text_id_b="greatest(a.text_id, b.text_id)"
         )
+        return met.where(f"({condition}) AND {differing} <= {allowed}").select(ids).distinct()
 
 
 def _with_sketch(texts: DataFrame, banding: Banding) -> DataFrame:
@@ -157,10 +202,36 @@ def _with_sketch(texts: DataFrame, banding: Banding) -> DataFrame:
     return texts.withColumn("sketch", sketch("text"))
 
 
-def _chunks(rows: DataFrame, group: str, size: str, member_id: str, member: str) -> DataFrame:
-    """Each group's members in lists of about ``CHUNK_SIZE`` at most."""
-    chunk = f"pmod(hash({member_id}), {size} DIV {CHUNK_SIZE} + 1)"
-    return rows.groupBy(group, *named(chunk=chunk)).agg(*named(members=f"collect_list({member})"))
+def _bucket_chunks(members: DataFrame) -> DataFrame:
+    """Each bucket's members in numbered chunks, team after team, those without a team first.
+
+    A chunk has to meet those from ``first_partner`` on, and is met by those up to ``last_partner``.
+    """
+    listed = named(members="collect_list(member)")
+    numbers = ("chunk", "last_chunk", "first_partner", "last_partner")
+    small = members.where(f"texts <= {CROWD}").groupBy("bucket").agg(*listed)
+
+    # A struct, so that those without a team are a team of their own in a join.
+    crowded = extend(members.where(f"texts > {CROWD}"), team="struct(team AS id)")
+    sizes = crowded.groupBy("bucket", "team").agg(*named(size="count(*)"))
+    places = extend(sizes, chunks=f"size DIV {CHUNK_SIZE} + 1").selectExpr(
+        "*",
+        "sum(chunks) OVER (PARTITION BY bucket ORDER BY team) - chunks AS first_chunk",
+        "sum(chunks) OVER (PARTITION BY bucket) - 1 AS last_chunk",
+    )
+    placed = join_dimension(crowded, places, ["bucket", "team"], spread_by=["bucket", "text_id"])
+    numbered = extend(
+        extend(placed, chunk=f"first_chunk + {_chunk_of('text_id', 'size')}"),
+        first_partner="if(team.id IS NULL, chunk, first_chunk + chunks)",
+        last_partner="if(team.id IS NULL, chunk, first_chunk - 1)",
+    )
+    large = numbered.groupBy("bucket", *numbers).agg(*listed)
+    return large.unionByName(extend(small, **dict.fromkeys(numbers, "0L")))
+
+
+def _chunk_of(member_id: str, size: str) -> str:
+    """A member's chunk among those of about ``CHUNK_SIZE`` at most that its group is cut into."""
+    return f"pmod(hash({member_id}), {size} DIV {CHUNK_SIZE} + 1)"
 
 
 def _spread(chunk_pairs: DataFrame, *columns: str) -> DataFrame:

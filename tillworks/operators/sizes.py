@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.settings import BROADCAST_BYTES
 
+# Input of this size is worth a task, but Spark does not cut a file that finely.
+_TASK_BYTES = 1024 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all files that ``rows`` is computed from. An unknown size counts as huge."""
@@ -19,6 +22,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
+def spread_small(rows: DataFrame) -> DataFrame:
+    """Deal a few megabytes out to the cores before costly work. Larger input stays where it is."""
+    tasks = min(input_bytes(rows) // _TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and fits_broadcast(rows) else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
