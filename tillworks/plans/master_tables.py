@@ -5,17 +5,22 @@ so deliveries may be merged in any order, in any grouping and any number of time
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.numbers import DECIMAL
 from tillworks.functions.sql import comma_list, named
+from tillworks.functions.times import timestamp
 from tillworks.plans.matching import KEY
 from tillworks.sinks.keyed_table import KeyedTable, aggregated
 from tillworks.sinks.workspace import new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import CUSTOMER_FIELDS, RECEIPT_LINE
 
+# The queries create their table from the deliveries before this day, and merge the others into it.
+BACKLOG_UNTIL = datetime(2026, 3, 1)
+
 
 class CustomerMaster:
     """One current customer record per match key, whatever its region."""
@@ -107,15 +112,22 @@ def _latest(fields: Sequence[str]) -> str:
     return f"max(struct(received_at, line_id, {comma_list(fields)}))"
 
 
+def _backlog_and_rest(feeds: Feeds) -> list[Feeds]:
+    in_backlog = f"received_at < {timestamp(BACKLOG_UNTIL)}"
+    return [feeds.arrivals(in_backlog), feeds.arrivals(f"NOT {in_backlog} OR received_at IS NULL")]
+
+
 def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master after all deliveries have been merged into it."""
     master = CustomerMaster(spark, new_folder(spark, "customer-master"))
-    master.merge(Feeds.in_folder(spark, data_dir).customers)
+    for deliveries in _backlog_and_rest(Feeds.in_folder(spark, data_dir)):
+        master.merge(deliveries.customers)
     return master.read()
 
 
 def sale_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after all resent and corrected lines have been merged into it."""
     table = CorrectedSales(spark, new_folder(spark, "corrected-sales"))
-    table.merge(Feeds.in_folder(spark, data_dir).sales)
+    for deliveries in _backlog_and_rest(Feeds.in_folder(spark, data_dir)):
+        table.merge(deliveries.sales)
     return table.read()
