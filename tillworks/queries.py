@@ -1,163 +1,32 @@
-"""Every ready-made query in one place. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""The ready-made queries by name: every job function that takes ``(spark, data_dir)``."""
 
-from tillworks.linkage.duplicates import near_duplicate_customers, near_duplicate_groups
-from tillworks.linkage.identities import customer_identities, identity_best_discounts
-from tillworks.linkage.learned import learned_match_scores, learned_orphan_linking
-from tillworks.linkage.recovery import mistyped_key_matches, relaxed_key_matches
-from tillworks.models.forecast import forecast_regional_sales
-from tillworks.models.recommendations import recommend_products
-from tillworks.models.regions import predict_missing_region
-from tillworks.models.repeat_purchases import repeat_purchase_scores
-from tillworks.models.segments import customer_segments
-from tillworks.plans.audit import (
-    blank_country_customers,
-    country_code_violations,
-    cross_region_keys,
-    repeated_customer_keys,
-    repeated_lookup_codes,
-    report_run_counters,
-)
-from tillworks.plans.estimates import (
-    approx_buyers_per_store,
-    approx_heavy_match_keys,
-    approx_price_percentiles,
-)
-from tillworks.plans.feed_health import (
-    gateway_feed_health,
-    repeated_sales,
-    store_match_rates,
-    unknown_sales_review_sample,
-)
-from tillworks.plans.habits import customer_purchase_profiles, customer_visits
-from tillworks.plans.history import customer_history, sales_region_at_sale_time
-from tillworks.plans.ingest import (
-    ingest_customers,
-    ingest_lookup_lists,
-    ingest_sales,
-    rejected_lines,
-)
-from tillworks.plans.lookups import sales_with_lookups
-from tillworks.plans.master_tables import customer_master_upsert, sale_corrections_upsert
-from tillworks.plans.matching import (
-    customer_sales_flat,
-    max_discount_per_store,
-    orphan_sales,
-    sale_integrity_violations,
-)
-from tillworks.plans.payments import ingest_card_payments, payments_matched_to_receipts
-from tillworks.plans.refresh import incremental_report_refresh
-from tillworks.plans.report import (
-    buyer_sales_pages,
-    customer_sales_report,
-    regional_sales_reports,
-    strict_report_run,
-)
-from tillworks.plans.restatement import late_sales_restatement
-from tillworks.plans.routing import enrich_and_route_customers
-from tillworks.plans.ticks import (
-    lateness_allowance_profile,
-    sequence_gaps,
-    tick_sums_per_window,
-    total_tick_count,
-    window_counts_rollup,
-    window_rate_check,
-)
-from tillworks.plans.turnover import (
-    discount_cost_by_region,
-    regional_sales_per_hour,
-    top_customers_per_vendor,
-    vendor_sales_by_region,
-)
-from tillworks.streaming.intake import stream_customer_routing, stream_sales_ingest
-from tillworks.streaming.late_registration import stream_late_registration_matches
-from tillworks.streaming.matching import stream_best_discounts, stream_sales_matching
-from tillworks.streaming.monitoring import (
-    stream_gateway_silences,
-    stream_reject_rate_alerts,
-    stream_terminal_totals,
-)
-from tillworks.streaming.on_time import (
-    stream_on_time_window_counts,
-    stream_watermarked_window_counts,
-)
-from tillworks.streaming.windows import (
-    stream_deduplicated_window_counts,
-    window_counts_to_table,
-    window_sums_from_lines,
-)
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
 
-__all__ = [
-    "approx_buyers_per_store",
-    "approx_heavy_match_keys",
-    "approx_price_percentiles",
-    "blank_country_customers",
-    "buyer_sales_pages",
-    "country_code_violations",
-    "cross_region_keys",
-    "customer_history",
-    "customer_identities",
-    "customer_master_upsert",
-    "customer_purchase_profiles",
-    "customer_sales_flat",
-    "customer_sales_report",
-    "customer_segments",
-    "customer_visits",
-    "discount_cost_by_region",
-    "enrich_and_route_customers",
-    "forecast_regional_sales",
-    "gateway_feed_health",
-    "identity_best_discounts",
-    "incremental_report_refresh",
-    "ingest_card_payments",
-    "ingest_customers",
-    "ingest_lookup_lists",
-    "ingest_sales",
-    "late_sales_restatement",
-    "lateness_allowance_profile",
-    "learned_match_scores",
-    "learned_orphan_linking",
-    "max_discount_per_store",
-    "mistyped_key_matches",
-    "near_duplicate_customers",
-    "near_duplicate_groups",
-    "orphan_sales",
-    "payments_matched_to_receipts",
-    "predict_missing_region",
-    "recommend_products",
-    "regional_sales_per_hour",
-    "regional_sales_reports",
-    "rejected_lines",
-    "relaxed_key_matches",
-    "repeat_purchase_scores",
-    "repeated_customer_keys",
-    "repeated_lookup_codes",
-    "repeated_sales",
-    "report_run_counters",
-    "sale_corrections_upsert",
-    "sale_integrity_violations",
-    "sales_region_at_sale_time",
-    "sales_with_lookups",
-    "sequence_gaps",
-    "store_match_rates",
-    "stream_best_discounts",
-    "stream_customer_routing",
-    "stream_deduplicated_window_counts",
-    "stream_gateway_silences",
-    "stream_late_registration_matches",
-    "stream_on_time_window_counts",
-    "stream_reject_rate_alerts",
-    "stream_sales_ingest",
-    "stream_sales_matching",
-    "stream_terminal_totals",
-    "stream_watermarked_window_counts",
-    "strict_report_run",
-    "tick_sums_per_window",
-    "top_customers_per_vendor",
-    "total_tick_count",
-    "unknown_sales_review_sample",
-    "vendor_sales_by_region",
-    "window_counts_rollup",
-    "window_counts_to_table",
-    "window_rate_check",
-    "window_sums_from_lines",
-]
+from pyspark.sql import DataFrame
+
+_JOB_PACKAGES = ("tillworks.plans", "tillworks.streaming", "tillworks.linkage", "tillworks.models")
+
+
+def _discover() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                parameters = list(inspect.signature(function).parameters)
+                is_own = function.__module__ == module.__name__ and not name.startswith("_")
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
+                    yield name, function
+
+
+QUERIES = dict(_discover())
+
+__all__ = sorted(QUERIES)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in QUERIES:
+        raise AttributeError(f"there is no query {name!r}")
+    return QUERIES[name]
