@@ -9,7 +9,7 @@ from tests.support.brute_force import components, greedy_pairs, jaccard
 from tests.support.results import area_under_roc, ask, values
 from tests.support.tables import MILLER, NOON, NOWAK, SHOP, add_file, shop_feeds, write_shop
 from tillworks import queries
-from tillworks.linkage.learned import learn_score, link_orphans, reviewed_pairs, write_linked_report
+from tillworks.linkage.learned import learn_score, reviewed_pairs, write_linked_report
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.tables import read_table
 
@@ -107,24 +107,31 @@ def test_slips_are_linked_and_strangers_are_not(spark, medium_dir, tmp_path):
     score = learn_score(reviewed_pairs(reviews, Feeds.in_folder(spark, medium_dir)))
     # Made-up slips of one customer, and a stranger of the same name.
     slips = ["nowak, +48-000-000-001", "NOVAK, +48000000001", "NOWAK, +48000000007"]
-    slips += ["NOWAK, +48000123001", "NOWAK, +4800000001"]
+    slips += ["NOWAK, +48000123001", "NOWAK, +4800000001", "NOVAK, +48000000007"]
     sales = [f"{buyer}, S, P, T, 1, 1, 0, EUR" for buyer in [*slips, "NOWAK, +3312345"]]
     namesake = "EWA, NOWAK, POL, HEL, PIER 1, +48 765 432 198"
-    feeds = shop_feeds(spark, tmp_path, sale=sales, customer=[namesake, SHOP["customer"][1]])
+    same_key_abroad = "ANNA, NOWAK, US, BOSTON, ELM 9, +48000000001"
+    customers = [namesake, SHOP["customer"][1], same_key_abroad]
+    feeds = shop_feeds(spark, tmp_path, sale=sales, customer=customers)
 
-    links = values(link_orphans(feeds, score), "line_id", "customer_key", "left_out")
+    written = write_linked_report(feeds, score, str(tmp_path / "out"))
 
-    assert links == [
+    assert values(written.read("links"), "line_id", "customer_key", "left_out") == [
         (2, MILLER, "repeated_key"),
         (3, None, None),
-        *((line_id, NOWAK, None) for line_id in range(4, 9)),
-        (9, None, None),
+        *((line_id, NOWAK, None) for line_id in range(4, 10)),
+        (10, None, None),
     ]
+    holders = written.read("report").where(f"match_key = '{NOWAK}'")
+    assert values(holders, "region", "size(sales)") == [("EU", 7), ("US", 1)]
+    counters = {"sales_unmatched": 9, "sales_linked": 6, "sales_linked_but_left_out": 1}
+    assert written.counters == counters
 
 
 def test_links_agree_with_held_out_verdicts_and_enter_the_report(spark, medium_dir, tmp_path):
     older = read_table(spark, medium_dir, "match_reviews").where("reviewed_at < '2026-03-01'")
-    written = write_linked_report(older, Feeds.in_folder(spark, medium_dir), str(tmp_path))
+    feeds = Feeds.in_folder(spark, medium_dir)
+    written = write_linked_report(feeds, learn_score(reviewed_pairs(older, feeds)), str(tmp_path))
     links = dict(values(written.read("links"), "line_id", "customer_key"))
 
     orphans = ask(medium_dir, "SELECT line_id FROM sales ANTI JOIN matchable USING (match_key)")
@@ -144,9 +151,9 @@ def test_links_agree_with_held_out_verdicts_and_enter_the_report(spark, medium_d
         """SELECT region, match_key, count(line_id)
            FROM matchable LEFT JOIN sales USING (match_key) GROUP BY ALL""",
     )
-    linked_keys = list(links.values())
+    linked = values(written.read("links").where("left_out IS NULL"), "region", "customer_key")
     assert values(written.read("report"), "region", "match_key", "size(sales)") == sorted(
-        (region, key, sales + linked_keys.count(key)) for region, key, sales in own_sales
+        (region, key, sales + linked.count((region, key))) for region, key, sales in own_sales
     )
 
 

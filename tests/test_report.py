@@ -12,13 +12,14 @@ from tillworks.operators.guards import ChecksFailed
 from tillworks.plans.ingest import load_customers, load_lookup_lists, load_sales
 from tillworks.plans.report import (
     DISCOUNT_MAP,
+    RecordTooLarge,
     assemble_report,
     describe_regions,
-    whole_records,
     write_report,
 )
 from tillworks.plans.routing import merge_regions, route_customers, split_by_region
-from tillworks.sinks.workspace import materialize
+from tillworks.settings import RECORD_SALES
+from tillworks.sources.layouts import CUSTOMER, SALE
 
 # One made-up fault of every kind.
 FAULTS = {
@@ -118,31 +119,71 @@ def test_customers_without_sales_can_be_left_out(faulty):
     assert values(report, "match_key") == [(NOWAK,), (NOWAK,)]
 
 
-def test_a_hot_customer_continues_on_further_pages_with_every_sale_in_order(strained, tmp_path):
-    receipts = [f"R{number}" for number in range(249)]
-    sales = [f"NOWAK, +48000000001, STORE.1, P, {receipt}, 1, 1, 0, EUR" for receipt in receipts]
-    sales[120] = sales[120].replace("EUR", "USD")
-    feeds = shop_feeds(strained, tmp_path, sale=sales)
+def shop_with_regular(session, folder, sales: int):
+    """The shop in which NOWAK has that many sales, one at a better discount; and their receipts."""
+    receipts = [f"R{number}" for number in range(sales - 1)]
+    lines = [f"NOWAK, +48000000001, STORE.1, P, {receipt}, 1, 1, 0, EUR" for receipt in receipts]
+    lines[120] = lines[120].replace("EUR", "USD")
+    return shop_feeds(session, folder, sale=lines), ["TX-1", *receipts]
 
-    report = assemble_report(feeds.customers, feeds.sales, feeds, page_size=100)
 
-    listed = ["TX-1", *receipts]
-    assert values(report, "region", "page_no", "sales.tx_id") == [
-        ("EU", 1, listed[:100]),
-        ("EU", 2, listed[100:200]),
-        ("EU", 3, listed[200:]),
-        ("US", 1, ["TX-2"]),
+def test_a_hot_customer_is_written_as_one_record_with_every_sale_in_order(strained, tmp_path):
+    feeds, receipts = shop_with_regular(strained, tmp_path, 12_000)
+
+    run = write_report(feeds, str(tmp_path / "out"))
+
+    stored = strained.read.parquet(str(tmp_path / "out" / "report"))
+    assert outline(stored) == [
+        ("EU", NOWAK, receipts, [("ALPHA", 5.0)]),
+        ("US", MILLER, ["TX-2"], [("BETA", 2.0)]),
     ]
-    stored = materialize(report)
-    assert outline(whole_records(stored))[0] == ("EU", NOWAK, listed, [("ALPHA", 5.0)])
-    assert values(whole_records(stored, pages_per_record=2), "size(sales)") == [(1,), (50,), (200,)]
+    assert run.counters["report_rows"] == 2
     assert values(describe_regions(stored)) == [
-        ("EU", 1, 0, 0, 250, 1, 5.0),
+        ("EU", 1, 0, 0, 12_000, 1, 5.0),
         ("UNDEF", 0, 0, 0, 0, 0, None),
         ("US", 1, 0, 0, 1, 1, 2.0),
     ]
 
 
+def test_a_record_that_cannot_fit_is_named_before_any_write_and_pages_work(strained, tmp_path):
+    feeds, receipts = shop_with_regular(strained, tmp_path, 250)
+    strained.conf.set(RECORD_SALES.key, "249")
+    try:
+        with pytest.raises(RecordTooLarge, match=r";NOWAK' in EU \(250\)"):
+            write_report(feeds, str(tmp_path / "out"))
+        assert not (tmp_path / "out").exists()
+        run = write_report(feeds, str(tmp_path / "out"), page_size=100)
+    finally:
+        strained.conf.unset(RECORD_SALES.key)
+
+    assert values(run.read("report"), "region", "page_no", "sales.tx_id") == [
+        ("EU", 1, receipts[:100]),
+        ("EU", 2, receipts[100:200]),
+        ("EU", 3, receipts[200:]),
+        ("US", 1, ["TX-2"]),
+    ]
+    assert (run.counters["report_rows"], run.counters["report_pages"]) == (2, 4)
+
+
+@pytest.mark.parametrize(("job", "lines"), [(write_report, 252 + 2), (load_sales, 252)])
+def test_every_raw_line_is_read_once_even_on_the_paths_for_huge_input(
+    strained, tmp_path, job, lines
+):
+    feeds, _ = shop_with_regular(strained, tmp_path, 250)
+    lines_read = strained.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    for layout in (CUSTOMER, SALE):
+        raw = feeds.lines(layout)
+        feeds = feeds.replacing(layout, raw.mapInArrow(counting, raw.schema))
+    job(feeds, str(tmp_path / "out"))
+    assert lines_read.value == lines
+
+
 def test_a_failed_strict_run_names_every_fault_and_keeps_the_old_report(clean, faulty, tmp_path):
     earlier = write_report(clean, str(tmp_path), strict=True)
     files = sorted(tmp_path.rglob("*"))

@@ -1,13 +1,14 @@
 """Tables that change over time: merges, refreshes and restatements."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.results import assert_same_records, records, run_sql, values
-from tests.support.tables import frame
+from tests.support.tables import NOWAK, SHOP, frame
 from tillworks.definitions import definition
 from tillworks.plans.master_tables import CorrectedSales, CustomerMaster
 from tillworks.plans.refresh import StoredReport
@@ -96,7 +97,7 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(
 
 def test_a_refresh_equals_a_rebuild_and_a_repeat_changes_nothing(spark, odd_dir, tmp_path):
     feeds = Feeds.in_folder(spark, odd_dir)
-    report = StoredReport(spark, str(tmp_path), page_size=50)
+    report = StoredReport(spark, str(tmp_path), buckets=3)
     report.apply(feeds.arrivals("line_id % 2 = 0"), delivery_no=1)
     rest = feeds.arrivals("line_id % 2 != 0")
 
@@ -104,10 +105,33 @@ def test_a_refresh_equals_a_rebuild_and_a_repeat_changes_nothing(spark, odd_dir,
     assert set(values(changes, "change")) == {("insert",), ("update",), ("delete",)}
     assert values(report.apply(rest, delivery_no=2)) == []
 
-    rebuilt = assemble_report(feeds.customers, feeds.sales, feeds, page_size=50)
+    rebuilt = assemble_report(feeds.customers, feeds.sales, feeds)
     assert_same_records(records(report.read()), records(rebuilt))
 
 
+def test_text_deliveries_keep_their_order_and_new_sales_need_no_earlier_ones(strained, tmp_path):
+    def delivery(number: int, customers: list[str], receipts: list[str]) -> Feeds:
+        sales = [
+            f"NOWAK, +48000000001, STORE.1, P, {receipt}, 1, 1, 0, EUR" for receipt in receipts
+        ]
+        paths = {feed: str(tmp_path / f"{feed}-{number}.csv") for feed in SHOP}
+        for feed, lines in (SHOP | {"customer": customers, "sale": sales}).items():
+            Path(paths[feed]).write_text("\n".join(lines))
+        return Feeds.at_paths(strained, paths, delivery_no=number)
+
+    report = StoredReport(strained, str(tmp_path / "stored"))
+    report.apply(delivery(0, SHOP["customer"], ["A1", "A2", "A3"]), 0)
+    # Spoilt on purpose, so that reading the first delivery's sales would fail.
+    for file in tmp_path.glob("stored/sales/*/*/*.parquet"):
+        file.write_text("unreadable")
+
+    changes = report.apply(delivery(1, [], ["B1", "B2"]), 1)
+
+    assert values(changes) == [("EU", NOWAK, "update", 3, 5, False)]
+    assert values(report.read(), "sales.tx_id") == [([],), (["A1", "A2", "A3", "B1", "B2"],)]
+    assert len(list(tmp_path.glob("stored/report/changes/*/*/*.parquet"))) == 1
+
+
 def test_days_are_published_once_and_only_outdated_days_are_rewritten(spark, odd_dir, tmp_path):
     sales = Feeds.in_folder(spark, odd_dir).sales
     totals = materialize(daily_totals(sales))

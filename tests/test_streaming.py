@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.odd_rows import odd_tables
 from tests.support.results import ask, assert_same_records, records, run_sql, values
-from tests.support.tables import NOON, add_file, shop_feeds
+from tests.support.tables import NOON, NOWAK, SHOP, add_file, shop_feeds
 from tillworks.definitions import definition
 from tillworks.settings import BATCH_BYTES, BROADCAST_BYTES, CHANGES_PER_SNAPSHOT
 from tillworks.sinks.outputs import TargetTable
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.sequence import TickSequence
-from tillworks.sources.tables import stream_input, table_path
+from tillworks.sources.tables import LINES_PER_DELIVERY, stream_input, table_path
 from tillworks.streaming.intake import CustomerRouting, SalesIntake
 from tillworks.streaming.job import STATE_ON_DISK, StreamJob
 from tillworks.streaming.late_registration import LateRegistrationMatching
@@ -66,7 +66,9 @@ CASES = {
     "stream_late_registration_matches": Case(
         LateRegistrationMatching, ("customer_feed", "sale_feed")
     ),
-    "stream_reject_rate_alerts": Case(RejectRateAlerts, ("sale_feed",)),
+    "stream_reject_rate_alerts": Case(
+        RejectRateAlerts, ("sale_feed",), lambda job: job.read().drop("is_final")
+    ),
     "stream_gateway_silences": Case(GatewaySilences, ("sale_feed",)),
     "stream_terminal_totals": Case(TerminalTotals, ("pos_transactions",)),
 }
@@ -175,10 +177,14 @@ def test_on_time_windows_are_emitted_once_as_arrival_time_passes_them(session, t
     add_ticks(tmp_path, (0.1, 0.2), (0.9, 1), (1.1, 1.2), (5, 1.3))
     first = job().catch_up()
     assert emitted(first) == [(0, at(0), 1)]
-    assert first.counters == {"late_ticks": 1}
+    assert first.counters["late_ticks"] == 1
 
-    add_ticks(tmp_path, (1.5, 1.6), (2, 2))
-    assert emitted(job().finish()) == [(0, at(0), 1), (1, at(1), 2), (2, at(2), 1), (2, at(5), 1)]
+    add_ticks(tmp_path, (1.5, 1.6), (2, 2), (0.3, 0.4))
+    last = job().finish()
+    assert emitted(last) == [(0, at(0), 1), (1, at(1), 2), (2, at(2), 1), (2, at(5), 1)]
+    assert values(last.corrections.read(), "window_start", "value") == [(at(0), 1)]
+    counted = {"counted_ticks": 6, "corrected_ticks": 1, "late_ticks": 1, "untimed_ticks": 0}
+    assert last.counters == counted
 
     add_ticks(tmp_path, (9, 9))
     with pytest.raises(StreamingQueryException, match="takes no more input"):
@@ -191,12 +197,117 @@ def test_a_watermark_holds_open_windows_back_and_drops_what_comes_after_them(ses
         return WatermarkedWindowCounts(ticks, str(tmp_path / "job"), allowance).catch_up()
 
     add_ticks(tmp_path, (0, 0), (2, 2), (3, 3))
-    assert values(catch_up().read("counts"), "window_start", "value") == [(at(0), 1)]
+    assert values(catch_up().read(), "window_start", "value") == [(at(0), 1)]
+
+    add_ticks(tmp_path, (0.5, 4), (0.6, 4), (2.5, 4), (5, 5))
+    assert values(catch_up().read(), "window_start", "value") == [(at(0), 1), (at(2), 2)]
+
+    restarted = catch_up()
+    assert restarted.counters == {"counted_ticks": 5, "late_ticks": 2, "untimed_ticks": 0}
+    assert values(restarted.dropped.read(), "event_time") == [(at(0.5),), (at(0.6),)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "query"),
+    [
+        (OnTimeWindowCounts, "stream_on_time_window_counts"),
+        (WatermarkedWindowCounts, "stream_watermarked_window_counts"),
+    ],
+)
+def test_a_shuffled_backlog_in_many_batches_emits_each_window_once(
+    session, odd_dir, tmp_path, job_type, query
+):
+    ticks = odd_tables()["ticks"]
+    for part in range(3):
+        source = add_file(tmp_path, "ticks", random.Random(8).sample(ticks, len(ticks))[part::3])
+
+    def job():
+        return job_type(
+            stream_input(session, source, "ticks", files_per_batch=1), str(tmp_path / "job")
+        )
+
+    crash_after_storing(job())
+    finished = job().finish()
+
+    assert_same_records(records(finished.emitted.read()), run_sql(odd_dir, definition(query)))
+    assert finished.counters.total() == len(ticks)
+
+
+@pytest.mark.parametrize("name", ["stream_deduplicated_window_counts", "stream_terminal_totals"])
+def test_a_restart_with_an_earlier_clock_counts_no_repeat(session, odd_dir, tmp_path, name):
+    (table,) = CASES[name].tables
+
+    def deliver_everything():
+        add_file(tmp_path, table, odd_tables()[table])
+        return CASES[name].job(arriving(session, tmp_path, table), str(tmp_path / "job")).catch_up()
+
+    deliver_everything()
+    offsets = tmp_path / "job" / "checkpoint" / "offsets"
+    (offsets / "0").write_text(re.sub(r'(TimestampMs":)\d', r"\g<1>4", (offsets / "0").read_text()))
+    (offsets / ".0.crc").unlink()
 
-    add_ticks(tmp_path, (0.5, 4), (2.5, 4), (5, 5))
-    job = catch_up()
-    assert values(job.read("counts"), "window_start", "value") == [(at(0), 1), (at(2), 2)]
-    assert job.counters["dropped_by_watermark"] == 1
+    assert_same_records(records(deliver_everything().read()), run_sql(odd_dir, definition(name)))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_later_batch_rewrites_only_the_hours_that_it_changes(session, tmp_path, in_catalog):
+    target = TargetTable("hourly" if in_catalog else str(tmp_path / "counts"), in_catalog)
+
+    def counts_after(*times):
+        add_ticks(tmp_path, *((time, time) for time in times))
+        ticks = arriving(session, tmp_path, "ticks")
+        return WindowCounts(ticks, str(tmp_path / "job"), target).catch_up().read()
+
+    first_files = set(counts_after(0, 3600, 3601).inputFiles())
+    counts = counts_after(3600)
+
+    assert values(counts, "window_start", "value") == [(at(0), 1), (at(3600), 2), (at(3601), 1)]
+    (untouched,) = first_files & set(counts.inputFiles())
+    assert "/hour=2026030212/" in untouched
+
+
+def test_a_registration_reads_only_the_waiting_sales_within_its_reach(session, tmp_path):
+    def catch_up():
+        streams = (arriving(session, tmp_path, table) for table in ("customer_feed", "sale_feed"))
+        return LateRegistrationMatching(*streams, str(tmp_path / "job")).catch_up()
+
+    long_ago = NOON - timedelta(days=30)
+    add_file(tmp_path, "customer_feed", [])
+    add_file(
+        tmp_path,
+        "sale_feed",
+        [(n, 1, None, t, SHOP["sale"][0]) for n, t in enumerate([long_ago, NOON])],
+    )
+    catch_up()
+    # Spoilt on purpose, so that reading that day would fail.
+    (old_file,) = tmp_path.glob(f"job/waiting/day={long_ago.date()}/*/*.parquet")
+    old_file.write_text("unreadable")
+
+    add_file(tmp_path, "customer_feed", [(7, at(60), SHOP["customer"][0])])
+    assert values(catch_up().read()) == [(1, NOWAK, 7, "EU", 60.0)]
+
+
+def test_an_alert_is_final_once_a_line_has_arrived_after_its_hour(session, tmp_path):
+    add_file(
+        tmp_path, "sale_feed", [(1, 1, None, NOON, "CUT"), (2, 2, None, at(1800), SHOP["sale"][0])]
+    )
+    job = RejectRateAlerts(arriving(session, tmp_path, "sale_feed"), str(tmp_path / "job"))
+    assert values(job.catch_up().read(), "window_start", "is_final") == [
+        (at(-2700), True),
+        (at(-1800), True),
+        (at(-900), False),
+        (at(0), False),
+    ]
+
+
+def test_streamed_text_lines_get_ids_of_their_own(session, tmp_path):
+    (tmp_path / "source").mkdir()
+    for name in "ab":
+        (tmp_path / "source" / name).write_text("\n".join(SHOP["sale"]))
+    lines = stream_input(session, str(tmp_path / "source"), "sale_feed", "text", files_per_batch=1)
+    job = SalesMatching(lines, str(tmp_path / "job"), shop_feeds(session, tmp_path)).catch_up()
+    expected = [(batch * LINES_PER_DELIVERY + line,) for batch in (0, 1) for line in (1, 2, 3)]
+    assert values(job.read("sales"), "line_id") == expected
 
 
 def test_tally_lines_that_cannot_count_are_set_aside_with_the_reason(session, tmp_path):

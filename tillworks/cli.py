@@ -17,7 +17,7 @@ from tillworks.plans.ingest import load_customers, load_lookup_lists, load_quara
 from tillworks.plans.master_tables import CorrectedSales, CustomerMaster
 from tillworks.plans.payments import load_card_payments
 from tillworks.plans.refresh import StoredReport
-from tillworks.plans.report import write_report
+from tillworks.plans.report import RecordTooLarge, write_report
 from tillworks.plans.restatement import restate_late_sales
 from tillworks.plans.routing import route_customers
 from tillworks.session import build_session
@@ -66,6 +66,7 @@ OPTIONS = {
     "output": {"required": True, "help": "the folder to write to"},
     "strict": {"action": "store_true", "help": "fail on faulty input before writing anything"},
     "require-sales": {"action": "store_true", "help": "leave out customers without sales"},
+    "page-size": {"type": int, "help": "write pages of so many sales instead of whole records"},
     "delivery-no": {"type": int, "required": True, "help": "the same for a repeated delivery"},
     "target": {"required": True, "help": "the table to replace: a folder, or a catalog name"},
     "in-catalog": {"action": "store_true", "help": "the target is a name in the catalog"},
@@ -93,7 +94,8 @@ class Run:
         """The feeds at the given paths."""
         given = vars(self.args)
         paths = {feed: given[option] for feed, option in FEED_OPTIONS.items() if option in given}
-        return Feeds.at_paths(self.spark, paths, self.args.format)
+        delivery_no = given.get("delivery_no", 0)
+        return Feeds.at_paths(self.spark, paths, self.args.format, delivery_no=delivery_no)
 
     @property
     def target(self) -> TargetTable:
@@ -111,7 +113,7 @@ class Run:
         if self.args.every is None:
             job.catch_up()
         else:
-            job.start(self.args.every).awaitTermination()
+            job.follow(self.args.every)
 
     def export(self, read: Callable[[], DataFrame]) -> None:
         """Write a stored table's content as one plain table, if that was asked for."""
@@ -134,10 +136,11 @@ def command(*options: str) -> Callable[[Action], Action]:
     return register
 
 
-@command(*ALL_FEEDS, "format", "output", "strict", "require-sales")
+@command(*ALL_FEEDS, "format", "output", "strict", "require-sales", "page-size")
 def report(run: Run) -> JobResult:
     """Write the sales report and its side outputs."""
-    return write_report(run.feeds, run.args.output, run.args.strict, run.args.require_sales)
+    args = run.args
+    return write_report(run.feeds, args.output, args.strict, args.require_sales, args.page_size)
 
 
 @command(*ALL_FEEDS, "format", "output", "delivery-no", "export")
@@ -236,11 +239,12 @@ def count_on_time(run: Run) -> StreamJob:
     return job.finish() if run.args.finish else job
 
 
-@command("source", "window", "allowance", *STREAMING)
+@command("source", "window", "allowance", "finish", *STREAMING, "export")
 def count_watermarked(run: Run) -> StreamJob:
     """Emit one count per window once the watermark has passed it."""
     ticks = run.stream("ticks")
-    return WatermarkedWindowCounts(ticks, run.args.output, run.args.allowance, run.args.window)
+    job = WatermarkedWindowCounts(ticks, run.args.output, run.args.allowance, run.args.window)
+    return job.finish() if run.args.finish else job
 
 
 @command("source", "format", "window", *STREAMING, "export")
@@ -325,7 +329,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run = Run(spark or build_session(f"tillworks {args.command}"), args)
     try:
         outcome = args.action(run)
-    except ChecksFailed as failure:
+    except (ChecksFailed, RecordTooLarge) as failure:
         print(failure, file=sys.stderr)
         return 1
     if isinstance(outcome, StreamJob):

@@ -12,7 +12,7 @@ from tillworks.models.logistic import UNDECIDED, fit_probability
 from tillworks.operators.edit_distance import join_within_distance
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.unions import union_all
-from tillworks.plans.matching import KEY, LINE, find_orphans, mark_dropped
+from tillworks.plans.matching import KEY, LINE, find_orphans, mark_dropped, match
 from tillworks.plans.report import assemble_report
 from tillworks.sinks.outputs import JobResult, Output, replace_outputs
 from tillworks.sinks.workspace import materialize, new_folder
@@ -26,6 +26,7 @@ LEARN_UNTIL = datetime(2026, 3, 9)
 SLIP_DIGITS = 3
 
 _SALE = ("line_id", *KEY, *SALE_RECORD)
+_OWNER = ("customer_line_id",)
 _BUYER = ["buyer_digits", "buyer_name"]
 
 _NO_PHONE = "(buyer_digits = '' OR customer_digits = '')"
@@ -66,7 +67,7 @@ def reviewed_pairs(reviews: DataFrame, feeds: Feeds) -> DataFrame:
         wanted = reviews.selectExpr(f"{line_id} AS line_id").distinct()
         records = layout.accepted(join_dimension(feeds.lines(layout), wanted, LINE, "semi"))
         spelled = records.select(*named(**{line_id: "line_id"}, **spelling))
-        return join_dimension(pairs, spelled, [line_id])
+        return join_dimension(pairs, spelled, [line_id], spread_by=["review_id"])
 
     with_buyer = with_spelling(reviews, SALE, _BUYER_SPELLING)
     return materialize(with_spelling(with_buyer, CUSTOMER, _CUSTOMER_SPELLING))
@@ -102,7 +103,7 @@ def link_orphans(feeds: Feeds, score: str) -> DataFrame:
 
 
 def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyers with the customers that share their phone or name, and are close or alone in it."""
+    """Buyers with the customers that are close in phone and name, or alone with one of the two."""
     found = [
         _with_slip_in_name(buyers, customers),
         _with_slip_in_phone(buyers, customers),
@@ -112,9 +113,19 @@ def _candidates(buyers: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _with_slip_in_name(buyers: DataFrame, customers: DataFrame) -> DataFrame:
-    probes = extend(buyers, block="buyer_digits", probe_text="buyer_name")
-    known = extend(customers, block="customer_digits", known_text="customer_name")
-    return join_within_distance(probes.where("block != ''"), known.where("block != ''"), NAME_EDITS)
+    """The pairs with close names whose phones are equal, or equal once each has lost a digit."""
+
+    def blocked(rows: DataFrame, side: str, text: str) -> DataFrame:
+        digits = f"{side}_digits"
+        places = f"sequence(1, length({digits}) + 1)"
+        shortened = f"transform({places}, at -> overlay({digits}, '', at, 1))"
+        block = f"explode(array_distinct({shortened})) AS block"
+        return rows.where(f"{digits} != ''").selectExpr("*", f"{side}_name AS {text}", block)
+
+    probes, known = blocked(buyers, "buyer", "probe_text"), blocked(
+        customers, "customer", "known_text"
+    )
+    return join_within_distance(materialize(probes), materialize(known), NAME_EDITS)
 
 
 def _with_slip_in_phone(buyers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -143,17 +154,25 @@ def _with_sole_holder(buyers: DataFrame, customers: DataFrame, part: str) -> Dat
     return join_dimension(buyers, alone, [shared], spread_by=_BUYER)
 
 
-def write_linked_report(reviews: DataFrame, feeds: Feeds, folder: str) -> JobResult:
-    """Write the ``links``, and a ``report`` that lists the linked sales under their customers."""
-    links = link_orphans(feeds, learn_score(reviewed_pairs(reviews, feeds)))
-    # Under its own key a linked sale matches nobody, so adding it again does not double it.
-    linked = extend(links.where("customer_key IS NOT NULL"), match_key="customer_key")
-    sales = union_all(part.select(*_SALE) for part in (feeds.sales, linked))
-    counters = {"sales_unmatched": "count(*)", "sales_linked": "count(score)"}
+def write_linked_report(feeds: Feeds, score: str, folder: str) -> JobResult:
+    """Write the ``links``, and a ``report`` that lists each linked sale under its one customer.
+
+    Links to customers that the report leaves out are counted apart.
+    """
+    feeds = feeds.parsed_once()
+    links = link_orphans(feeds, score)
+    reported = "score IS NOT NULL AND left_out IS NULL"
+    owned = (match(feeds.sales, feeds.customers, LINE), links.where(reported))
+    sales = materialize(union_all(part.select(*_OWNER, *LINE, *SALE_RECORD) for part in owned))
+    counters = {
+        "sales_unmatched": "count(*)",
+        "sales_linked": f"count_if({reported})",
+        "sales_linked_but_left_out": "count(left_out)",
+    }
     return replace_outputs(
         folder,
         links=Output(links.drop(*SALE_RECORD), counters=counters),
-        report=Output(assemble_report(feeds.customers, sales, feeds), partition_by=["region"]),
+        report=Output(assemble_report(feeds.customers, sales, feeds, on=_OWNER), ["region"]),
     )
 
 
@@ -172,4 +191,5 @@ def learned_orphan_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each unmatched sale to its likeliest customer or to nobody, and report it there."""
     reviews = read_table(spark, data_dir, "match_reviews")
     feeds = Feeds.in_folder(spark, data_dir)
-    return write_linked_report(reviews, feeds, new_folder(spark, "linked-report")).read("links")
+    score = learn_score(reviewed_pairs(reviews, feeds))
+    return write_linked_report(feeds, score, new_folder(spark, "linked-report")).read("links")

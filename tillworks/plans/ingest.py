@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.sql import named
 from tillworks.operators.guards import require_none
 from tillworks.operators.joins import join_dimension
+from tillworks.operators.sizes import spread_small
 from tillworks.operators.unions import union_all
 from tillworks.plans.audit import strict_checks
 from tillworks.plans.lookups import LOOKUP_LISTS
@@ -15,14 +16,13 @@ from tillworks.sinks.workspace import new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import COUNTRY, CUSTOMER, DISCOUNT, LAYOUTS, SALE, STORE, Layout
 
+_QUARANTINED = ("feed", "line_id", "line", "reason")
+
 
 def quarantine(feeds: Feeds, layouts: Iterable[Layout] = LAYOUTS) -> Output:
     """The output that holds the malformed lines of some feeds, with their text and the reason."""
     rejects = union_all(feeds.rejects(layout) for layout in layouts)
-    return Output(
-        rejects.selectExpr("feed", "line_id", "line", "reason"),
-        counters={"lines_rejected": "count(*)"},
-    )
+    return Output(rejects.select(*_QUARANTINED), counters={"lines_rejected": "count(*)"})
 
 
 def load_customers(feeds: Feeds, folder: str, strict: bool = False) -> JobResult:
@@ -37,14 +37,20 @@ def load_customers(feeds: Feeds, folder: str, strict: bool = False) -> JobResult
 
 
 def load_sales(feeds: Feeds, folder: str, strict: bool = False) -> JobResult:
-    """Write ``sales`` and ``quarantine``. A strict run fails on a bad number."""
+    """Write ``sales`` and ``quarantine`` in one pass, as the two outcomes of ``sale_lines``.
+
+    A strict run fails on a bad number.
+    """
     if strict:
         require_none(strict_checks(feeds, "bad_sale_number"))
-    return replace_outputs(
-        folder,
-        sales=Output(feeds.sales, counters={"sales_parsed": "count(*)"}),
-        quarantine=quarantine(feeds, [SALE]),
-    )
+    counters = {"sales_parsed": "count_if(reason IS NULL)", "lines_rejected": "count(reason)"}
+    sorted_out = SALE.sorted_out(spread_small(feeds.lines(SALE)))
+    written = replace_outputs(folder, sale_lines=Output(sorted_out, ["outcome"], counters))
+    readers = {
+        "sales": lambda: SALE.records_in(written.read("sale_lines")),
+        "quarantine": lambda: SALE.rejects_in(written.read("sale_lines")).select(*_QUARANTINED),
+    }
+    return JobResult(readers, written.counters)
 
 
 def load_lookup_lists(feeds: Feeds, folder: str, strict: bool = False) -> JobResult:

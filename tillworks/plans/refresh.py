@@ -5,87 +5,113 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions.sql import named
+from tillworks.functions.sql import extend, named
 from tillworks.functions.times import timestamp
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, with_keys_of
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import CUSTOMER_KEY, KEY, LINE
-from tillworks.plans.report import BEST_OF_PAGES, REPORT_PAGE_SIZE, assemble_report
+from tillworks.plans.report import DISCOUNT_MAP, assemble_report
 from tillworks.sinks.batch_log import BatchLog
-from tillworks.sinks.keyed_table import KeyedTable, newest_wins
+from tillworks.sinks.keyed_table import KeyedTable, Transform, newest_wins
 from tillworks.sinks.outputs import Output, run_together
-from tillworks.sinks.workspace import materialize, new_folder
+from tillworks.sinks.workspace import materialize, materialize_measuring, new_folder
 from tillworks.sources.feeds import Feeds
+from tillworks.sources.layouts import SALE_RECORD
 from tillworks.sources.schemas import REPORT_SCHEMA
 
 LAST_BUILT_AT = datetime(2026, 3, 23)
 
-_PAGE_KEY = [*CUSTOMER_KEY, "page_no"]
+_BUCKET = "key_bucket"
 
 
 class StoredReport:
     """The report below ``folder``, with the typed customers and sales that it was made from.
 
-    The typed rows are kept because a new customer claims earlier sales of its key. So raw lines
-    are parsed only once, and only the keys that new lines touch are regrouped and rewritten.
-    Changed lookup lists reach only those keys, and so call for a new folder.
+    New sales are added to their key's stored record. Earlier sales are read only for keys with a
+    new customer line, which claims them. Everything is stored in ``buckets`` folders by the hash of
+    its key; a delivery reads those of its own keys, and shuffles and rewrites only those keys.
+    Changed lookup lists reach only those keys too, and like other buckets call for a new folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, page_size: int = REPORT_PAGE_SIZE) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
         self.spark = spark
         self.folder = folder
-        self.page_size = page_size
-        combine = newest_wins(_PAGE_KEY, deleted="customer IS NULL")
-        self._table = KeyedTable(spark, f"{folder}/report", REPORT_SCHEMA, combine)
+        self._bucket = {_BUCKET: f"pmod(hash(match_key), {buckets})"}
+        schema = f"{REPORT_SCHEMA}, line_ids array<bigint>, {_BUCKET} int"
+        combine = newest_wins(CUSTOMER_KEY, deleted="customer IS NULL")
+        self._table = KeyedTable(spark, f"{folder}/report", schema, combine, [_BUCKET])
 
     def read(self) -> DataFrame:
         """The report as it stands, equal to one built from all deliveries at once."""
-        return self._table.read()
+        return self._table.read().drop("line_ids", _BUCKET)
 
     def apply(self, arrivals: Feeds, delivery_no: int) -> DataFrame:
         """Merge a delivery of customer and sale lines, and list the records that it changed.
 
-        The first delivery creates the report. Applying a delivery again changes nothing.
+        The first delivery creates the report. Applying a delivery again changes nothing. Line ids
+        must be unique over all deliveries; for text files, ``Feeds.at_paths`` sees to that.
         """
-        customers = BatchLog(self.spark, f"{self.folder}/customers", arrivals.customers.schema)
-        sales = BatchLog(self.spark, f"{self.folder}/sales", arrivals.sales.schema)
-        run_together(
+        customers, sales = run_together(
             self.spark,
-            partial(customers.write, delivery_no, Output(arrivals.customers)),
-            partial(sales.write, delivery_no, Output(arrivals.sales)),
+            partial(self._keep, "customers", arrivals.customers, delivery_no),
+            partial(
+                self._keep, "sales", arrivals.sales.select(*LINE, *KEY, *SALE_RECORD), delivery_no
+            ),
         )
-        assemble = partial(assemble_report, feeds=arrivals, page_size=self.page_size)
+        assemble = partial(assemble_report, feeds=arrivals, with_line_ids=True)
         if not self._table.exists():
             before = self.read()
-            self._table.merge(assemble(customers.read(), sales.read()))
+            self._table.merge(extend(assemble(customers.read(), sales.read()), **self._bucket))
             return _changes(before, self.read())
 
-        new_keys = union_all(log.read([delivery_no]).select(*KEY) for log in (customers, sales))
-        keys = materialize(new_keys.distinct())
-        touched = partial(join_dimension, dimension=keys, keys=KEY, how="semi")
-        history = (touched(log.read(), spread_by=LINE) for log in (customers, sales))
-        return self._replace(self._table.read(narrow=touched), materialize(assemble(*history)))
+        new_customers, new_sales = (log.read([delivery_no]) for log in (customers, sales))
+        touched = self._with_keys_in(new_customers, new_sales)
+        before = materialize(self._table.read(narrow=touched))
+        listed = before.selectExpr(*KEY, "inline(arrays_zip(line_ids, sales)) AS (line_id, sale)")
+        claimed = self._with_keys_in(new_customers)(sales.read(), spread_by=LINE)
+        their_sales = union_all([listed.select(*LINE, *KEY, "sale.*"), claimed, new_sales])
+        after = assemble(
+            materialize(touched(customers.read(), spread_by=LINE)),
+            materialize(their_sales.drop(_BUCKET).distinct()),
+        )
+        return self._replace(before, materialize(after))
+
+    def _keep(self, name: str, rows: DataFrame, delivery_no: int) -> BatchLog:
+        bucketed = extend(rows, **self._bucket)
+        log = BatchLog(self.spark, f"{self.folder}/{name}", bucketed.schema)
+        log.write(delivery_no, Output(bucketed, partition_by=[_BUCKET]))
+        return log
+
+    def _with_keys_in(self, *arrivals: DataFrame) -> Transform:
+        """The filter for stored rows with a key of some arrivals."""
+        keys = union_all(rows.select(*KEY, _BUCKET) for rows in arrivals).distinct()
+        keys, seen = materialize_measuring(keys, buckets=f"collect_set({_BUCKET})")
+        return lambda rows, spread_by=(): with_keys_of(
+            rows.where(rows[_BUCKET].isin(seen["buckets"])), keys, KEY, spread_by
+        )
 
     def _replace(self, before: DataFrame, after: DataFrame) -> DataFrame:
         changes = materialize(_changes(before, after))
         written = join_dimension(after, changes.select(*CUSTOMER_KEY), CUSTOMER_KEY, "semi")
-        deleted = before.select(_PAGE_KEY).join(after, _PAGE_KEY, "anti")
-        self._table.merge(union_all([written, deleted]))
+        deleted = changes.where("change = 'delete'").select(*CUSTOMER_KEY)
+        self._table.merge(extend(union_all([written, deleted]), **self._bucket))
         return changes
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    def records(pages: DataFrame, when: str) -> DataFrame:
-        facts = {f"sales_{when}": "sum(size(sales.quantity))", f"offers_{when}": BEST_OF_PAGES}
-        return pages.groupBy(*CUSTOMER_KEY).agg(*named(**facts))
+    def facts(records: DataFrame, when: str) -> DataFrame:
+        sales, offers = "bigint(size(sales.quantity))", f"map_entries({DISCOUNT_MAP})"
+        return records.select(
+            *CUSTOMER_KEY, *named(**{f"sales_{when}": sales, f"offers_{when}": offers})
+        )
 
     change = """
         CASE WHEN sales_before IS NULL THEN 'insert'
              WHEN sales_after IS NULL THEN 'delete'
              ELSE 'update' END AS change"""
     return (
-        records(before, "before")
-        .join(records(after, "after"), list(CUSTOMER_KEY), "full")
+        facts(before, "before")
+        .join(facts(after, "after"), list(CUSTOMER_KEY), "full")
         .where("NOT (sales_before <=> sales_after AND offers_before <=> offers_after)")
         .selectExpr(
             *CUSTOMER_KEY,

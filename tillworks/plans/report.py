@@ -1,11 +1,14 @@
 """The sales report: each customer with its sales and its best regional discount per store name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_ARRAY
 from tillworks.functions.sql import comma_list, extend, named
 from tillworks.operators.guards import count_offenders, require_none
-from tillworks.operators.joins import salted_join
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.operators.joins import join_dimension, salted_join
 from tillworks.operators.ordered import KeyOrder, row_count, row_number
 from tillworks.operators.unions import union_all
 from tillworks.plans.audit import strict_checks
@@ -20,53 +23,32 @@ from tillworks.plans.matching import (
     matchable_customers,
 )
 from tillworks.plans.routing import merge_regions, split_by_region, with_country_name
+from tillworks.settings import RECORD_SALES
 from tillworks.sinks.outputs import JobResult, Output, replace_outputs
 from tillworks.sinks.workspace import materialize_counting, new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import CUSTOMER_RECORD, SALE_RECORD
 
-# About 2 MB of sales. A customer with more is stored on several pages, so all rows stay small.
-REPORT_PAGE_SIZE = 10_000
-
-# How many pages may be joined into one row. A Spark row ends at 2 GB, and a task holds several.
-PAGES_PER_RECORD = 100
-
 BUYER_PAGE_SIZE = 100
 
 DISCOUNT_MAP = "max_discounts_per_store_name"
 
+_LISTED = f"sort_array(collect_list(struct(line_id, struct({comma_list(SALE_RECORD)}) AS sale)))"
+_OFFER = "struct(store_name AS key, percent_of_discount AS value)"
+_OFFERS = f"sort_array(collect_set({_OFFER}) FILTER (WHERE {DISCOUNTABLE}))"
+_BEST_OFFERS = "filter(offers, (offer, i) -> NOT offer.key <=> get(offers, i + 1).key)"
+_RECORD = (
+    f"struct({comma_list(CUSTOMER_RECORD)}) AS customer",
+    "coalesce(listed.sale, array()) AS sales",
+    f"coalesce(map_from_entries({_BEST_OFFERS}), map()) AS {DISCOUNT_MAP}",
+)
 
-def best_offers(offers: str) -> str:
-    """From an array of (``key``, ``value``) structs, the highest value per key, sorted by key."""
-    last_of_key = "(offer, i) -> NOT offer.key <=> get(sorted, i + 1).key"
-    return f"transform(array(sort_array({offers})), sorted -> filter(sorted, {last_of_key}))[0]"
-
-
-# The aggregate for the best offers over several pages.
-BEST_OF_PAGES = best_offers(f"flatten(collect_list(map_entries({DISCOUNT_MAP})))")
-
+# How many oversized customers an error names.
+_NAMED_IN_ERROR = 10
 
-def join_sales_pages(
-    customers: DataFrame, sales: DataFrame, page_size: int, require_sales: bool, **aggregates: str
-) -> DataFrame:
-    """Matchable customers with their sales in line order, one row per page of ``page_size`` sales.
 
-    Adds ``page_no``, ``pages``, ``sales`` and any further ``aggregates`` over the page's sales.
-    They are null for a customer without sales, who is left out if ``require_sales`` is set.
-    """
-    order = KeyOrder.of(sales, KEY, LINE, row_id=LINE)
-    order, sales = order.shed_keys_missing_from(sales, customers)
-    numbered = order.scan(sales, position=row_number(), key_sales=row_count())
-    listed_sale = f"struct(line_id, struct({comma_list(SALE_RECORD)}) AS sale)"
-    pages = numbered.groupBy(*KEY, *named(page_no=f"(position - 1) DIV {page_size} + 1")).agg(
-        *named(
-            pages=f"(max(key_sales) - 1) DIV {page_size} + 1",
-            sales=f"sort_array(collect_list({listed_sale})).sale",
-            **aggregates,
-        )
-    )
-    how = "inner" if require_sales else "right"
-    return salted_join(pages, customers, order.hot, how, spread_by=["page_no"])
+class RecordTooLarge(Exception):
+    """Some customers have more sales than one row may hold."""
 
 
 def assemble_report(
@@ -74,56 +56,57 @@ def assemble_report(
     sales: DataFrame,
     feeds: Feeds,
     require_sales: bool = False,
-    page_size: int = REPORT_PAGE_SIZE,
+    on: Sequence[str] = KEY,
+    with_line_ids: bool = False,
 ) -> DataFrame:
-    """The report for some typed customers and sales, with the lookup lists of ``feeds``.
+    """One record per matchable customer, from typed customers and sales and the lists of ``feeds``.
+
+    It holds the ``customer``, all its ``sales`` in line order, and the best discount per store
+    name. A sale at an unlisted store or in an unlisted currency is listed but earns no discount.
+    Sales belong to customers by match key, or by ``customer_line_id`` if ``on`` names that.
 
-    A row is page ``page_no`` of a customer's ``pages``; most customers have just one. It holds
-    the ``customer``, its ``sales`` and the best discount per store name among them. A sale at an
-    unlisted store or in an unlisted currency is listed but earns no discount.
+    A record is one row and so is built by one task. If any would be too large for that, nothing is
+    built and ``RecordTooLarge`` names the customers; ``paged_report`` has no such limit.
     """
     matchable = matchable_customers(with_country_name(customers, feeds), CUSTOMER_RECORD)
-    offer = "struct(store_name AS key, percent_of_discount AS value)"
-    records = join_sales_pages(
-        matchable,
-        with_store_and_discount(sales, feeds),
-        page_size,
-        require_sales,
-        offers=f"collect_set({offer}) FILTER (WHERE {DISCOUNTABLE})",
-    )
-    return records.selectExpr(
-        *CUSTOMER_KEY,
-        "coalesce(page_no, 1) AS page_no",
-        "coalesce(pages, 1) AS pages",
-        f"struct({comma_list(CUSTOMER_RECORD)}) AS customer",
-        "coalesce(sales, array()) AS sales",
-        f"coalesce(map_from_entries({best_offers('offers')}), map()) AS {DISCOUNT_MAP}",
-    )
+    _require_records_fit(matchable, sales, on)
+    _, of_nobody = find_hot_keys(sales, on, LINE).split_by_presence(matchable)
+    wanted = with_store_and_discount(sales.where(f"NOT {of_nobody.is_hot}"), feeds)
+    # Lists do not shrink by being built before the shuffle, so they are built after it.
+    lists = wanted.repartition(*on).groupBy(*on).agg(*named(listed=_LISTED, offers=_OFFERS))
+    records = lists.join(matchable, list(on), "inner" if require_sales else "right")
+    line_ids = ["listed.line_id AS line_ids"] if with_line_ids else []
+    return records.selectExpr(*CUSTOMER_KEY, *_RECORD, *line_ids)
 
 
-def whole_records(report: DataFrame, pages_per_record: int = PAGES_PER_RECORD) -> DataFrame:
-    """A stored report with each customer's pages joined into one row.
+def paged_report(
+    customers: DataFrame,
+    sales: DataFrame,
+    feeds: Feeds,
+    page_size: int,
+    require_sales: bool = False,
+) -> DataFrame:
+    """The report for customers of any size: a row is page ``page_no`` of a customer's ``pages``.
 
-    Only customers with several pages are shuffled. One with more than a row can take continues on
-    further rows.
+    Each page holds up to ``page_size`` sales and the best discounts among those.
     """
-    record = [*CUSTOMER_KEY, "customer", "sales", DISCOUNT_MAP]
-    part = named(part=f"(page_no - 1) DIV {pages_per_record}")
-    contents = {
-        "sales": "flatten(sort_array(collect_list(struct(page_no, sales))).sales)",
-        DISCOUNT_MAP: f"map_from_entries({BEST_OF_PAGES})",
-    }
-    long = report.where("pages > 1").groupBy(*CUSTOMER_KEY, "customer", *part)
-    joined = long.agg(*named(**contents))
-    return union_all(rows.select(record) for rows in (report.where("pages = 1"), joined))
+    matchable = matchable_customers(with_country_name(customers, feeds), CUSTOMER_RECORD)
+    priced = with_store_and_discount(sales, feeds)
+    pages = _join_pages(matchable, priced, page_size, require_sales, offers=_OFFERS)
+    numbers = ("coalesce(page_no, 1) AS page_no", "coalesce(pages, 1) AS pages")
+    return pages.selectExpr(*CUSTOMER_KEY, *numbers, *_RECORD)
 
 
 def report_output(
-    feeds: Feeds, require_sales: bool = False, page_size: int = REPORT_PAGE_SIZE
+    feeds: Feeds, require_sales: bool = False, page_size: int | None = None
 ) -> Output:
-    """The whole report as an output with one folder per region."""
-    report = assemble_report(feeds.customers, feeds.sales, feeds, require_sales, page_size)
-    return Output(report, partition_by=["region"], counters={"report_rows": "count(*)"})
+    """The whole report as an output with one folder per region, in pages only if asked for."""
+    if page_size is None:
+        report = assemble_report(feeds.customers, feeds.sales, feeds, require_sales)
+        return Output(report, ["region"], {"report_rows": "count(*)"})
+    pages = paged_report(feeds.customers, feeds.sales, feeds, page_size, require_sales)
+    counters = {"report_rows": "count_if(page_no = 1)", "report_pages": "count(*)"}
+    return Output(pages, ["region"], counters)
 
 
 def write_report(
@@ -131,14 +114,15 @@ def write_report(
     folder: str,
     strict: bool = False,
     require_sales: bool = False,
-    page_size: int = REPORT_PAGE_SIZE,
+    page_size: int | None = None,
 ) -> JobResult:
     """Write the ``report`` and, beside it, everything that did not get into it as it came.
 
     The side outputs are ``quarantine``, ``dropped_customers``, ``repeated_codes`` and
-    ``integrity_violations``. A strict run first checks all five feeds, and if any check fails it
-    raises ``ChecksFailed`` and leaves an earlier report as it is.
+    ``integrity_violations``. A strict run first checks all five feeds. If a check fails or a record
+    is too large, the run raises and leaves an earlier report as it is.
     """
+    feeds = feeds.parsed_once()
     if strict:
         require_none(strict_checks(feeds))
     return replace_outputs(
@@ -159,16 +143,10 @@ def write_report(
 
 def describe_regions(report: DataFrame) -> DataFrame:
     """What each region of a stored report holds. A region without customers has zero counts."""
-    pages = extend(report, country_name="customer.country_name", sales="size(sales.quantity)")
-    short = extend(pages.where("pages = 1"), percents=f"map_values({DISCOUNT_MAP})")
-    long = (
-        pages.where("pages > 1")
-        .groupBy(*CUSTOMER_KEY, "country_name")
-        .agg(*named(sales="sum(sales)", percents=f"{BEST_OF_PAGES}.value"))
-    )
+    records = extend(report, sales="size(sales.quantity)", percents=f"map_values({DISCOUNT_MAP})")
     regions = report.sparkSession.sql(f"SELECT explode({REGION_ARRAY}) AS region")
     return (
-        union_all([short, long, regions])
+        union_all([records.select("region", "customer.country_name", "sales", "percents"), regions])
         .groupBy("region")
         .agg(
             *named(
@@ -186,19 +164,19 @@ def describe_regions(report: DataFrame) -> DataFrame:
 def customer_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: each matchable customer with its sales and best discounts, regions merged."""
     written = write_report(Feeds.in_folder(spark, data_dir), new_folder(spark, "report"))
-    return whole_records(merge_regions(split_by_region(written.read("report")).values()))
+    return merge_regions(split_by_region(written.read("report")).values())
 
 
 def regional_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as one output per region, and describe what each of the three holds."""
-    report = report_output(Feeds.in_folder(spark, data_dir))
+    report = report_output(Feeds.in_folder(spark, data_dir).parsed_once())
     stored = replace_outputs(new_folder(spark, "regions"), report=report).read("report")
     return describe_regions(stored)
 
 
 def strict_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all five feeds, publish the report only if they are clean, and list the checks."""
-    feeds = Feeds.in_folder(spark, data_dir)
+    feeds = Feeds.in_folder(spark, data_dir).parsed_once()
     checks, failed = materialize_counting(count_offenders(strict_checks(feeds)), "NOT passed")
     if not failed:
         write_report(feeds, new_folder(spark, "report"))
@@ -209,5 +187,36 @@ def buyer_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the customers who bought, their sales in pages of 100 so that every row stays small."""
     feeds = Feeds.in_folder(spark, data_dir)
     buyers = matchable_customers(feeds.customers)
-    pages = join_sales_pages(buyers, feeds.sales, BUYER_PAGE_SIZE, require_sales=True)
-    return pages.selectExpr(*CUSTOMER_KEY, "page_no", "pages", "sales")
+    pages = _join_pages(buyers, feeds.sales, BUYER_PAGE_SIZE, require_sales=True)
+    return pages.selectExpr(*CUSTOMER_KEY, "page_no", "pages", "listed.sale AS sales")
+
+
+def _require_records_fit(customers: DataFrame, sales: DataFrame, on: Sequence[str]) -> None:
+    limit = RECORD_SALES.get(sales.sparkSession)
+    if sales.count() <= limit:
+        return
+    large = sales.groupBy(*on).count().where(f"count > {limit}")
+    largest = join_dimension(large, customers, on).orderBy("count", ascending=False)
+    if found := largest.select(*CUSTOMER_KEY, "count").take(_NAMED_IN_ERROR):
+        listed = comma_list(f"{key!r} in {region} ({count})" for region, key, count in found)
+        raise RecordTooLarge(
+            f"over {limit} sales in a record: {listed}. Ask for pages or raise {RECORD_SALES.key}"
+        )
+
+
+def _join_pages(
+    customers: DataFrame, sales: DataFrame, page_size: int, require_sales: bool, **aggregates: str
+) -> DataFrame:
+    """Matchable customers with their sales in line order, one row per page of ``page_size`` sales.
+
+    Adds ``page_no``, ``pages``, ``listed`` and any further ``aggregates`` over the page's sales.
+    They are null for a customer without sales, who is left out if ``require_sales`` is set.
+    """
+    order = KeyOrder.of(sales, KEY, LINE, row_id=LINE)
+    order, sales = order.shed_keys_missing_from(sales, customers)
+    numbered = order.scan(sales, position=row_number(), key_sales=row_count())
+    pages = numbered.groupBy(*KEY, *named(page_no=f"(position - 1) DIV {page_size} + 1")).agg(
+        *named(pages=f"(max(key_sales) - 1) DIV {page_size} + 1", listed=_LISTED, **aggregates)
+    )
+    how = "inner" if require_sales else "right"
+    return salted_join(pages, customers, order.hot, how, spread_by=["page_no"])

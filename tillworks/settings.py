@@ -26,6 +26,9 @@ HOT_KEY_ROWS = Setting("spark.tillworks.hotKeyRows", 50_000)
 # The most rows that are handed to one task to be solved in memory.
 TASK_ROWS = Setting("spark.tillworks.taskRows", 200_000)
 
+# The most sales in one record of the report. That is about 400 MB, and a Spark row ends at 2 GB.
+RECORD_SALES = Setting("spark.tillworks.recordSales", 2_000_000)
+
 # How many sets of changes a keyed table collects before it is written whole again.
 CHANGES_PER_SNAPSHOT = Setting("spark.tillworks.changesPerSnapshot", 30)
 

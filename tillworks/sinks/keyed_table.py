@@ -35,11 +35,17 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, combine: Transform
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Transform,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._changes = BatchLog(spark, f"{path}/changes", schema)
         self._combine = combine
+        self._partition_by = partition_by
         self._columns = self._snapshots.schema.names
 
     def exists(self, before: int | None = None) -> bool:
@@ -56,13 +62,13 @@ class KeyedTable:
             version = max([*snapshot, *changes], default=-1) + 1
         rows = rows.select(self._columns)
         if not snapshot:
-            self._snapshots.write(version, Output(rows))
+            self._snapshots.write(version, Output(rows, self._partition_by))
         elif len(changes) < CHANGES_PER_SNAPSHOT.get(rows.sparkSession):
-            self._changes.write(version, Output(rows))
+            self._changes.write(version, Output(rows, self._partition_by))
         else:
             numbered = rows.selectExpr("*", f"{version}L AS {BATCH}")
             whole = self._combine(numbered.unionByName(self._stored(snapshot, changes)))
-            self._snapshots.write(version, Output(whole.select(self._columns)))
+            self._snapshots.write(version, Output(whole.select(self._columns), self._partition_by))
 
     def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The current rows, or those that were current before a version.

@@ -36,24 +36,28 @@ class Output:
 
 @dataclass(frozen=True)
 class JobResult:
-    """What a job wrote below ``folder`` and what it counted."""
+    """A reader for each output that a job wrote, and what it counted."""
 
-    folder: str
-    outputs: Mapping[str, Output]
+    readers: Mapping[str, Callable[[], DataFrame]]
     counters: Mapping[str, int]
 
     def read(self, name: str) -> DataFrame:
         """The stored content of one output."""
-        written = self.outputs[name].rows
-        stored = written.sparkSession.read.schema(written.schema).parquet(f"{self.folder}/{name}")
-        return stored.selectExpr(*written.columns)
+        return self.readers[name]()
 
 
 def replace_outputs(folder: str, **outputs: Output) -> JobResult:
     """Write each output to the subfolder of its name, all at once, replacing an earlier run's."""
     spark = next(iter(outputs.values())).rows.sparkSession
+
+    def read(name: str) -> DataFrame:
+        written = outputs[name].rows
+        stored = spark.read.schema(written.schema).parquet(f"{folder}/{name}")
+        return stored.selectExpr(*written.columns)
+
     writes = [partial(replace_output, f"{folder}/{name}", out) for name, out in outputs.items()]
-    return JobResult(folder, outputs, add_counters(run_together(spark, *writes)))
+    counters = add_counters(run_together(spark, *writes))
+    return JobResult({name: partial(read, name) for name in outputs}, counters)
 
 
 def replace_output(path: str, output: Output) -> dict[str, int]:
@@ -91,23 +95,33 @@ class TargetTable:
     location: str
     in_catalog: bool = False
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's only content, creating the table if it is absent.
 
         A folder that holds anything but the files of such a table is refused.
         """
-        writer = rows.write.mode("overwrite")
+        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
         if self.in_catalog:
-            writer.saveAsTable(self.location)
+            # A catalog table keeps the option, for the inserts that follow.
+            writer.option("partitionOverwriteMode", "dynamic").saveAsTable(self.location)
             return
+        own_names = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
         for path in matching_paths(rows.sparkSession, f"{self.location}/*"):
-            if not path.rpartition("/")[2].startswith(("part-", "_", ".")):
+            if not path.rpartition("/")[2].startswith(own_names):
                 raise FileExistsError(f"{self.location} is not a table: it holds {path}")
-        writer.parquet(self.location)
+        writer.options(**_WRITE_OPTIONS).parquet(self.location)
+
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace the partitions that ``rows`` fall into, and leave the others untouched."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if self.in_catalog:
+            writer.insertInto(self.location)
+        else:
+            writer.partitionBy(*partition_by).parquet(self.location)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's current content."""
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The table's current content, which has the columns of ``schema``."""
         if self.in_catalog:
             spark.catalog.refreshTable(self.location)
             return spark.table(self.location)
-        return spark.read.parquet(self.location)
+        return spark.read.schema(schema).parquet(self.location)

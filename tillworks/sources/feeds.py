@@ -1,12 +1,15 @@
 """The five retail feeds as one input."""
 
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_COUNTRIES, RegionRules, region_of
+from tillworks.operators.sizes import spread_small
+from tillworks.sinks.outputs import run_together
+from tillworks.sinks.workspace import materialize
 from tillworks.sources.layouts import CUSTOMER, SALE, Layout
 from tillworks.sources.tables import read_input, read_table
 
@@ -38,11 +41,26 @@ class Feeds:
         paths: Mapping[str, str],
         file_format: str = "text",
         region_rules: RegionRules = REGION_COUNTRIES,
+        delivery_no: int = 0,
     ) -> Self:
-        """The feeds at one path each, keyed by feed name."""
-        return cls(
-            lambda feed: read_input(spark, paths[feed], f"{feed}_feed", file_format), region_rules
+        """The feeds at one path each, keyed by feed name.
+
+        Text lines are numbered after those of all deliveries before ``delivery_no``.
+        """
+
+        def open_feed(feed: str) -> DataFrame:
+            return read_input(spark, paths[feed], f"{feed}_feed", file_format, delivery_no)
+
+        return cls(open_feed, region_rules)
+
+    def parsed_once(self) -> "Feeds":
+        """The same feeds with customers and sales typed and stored, for a job with many outputs."""
+        layouts = (CUSTOMER, SALE)
+        tables = [layout.sorted_out(spread_small(self.lines(layout))) for layout in layouts]
+        stored = run_together(
+            tables[0].sparkSession, *(partial(materialize, rows) for rows in tables)
         )
+        return _ParsedFeeds(self, dict(zip((CUSTOMER.feed, SALE.feed), stored, strict=True)))
 
     def arrivals(self, condition: str) -> "Feeds":
         """Only the customer and sale lines that meet ``condition``, with the whole lookup lists."""
@@ -81,3 +99,22 @@ class Feeds:
     def sales(self) -> DataFrame:
         """The typed sales."""
         return self.records(SALE)
+
+
+class _ParsedFeeds(Feeds):
+    def __init__(self, raw: Feeds, sorted_out: Mapping[str, DataFrame]) -> None:
+        super().__init__(raw._open_feed, raw.region_rules)
+        self._sorted_out = sorted_out
+
+    def parsed_once(self) -> Self:
+        return self
+
+    def records(self, layout: Layout) -> DataFrame:
+        if layout.feed in self._sorted_out:
+            return layout.records_in(self._sorted_out[layout.feed])
+        return super().records(layout)
+
+    def rejects(self, layout: Layout) -> DataFrame:
+        if layout.feed in self._sorted_out:
+            return layout.rejects_in(self._sorted_out[layout.feed])
+        return super().rejects(layout)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.keys import match_key, normalized_phone
 from tillworks.functions.numbers import DECIMAL, parse_integer, parse_number, shortest_decimal
-from tillworks.functions.sql import comma_list, once
+from tillworks.functions.sql import comma_list, extend, once
 from tillworks.functions.text import field_at, has_fields, split_line
 
 NULL_LINE = "null_line"
@@ -74,6 +74,20 @@ class Layout:
         malformed = self.checked(lines).where("reason IS NOT NULL")
         return malformed.selectExpr(f"'{self.feed}' AS feed", "*")
 
+    def sorted_out(self, lines: DataFrame) -> DataFrame:
+        """Records and rejects in one table, told apart by ``outcome``. Rejects keep their line."""
+        outcome = "if(reason IS NULL, 'accepted', 'rejected')"
+        return extend(self.parsed(lines), line="if(reason IS NULL, NULL, line)", outcome=outcome)
+
+    def records_in(self, sorted_out: DataFrame) -> DataFrame:
+        """What ``accepted`` gives, from the result of ``sorted_out``."""
+        return sorted_out.where("outcome = 'accepted'").drop("line", "reason", "outcome")
+
+    def rejects_in(self, sorted_out: DataFrame) -> DataFrame:
+        """What ``rejected`` gives, from the result of ``sorted_out``."""
+        malformed = sorted_out.where("outcome = 'rejected'").drop(*self.columns, "outcome")
+        return malformed.selectExpr(f"'{self.feed}' AS feed", "*")
+
     def _split(self, lines: DataFrame) -> DataFrame:
         split = lines.selectExpr("*", f"{once(split_line('line', len(self.fields)))} AS _parts")
         if not self.numbers:

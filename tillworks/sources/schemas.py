@@ -24,7 +24,7 @@ TABLE_SCHEMAS = {
 WINDOW_COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, value bigint"
 
 REPORT_SCHEMA = """
-    region string, match_key string, page_no bigint, pages bigint,
+    region string, match_key string,
     customer struct<unique_identity string, first_name string, last_name string,
                     country_code string, city string, line_address string, phone_no string,
                     country_name string>,

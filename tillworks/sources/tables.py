@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.sql import named
+from tillworks.functions.sql import extend, named
 from tillworks.operators.joins import join_dimension
 from tillworks.settings import BATCH_BYTES
 from tillworks.sinks.workspace import materialize
@@ -12,8 +12,16 @@ from tillworks.sources.schemas import TABLE_SCHEMAS
 
 FORMATS = ("text", "parquet")
 
-_FILE_TIME = (
-    "convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz)) AS file_time"
+# The column that says from where in which file a text line comes, until the line has its number.
+ORIGIN = "_origin"
+
+# Each delivery or batch of text numbers its lines in a range of this size.
+LINES_PER_DELIVERY = 10**12
+
+_TEXT_LINE = (
+    "value AS line",
+    "convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz)) AS file_time",
+    f"struct(_metadata.file_path, _metadata.file_block_start) AS {ORIGIN}",
 )
 
 
@@ -34,15 +42,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_input(
-    spark: SparkSession, path: str, table: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, table: str, file_format: str = "parquet", delivery_no: int = 0
 ) -> DataFrame:
     """The files at ``path`` with the columns that ``table`` declares.
 
-    Text lines are numbered from 1 in the order of their files' names. They arrive, and for the
-    tally feed happen, when their file was last changed; what text cannot tell is null.
+    Text lines get their ids from ``number_lines``. They arrive, and for the tally feed happen, when
+    their file was last changed; what text cannot tell is null.
     """
     if file_format == "text":
-        return _as_table(_numbered_lines(spark, path), table)
+        return number_lines(_as_table(spark.read.text(path), table), delivery_no)
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
@@ -53,43 +61,34 @@ def stream_input(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files arriving at ``path`` as a stream, like ``read_input`` but without line numbers."""
+    """The files arriving at ``path`` as a stream, like ``read_input``.
+
+    Text lines come with their ``ORIGIN`` instead of an id. A streaming job numbers each batch.
+    """
     if files_per_batch:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
     if file_format == "text":
-        return _as_table(reader.text(path).selectExpr("value AS line", _FILE_TIME), table)
+        return _as_table(reader.text(path), table)
     return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def number_lines(lines: DataFrame, delivery_no: int) -> DataFrame:
+    """Give text lines a ``line_id`` in the order of deliveries, file names and lines, from 1."""
     # The lines are stored first: positions within a file split only agree between two reads as
     # long as Spark cuts the files alike, and it may not after losing an executor.
-    landed = materialize(
-        spark.read.text(path).selectExpr(
-            "value AS line",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS position",
-            _FILE_TIME,
-        )
-    )
-    split = ["file", "split_start"]
-    splits = landed.groupBy(*split).agg(*named(lines="count(*)", last_position="max(position)"))
-    lines_so_far = F.expr("sum(lines) OVER (ORDER BY file, split_start)")
-    shifts = splits.select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
-    shifted = join_dimension(landed, shifts, split)
-    return shifted.selectExpr("position + shift AS line_id", "line", "file_time")
-
-
-def _as_table(lines: DataFrame, table: str) -> DataFrame:
-    known = {name: name for name in lines.columns}
-    known |= {"received_at": "file_time", "event_time": "file_time"}
-    return lines.selectExpr(
-        *(
-            f"cast({known.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
-            f" AS {column.name}"
-            for column in StructType.fromDDL(TABLE_SCHEMAS[table])
-        )
+    landed = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    splits = landed.groupBy(ORIGIN).agg(*named(lines="count(*)", last="max(line_id)"))
+    shift = f"{delivery_no * LINES_PER_DELIVERY}L + sum(lines) OVER (ORDER BY {ORIGIN}) - last"
+    shifted = join_dimension(landed, splits.selectExpr(ORIGIN, f"{shift} AS _shift"), [ORIGIN])
+    return extend(shifted, line_id="line_id + _shift").drop(ORIGIN, "_shift")
+
+
+def _as_table(text: DataFrame, table: str) -> DataFrame:
+    known = {"line": "line", "received_at": "file_time", "event_time": "file_time"}
+    columns = (
+        F.expr(known.get(column.name, "NULL")).cast(column.dataType).alias(column.name)
+        for column in StructType.fromDDL(TABLE_SCHEMAS[table])
     )
+    return text.selectExpr(*_TEXT_LINE).select(*columns, ORIGIN)

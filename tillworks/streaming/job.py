@@ -15,6 +15,7 @@ from tillworks.functions.times import duration
 from tillworks.session import with_defaults
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.outputs import Output, add_counters, run_together
+from tillworks.sources.tables import ORIGIN, number_lines
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +41,8 @@ class StreamJob(ABC):
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark = stream.sparkSession
-        self.stream = stream
+        self._source = stream
+        self.stream = stream.drop(ORIGIN)
         self.folder = folder
         self.counters: Counter[str] = Counter()
 
@@ -52,7 +54,7 @@ class StreamJob(ABC):
         """Run in the background: a batch ``every`` so often, or until the present input is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
         writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
+            self._source.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_and_count)
             .trigger(**trigger)
@@ -67,12 +69,15 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            self.counters["dropped_by_watermark"] += dropped
         return self
 
+    def follow(self, every: timedelta) -> None:
+        """Keep processing input as it arrives, and look for more ``every`` so often."""
+        self.start(every).awaitTermination()
+
     def _store_and_count(self, batch: DataFrame, batch_no: int) -> None:
+        if ORIGIN in batch.columns:
+            batch = number_lines(batch, batch_no)
         self.counters.update(self.store(batch, batch_no))
         logger.info("%s stored batch %d %s", type(self).__name__, batch_no, dict(self.counters))
 

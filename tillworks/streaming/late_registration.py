@@ -1,20 +1,19 @@
 """Matching sales to customers who only register after they have bought."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.keys import REGION_COUNTRIES, RegionRules, region_of
 from tillworks.functions.sql import named
-from tillworks.functions.times import interval, seconds_between, timestamp
-from tillworks.operators.joins import join_dimension, narrowed_to
+from tillworks.functions.times import interval, seconds_between
+from tillworks.operators.joins import join_dimension, narrowed_to, with_keys_of
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import KEY, LINE
-from tillworks.sinks.batch_log import BatchLog
+from tillworks.sinks.batch_log import BATCH
 from tillworks.sinks.keyed_table import KeyedTable, aggregated, newest_wins
-from tillworks.sinks.outputs import Output
-from tillworks.sinks.workspace import new_folder
+from tillworks.sinks.outputs import TargetTable
+from tillworks.sinks.workspace import matching_paths, materialize, new_folder
 from tillworks.sources.layouts import CUSTOMER, SALE
 from tillworks.sources.tables import stream_table
 from tillworks.streaming.job import StreamJob
@@ -22,6 +21,7 @@ from tillworks.streaming.job import StreamJob
 MAX_WAIT = timedelta(hours=72)
 
 _FIRST = "first struct<received_at timestamp_ntz, line_id bigint, region string>"
+_WAITING = ("line_id", *KEY, "received_at")
 _SALE = "line_id bigint, match_key string, received_at timestamp_ntz"
 _MATCH = (
     "line_id bigint, match_key string, customer_line_id bigint, region string, wait_seconds double"
@@ -35,6 +35,9 @@ class LateRegistrationMatching(StreamJob):
     watermark would drop rows whenever one stream lags. Here the first customers and the waiting
     sales are tables instead, and a key's sales are judged again whenever a customer line with that
     key arrives. A sale that follows a customer of its key can never match and is not kept.
+
+    Waiting sales are stored by day of arrival, and a batch lists and reads only the days within
+    reach of its new first customers. Days for which no more customers can come may be expired.
     """
 
     def __init__(
@@ -52,7 +55,7 @@ class LateRegistrationMatching(StreamJob):
         super().__init__(both, folder)
         self.max_wait = max_wait
         self.region_rules = region_rules
-        self._waiting = BatchLog(self.spark, f"{folder}/waiting", _SALE)
+        self._waiting = TargetTable(f"{folder}/waiting")
         self._first_customers = KeyedTable(
             self.spark,
             f"{folder}/first_customers",
@@ -65,14 +68,13 @@ class LateRegistrationMatching(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         registered = self._earliest_per_key(batch.where(f"feed = '{CUSTOMER.feed}'"))
-        self._first_customers.merge(registered, batch_no)
-        sales = SALE.accepted(batch.where(f"feed = '{SALE.feed}'"))
-        judged = [self._hold_and_judge(sales, batch_no)]
-        if batch_no and (earliest := registered.selectExpr("min(first.received_at)").first()[0]):
-            in_reach = f"received_at >= {timestamp(earliest - self.max_wait)}"
-            waiting = self._waiting.read(self._waiting.batches(before=batch_no)).where(in_reach)
-            of_batch = partial(join_dimension, dimension=registered, keys=KEY, how="semi")
-            judged.append(self._judge(waiting, self._first_customers.read(narrow=of_batch)))
+        firsts = self._new_firsts(registered, batch_no) if batch_no else registered
+        self._first_customers.merge(firsts, batch_no)
+        sales = SALE.accepted(batch.where(f"feed = '{SALE.feed}'")).select(*_WAITING)
+        judged = [self._hold_and_judge(materialize(sales), batch_no)]
+        if batch_no:
+            waiting = with_keys_of(self._waiting_for(firsts, batch_no), firsts, KEY, LINE)
+            judged.append(self._verdicts(join_dimension(waiting, firsts, KEY, spread_by=LINE)))
         self._matches.merge(union_all(judged), batch_no)
 
     def read(self) -> DataFrame:
@@ -88,22 +90,44 @@ class LateRegistrationMatching(StreamJob):
             .agg(*named(first="min(struct(received_at, line_id, region))"))
         )
 
-    def _hold_and_judge(self, sales: DataFrame, batch_no: int) -> DataFrame:
-        """Keep the new sales that no customer precedes, and return those that match already."""
-        first_customers = narrowed_to(self._first_customers.read(), sales, KEY)
-        early = join_dimension(sales, first_customers, KEY, "left", LINE).where(
-            "first IS NULL OR received_at < first.received_at"
+    def _new_firsts(self, registered: DataFrame, batch_no: int) -> DataFrame:
+        """The registrations that are now the ``first`` of their key, with the ``former`` one."""
+        registered = materialize(registered)
+        known = self._first_customers.read(
+            batch_no, lambda rows: with_keys_of(rows, registered, KEY)
         )
-        self._waiting.write(batch_no, Output(early.select(self._waiting.schema.names)))
-        return self._judge(self._waiting.read([batch_no]), first_customers).dropna()
+        both = join_dimension(registered, known.withColumnRenamed("first", "former"), KEY, "left")
+        return materialize(both.where("former IS NULL OR first < former"))
+
+    def _waiting_for(self, firsts: DataFrame, batch_no: int) -> DataFrame:
+        """The earlier batches' sales of the days on which these customers make or undo a match."""
+        moments = firsts.selectExpr("explode(array(first.received_at, former.received_at)) AS at")
+        days = moments.selectExpr(
+            f"explode(sequence(date(at - {interval(self.max_wait)}), date(at)))"
+        )
+        patterns = (f"{self._waiting.location}/day={day}" for (day,) in days.distinct().collect())
+        folders = [folder for pattern in patterns for folder in matching_paths(self.spark, pattern)]
+        reader = self.spark.read.schema(f"{_SALE}, day date, {BATCH} bigint")
+        if folders:
+            reader = reader.option("basePath", self._waiting.location)
+        return reader.parquet(*folders).where(f"{BATCH} < {batch_no}")
 
-    def _judge(self, sales: DataFrame, first_customers: DataFrame) -> DataFrame:
-        """The sales with their key's first customer; ``wait_seconds`` is null unless they match."""
+    def _hold_and_judge(self, sales: DataFrame, batch_no: int) -> DataFrame:
+        """Keep the new sales that no customer precedes, and return those that match already."""
+        known = self._first_customers.read(narrow=lambda rows: narrowed_to(rows, sales, KEY))
+        met = join_dimension(sales, known, KEY, "left", LINE)
+        early = materialize(met.where("first IS NULL OR received_at < first.received_at"))
+        held = early.selectExpr(*_WAITING, "date(received_at) AS day", f"{batch_no}L AS {BATCH}")
+        self._waiting.replace_partitions(held.hint("rebalance", "day"), ["day", BATCH])
+        return self._verdicts(early).dropna()
+
+    def _verdicts(self, sales: DataFrame) -> DataFrame:
+        """For sales with their ``first`` customer, ``wait_seconds``; null unless the two match."""
         in_time = f"""
             first.received_at > received_at
             AND first.received_at <= received_at + {interval(self.max_wait)}"""
         wait = seconds_between("received_at", "first.received_at")
-        return join_dimension(sales, first_customers, KEY, spread_by=LINE).selectExpr(
+        return sales.selectExpr(
             "line_id",
             *KEY,
             "first.line_id AS customer_line_id",

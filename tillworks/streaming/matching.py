@@ -24,7 +24,7 @@ class SalesMatching(AppendJob):
     """
 
     def __init__(self, sale_lines: DataFrame, folder: str, feeds: Feeds) -> None:
-        super().__init__(sale_lines.select("line_id", "line"), folder)
+        super().__init__(sale_lines.drop("gateway_id", "sold_at", "received_at"), folder)
         self.feeds = feeds
         self._customers = materialize(matchable_customers(feeds.customers))
 

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.money import MONEY
 from tillworks.functions.sql import extend, named, once
@@ -15,7 +16,6 @@ from tillworks.sinks.outputs import Output
 from tillworks.sinks.workspace import new_folder
 from tillworks.sources.layouts import SALE
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.distinct import first_arrivals
 from tillworks.streaming.job import StreamJob
 
 ALERT_SLIDE = timedelta(minutes=15)
@@ -36,7 +36,7 @@ class RejectRateAlerts(StreamJob):
         checked = SALE.checked(sale_lines)
         windows = per_window(checked, HOUR, ["gateway_id"], "received_at", ALERT_SLIDE, **counts)
         key = ["gateway_id", "window_start"]
-        super().__init__(windows.where("malformed > 0").select(*key, *counts), folder)
+        super().__init__(windows.select(*key, *counts), folder)
         self.one_in = one_in
         self._windows = KeyedTable(
             self.spark, f"{folder}/windows", self.stream.schema, newest_wins(key)
@@ -46,8 +46,14 @@ class RejectRateAlerts(StreamJob):
         self._windows.merge(batch, batch_no)
 
     def read(self) -> DataFrame:
-        """The alerts that stand. One is withdrawn if enough good lines of its window follow."""
-        return self._windows.read().where(f"malformed * {self.one_in} > lines")
+        """The alerts that stand. Until it ``is_final``, good lines may still withdraw an alert.
+
+        That is until a line of any gateway has arrived after the alert's hour.
+        """
+        windows = self._windows.read()
+        alerts = windows.where(f"malformed * {self.one_in} > lines")
+        last_over = windows.agg(*named(start=f"max(window_start) - {interval(HOUR)}")).scalar()
+        return alerts.withColumn("is_final", F.col("window_start") <= last_over)
 
 
 class GatewaySilences(StreamJob):
@@ -113,10 +119,9 @@ def _join_spells(pieces: DataFrame) -> DataFrame:
 class TerminalTotals(StreamJob):
     """Counts and sums card payments per terminal and window, each message once."""
 
-    output_mode = "update"
-
     def __init__(self, messages: DataFrame, folder: str, length: timedelta = HOUR) -> None:
-        super().__init__(first_arrivals(messages.drop("received_at", "magnet_holder_name")), folder)
+        payments = messages.drop("received_at", "magnet_holder_name")
+        super().__init__(payments.dropDuplicates(["message_id"]), folder)
         self.length = length
         self._totals = KeyedTable(
             self.spark,
@@ -144,7 +149,7 @@ class TerminalTotals(StreamJob):
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which over a fifth of a gateway's sale lines were malformed."""
     lines = stream_table(spark, data_dir, "sale_feed")
-    return RejectRateAlerts(lines, new_folder(spark, "alerts")).catch_up().read()
+    return RejectRateAlerts(lines, new_folder(spark, "alerts")).catch_up().read().drop("is_final")
 
 
 def stream_gateway_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,92 +1,170 @@
-"""One final count per window. Events that come after their window has closed are dropped."""
+"""One final count per window. Events that come after their window has closed are kept out of it."""
 
+import time
+from abc import abstractmethod
+from collections import Counter
 from datetime import timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.sql import extend, named
-from tillworks.functions.times import (
-    duration,
-    epoch_micros,
-    from_epoch_micros,
-    interval,
-    window_start,
-)
+from tillworks.functions.times import epoch_micros, interval, micros_in, window_start
 from tillworks.operators.unions import union_all
-from tillworks.operators.windows import SECOND, count_per_window
+from tillworks.operators.windows import SECOND
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.outputs import Output
 from tillworks.sinks.workspace import new_folder
 from tillworks.sources.schemas import WINDOW_COUNTS_SCHEMA
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.job import AppendJob, StreamJob
+from tillworks.streaming.job import StreamJob
 from tillworks.streaming.windows import WINDOW
 
+# Clock readings, in microseconds since the epoch, before and after all windows.
+_DAWN, _END_OF_INPUT = -(2**62), 2**62
 
-class OnTimeWindowCounts(StreamJob):
-    """Emits each window's count when arrival time reaches the window's end, and drops later ticks.
 
-    Spark's watermark would make lateness depend on where batches happen to be cut, so a tick is
-    judged by its own ``received_at`` instead. Only open windows are carried from batch to batch.
-    If files come out of arrival order, on-time ticks of a window that is already out are emitted
-    as a supplement, which ``read`` adds to it.
+class _Closing(NamedTuple):
+    """Windows that end after ``since`` and by ``until`` are final as ``last_batch`` left them."""
+
+    number: int
+    last_batch: int
+    since: int
+    until: int
+
+
+class FinalWindowCounts(StreamJob):
+    """Emits each window once: when all input present is read and a clock has passed its end.
+
+    Spark's watermark moves after every batch, so what it drops would depend on how a backlog is cut
+    and in which order its files are read. Here batches only add to the open windows, and windows
+    close when the job has caught up. Only open windows are carried from batch to batch, with one
+    row of running totals, from which the counters are read also after a restart.
     """
 
-    def __init__(self, ticks: DataFrame, folder: str, length: timedelta = SECOND) -> None:
+    def __init__(self, ticks: DataFrame, folder: str, length: timedelta, clock: str) -> None:
         start = window_start("event_time", length)
         windowed = extend(ticks, window_start=start, window_end=f"{start} + {interval(length)}")
-        super().__init__(windowed.select(*WINDOW, "received_at"), folder)
+        super().__init__(windowed, folder)
         self.emitted = BatchLog(self.spark, f"{folder}/counts", WINDOW_COUNTS_SCHEMA)
-        self._working = BatchLog(
-            self.spark, f"{folder}/working", f"{WINDOW_COUNTS_SCHEMA}, arrival bigint"
-        )
-
-    def store(self, batch: DataFrame, batch_no: int) -> dict[str, int]:
-        if batch_no in self.emitted and batch_no not in self._working:
+        self._clock = clock
+        working = f"{WINDOW_COUNTS_SCHEMA}, late bigint, untimed bigint, clock bigint"
+        self._working = BatchLog(self.spark, f"{folder}/working", working)
+        closing = ", ".join(f"{name} bigint" for name in _Closing._fields)
+        self._closings = BatchLog(self.spark, f"{folder}/closings", closing)
+        stored = self._closings.read(self._closings.batches()[-1:]).first()
+        self._closing = _Closing(*stored or (-1, -1, _DAWN, _DAWN))
+
+    @abstractmethod
+    def _is_late(self) -> str:
+        """The condition for a tick not to count."""
+
+    @abstractmethod
+    def _set_aside(self, batch: DataFrame, batch_no: int) -> None:
+        """Store what a batch brings for the windows that are already out."""
+
+    @property
+    def _is_closed(self) -> str:
+        return _ended_by(self._closing.until)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        if self._closing.until == _END_OF_INPUT:
             raise RuntimeError(f"the stream in {self.folder} was finished and takes no more input")
+        late = self._is_late()
         arrived = batch.selectExpr(
-            *WINDOW,
-            "bigint(received_at < window_end) AS value",
-            f"{epoch_micros('received_at')} AS arrival",
-            "received_at >= window_end AS is_late",
+            *(f"if({late}, NULL, {bound}) AS {bound}" for bound in WINDOW),
+            f"bigint(NOT ({late})) AS value",
+            f"bigint({late}) AS late",
+            "bigint(event_time IS NULL) AS untimed",
+            f"{self._clock} AS clock",
+        )
+        into_totals = {bound: f"if({self._is_closed}, NULL, {bound})" for bound in WINDOW}
+        carried = extend(self._working.read_previous(batch_no), **into_totals)
+        sums = named(
+            value="sum(value)", late="sum(late)", untimed="sum(untimed)", clock="max(clock)"
         )
-        still_open = _windows(self._working.read_previous(batch_no), closed=False)
-        windows = union_all([arrived, still_open]).groupBy(*WINDOW)
-        working = windows.agg(
-            *named(value="sum(value)", arrival="max(arrival)", late="count_if(is_late)")
+        working = union_all([arrived, carried]).groupBy(*WINDOW).agg(*sums)
+        self._working.write(batch_no, Output(working))
+        self._set_aside(batch, batch_no)
+
+    def catch_up(self) -> Self:
+        """Read all input that has arrived, and emit the windows that are final then."""
+        super().catch_up()
+        latest = self._working.read(self._working.batches()[-1:])
+        totals = named(
+            clock=f"nvl(max(clock), {_DAWN}L)",
+            counted_ticks="nvl(sum(value), 0)",
+            late_ticks="nvl(sum(late), 0)",
+            untimed_ticks="nvl(sum(untimed), 0)",
         )
-        late = {"late_ticks": "coalesce(sum(late), 0)"}
-        counters = self._working.write(batch_no, Output(working, counters=late))
-        closed = _windows(self._working.read([batch_no]), closed=True)
-        self.emitted.write(batch_no, Output(closed.drop("arrival")))
-        return counters
+        self.counters = Counter(latest.agg(*totals).first().asDict())
+        self._close_until(self.counters.pop("clock"))
+        return self
+
+    def follow(self, every: timedelta) -> None:
+        while True:
+            self.catch_up()
+            time.sleep(every.total_seconds())
 
     def finish(self) -> Self:
         """Take the input that has arrived as the last, and emit the windows that stay open."""
-        self.catch_up()
-        end = max(self._working.batches(), default=-1) + 1
-        still_open = _windows(self._working.read_previous(end), closed=False)
-        self.emitted.write(end, Output(still_open.drop("arrival")))
+        self.catch_up()._close_until(_END_OF_INPUT)
         return self
 
-    def read(self) -> DataFrame:
-        """The number of on-time ticks, as ``value``, of each window emitted so far."""
-        return self.emitted.read().groupBy(*WINDOW).agg(*named(value="sum(value)"))
+    def _close_until(self, until: int) -> None:
+        # A closing is decided before it is carried out, so one that was cut short ends the same
+        # way.
+        self._emit()
+        if until > self._closing.until:
+            last_batch = max(self._working.batches(), default=-1)
+            closing = _Closing(self._closing.number + 1, last_batch, self._closing.until, until)
+            row = named(**{name: f"{value}L" for name, value in closing._asdict().items()})
+            self._closings.write(closing.number, Output(self.spark.range(0, 1, 1, 1).select(row)))
+            self._closing = closing
+            self._emit()
+
+    def _emit(self) -> None:
+        number, last_batch, since, until = self._closing
+        if number >= 0 and number not in self.emitted:
+            working = self._working.read_previous(last_batch + 1)
+            final = working.where(f"{_ended_by(until)} AND NOT {_ended_by(since)}")
+            self.emitted.write(number, Output(final.select(*WINDOW, "value")))
+
+
+class OnTimeWindowCounts(FinalWindowCounts):
+    """Counts the ticks that were received before their window ended. The clock is arrival time.
+
+    On-time ticks that are only delivered once their window is out go to ``corrections``.
+    """
 
+    def __init__(self, ticks: DataFrame, folder: str, length: timedelta = SECOND) -> None:
+        times = ticks.select("event_time", "received_at")
+        super().__init__(times, folder, length, clock=epoch_micros("received_at"))
+        self.corrections = BatchLog(self.spark, f"{folder}/corrections", WINDOW_COUNTS_SCHEMA)
+
+    def _is_late(self) -> str:
+        return "received_at >= window_end"
+
+    def _set_aside(self, batch: DataFrame, batch_no: int) -> None:
+        belated = self._working.read([batch_no]).where(self._is_closed)
+        self.corrections.write(batch_no, Output(belated.select(*WINDOW, "value")))
 
-def _windows(counted: DataFrame, closed: bool) -> DataFrame:
-    """The windows with on-time ticks that have, or have not, ended by the latest arrival."""
-    clock = counted.agg(*named(clock="max(arrival)")).scalar()
-    has_ended = f"{epoch_micros('window_end')} <= arrival"
-    return counted.withColumn("arrival", clock).where(f"value > 0 AND ({has_ended}) = {closed}")
+    def catch_up(self) -> Self:
+        super().catch_up()
+        (corrected,) = self.corrections.read().selectExpr("nvl(sum(value), 0)").first()
+        self.counters["corrected_ticks"] = corrected
+        return self
+
+    def read(self) -> DataFrame:
+        """The on-time ticks, as ``value``, of each window emitted so far, corrections included."""
+        counts = union_all([self.emitted.read(), self.corrections.read()])
+        return counts.groupBy(*WINDOW).agg(*named(value="sum(value)"))
 
 
-class WatermarkedWindowCounts(AppendJob):
-    """Emits each window's ``counts`` once the newest event time is ``allowance`` past its end.
+class WatermarkedWindowCounts(FinalWindowCounts):
+    """Counts events that carry no arrival time. The clock is the newest event less ``allowance``.
 
-    This is the cheapest count for a stream without end, as Spark forgets a window once it is out.
-    The watermark moves between batches, so which late events still count depends on the batches.
+    Events that are delivered once their window is out are stored in ``dropped``.
     """
 
     def __init__(
@@ -96,14 +174,23 @@ class WatermarkedWindowCounts(AppendJob):
         allowance: timedelta = timedelta(),
         length: timedelta = SECOND,
     ) -> None:
-        # A watermark needs a timestamp with a zone.
-        zoned = extend(events, event_time=f"timestamp_micros({epoch_micros('event_time')})")
-        counts = count_per_window(zoned.withWatermark("event_time", duration(allowance)), length)
-        bounds = {name: from_epoch_micros(f"unix_micros({name})") for name in WINDOW}
-        super().__init__(extend(counts, **bounds), folder)
+        clock = f"{epoch_micros('event_time')} - {micros_in(allowance)}"
+        super().__init__(events, folder, length, clock)
+        self.dropped = BatchLog(self.spark, f"{folder}/dropped", events.schema)
+
+    def _is_late(self) -> str:
+        return self._is_closed
+
+    def _set_aside(self, batch: DataFrame, batch_no: int) -> None:
+        self.dropped.write(batch_no, Output(batch.where(self._is_closed).drop(*WINDOW)))
+
+    def read(self) -> DataFrame:
+        """The windows emitted so far."""
+        return self.emitted.read()
+
 
-    def outputs(self, batch: DataFrame) -> dict[str, Output]:
-        return {"counts": Output(batch, counters={"windows_emitted": "count(*)"})}
+def _ended_by(clock: int) -> str:
+    return f"({epoch_micros('window_end')} <= {clock}L)"
 
 
 def stream_on_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +200,6 @@ def stream_on_time_window_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_watermarked_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks per second, for the seconds that a watermark without allowance has closed."""
+    """The ticks per second, each second emitted once when event time has passed it."""
     ticks = stream_table(spark, data_dir, "ticks")
-    return WatermarkedWindowCounts(ticks, new_folder(spark, "watermark")).catch_up().read("counts")
+    return WatermarkedWindowCounts(ticks, new_folder(spark, "watermark")).finish().read()

@@ -4,52 +4,70 @@ from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillworks.functions.numbers import parse_integer
 from tillworks.functions.sql import extend, named
 from tillworks.functions.times import window_start
+from tillworks.operators.unions import union_all
 from tillworks.operators.windows import SECOND, count_per_window, sum_per_window
 from tillworks.sinks.batch_log import BatchLog
 from tillworks.sinks.keyed_table import KeyedTable, aggregated
 from tillworks.sinks.outputs import Output, TargetTable
-from tillworks.sinks.workspace import matching_paths, new_folder
+from tillworks.sinks.workspace import matching_paths, materialize_measuring, new_folder
 from tillworks.sources.schemas import WINDOW_COUNTS_SCHEMA
 from tillworks.sources.sequence import TickSequence
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.distinct import first_arrivals
 from tillworks.streaming.job import StreamJob
 
 WINDOW = ("window_start", "window_end")
 
+# The counts table has one partition per hour, such as 2026030212.
+_HOUR = "hour"
+_HOUR_NUMBER = """
+    ((year(window_start) * 100L + month(window_start)) * 100 + day(window_start)) * 100
+    + hour(window_start)"""
+_COUNTS_TABLE = f"{WINDOW_COUNTS_SCHEMA}, {_HOUR} bigint"
+
 
 class WindowCounts(StreamJob):
     """Keeps ``target`` equal to the number of events per window.
 
     A run is a ``folder``: a new one replaces what earlier runs left in the table, and the same one
-    resumes. State and table grow with the time covered, not with the number of events.
+    resumes. The table is the only state. After the first batch, a batch reads and rewrites just the
+    hours in which it has events, so its cost does not grow with the age of the run.
     """
 
-    output_mode = "complete"
-
     def __init__(
         self, events: DataFrame, folder: str, target: TargetTable, length: timedelta = SECOND
     ) -> None:
-        super().__init__(count_per_window(events, length), folder)
+        super().__init__(events.select("event_time"), folder)
         self.target = target
+        self.length = length
+        self._staged = BatchLog(self.spark, f"{folder}/staged", _COUNTS_TABLE)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.target.replace(batch.to(StructType.fromDDL(WINDOW_COUNTS_SCHEMA)))
+        added = extend(count_per_window(batch, self.length), **{_HOUR: _HOUR_NUMBER})
+        if batch_no == 0:
+            self.target.replace(added.hint("rebalance", _HOUR), [_HOUR])
+            return
+        # The new totals are staged first, so that a replay publishes them without adding again.
+        if batch_no not in self._staged:
+            added, seen = materialize_measuring(added, hours=f"collect_set({_HOUR})")
+            stored = self.target.read(batch.sparkSession, _COUNTS_TABLE)
+            both = union_all([stored.where(stored[_HOUR].isin(seen["hours"])), added])
+            totals = both.groupBy(*WINDOW, _HOUR).agg(*named(value="sum(value)"))
+            self._staged.write(batch_no, Output(totals.hint("rebalance", _HOUR)))
+        self.target.replace_partitions(self._staged.read([batch_no]), [_HOUR])
 
     def catch_up(self) -> Self:
         super().catch_up()
         if not matching_paths(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*"):
-            self.target.replace(self.spark.read.schema(WINDOW_COUNTS_SCHEMA).parquet())
+            self.target.replace(self._staged.read([]), [_HOUR])
         return self
 
     def read(self) -> DataFrame:
-        """The content of the target table."""
-        return self.target.read(self.spark)
+        """The counts in the target table."""
+        return self.target.read(self.spark, _COUNTS_TABLE).drop(_HOUR)
 
 
 class SequenceCounts(WindowCounts):
@@ -71,7 +89,6 @@ class SequenceCounts(WindowCounts):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if self._has_ended:
             # The stop may cut this batch short, so it must not begin to replace the table.
-            batch.count()
             return
         super().store(batch, batch_no)
         self._has_ended = (batch_no + 1) * self.sequence.per_second >= self.sequence.length
@@ -118,8 +135,6 @@ class WindowSums(StreamJob):
 class DistinctWindowCounts(StreamJob):
     """Counts the distinct ticks and runs per window, however often and late a tick comes again."""
 
-    output_mode = "update"
-
     def __init__(self, ticks: DataFrame, folder: str, length: timedelta = SECOND) -> None:
         # A tick states two facts: that it happened, and that its run was active in its window.
         facts = f"""
@@ -127,7 +142,7 @@ class DistinctWindowCounts(StreamJob):
                          struct(false AS is_tick, 0L AS seq_no,
                                 {window_start("event_time", length)} AS event_time)))"""
         timed = ticks.where("event_time IS NOT NULL")
-        super().__init__(first_arrivals(timed.selectExpr("run_id", facts)), folder)
+        super().__init__(timed.selectExpr("run_id", facts).dropDuplicates(), folder)
         self.length = length
         self._counts = KeyedTable(
             self.spark,
