@@ -22,9 +22,9 @@ from tillworks.llm.tree_model import TreeModel, Trees
 
 FIRST, SECOND, THIRD, CHATTER = prose(0, 60), prose(1, 45), prose(2, 70), prose(3, 25)
 STORY = f"<h1>Tides &amp; moons</h1><p>{FIRST}<p>Yes.<h2>More</h2><p>{SECOND} <a href=x>here</a>."
-ENDING = f"<ul><li>One<li>Two</ul><p>{THIRD}</p>"
+ENDING = f"<ul><li>One<li>Two</ul><p><a href=y>Source</a></p><p>{THIRD}</p>"
 MAIN_TEXT = "\n\n".join(
-    ["Tides & moons", FIRST, "Yes.", "More", f"{SECOND} here.", "One", "Two", THIRD]
+    ["Tides & moons", FIRST, "Yes.", "More", f"{SECOND} here.", "One", "Two", "Source", THIRD]
 )
 LINKS = "<ul>" + "<li><a href='/a'>Some other page</a></li>" * 6 + "</ul>"
 
@@ -46,6 +46,8 @@ DESIGNS = {
         <div class="a5"><p>{CHATTER}</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}{ENDING}<tr><td>All rights reserved</table>",
     "in a form": f"<form><nav>{LINKS}</nav><article>{STORY}{ENDING}</article><p>Imprint</p></form>",
+    "teasers": f"""<article>{STORY}{ENDING}<div>{LINKS}</div></article>
+        {f"<article><h2><a href=z>Next</a></h2><p>{CHATTER}</p></article>" * 3}""",
     "bare": STORY + ENDING,
 }
 

@@ -32,8 +32,12 @@ FURNITURE_NAMES = frozenset(
     " subscribe teaser toolbar topbar trending widget".split()
 )
 
+# The words that mark the article, or the main area around it.
+MAIN_NAMES = frozenset("article content entry main post story".split())
+
 _KIND_OF_TAG = {tag: number for number, tags in enumerate(KINDS.values()) for tag in tags}
 _KIND = {kind: number for number, kind in enumerate(KINDS)}
+_NO_HEADING = 7
 
 
 class PageTrees(Trees):
@@ -59,18 +63,21 @@ class PageTrees(Trees):
         self._chars = self.below(np.array([sum(map(len, node.pieces)) for node in nodes]))
         self._prose = self._chars - self.below(np.array([node.link_chars for node in nodes]))
         self._share = self._prose / np.maximum(self._at_root(self._prose), 1)
-        self._is_headline = tags == "h1"
+        self._heading_ranks = np.array(
+            [int(tag[1]) if tag in HEADINGS else _NO_HEADING for tag in tags]
+        )
 
         # A wrapper of the article is not furniture, whatever it is named after.
-        main = (self.kinds == _KIND["main"]) | called("main") & ~called(*FURNITURE_NAMES)
-        wraps = self.holds(tags == "main") | (tags == "form") & (self._share > 0.95)
-        wraps |= self.holds(self._is_headline) & (self.holds(main) | (self._share > 0.5))
         marked = np.array([tag in FURNITURE_TAGS for tag in tags], bool) | called(*FURNITURE_NAMES)
-        page_header = ((tags == "header") | called("header")) & ~self.within(main)
-        page_header &= ~called("article", "entry", "post")
+        header = ((tags == "header") | called("header")) & ~called("article", "entry", "post")
+        main = (self.kinds == _KIND["main"]) | called(*MAIN_NAMES) & ~marked & ~self.within(header)
+        wraps = self.holds(tags == "main") | (tags == "form") & (self._share > 0.95)
+        titled = self.holds(tags == "h1")
+        wraps |= self.holds(main & titled) | titled & (self._share > 0.5)
+        page_header = header & (~self.within(main) | self.holds(tags == "nav"))
         self._furniture = (marked | page_header) & ~wraps | called("hidden")
         self._in_furniture = self.within(self._furniture)
-        self._main = (self.kinds == _KIND["main"]) & ~self._in_furniture
+        self._main = main & ~self._in_furniture
         self._articles = (tags == "article") & self._main
 
     def marked_content(self) -> np.ndarray:
@@ -81,34 +88,36 @@ class PageTrees(Trees):
     def features(self) -> np.ndarray:
         """One row of numbers for each node."""
         in_main = self.within(self._main)
-        headlines = self._is_headline & ~self._in_furniture
+        headlines = self._headlines()
         headlines_so_far = np.cumsum(headlines)
-        headed = self.holds(headlines) & (self._share > 0.1) & (self.kinds != _KIND["heading"])
+        headed = self.holds(headlines) & (self._prose > self.below(self._prose * headlines))
         story = headed & (self.below(headed) == 1)
         densest = self._densest()
+        lead_articles = self._articles & self.holds(headlines)
         link_density = 1 - (self._prose + 1) / (self._chars + 1)
-        columns = [
-            *(self.kinds == kind for kind in range(self.kind_count)),
-            self._furniture,
-            self._in_furniture,
+        after_headline = headlines_so_far > self._at_root(headlines_so_far)
+        evidence = [
             in_main,
-            self.within(self._articles & self.holds(headlines | densest)),
+            self.within(lead_articles),
+            self._beside(lead_articles),
             self._beside(self._main),
             self._beside(self._articles),
             self.holds(headlines),
             self.within(headlines),
-            self._at_root(self.holds(headlines)) & (
-                headlines_so_far == self._at_root(headlines_so_far)
-            ),
+            self._at_root(self.holds(headlines)) & ~after_headline,
             self._beside(story),
             self.within(densest),
             self.holds(densest),
             self._chars == 0,
-            np.log1p(np.minimum(self._prose, 400)) / 6 * ~self._in_furniture * ~in_main,
+            np.log1p(np.minimum(self._prose, 400)) / 6 * ~in_main,
             self._share,
-            link_density * in_main,
+            link_density * in_main * ~self.within(self.kinds == _KIND["paragraph"]),
             link_density * ~in_main,
         ]
+        kinds = (self.kinds == kind for kind in range(self.kind_count))
+        # Nothing speaks for text inside furniture, however much it reads like an article.
+        outside_furniture = (column * ~self._in_furniture for column in evidence)
+        columns = [*kinds, self._furniture, self._in_furniture, *outside_furniture]
         return np.array(columns, np.float32).T
 
     def _at_root(self, values: np.ndarray) -> np.ndarray:
@@ -119,6 +128,12 @@ class PageTrees(Trees):
         holds = self.holds(chosen)
         return self._at_root(holds) & ~holds & ~self.within(chosen)
 
+    def _headlines(self) -> np.ndarray:
+        """On each page, the headings of the highest rank that are neither furniture nor links."""
+        ranks = np.where(self._in_furniture | (self._prose <= 0), _NO_HEADING, self._heading_ranks)
+        highest = np.minimum.reduceat(ranks, self.offsets[:-1])[self._page]
+        return (ranks == highest) & (ranks < _NO_HEADING)
+
     def _densest(self) -> np.ndarray:
         """On each page, the element whose children hold the most prose directly."""
         counted = np.flatnonzero((self.kinds == _KIND["text"]) & ~self._in_furniture)

@@ -21,6 +21,7 @@ _PARTS = {
     "menu": ("nav", "menu"),
     "notice": ("div", "cookie-notice"),
     "sidebar": ("aside", "sidebar"),
+    "teaser": ("article", "teaser"),
 }
 
 _FILLING_PARAGRAPHS = 50
@@ -42,23 +43,24 @@ class _Layout:
     def __init__(self, paragraphs: Sequence[str], draw: random.Random) -> None:
         self.content: list[str] = []
         self._paragraphs, self._draw = paragraphs, draw
-        self._style = draw.choice(["semantic", "semantic", "named", "named", "nameless"])
+        self._style = draw.choice(["semantic", "semantic", "named", "nameless", "nameless"])
+        self._plain_box = draw.choice(["div", "div", "div", "td"])
 
     def page(self) -> str:
         article = self._article()
+        main = self._box("main", "{}") if self._chance(0.5) else "{}"
         # Many pages declare their article and nothing else.
-        if self._chance(0.2):
+        if self._chance(0.3):
             self._style = "nameless"
         above = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         middle = self._some(self._menu, self._advert, chance=0.15) + article
-        middle += self._some(self._advert, self._comments, self._form, chance=0.3)
-        if self._chance(0.5):
-            middle = self._box("main", middle)
-        middle += self._some(self._sidebar, self._comments, chance=0.3)
-        for _ in range(self._draw.randrange(3)):
+        middle += self._some(self._advert, self._comments, self._form, self._teasers, chance=0.3)
+        middle = main.format(middle) + self._some(self._sidebar, self._comments, chance=0.3)
+        for _ in range(self._draw.choice([0, 0, 1, 2])):
             middle = f"<div>{middle}</div>"
         below = self._some(self._form, self._footer, self._footer, self._notice)
-        return f"<html><body>{above}{middle}{below}</body></html>"
+        frame = "<table><tr>" if self._plain_box == "td" else ""
+        return f"<html><body>{frame}{above}{middle}{below}</body></html>"
 
     def _article(self) -> str:
         declared = self._style != "nameless"
@@ -78,7 +80,8 @@ class _Layout:
             wrapper = self._draw.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
             body += wrapper.format(blocks)
         ending = self._some(self._menu, self._footer, self._comments, chance=0.12 * declared)
-        return self._box("article", title + body + ending)
+        article = title + body + ending + self._some(self._links, chance=0.15)
+        return article if declared and self._chance(0.1) else self._box("article", article)
 
     def _insert(self) -> str:
         """Something else than a paragraph that belongs to the article."""
@@ -117,12 +120,18 @@ class _Layout:
         return self._box("notice", self._remark() + "<button>OK</button>" * self._chance(0.5))
 
     def _advert(self) -> str:
+        if self._style != "nameless" and self._chance(0.3):
+            return f'<p class="sponsored">{self._other("b", self._phrase(40))}</p>'
         return self._box("advert", self._draw.choice([self._remark, self._remark, self._link])())
 
     def _sidebar(self) -> str:
         heading = self._other("h3", self._phrase())
         return self._box("sidebar", heading + self._some(self._links, self._remark, self._remark))
 
+    def _teasers(self) -> str:
+        teasers = (f"<h2>{self._link()}</h2>{self._remark()}" for _ in range(2))
+        return "".join(self._box("teaser", teaser) for teaser in teasers)
+
     def _form(self) -> str:
         return f"<form>{self._remark()}{self._other('label', self._phrase())}<input></form>"
 
@@ -151,7 +160,8 @@ class _Layout:
     def _box(self, part: str, inside: str) -> str:
         tag, name = _PARTS[part]
         if self._style == "nameless":
-            return f"<div>{inside}</div>"
+            box = self._plain_box if "<td>" not in inside else "div"
+            return f"<{box}>{inside}</{box}>"
         if self._style == "semantic" and tag not in ("div", "section"):
             return f"<{tag}>{inside}</{tag}>"
         return f'<div class="{name}">{inside}</div>'

@@ -60,7 +60,7 @@ class TreeModel:
         return self._propagate(trees, features @ self.weights)[0]
 
     @classmethod
-    def fit(cls, trees: Trees, features: np.ndarray, on: np.ndarray, penalty: float = 0.5) -> Self:
+    def fit(cls, trees: Trees, features: np.ndarray, on: np.ndarray, penalty: float = 0.1) -> Self:
         """The model under which the states ``on`` are likeliest, given an L2 ``penalty``."""
         features = features.astype(float)
         cuts = [features.shape[1], features.shape[1] + trees.kind_count]
