@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tillworks.llm.decontamination import BENCHMARK_BYTES
-from tillworks.llm.frequencies import BLOCK_BYTES
+from tillworks.llm.frequencies import BLOCK_BYTES, FAN_OUT
 from tillworks.llm.jaccard_join import TILE_SHINGLES
 from tillworks.llm.repeats import ANCHOR_SEGMENTS
 from tillworks.settings import BROADCAST_BYTES
@@ -16,6 +16,7 @@ def cramped(spark) -> SparkSession:
     session = spark.newSession()
     for key, value in {
         BLOCK_BYTES.key: 5000,
+        FAN_OUT.key: 3,
         ANCHOR_SEGMENTS.key: 4,
         TILE_SHINGLES.key: 600,
         BENCHMARK_BYTES.key: 1000,

@@ -67,8 +67,8 @@ def test_batches_are_never_cut_inside_a_group():
     assert len(recut) > 1 and sum(len(set(batch)) for batch in recut) == len(set(keys))
 
 
-def test_frequencies_count_over_all_blocks_and_each_document_once(cramped):
-    rows = with_odd_rows([prose(seed, 200, vocabulary=300) for seed in range(30)])
+def test_frequencies_count_over_all_blocks_and_each_document_once(cramped, capsys):
+    rows = with_odd_rows([prose(seed, 200, vocabulary=300) for seed in range(45)])
 
     def analyse(column):
         words = Words.of(column)
@@ -82,6 +82,9 @@ def test_frequencies_count_over_all_blocks_and_each_document_once(cramped):
     told = map_with_frequencies(documents(cramped, rows), analyse, finish, schema)
     expected = Counter(word for _, text in set(rows) for word in words_of(text))
     assert values(told) == sorted((word, expected[word]) for word in expected.elements())
+    told.toArrow()
+    told.explain()
+    assert capsys.readouterr().out.count("ReusedExchange") == 3, "one for each of the three hops"
 
 
 def test_a_sample_is_bounded_and_independent_of_the_partitions(spark):

@@ -5,11 +5,16 @@ are dealt into blocks, and hashes into as many buckets. A block sends each bucke
 with its distinct hashes and their counts, and gets the totals back in the same order. That costs
 about five bytes a hash, and a hash that is in every document costs one entry per block.
 
+With very many blocks, each would have next to nothing for any one bucket. The counts are then added
+up in a tree: every hop settles one digit of the bucket's number, so the rows stay well filled.
+
 A hash is known by its bucket and 32 more bits. About one in several thousand is therefore counted
 together with another: a frequency can be too high, never too low, and is the same everywhere.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +29,13 @@ from tillworks.settings import Setting
 # The text in one block, on average. A task holds one block at a time.
 BLOCK_BYTES = Setting("spark.tillworks.llm.blockBytes", 4 * 1024 * 1024)
 
+# The most rows that a block's hashes are cut into. One hop then serves 64 GB, and two a petabyte.
+FAN_OUT = Setting("spark.tillworks.llm.fanOut", 16_384)
+
 _IDENTITY = pa.struct({"id": pa.int64(), "hash": pa.int64()})
-_QUESTIONS = "block bigint, bucket bigint, hashes binary, counts binary"
-_ANSWERS = "block bigint, bucket bigint, totals binary"
+_QUESTIONS = "sender bigint, receiver bigint, addresses binary, counts binary"
+_ANSWERS = "sender bigint, receiver bigint, totals binary"
+_COUNT = np.dtype("<u4")
 
 
 def map_with_frequencies[Analysis](
@@ -42,33 +51,89 @@ def map_with_frequencies[Analysis](
     """
     docs, text_bytes = _distinct_documents(docs)
     spark = docs.sparkSession
-    blocks = max(text_bytes // BLOCK_BYTES.get(spark), shuffle_partitions(spark))
+    least_blocks = max(text_bytes // BLOCK_BYTES.get(spark), shuffle_partitions(spark))
+    hop = _Hop.first(least_blocks, FAN_OUT.get(spark))
+    blocks = hop.stride * hop.fan_out
 
     def ask(block: pa.Table) -> pa.Table:
         _, hashes = analyse(block["text"].combine_chunks())
         addresses, counts = np.unique(_addresses(hashes, blocks), return_counts=True)
-        firsts = np.flatnonzero(run_heads(addresses >> 32))
-        offsets = np.append(firsts, len(addresses))
-        return pa.table(
-            {
-                "block": np.full(len(firsts), block["block"][0].as_py()),
-                "bucket": (addresses[firsts] >> 32).astype(np.int64),
-                "hashes": _packed(addresses, offsets),
-                "counts": _packed(counts, offsets),
-            }
-        )
+        return hop.send(block["block"][0].as_py(), addresses, counts)
 
     def hear(block: pa.Table, answers: pa.Table) -> pa.Table:
         analysis, hashes = analyse(block["text"].combine_chunks())
         _, asked_as = np.unique(_addresses(hashes, blocks), return_inverse=True)
-        totals, _ = _unpacked(answers.sort_by("bucket")["totals"])
         identities = block["doc"].combine_chunks().cast(_IDENTITY)
-        return finish(identities, analysis, totals[asked_as])
+        return finish(identities, analysis, _totals_in(answers)[asked_as])
 
     # Both passes over the blocks read the same shuffle.
     dealt = docs.selectExpr(f"pmod(doc.hash, {blocks}) AS block", "doc", "text").groupBy("block")
-    answers = dealt.applyInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(hear, schema)
+    answers = _answers(dealt.applyInArrow(ask, _QUESTIONS), hop)
+    return dealt.cogroup(answers.groupBy("sender")).applyInArrow(hear, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """The shuffle that settles the digit worth ``stride`` of a bucket, in base ``fan_out``."""
+
+    stride: int
+    fan_out: int
+
+    @staticmethod
+    def first(blocks: int, most_fan_out: int) -> "_Hop":
+        hops = max(1, math.ceil(math.log(blocks, most_fan_out)))
+        fan_out = math.ceil(blocks ** (1 / hops))
+        return _Hop(fan_out ** (hops - 1), fan_out)
+
+    @property
+    def address_type(self) -> np.dtype:
+        """On the last hop the receiver is the bucket, so only the low half of an address goes."""
+        return np.dtype("<u4" if self.stride == 1 else "<u8")
+
+    def send(self, sender: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Sorted addresses with their counts, as one row for each receiver."""
+        digits = (addresses >> 32) // self.stride % self.fan_out
+        firsts = np.flatnonzero(run_heads(digits))
+        offsets = np.append(firsts, len(addresses))
+        moves = digits[firsts].astype(np.int64) - sender // self.stride % self.fan_out
+        return pa.table(
+            {
+                "sender": np.full(len(firsts), sender),
+                "receiver": sender + moves * self.stride,
+                "addresses": _packed(addresses.astype(self.address_type), offsets),
+                "counts": _packed(_saturated(counts), offsets),
+            }
+        )
+
+    def receive(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct addresses, their summed counts, and which of them each question holds."""
+        addresses, _ = _unpacked(questions["addresses"], self.address_type)
+        counts, _ = _unpacked(questions["counts"], _COUNT)
+        distinct, asked_as = np.unique(addresses, return_inverse=True)
+        return distinct, np.bincount(asked_as, counts), asked_as
+
+
+def _answers(questions: DataFrame, hop: _Hop) -> DataFrame:
+    """For each row of questions, the totals of its addresses over the whole corpus."""
+    next_hop = _Hop(hop.stride // hop.fan_out, hop.fan_out)
+
+    def answer(received: pa.Table) -> pa.Table:
+        _, totals, asked_as = hop.receive(received)
+        return _reply(received, totals[asked_as])
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        addresses, counts, _ = hop.receive(received)
+        return next_hop.send(received["receiver"][0].as_py(), addresses, counts)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, asked_as = hop.receive(received)
+        return _reply(received, _totals_in(answers)[asked_as])
+
+    arrived = questions.groupBy("receiver")
+    if hop.stride == 1:
+        return arrived.applyInArrow(answer, _ANSWERS)
+    onward = _answers(arrived.applyInArrow(pass_on, _QUESTIONS), next_hop)
+    return arrived.cogroup(onward.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
 
 
 def _distinct_documents(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -85,20 +150,27 @@ def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> 32) * buckets >> 32 << 32 | hashes & 0xFFFFFFFF
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    hashes, offsets = _unpacked(questions["hashes"])
-    counts, _ = _unpacked(questions["counts"])
-    _, numbers = np.unique(hashes, return_inverse=True)
-    totals = np.minimum(np.bincount(numbers, counts), 0xFFFFFFFF)[numbers]
-    return questions.select(["block", "bucket"]).append_column("totals", _packed(totals, offsets))
+def _reply(questions: pa.Table, totals: np.ndarray) -> pa.Table:
+    _, offsets = _unpacked(questions["counts"], _COUNT)
+    packed = _packed(_saturated(totals), offsets)
+    return questions.select(["sender", "receiver"]).append_column("totals", packed)
+
+
+def _totals_in(answers: pa.Table) -> np.ndarray:
+    """The totals in the order in which their addresses were sent."""
+    return _unpacked(answers.sort_by("receiver")["totals"], _COUNT)[0]
+
+
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, np.iinfo(_COUNT).max).astype(_COUNT)
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each list as one byte string, with the low 32 bits of its values."""
-    buffers = [pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(values.astype("<u4"))]
+    """Each list of values as one byte string."""
+    buffers = [pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), "<u4"), offsets_of([len(row) // 4 for row in rows])
+    return np.frombuffer(b"".join(rows), dtype), offsets_of(list(map(len, rows))) // dtype.itemsize
