@@ -10,6 +10,7 @@ from tillworks.functions.money import line_value, sum_values, to_money
 from tillworks.functions.sql import extend, named, quoted
 from tillworks.functions.text import is_blank, trigrams
 from tillworks.functions.times import parse_zoned_stamp, week_of, window_start
+from tillworks.session import with_defaults
 
 
 def assert_maps(spark, expression, cases, input_type="string"):
@@ -100,3 +101,13 @@ def test_amounts_are_summed_exactly_and_rounded_once(spark):
     sales = frame(spark, "group int, quantity int, price decimal(38,18)", rows)
     totals = extend(sales, value=line_value()).groupBy("group")
     assert dict(values(totals.agg(*named(amount=to_money(sum_values("value")))))) == expected
+
+
+def test_a_lent_setting_stays_until_its_last_user_is_done(spark):
+    key = "spark.tillworks.example"
+    first, second = (with_defaults(spark, {key: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "on"
+    assert spark.conf.get(key, None) is None

@@ -10,7 +10,8 @@ from tillworks.functions.times import timestamp
 from tillworks.linkage.recovery import NAME_EDITS
 from tillworks.models.logistic import UNDECIDED, fit_probability
 from tillworks.operators.edit_distance import join_within_distance
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.operators.joins import join_dimension, salted_join
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import KEY, LINE, find_orphans, mark_dropped, match
 from tillworks.plans.report import assemble_report
@@ -140,9 +141,10 @@ def _with_slip_in_phone(buyers: DataFrame, customers: DataFrame) -> DataFrame:
             .selectExpr(*rows.columns, f"{signature} AS signature")
         )
 
+    probes, known = signed(buyers, "buyer", slack=1), signed(customers, "customer", slack=0)
+    hot = find_hot_keys(probes, ["signature"], [*_BUYER, "signature"])
     # Not broadcast on an estimate, which would not allow for the signatures.
-    probes = signed(buyers, "buyer", slack=1).hint("merge")
-    return probes.join(signed(customers, "customer", slack=0), "signature")
+    return salted_join(probes.hint("merge"), known, hot, "inner", _BUYER)
 
 
 def _with_sole_holder(buyers: DataFrame, customers: DataFrame, part: str) -> DataFrame:

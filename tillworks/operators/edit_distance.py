@@ -9,7 +9,8 @@ survives unchanged.
 from pyspark.sql import DataFrame
 
 from tillworks.functions.sql import named
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.hot_keys import find_hot_keys
+from tillworks.operators.joins import join_dimension, salted_join
 from tillworks.operators.unions import union_all
 
 DIRECT_BLOCK_SIZE = 32
@@ -36,10 +37,10 @@ def join_within_distance(probes: DataFrame, known: DataFrame, max_distance: int)
         signature = f"explode(if(crowded, array_distinct({signatures}), array(0L))) AS signature"
         return marked.selectExpr(*rows.columns, signature)
 
-    met = signed(probes, "probe_text", _probe_signatures("probe_text", max_distance)).join(
-        signed(known, "known_text", _known_signatures("known_text", max_distance)),
-        ["block", "signature"],
-    )
+    asking = signed(probes, "probe_text", _probe_signatures("probe_text", max_distance))
+    indexed = signed(known, "known_text", _known_signatures("known_text", max_distance))
+    hot = find_hot_keys(asking, ["block", "signature"], ["block", "signature", "probe_text"])
+    met = salted_join(asking, indexed, hot, "inner", spread_by=["probe_text"])
     distance = f"levenshtein(probe_text, known_text, {max_distance}) AS distance"
     return met.drop("signature").selectExpr("*", distance).where("distance >= 0").distinct()
 

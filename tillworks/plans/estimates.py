@@ -18,16 +18,13 @@ HLL_LOG_REGISTERS = 13
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
-# A percentile's rank is off by at most the number of prices divided by this.
+# A sketch, and the quantiles that stand for it, each move a rank by at most one in so many prices.
 PERCENTILE_ACCURACY = 4000
 
-# A currency's percentile sketches can only be merged in one step, so there must not be too many.
-_PERCENTILE_SKETCHES = 8192
-
 # A key is heavy if it holds more than one in this many sales.
 HEAVY_ONE_IN = 2000
 
-# The tasks' frequency sketches are merged in this many groups before they are merged into one.
+# The tasks' sketches are merged in this many groups before they are merged into one.
 _MERGE_GROUPS = 256
 
 
@@ -53,19 +50,28 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 
 def price_percentiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per currency and percentile, a unit price that occurs at about that rank."""
-    shares = comma_list(f"{percentile / 100}D" for percentile in percentiles)
-    prices = f"percentile_approx(double(price), array({shares}), {PERCENTILE_ACCURACY})"
+    # A currency's sketches are merged in groups. Evenly spaced quantiles then stand for each group.
+    points = PERCENTILE_ACCURACY // 2
+    shares = comma_list(f"{(point + 0.5) / points}D" for point in range(points))
+    quantiles = f"percentile_approx(double(price), array({shares}), {PERCENTILE_ACCURACY})"
+    weighted = (
+        sales.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
+        .groupBy("currency_code", "part")
+        .agg(*named(sales="count(*)", prices=quantiles))
+        .selectExpr("currency_code", "sales", "explode(prices) AS price")
+        .groupBy("currency_code", "price")
+        .agg(*named(weight="sum(sales)"))
+    )
     return (
-        sales.coalesce(_PERCENTILE_SKETCHES)
-        .groupBy("currency_code")
-        .agg(*named(sales="count(*)", prices=prices))
-        .selectExpr("*", "posexplode(prices) AS (place, price)")
-        .selectExpr(
-            "currency_code",
-            f"array({comma_list(percentiles)})[place] AS percentile",
-            "sales",
-            f"{shortest_decimal('price')} AS price",
+        weighted.selectExpr(
+            "*",
+            "sum(weight) OVER (PARTITION BY currency_code ORDER BY price) AS reached",
+            f"sum(weight) OVER (PARTITION BY currency_code) DIV {points} AS sales",
         )
+        .selectExpr("*", f"explode(array({comma_list(percentiles)})) AS percentile")
+        .where(f"reached * 100 >= sales * percentile * {points}")
+        .groupBy("currency_code", "percentile", "sales")
+        .agg(*named(price=shortest_decimal("min(price)")))
     )
 
 

@@ -1,6 +1,7 @@
 """The Spark session that the jobs run in."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,9 @@ SESSION_SETTINGS = {
 
 _changing_settings = threading.Lock()
 
+# For each session and setting, how many blocks in any threads are using its default.
+_loans: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(app_name: str) -> SparkSession:
     """Get or create a session. The master and the cluster's size come from ``spark-submit``."""
@@ -24,11 +28,16 @@ def build_session(app_name: str) -> SparkSession:
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, the session has these settings wherever it has none of its own."""
     with _changing_settings:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
+        lent = [key for key in defaults if _loans[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
             spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _loans[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for key in lent:
+                _loans[spark, key] -= 1
+                if not _loans[spark, key]:
+                    del _loans[spark, key]
+                    spark.conf.unset(key)
