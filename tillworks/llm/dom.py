@@ -36,6 +36,9 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+# As in browsers, blocks that are nested deeper than this become siblings.
+_MAX_DEPTH = 512
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
            | (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >? )""",
@@ -114,7 +117,8 @@ class _Builder:
             while (top := self.nodes[self._blocks[-1]].tag) in ended or top in HEADINGS:
                 self._close_block()
             self._break()
-            self.nodes.append(Node(self._parent(), tag, _names(attributes)))
+            parent = self._blocks[min(len(self._blocks), _MAX_DEPTH) - 1]
+            self.nodes.append(Node(parent, tag, _names(attributes)))
             self._blocks.append(len(self.nodes) - 1)
             self._open_blocks[tag] += 1
         elif tag == "br":

@@ -9,7 +9,7 @@ An anchor with too many distinct segments, such as a stock phrase, goes to no ta
 cut again by longer anchors, in the end by whole windows, which only equal windows share.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -71,14 +71,22 @@ def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     return rows.join(repeats, "doc", "left").drop("doc")
 
 
-def maximal_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and end of the maximal runs that each row's spans cover."""
+def cut_out[Tokens: Sequence](
+    texts: list[Tokens], spans: pa.ListArray
+) -> tuple[list[list[Tokens]], pa.ListArray]:
+    """For each text, the pieces between its spans, and the maximal runs that the spans cover."""
     flat, offsets = flattened(spans)
-    starts, ends = (field.to_numpy() for field in flat.flatten())
-    return merge_spans(owners(offsets), starts, ends)
+    runs = merge_spans(owners(offsets), *(field.to_numpy() for field in flat.flatten()))
+    pieces, done = [[] for _ in texts], [0] * len(texts)
+    for row, start, end in zip(*(column.tolist() for column in runs), strict=True):
+        pieces[row].append(texts[row][done[row] : start])
+        done[row] = end
+    for row, text in enumerate(texts):
+        pieces[row].append(text[done[row] :])
+    return pieces, _span_lists(*runs, len(texts))
 
 
-def span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.ListArray:
+def _span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.ListArray:
     """Spans that are ordered by row, as one list for each of ``count`` rows."""
     return lists(structs(start=starts, end=ends), np.bincount(rows, minlength=count))
 
@@ -118,7 +126,7 @@ def _compare(segments: DataFrame, search: RepeatSearch) -> DataFrame:
             firsts, stops = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
             rows = np.searchsorted(tokens.offsets, firsts, "right") - 1
             shift = batch["start"].to_numpy()[rows] - tokens.offsets[rows]
-            spans = span_lists(rows, firsts + shift, stops + shift + window - 1, len(batch))
+            spans = _span_lists(rows, firsts + shift, stops + shift + window - 1, len(batch))
             yield batch.select(["doc", "start"]).append_column("spans", spans)
 
     first_copies = (

@@ -6,16 +6,18 @@ threshold are united into maximal repeats. All places of an anchor are extended
 that splits wherever their words differ, so no pairs of places are ever formed.
 """
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm.arrays import structs
-from tillworks.llm.repeats import SPANS_TYPE, RepeatSearch, maximal_spans, span_lists, with_repeats
+from tillworks.llm.repeats import SPANS_TYPE, RepeatSearch, cut_out, with_repeats
 from tillworks.llm.tables import read_corpus
 from tillworks.llm.tasks import text_function
-from tillworks.llm.texts import Words
+from tillworks.llm.texts import Words, encoded
 from tillworks.llm.winnowing import Winnowing
 
 _RESULT = f"struct<n_words bigint, n_removed bigint, repeats {SPANS_TYPE}, kept_text string>"
@@ -79,14 +81,13 @@ def _extend_seeds(
 
 
 def _without_repeats(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    rows, starts, ends = maximal_spans(spans)
-    words = [text.split() for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
-    n_words = np.fromiter(map(len, words), np.int64)
-    for row, start, end in zip(rows[::-1], starts[::-1], ends[::-1], strict=True):
-        del words[row][start:end]
+    words = [text.split() for text in encoded(texts)]
+    pieces, repeats = cut_out(words, spans)
+    kept = [list(chain.from_iterable(own)) for own in pieces]
+    n_words, n_kept = (np.fromiter(map(len, rows), np.int64) for rows in (words, kept))
     return structs(
         n_words=n_words,
-        n_removed=n_words - np.fromiter(map(len, words), np.int64),
-        repeats=span_lists(rows, starts, ends, len(texts)),
-        kept_text=pa.array(map(b" ".join, words), pa.string()),
+        n_removed=n_words - n_kept,
+        repeats=repeats,
+        kept_text=pa.array(map(b" ".join, kept), pa.string()),
     )

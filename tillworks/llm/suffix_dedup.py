@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm.arrays import ranges, run_heads, structs
-from tillworks.llm.repeats import SPANS_TYPE, RepeatSearch, maximal_spans, span_lists, with_repeats
+from tillworks.llm.repeats import SPANS_TYPE, RepeatSearch, cut_out, with_repeats
 from tillworks.llm.tables import read_corpus
 from tillworks.llm.tasks import text_function
-from tillworks.llm.texts import Texts
+from tillworks.llm.texts import Texts, encoded
 from tillworks.llm.winnowing import Winnowing
 
 _RESULT = f"struct<n_bytes bigint, n_removed bigint, repeats {SPANS_TYPE}, kept_bytes binary>"
@@ -86,14 +86,13 @@ def _repeated_windows(
 
 
 def _without_repeats(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    rows, starts, ends = maximal_spans(spans)
-    kept = list(map(bytearray, texts.cast(pa.large_binary()).fill_null(b"").to_pylist()))
-    n_bytes = np.fromiter(map(len, kept), np.int64)
-    for row, start, end in zip(rows[::-1], starts[::-1], ends[::-1], strict=True):
-        del kept[row][start:end]
+    whole = encoded(texts)
+    pieces, repeats = cut_out(whole, spans)
+    kept = list(map(b"".join, pieces))
+    n_bytes, n_kept = (np.fromiter(map(len, rows), np.int64) for rows in (whole, kept))
     return structs(
         n_bytes=n_bytes,
-        n_removed=n_bytes - np.fromiter(map(len, kept), np.int64),
-        repeats=span_lists(rows, starts, ends, len(texts)),
+        n_removed=n_bytes - n_kept,
+        repeats=repeats,
         kept_bytes=pa.array(kept, pa.binary()),
     )

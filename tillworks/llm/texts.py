@@ -6,7 +6,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from tillworks.llm.arrays import GOLDEN, mix, offsets_of
@@ -19,6 +18,11 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _SHORT_SPAN = 32
 
 
+def encoded(column: pa.Array) -> list[bytes]:
+    """Each text of an Arrow array as UTF-8. Null is the empty text."""
+    return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+
+
 @dataclass(frozen=True)
 class Texts:
     """The UTF-8 bytes of some texts, each followed by a line break that is not part of it."""
@@ -28,14 +32,11 @@ class Texts:
 
     @classmethod
     def of(cls, column: pa.Array) -> Self:
-        """From an Arrow array of strings or bytes, in which null is the empty text."""
-        texts = column.cast(pa.large_binary()).fill_null(b"")
-        lengths = pc.binary_length(texts).to_numpy()
+        """From an Arrow array of strings or bytes."""
+        texts = encoded(column)
+        lengths = np.fromiter(map(len, texts), np.int64)
         # The padding lets eight bytes be loaded from any position.
-        return cls(b"\n".join([*texts.to_pylist(), b" " * 8]), offsets_of(lengths + 1))
-
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
+        return cls(b"\n".join([*texts, b" " * 8]), offsets_of(lengths + 1))
 
     @property
     def values(self) -> np.ndarray:
