@@ -17,8 +17,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest join side, in bytes, that is copied to every executor.
-BROADCAST_BYTES = Setting("spark.tillworks.broadcastBytes", 32 * 1024 * 1024)
+# The largest join side that is copied to every executor, in bytes of the files behind it. In memory
+# it takes about five times as much.
+BROADCAST_BYTES = Setting("spark.tillworks.broadcastBytes", 10 * 1024 * 1024)
 
 # A key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.tillworks.hotKeyRows", 50_000)
