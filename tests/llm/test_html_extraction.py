@@ -39,7 +39,7 @@ DESIGNS = {
         <p style="display: none">Unseen</p>{ENDING}</div>
         <div class="sidebar"><p>{CHATTER}</div></div>
         <div class="comment-list"><div><b>Ann</b><p>{CHATTER}</p></div></div>
-        <div id=footer>© Us</div>""",
+        <div id=footer>{"© Us <span class=dot>·</span> " * 30}</div>""",
     "nameless": f"""<div class="a1">{LINKS}</div>
         <div class="a2"><div class="a3">{STORY}{ENDING}</div>
         <div class="a4"><h3>Read on</h3>{LINKS}</div></div>
@@ -73,6 +73,9 @@ def test_odd_pages(cramped, model):
         f"<article><h1>Cut</h1><p>{FIRST}</p><p class='of": f"Cut\n\n{FIRST}",
         f"<article>{f'<p>{FIRST}' * 5000}": "\n\n".join([FIRST] * 5000),
         f"{'<div>' * 3000}<article><p>{FIRST}": FIRST,
+        f"<article><p>{FIRST}{'<div><img></div>' * 2000}": FIRST,
+        f"<article><p>{FIRST}{f'<p class=comment>{CHATTER}' * 500}": FIRST,
+        f"<article><h1>Up</h1><p>Yes.{f'<div class=comment>{CHATTER}</div>' * 500}": "Up\n\nYes.",
     }
     rows = [(None, page, "clash") for page in expected] * 2
     pages = frame(cramped, "page_id bigint, html string, text string", rows)
@@ -114,9 +117,9 @@ def test_reading_blocks(page, blocks):
 def test_message_passing_gives_the_marginals_of_full_enumeration():
     draw = np.random.default_rng(0)
     parents, kinds = np.array([-1, 0, 1, 1, 3, 0, -1, 6]), draw.integers(0, 2, 8)
-    features, model = draw.normal(size=(8, 2)), TreeModel(*draw.normal(size=(3, 2)))
+    features, model = draw.normal(size=(8, 2)), TreeModel(*draw.normal(size=(2, 2)))
     states = np.array(list(product((0, 1), repeat=8)))
-    potentials = np.where(states, model.child_on[kinds], model.child_off[kinds])
+    potentials = states * model.potentials[kinds]
     scores = states @ features @ model.weights + (potentials * states[:, parents]) @ (parents >= 0)
     expected = np.exp(scores) @ states / np.exp(scores).sum()
     assert np.allclose(model.marginals(Trees(parents, kinds, 2), features), expected)

@@ -36,9 +36,6 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# As in browsers, blocks that are nested deeper than this become siblings.
-_MAX_DEPTH = 512
-
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
            | (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >? )""",
@@ -65,7 +62,7 @@ class Node:
 
 
 def parse(page: str | None) -> list[Node]:
-    """The nodes in page order. The first is the root, whose parent is -1."""
+    """The root, whose parent is -1, and all nodes that hold any text, in page order."""
     page, tree, at = page or "", _Builder(), 0
     while markup := _MARKUP.search(page, at):
         if markup.start() > at:
@@ -79,7 +76,7 @@ def parse(page: str | None) -> list[Node]:
         elif tag and not attributes.endswith("/"):
             at = _UNSEEN[tag].search(page, at).end()
     tree.add_text(page[at:])
-    return tree.nodes
+    return _without_empty(tree.nodes)
 
 
 def paragraphs(nodes: list[Node]) -> dict[int, str]:
@@ -117,8 +114,7 @@ class _Builder:
             while (top := self.nodes[self._blocks[-1]].tag) in ended or top in HEADINGS:
                 self._close_block()
             self._break()
-            parent = self._blocks[min(len(self._blocks), _MAX_DEPTH) - 1]
-            self.nodes.append(Node(parent, tag, _names(attributes)))
+            self.nodes.append(Node(self._parent(), tag, _names(attributes)))
             self._blocks.append(len(self.nodes) - 1)
             self._open_blocks[tag] += 1
         elif tag == "br":
@@ -167,6 +163,18 @@ class _Builder:
         return tag
 
 
+def _without_empty(nodes: list[Node]) -> list[Node]:
+    needed = {0}
+    for number in reversed(range(1, len(nodes))):
+        if nodes[number].pieces or number in needed:
+            needed.update((number, nodes[number].parent))
+    renumbered = {old: new for new, old in enumerate(sorted(needed))}
+    kept = [nodes[number] for number in renumbered]
+    for node in kept[1:]:
+        node.parent = renumbered[node.parent]
+    return kept
+
+
 def _names(attributes: str) -> frozenset[str]:
     """The words that say what an element is for. One that is not displayed is ``hidden``."""
     names = set()

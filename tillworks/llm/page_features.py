@@ -94,7 +94,10 @@ class PageTrees(Trees):
         story = headed & (self.below(headed) == 1)
         densest = self._densest()
         lead_articles = self._articles & self.holds(headlines)
-        link_density = 1 - (self._prose + 1) / (self._chars + 1)
+        # Links in running text are citations, not navigation.
+        in_paragraph = self.within(self.kinds == _KIND["paragraph"])
+        running_text = in_paragraph & (in_main | self.within(densest))
+        link_density = (1 - (self._prose + 1) / (self._chars + 1)) * ~running_text
         after_headline = headlines_so_far > self._at_root(headlines_so_far)
         evidence = [
             in_main,
@@ -108,10 +111,9 @@ class PageTrees(Trees):
             self._beside(story),
             self.within(densest),
             self.holds(densest),
-            self._chars == 0,
             np.log1p(np.minimum(self._prose, 400)) / 6 * ~in_main,
             self._share,
-            link_density * in_main * ~self.within(self.kinds == _KIND["paragraph"]),
+            link_density * in_main,
             link_density * ~in_main,
         ]
         kinds = (self.kinds == kind for kind in range(self.kind_count))

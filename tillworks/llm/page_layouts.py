@@ -99,12 +99,17 @@ class _Layout:
 
     def _kept(self, tag: str, text: str) -> str:
         self.content.append(text)
+        return f"<{tag}>{self._styled(text)}</{tag}>"
+
+    def _styled(self, text: str) -> str:
+        """The text as markup, now and then with a link or with many highlighted words."""
         words = escape(text).split(" ")
-        if self._chance(0.25):
-            inline = self._draw.choice(['<a href="/">{}</a>', '<span class="em">{}</span>'])
+        if self._chance(0.2):
             at = self._draw.randrange(len(words))
-            words[at : at + 3] = [inline.format(" ".join(words[at : at + 3]))]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+            words[at : at + 3] = [f'<a href="/">{" ".join(words[at : at + 3])}</a>']
+        if self._chance(0.05):
+            words[:20:2] = [f'<span class="em">{word}</span>' for word in words[:20:2]]
+        return " ".join(words)
 
     def _menu(self) -> str:
         return self._box("menu", self._links())
@@ -155,7 +160,7 @@ class _Layout:
 
     def _other(self, tag: str, text: str) -> str:
         # The mark keeps furniture from ever reading exactly like a block of the article.
-        return f"<{tag}>{escape(text)}&dagger;</{tag}>"
+        return f"<{tag}>{self._styled(text)}&dagger;</{tag}>"
 
     def _box(self, part: str, inside: str) -> str:
         tag, name = _PARTS[part]

@@ -1,8 +1,9 @@
 """A conditional random field on trees, in which every node is either on or off.
 
-A node that is on scores the weighted sum of its features. Below a parent that is on, a node also
-scores a potential that depends on its kind and its own state. Sum-product messages, from the leaves
-up and from the roots down, give exact marginals; each step treats one depth of all trees at once.
+A node that is on scores the weighted sum of its features, and if its parent is on too, a potential
+for its kind. A node that is off scores nothing, so no number of them can drag their parent down.
+Sum-product messages, from the leaves up and from the roots down, give exact marginals; each step
+treats one depth of all trees at once.
 """
 
 from collections import deque
@@ -49,11 +50,10 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The features' weights, and by kind the potentials of an off and an on child of an on node."""
+    """The features' weights, and by kind the potential of a node that is on with its parent."""
 
     weights: np.ndarray
-    child_off: np.ndarray
-    child_on: np.ndarray
+    potentials: np.ndarray
 
     def marginals(self, trees: Trees, features: np.ndarray) -> np.ndarray:
         """The chance that each node is on."""
@@ -62,14 +62,11 @@ class TreeModel:
     @classmethod
     def fit(cls, trees: Trees, features: np.ndarray, on: np.ndarray, penalty: float = 0.1) -> Self:
         """The model under which the states ``on`` are likeliest, given an L2 ``penalty``."""
-        features = features.astype(float)
-        cuts = [features.shape[1], features.shape[1] + trees.kind_count]
+        features, cuts = features.astype(float), [features.shape[1]]
 
         def totals(node_on: np.ndarray, both_on: np.ndarray) -> np.ndarray:
-            parent_on = np.where(trees.parents < 0, 0.0, node_on[trees.parents])
-            pairs = (parent_on - both_on, both_on)
-            by_kind = (np.bincount(trees.kinds, pair, trees.kind_count) for pair in pairs)
-            return np.concatenate([node_on @ features, *by_kind])
+            by_kind = np.bincount(trees.kinds, both_on, trees.kind_count)
+            return np.concatenate([node_on @ features, by_kind])
 
         observed = totals(on, on & on[trees.parents] & (trees.parents >= 0))
 
@@ -83,16 +80,14 @@ class TreeModel:
 
     def _propagate(self, trees: Trees, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """The chances that a node is on, and on with its parent; and the log partition function."""
-        odds = scores.astype(float)
-        off, on = self.child_off[trees.kinds], self.child_on[trees.kinds]
+        odds, potentials = scores.astype(float), self.potentials[trees.kinds]
         for nodes, parents in reversed(trees.levels):
             own = odds[nodes]
-            np.add.at(
-                odds, parents, np.logaddexp(off[nodes], own + on[nodes]) - np.logaddexp(0, own)
-            )
+            messages = np.logaddexp(0, own + potentials[nodes]) - np.logaddexp(0, own)
+            np.add.at(odds, parents, messages)
 
         node_on, both_on = sigmoid(odds), np.zeros(len(odds))
-        follows_parent = sigmoid(odds + on - off)
+        follows_parent = sigmoid(odds + potentials)
         for nodes, parents in trees.levels:
             both_on[nodes] = node_on[parents] * follows_parent[nodes]
             node_on[nodes] = both_on[nodes] + (1 - node_on[parents]) * node_on[nodes]
