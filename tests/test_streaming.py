@@ -184,7 +184,7 @@ def test_on_time_windows_are_emitted_once_as_arrival_time_passes_them(session, t
     assert emitted(last) == [(0, at(0), 1), (1, at(1), 2), (2, at(2), 1), (2, at(5), 1)]
     assert values(last.corrections.read(), "window_start", "value") == [(at(0), 1)]
     counted = {"counted_ticks": 6, "corrected_ticks": 1, "late_ticks": 1, "untimed_ticks": 0}
-    assert last.counters == counted
+    assert last.counters == counted | {"windows_emitted": 4}
 
     add_ticks(tmp_path, (9, 9))
     with pytest.raises(StreamingQueryException, match="takes no more input"):
@@ -203,7 +203,8 @@ def test_a_watermark_holds_open_windows_back_and_drops_what_comes_after_them(ses
     assert values(catch_up().read(), "window_start", "value") == [(at(0), 1), (at(2), 2)]
 
     restarted = catch_up()
-    assert restarted.counters == {"counted_ticks": 5, "late_ticks": 2, "untimed_ticks": 0}
+    counted = {"counted_ticks": 5, "late_ticks": 2, "untimed_ticks": 0, "windows_emitted": 2}
+    assert restarted.counters == counted
     assert values(restarted.dropped.read(), "event_time") == [(at(0.5),), (at(0.6),)]
 
 
@@ -230,7 +231,8 @@ def test_a_shuffled_backlog_in_many_batches_emits_each_window_once(
     finished = job().finish()
 
     assert_same_records(records(finished.emitted.read()), run_sql(odd_dir, definition(query)))
-    assert finished.counters.total() == len(ticks)
+    fates = ("counted_ticks", "late_ticks", "untimed_ticks")
+    assert sum(finished.counters[fate] for fate in fates) == len(ticks)
 
 
 @pytest.mark.parametrize("name", ["stream_deduplicated_window_counts", "stream_terminal_totals"])

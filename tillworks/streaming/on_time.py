@@ -122,6 +122,7 @@ class FinalWindowCounts(StreamJob):
             self._closings.write(closing.number, Output(self.spark.range(0, 1, 1, 1).select(row)))
             self._closing = closing
             self._emit()
+        self.counters["windows_emitted"] = self.emitted.read().count()
 
     def _emit(self) -> None:
         number, last_batch, since, until = self._closing
