@@ -53,10 +53,13 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator()
         self._tile = TILE_SHINGLES.get(docs.sparkSession)
         self._sets = store(_signed_sets(docs, shingle_words, self._threshold))
-        distinct = self._sets.where("size > 0").groupBy("digest")
-        self._classes = store(
-            distinct.agg(*named(first="min(doc)", node="min(node) FILTER (WHERE signed)"))
+        classes = (
+            self._sets.where("size > 0")
+            .groupBy("digest")
+            .agg(*named(first="min(doc)", node="min(if(signed, node, NULL))", copies="count(*)"))
         )
+        # Most sets have neither a copy nor a signature, and need no further thought.
+        self._classes = store(classes.where("copies > 1 OR node IS NOT NULL").drop("copies"))
 
     def groups(self) -> DataFrame:
         """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
