@@ -29,26 +29,25 @@ def load_customers(feeds: Feeds, folder: str, strict: bool = False) -> JobResult
     """Write ``customers`` and ``quarantine``. A strict run fails on a short line."""
     if strict:
         require_none(strict_checks(feeds, "short_customer_line"))
-    return replace_outputs(
-        folder,
-        customers=Output(feeds.records(CUSTOMER), counters={"customers_parsed": "count(*)"}),
-        quarantine=quarantine(feeds, [CUSTOMER]),
-    )
+    return _load_in_one_pass(feeds, CUSTOMER, "customers", folder)
 
 
 def load_sales(feeds: Feeds, folder: str, strict: bool = False) -> JobResult:
-    """Write ``sales`` and ``quarantine`` in one pass, as the two outcomes of ``sale_lines``.
-
-    A strict run fails on a bad number.
-    """
+    """Write ``sales`` and ``quarantine``. A strict run fails on a bad number."""
     if strict:
         require_none(strict_checks(feeds, "bad_sale_number"))
-    counters = {"sales_parsed": "count_if(reason IS NULL)", "lines_rejected": "count(reason)"}
-    sorted_out = SALE.sorted_out(spread_small(feeds.lines(SALE)))
-    written = replace_outputs(folder, sale_lines=Output(sorted_out, ["outcome"], counters))
+    return _load_in_one_pass(feeds, SALE, "sales", folder)
+
+
+def _load_in_one_pass(feeds: Feeds, layout: Layout, records: str, folder: str) -> JobResult:
+    """Write ``<feed>_lines``, whose two ``outcome`` folders are the records and the quarantine."""
+    table = f"{layout.feed}_lines"
+    counters = {f"{records}_parsed": "count_if(reason IS NULL)", "lines_rejected": "count(reason)"}
+    sorted_out = layout.sorted_out(spread_small(feeds.lines(layout)))
+    written = replace_outputs(folder, **{table: Output(sorted_out, ["outcome"], counters)})
     readers = {
-        "sales": lambda: SALE.records_in(written.read("sale_lines")),
-        "quarantine": lambda: SALE.rejects_in(written.read("sale_lines")).select(*_QUARANTINED),
+        records: lambda: layout.records_in(written.read(table)),
+        "quarantine": lambda: layout.rejects_in(written.read(table)).select(*_QUARANTINED),
     }
     return JobResult(readers, written.counters)
 
