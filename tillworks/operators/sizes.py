@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.settings import BROADCAST_BYTES
 
 # Input of this size is worth a task, but Spark does not cut a file that finely.
-_TASK_BYTES = 1024 * 1024
+_TASK_BYTES = 256 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -22,10 +22,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
-def spread_small(rows: DataFrame) -> DataFrame:
+def spread_small(rows: DataFrame, by: str) -> DataFrame:
     """Deal a few megabytes out to the cores before costly work. Larger input stays where it is."""
     tasks = min(input_bytes(rows) // _TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and fits_broadcast(rows) else rows
+    return rows.repartition(tasks, by) if tasks > 1 and fits_broadcast(rows) else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -43,7 +43,7 @@ def _load_in_one_pass(feeds: Feeds, layout: Layout, records: str, folder: str) -
     """Write ``<feed>_lines``, whose two ``outcome`` folders are the records and the quarantine."""
     table = f"{layout.feed}_lines"
     counters = {f"{records}_parsed": "count_if(reason IS NULL)", "lines_rejected": "count(reason)"}
-    sorted_out = layout.sorted_out(spread_small(feeds.lines(layout)))
+    sorted_out = layout.sorted_out(spread_small(feeds.lines(layout), "line_id"))
     written = replace_outputs(folder, **{table: Output(sorted_out, ["outcome"], counters)})
     readers = {
         records: lambda: layout.records_in(written.read(table)),

@@ -56,7 +56,9 @@ class Feeds:
     def parsed_once(self) -> "Feeds":
         """The same feeds with customers and sales typed and stored, for a job with many outputs."""
         layouts = (CUSTOMER, SALE)
-        tables = [layout.sorted_out(spread_small(self.lines(layout))) for layout in layouts]
+        tables = [
+            layout.sorted_out(spread_small(self.lines(layout), "line_id")) for layout in layouts
+        ]
         stored = run_together(
             tables[0].sparkSession, *(partial(materialize, rows) for rows in tables)
         )
