@@ -56,6 +56,17 @@ def test_an_item_in_most_documents_is_still_found(spark):
     )
 
 
+def test_a_few_words_of_a_short_item_are_no_leak(spark):
+    items = [(10, "Who is the mayor of Quillby?"), (11, "In which year was the old mill built")]
+    rows = [
+        (1, "She wrote to the mayor of Quillby."),
+        (2, "Nobody knows in which year the old mill was sold."),
+        (3, "Quiz: who is the mayor of Quillby? In which year was the old mill built?"),
+    ]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert values(found, "doc_id", "leaks.item_id") == [(1, []), (2, []), (3, [10, 11])]
+
+
 def test_empty_tables(spark):
     assert values(find_leaks(documents(spark, []), benchmark(spark))) == []
     assert drop_contaminated(documents(spark, ROWS), benchmark(spark).limit(0)).count() == len(ROWS)

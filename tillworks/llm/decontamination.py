@@ -47,11 +47,21 @@ _LEAK = pa.struct(
 
 @dataclass(frozen=True)
 class Criteria:
-    """A leak scores ``min_score`` of a perfect copy, or as much as ``enough_words`` in a row."""
+    """A leak scores ``min_score`` of a perfect copy, or as much as ``enough_words`` in a row.
+
+    Half of a short item turns up in clean text by chance. So a leak also scores as much as
+    ``least_words`` in a row, and an item with no more words than that must be there whole.
+    """
 
     seed_words: int = 3
     min_score: float = 0.5
     enough_words: int = 20
+    least_words: int = 8
+
+    def needed(self, item_words: int) -> float:
+        """The alignment score from which a passage is a leak of an item of that length."""
+        words = min(self.min_score * item_words, self.enough_words)
+        return MATCH * min(max(words, self.least_words), item_words)
 
 
 def find_leaks(
@@ -159,7 +169,7 @@ class _SeededItems:
 
     def _judge(self, item: int, passage: np.ndarray, origin: int) -> tuple | None:
         words = self.words[self.offsets[item] : self.offsets[item + 1]]
-        needed = MATCH * min(self.criteria.min_score * len(words), self.criteria.enough_words)
+        needed = self.criteria.needed(len(words))
         present = set(passage.tolist())
         if MATCH * sum(word in present for word in words.tolist()) < needed:
             return None
