@@ -35,8 +35,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials masked and ``n_chars`` counted anew. Null stays null."""
+    """Keep every row, its credentials masked and any ``n_chars`` counted anew. Null stays null."""
     masked = redact_secrets(docs, learn_secret_model(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
