@@ -38,10 +38,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_masking_keeps_odd_rows_and_counts_their_characters(spark):
     rows = with_odd_rows([STORY, NOTES])
-    masked = corpus_pipeline.mask_secrets(spark, documents(spark, rows), "")
+    docs = documents(spark, rows).selectExpr("*", "0L AS n_chars")
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
     expected = in_order((n, text, None if text is None else len(text)) for n, text in rows)
     assert values(masked, "doc_id", "text", "n_chars") == expected
 
 
+def test_masking_adds_no_column(spark):
+    docs = documents(spark, [(1, NOTES)])
+    assert corpus_pipeline.mask_secrets(spark, docs, "").columns == docs.columns
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert values(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
