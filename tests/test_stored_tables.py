@@ -15,7 +15,7 @@ from tillworks.plans.refresh import StoredReport
 from tillworks.plans.report import assemble_report
 from tillworks.plans.restatement import DailyTotalsTable, daily_totals, restate_late_sales
 from tillworks.sinks.keyed_table import KeyedTable, aggregated, newest_wins
-from tillworks.sinks.outputs import TargetTable
+from tillworks.sinks.outputs import Output, TargetTable, replace_outputs
 from tillworks.sinks.workspace import CHECKPOINT_SETTING, materialize, new_folder
 from tillworks.sources.feeds import Feeds
 
@@ -65,6 +65,15 @@ def test_a_folder_with_other_files_is_not_taken_for_a_table_to_replace(spark, tm
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_no_output_is_written_if_one_would_replace_other_files(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "notes.txt").write_text("keep me")
+    output = Output(spark.range(1))
+    with pytest.raises(FileExistsError):
+        replace_outputs(str(tmp_path), quarantine=output, report=output)
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["notes.txt", "report"]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

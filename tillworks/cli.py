@@ -329,7 +329,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run = Run(spark or build_session(f"tillworks {args.command}"), args)
     try:
         outcome = args.action(run)
-    except (ChecksFailed, RecordTooLarge) as failure:
+    except (ChecksFailed, FileExistsError, RecordTooLarge) as failure:
         print(failure, file=sys.stderr)
         return 1
     if isinstance(outcome, StreamJob):

@@ -47,8 +47,13 @@ class JobResult:
 
 
 def replace_outputs(folder: str, **outputs: Output) -> JobResult:
-    """Write each output to the subfolder of its name, all at once, replacing an earlier run's."""
+    """Write each output to the subfolder of its name, all at once, replacing an earlier run's.
+
+    If a subfolder holds anything but such an output, nothing at all is written.
+    """
     spark = next(iter(outputs.values())).rows.sparkSession
+    for name, output in outputs.items():
+        _require_table(spark, f"{folder}/{name}", output.partition_by)
 
     def read(name: str) -> DataFrame:
         written = outputs[name].rows
@@ -105,10 +110,7 @@ class TargetTable:
             # A catalog table keeps the option, for the inserts that follow.
             writer.option("partitionOverwriteMode", "dynamic").saveAsTable(self.location)
             return
-        own_names = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-        for path in matching_paths(rows.sparkSession, f"{self.location}/*"):
-            if not path.rpartition("/")[2].startswith(own_names):
-                raise FileExistsError(f"{self.location} is not a table: it holds {path}")
+        _require_table(rows.sparkSession, self.location, partition_by)
         writer.options(**_WRITE_OPTIONS).parquet(self.location)
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -125,3 +127,11 @@ class TargetTable:
             spark.catalog.refreshTable(self.location)
             return spark.table(self.location)
         return spark.read.schema(schema).parquet(self.location)
+
+
+def _require_table(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:
+    """Refuse a folder with files that Spark did not write, which replacing it would destroy."""
+    own_names = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+    for path in matching_paths(spark, f"{folder}/*"):
+        if not path.rpartition("/")[2].startswith(own_names):
+            raise FileExistsError(f"{folder} is not a table: it holds {path}")
