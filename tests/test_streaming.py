@@ -289,6 +289,32 @@ def test_a_registration_reads_only_the_waiting_sales_within_its_reach(session, t
     assert values(catch_up().read()) == [(1, NOWAK, 7, "EU", 60.0)]
 
 
+def test_a_day_of_waiting_sales_is_compacted_and_survives_a_replay(session, tmp_path):
+    def job():
+        streams = (arriving(session, tmp_path, table) for table in ("customer_feed", "sale_feed"))
+        return LateRegistrationMatching(*streams, str(tmp_path / "job"))
+
+    def sell(line_id):
+        add_file(tmp_path, "sale_feed", [(line_id, 1, None, NOON, SHOP["sale"][0])])
+
+    add_file(tmp_path, "customer_feed", [])
+    for line_id in (1, 2):
+        sell(line_id)
+        job().catch_up()
+    small_files = list(tmp_path.glob("job/waiting/*/*/*.parquet"))
+
+    sell(3)
+    add_file(tmp_path, "customer_feed", [(7, at(60), SHOP["customer"][0])])
+    crash_after_storing(job())
+    # Spoilt on purpose, so that reading the compacted batches again would fail.
+    for file in small_files:
+        file.write_text("unreadable")
+    assert values(job().catch_up().read()) == [(n, NOWAK, 7, "EU", 60.0) for n in (1, 2, 3)]
+
+    add_file(tmp_path, "customer_feed", [(8, at(30), SHOP["customer"][0])])
+    assert values(job().catch_up().read()) == [(n, NOWAK, 8, "EU", 30.0) for n in (1, 2, 3)]
+
+
 def test_an_alert_is_final_once_a_line_has_arrived_after_its_hour(session, tmp_path):
     add_file(
         tmp_path, "sale_feed", [(1, 1, None, NOON, "CUT"), (2, 2, None, at(1800), SHOP["sale"][0])]

@@ -30,7 +30,7 @@ TASK_ROWS = Setting("spark.tillworks.taskRows", 200_000)
 # The most sales in one record of the report. That is about 400 MB, and a Spark row ends at 2 GB.
 RECORD_SALES = Setting("spark.tillworks.recordSales", 2_000_000)
 
-# How many sets of changes a keyed table collects before it is written whole again.
+# How many sets of changes a keyed table or a day of waiting sales takes before it is written whole.
 CHANGES_PER_SNAPSHOT = Setting("spark.tillworks.changesPerSnapshot", 30)
 
 # The most input in one batch of a stream, so that a backlog is worked off in steps that are saved.

@@ -24,15 +24,15 @@ class BatchLog:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def __contains__(self, batch_no: int) -> bool:
-        return bool(matching_paths(self.spark, f"{self._folder(batch_no)}/_SUCCESS"))
+        return bool(matching_paths(self.spark, f"{self.folder(batch_no)}/_SUCCESS"))
 
     def write(self, batch_no: int, output: Output) -> dict[str, int]:
         """Store the output as that batch, and return its counters."""
-        return replace_output(self._folder(batch_no), output)
+        return replace_output(self.folder(batch_no), output)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, or of those below ``before``, ascending."""
-        markers = matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.folder('*')}/_SUCCESS")
         numbers = (int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
@@ -46,11 +46,12 @@ class BatchLog:
 
     def read_numbered(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Like ``read``, with each row's batch number in one more column."""
-        folders = list(map(self._folder, self.batches() if batches is None else batches))
+        folders = list(map(self.folder, self.batches() if batches is None else batches))
         reader = self.spark.read.schema(StructType([*self.schema, StructField(BATCH, LongType())]))
         if folders:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*folders)
 
-    def _folder(self, batch_no: int | str) -> str:
+    def folder(self, batch_no: int | str) -> str:
+        """Where that batch is stored."""
         return f"{self.path}/{BATCH}={batch_no}"

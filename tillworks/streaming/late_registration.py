@@ -1,6 +1,7 @@
 """Matching sales to customers who only register after they have bought."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,10 @@ from tillworks.functions.times import interval, seconds_between
 from tillworks.operators.joins import join_dimension, narrowed_to, with_keys_of
 from tillworks.operators.unions import union_all
 from tillworks.plans.matching import KEY, LINE
-from tillworks.sinks.batch_log import BATCH
+from tillworks.settings import CHANGES_PER_SNAPSHOT
+from tillworks.sinks.batch_log import BATCH, BatchLog
 from tillworks.sinks.keyed_table import KeyedTable, aggregated, newest_wins
-from tillworks.sinks.outputs import TargetTable
+from tillworks.sinks.outputs import Output, TargetTable
 from tillworks.sinks.workspace import matching_paths, materialize, new_folder
 from tillworks.sources.layouts import CUSTOMER, SALE
 from tillworks.sources.tables import stream_table
@@ -37,7 +39,9 @@ class LateRegistrationMatching(StreamJob):
     key arrives. A sale that follows a customer of its key can never match and is not kept.
 
     Waiting sales are stored by day of arrival, and a batch lists and reads only the days within
-    reach of its new first customers. Days for which no more customers can come may be expired.
+    reach of its new first customers. A day that many batches have added to is compacted, so that
+    few files are opened however often the job runs. Days for which no more customers can come may
+    be expired.
     """
 
     def __init__(
@@ -105,12 +109,23 @@ class LateRegistrationMatching(StreamJob):
         days = moments.selectExpr(
             f"explode(sequence(date(at - {interval(self.max_wait)}), date(at)))"
         )
-        patterns = (f"{self._waiting.location}/day={day}" for (day,) in days.distinct().collect())
-        folders = [folder for pattern in patterns for folder in matching_paths(self.spark, pattern)]
-        reader = self.spark.read.schema(f"{_SALE}, day date, {BATCH} bigint")
-        if folders:
-            reader = reader.option("basePath", self._waiting.location)
-        return reader.parquet(*folders).where(f"{BATCH} < {batch_no}")
+        folders = [self._folders_of(day, batch_no) for (day,) in days.distinct().collect()]
+        return self.spark.read.schema(_SALE).parquet(*chain.from_iterable(folders))
+
+    def _folders_of(self, day: date, batch_no: int) -> list[str]:
+        """Where the earlier batches' sales of a day are, after compacting them if that is due."""
+        # A compacted day holds the sales of all batches below its number, so a replay may use it.
+        compacted = BatchLog(self.spark, f"{self.folder}/compacted/day={day}", _SALE)
+        newest = compacted.batches(before=batch_no + 1)[-1:]
+        since = range(max(newest, default=0), batch_no)
+        held = matching_paths(self.spark, f"{self._waiting.location}/day={day}/{BATCH}=*")
+        added = [folder for folder in held if int(folder.rpartition("=")[2]) in since]
+        folders = [*map(compacted.folder, newest), *added]
+        if len(added) <= CHANGES_PER_SNAPSHOT.get(self.spark):
+            return folders
+        sales = self.spark.read.schema(_SALE).parquet(*folders)
+        compacted.write(batch_no, Output(sales.hint("rebalance")))
+        return [compacted.folder(batch_no)]
 
     def _hold_and_judge(self, sales: DataFrame, batch_no: int) -> DataFrame:
         """Keep the new sales that no customer precedes, and return those that match already."""
