@@ -1,6 +1,7 @@
 """The sales report: each customer with its sales and its best regional discount per store name."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from tillworks.plans.matching import (
 )
 from tillworks.plans.routing import merge_regions, split_by_region, with_country_name
 from tillworks.settings import RECORD_SALES
-from tillworks.sinks.outputs import JobResult, Output, replace_outputs
+from tillworks.sinks.outputs import JobResult, Output, replace_outputs, run_together
 from tillworks.sinks.workspace import materialize_counting, new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import CUSTOMER_RECORD, SALE_RECORD
@@ -69,9 +70,13 @@ def assemble_report(
     built and ``RecordTooLarge`` names the customers; ``paged_report`` has no such limit.
     """
     matchable = matchable_customers(with_country_name(customers, feeds), CUSTOMER_RECORD)
-    _require_records_fit(matchable, sales, on)
-    _, of_nobody = find_hot_keys(sales, on, LINE).split_by_presence(matchable)
-    wanted = with_store_and_discount(sales.where(f"NOT {of_nobody.is_hot}"), feeds)
+
+    def wanted_sales() -> DataFrame:
+        _, of_nobody = find_hot_keys(sales, on, LINE).split_by_presence(matchable)
+        return with_store_and_discount(sales.where(f"NOT {of_nobody.is_hot}"), feeds)
+
+    size_check = partial(_require_records_fit, matchable, sales, on)
+    wanted, _ = run_together(sales.sparkSession, wanted_sales, size_check)
     # Lists do not shrink by being built before the shuffle, so they are built after it.
     lists = wanted.repartition(*on).groupBy(*on).agg(*named(listed=_LISTED, offers=_OFFERS))
     records = lists.join(matchable, list(on), "inner" if require_sales else "right")
@@ -125,20 +130,18 @@ def write_report(
     feeds = feeds.parsed_once()
     if strict:
         require_none(strict_checks(feeds))
-    return replace_outputs(
-        folder,
-        report=report_output(feeds, require_sales, page_size),
-        quarantine=quarantine(feeds),
-        dropped_customers=Output(
-            mark_dropped(feeds.customers),
-            counters={"customers_parsed": "count(*)", "customers_dropped": "count(reason)"},
-            keep="reason IS NOT NULL",
-        ),
-        repeated_codes=Output(union_all(lookup.repeated_codes(feeds) for lookup in LOOKUP_LISTS)),
-        integrity_violations=Output(
-            integrity_violations(feeds), counters={"integrity_violations": "count(*)"}
-        ),
+    plans = {
+        "report": partial(report_output, require_sales=require_sales, page_size=page_size),
+        "quarantine": quarantine,
+        "dropped_customers": _dropped_customers,
+        "repeated_codes": _repeated_codes,
+        "integrity_violations": _violations,
+    }
+    # Planning an output may count or sample its input, so that too is done side by side.
+    outputs = run_together(
+        feeds.sales.sparkSession, *(partial(plan, feeds) for plan in plans.values())
     )
+    return replace_outputs(folder, **dict(zip(plans, outputs, strict=True)))
 
 
 def describe_regions(report: DataFrame) -> DataFrame:
@@ -191,6 +194,19 @@ def buyer_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.selectExpr(*CUSTOMER_KEY, "page_no", "pages", "listed.sale AS sales")
 
 
+def _dropped_customers(feeds: Feeds) -> Output:
+    counters = {"customers_parsed": "count(*)", "customers_dropped": "count(reason)"}
+    return Output(mark_dropped(feeds.customers), counters=counters, keep="reason IS NOT NULL")
+
+
+def _repeated_codes(feeds: Feeds) -> Output:
+    return Output(union_all(lookup.repeated_codes(feeds) for lookup in LOOKUP_LISTS))
+
+
+def _violations(feeds: Feeds) -> Output:
+    return Output(integrity_violations(feeds), counters={"integrity_violations": "count(*)"})
+
+
 def _require_records_fit(customers: DataFrame, sales: DataFrame, on: Sequence[str]) -> None:
     limit = RECORD_SALES.get(sales.sparkSession)
     if sales.count() <= limit:
