@@ -56,6 +56,28 @@ def test_an_item_in_most_documents_is_still_found(spark):
     )
 
 
+@pytest.mark.parametrize("sharing", [9, 3000])
+def test_a_passage_is_a_leak_of_all_items_that_share_it(spark, sharing):
+    passage = prose(7, 100)
+    questions = {n: prose(n, 5 + n % 9, vocabulary=10**9) for n in range(10, 10 + sharing)}
+    items = [(n, f"{passage} {q}" if n % 2 else f"{q} {passage}") for n, q in questions.items()]
+    rows = [(1, f"{'so ' * 40}{passage}{' on' * 40}"), (2, prose(8, 200)), (3, passage)]
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    assert values(find_leaks(docs, items), "doc_id", "inline(leaks)") == [
+        (doc_id, n, 100 / (100 + len(question.split())), start, start + 100)
+        for doc_id, start in [(1, 40), (3, 0)]
+        for n, question in questions.items()
+    ]
+    assert values(drop_contaminated(docs, items), "doc_id") == [(2,)]
+
+
+def test_twenty_common_words_of_an_item_are_a_leak(spark):
+    common = prose(7, 20)
+    items = [(10, f"{prose(8, 40)} {common} {prose(9, 40)}")]
+    found = find_leaks(documents(spark, enumerate([common] * 50)), benchmark(spark, items))
+    assert values(found, "inline(leaks)") == [(10, 0.2, 0, 20)] * 50
+
+
 def test_a_few_words_of_a_short_item_are_no_leak(spark):
     items = [(10, "Who is the mayor of Quillby?"), (11, "In which year was the old mill built")]
     rows = [

@@ -5,22 +5,25 @@ each hit marks a passage about as long as its item. Smith-Waterman alignment of
 word, then scores how much of the item is there despite replaced, added and missing words.
 
 An n-gram's rarity is judged from how frequent its words are in the whole corpus, not from its own
-count: an item that has leaked into very many documents must not hide behind its copies.
+count: an item that has leaked into very many documents must not hide behind its copies. Nor does it
+matter how many items hold it: a passage that they share is a leak of each of them.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.sql import named
-from tillworks.llm.arrays import merge_spans, offsets_of, ranges, window_hashes
+from tillworks.llm.arrays import merge_spans, offsets_of, ranges, slices_by_size, window_hashes
 from tillworks.llm.tables import IDENTITY, identified, read_corpus, store
 from tillworks.llm.tasks import per_worker, text_function, text_slices
 from tillworks.llm.texts import Texts, Words
@@ -33,10 +36,17 @@ BENCHMARK_BYTES = Setting("spark.tillworks.llm.benchmarkBytes", 16 * 1024 * 1024
 # The alignment's reward for an equal word, and its cost for a different, added or missing one.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
-# A seed turns up by chance less than once in 2**RARE_BITS words, and is in few items. An item that
+# A seed turns up by chance less than once in 2**RARE_BITS words. An item, or a stretch of it, that
 # has too few such n-grams makes do with its rarest.
 RARE_BITS = 22
-FEW_ITEMS = 8
+
+# These bound memory, not the search: the pairs of a hit and an item that are laid out at once, and
+# the alignment rows that are remembered for a passage.
+_PAIRS_AT_ONCE = 2**18
+_REMEMBERED_BYTES = 4 * 1024 * 1024
+
+# Passages are widened to multiples of so many words, so that items of similar length share them.
+_GRID_WORDS = 32
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _LEAKS = "array<struct<item_id bigint, score double, start bigint, end bigint>>"
@@ -103,81 +113,123 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment's score, and where it ends in the item and in the passage."""
+    return _aligner(passage)(item)
+
+
+def _aligner(passage: np.ndarray) -> Callable[[np.ndarray], tuple[int, int, int]]:
+    """``align`` for one passage and many items. Rows that they have in common are computed once."""
     slope = GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for done, word in enumerate(item, start=1):
+
+    @lru_cache(_REMEMBERED_BYTES // slope.nbytes)
+    def next_row(above: bytes, word: int) -> tuple[bytes, int, int]:
+        row = np.frombuffer(above, np.int64).copy()
         paired = row[:-1] + np.where(passage == word, MATCH, -MISMATCH)
         row[1:] = np.maximum(np.maximum(paired, row[1:] - GAP), 0)
         # Gaps along the row cost the same per word, so one running maximum applies them all.
         row = np.maximum.accumulate(row + slope) - slope
-        if row[end := row.argmax()] > best[0]:
-            best = (int(row[end]), done, int(end))
-    return best
+        end = int(row.argmax())
+        return row.tobytes(), int(row[end]), end
+
+    def best_alignment(item: np.ndarray) -> tuple[int, int, int]:
+        row, best = bytes(slope.nbytes), (0, 0, 0)
+        for done, word in enumerate(item.tolist(), start=1):
+            row, score, end = next_row(row, word)
+            if score > best[0]:
+                best = (score, done, end)
+        return best
+
+    return best_alignment
+
+
+def _seed_places(surprise: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """Where the seeds of an item begin, given how unlikely each of its words is."""
+    width = criteria.seed_words
+    if len(surprise) < width:
+        return np.zeros(0, np.int64)
+    bits = np.convolve(surprise, np.ones(width), "valid")
+    chosen = bits >= min(RARE_BITS, np.median(bits))
+    # Every quotation that is long enough to be a leak holds a seed, however common its words are.
+    quoted_words = max(math.ceil(criteria.needed(len(surprise)) / MATCH), width)
+    stretches = sliding_window_view(bits, quoted_words - width + 1)
+    chosen[stretches.argmax(axis=1) + np.arange(len(stretches))] = True
+    return np.flatnonzero(chosen)
 
 
 class _SeededItems:
-    """Some benchmark items with an index of their seeds."""
+    """Some benchmark items, each with its words and its seeds' places, and an index of the seeds."""
 
-    def __init__(self, ids: list, words: Words, surprise: np.ndarray, criteria: Criteria) -> None:
+    def __init__(
+        self, ids: list, words: list[np.ndarray], places: list[np.ndarray], criteria: Criteria
+    ) -> None:
         self.ids, self.criteria = ids, criteria
-        self.words, self.offsets = words.values, words.offsets
-        width = criteria.seed_words
-        grams = window_hashes(self.words, width)
-        _, same, holders = np.unique(grams, return_inverse=True, return_counts=True)
-        bits = np.convolve(surprise, np.ones(width), "valid")
-
-        chosen = [np.zeros(0, np.int64)]
-        for start, end in pairwise(self.offsets):
-            if len(places := np.arange(start, end - width + 1)):
-                shared_by = holders[same[places]]
-                places = places[shared_by <= max(FEW_ITEMS, shared_by.min())]
-                chosen.append(places[bits[places] >= min(RARE_BITS, np.median(bits[places]))])
-        places = np.concatenate(chosen)
-        self.places = places[np.argsort(grams[places])]
-        seeds, counts = np.unique(grams[places], return_counts=True)
+        self.words, self.offsets = np.concatenate(words), offsets_of(list(map(len, words)))
+        starts = np.concatenate(places) + np.repeat(self.offsets[:-1], list(map(len, places)))
+        grams = window_hashes(self.words, criteria.seed_words)[starts]
+        self.places = starts[np.argsort(grams)]
+        seeds, counts = np.unique(grams, return_counts=True)
         self.seeds, self.seed_offsets = pd.Index(seeds), offsets_of(counts)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks in each text."""
         words = _plain_words(texts)
+        aligner = lru_cache(8)(lambda start, end, step: _aligner(words.values[start:end][::step]))
         leaks = [{} for _ in range(len(texts))]
         for text, item, start, end in self._passages(words):
-            if found := self._judge(item, words.values[start:end], start - words.offsets[text]):
+            if not self._has_enough_words(item, words.values[start:end]):
+                continue
+            origin, limit = words.offsets[text : text + 2]
+            start -= (start - origin) % _GRID_WORDS
+            end = min(end + (origin - end) % _GRID_WORDS, limit)
+            if found := self._judge(item, aligner, start, end, origin):
                 leaks[text][item] = max(
                     leaks[text].get(item, found), found, key=lambda leak: leak[1]
                 )
         return pa.array([list(found.values()) for found in leaks], pa.list_(_LEAK))
 
-    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    def _passages(self, words: Words) -> Iterator[list[int]]:
         """Text, item, start and end of the stretches where seeds say that an item might lie."""
         width = self.criteria.seed_words
         seeds = self.seeds.get_indexer(window_hashes(words.values, width))
         hits = np.flatnonzero(seeds >= 0)
+        texts = np.searchsorted(words.offsets, hits, "right") - 1
+        whole = hits + width <= words.offsets[texts + 1]
+        hits, texts = hits[whole], np.append(texts[whole], len(words.offsets))
         firsts = self.seed_offsets[seeds[hits]]
         counts = self.seed_offsets[seeds[hits] + 1] - firsts
-        hits, places = np.repeat(hits, counts), self.places[ranges(firsts, counts)]
-        text = np.searchsorted(words.offsets, hits, "right") - 1
-        item = np.searchsorted(self.offsets, places, "right") - 1
-
-        # On either side of the seed there is room for the rest of the item at twice its length.
-        starts = np.maximum(hits - 2 * (places - self.offsets[item]), words.offsets[text])
-        ends = np.minimum(hits + 2 * (self.offsets[item + 1] - places), words.offsets[text + 1])
-        whole = hits + width <= words.offsets[text + 1]
-        pairs = text * len(self.ids) + item
-        pairs, starts, ends = merge_spans(pairs[whole], starts[whole], ends[whole])
-        return zip(*np.divmod(pairs, len(self.ids)), starts, ends, strict=True)
-
-    def _judge(self, item: int, passage: np.ndarray, origin: int) -> tuple | None:
-        words = self.words[self.offsets[item] : self.offsets[item + 1]]
-        needed = self.criteria.needed(len(words))
+
+        held = np.zeros((3, 0), np.int64)
+        for part in slices_by_size(counts, _PAIRS_AT_ONCE):
+            hit, text = np.repeat(hits[part], counts[part]), np.repeat(texts[part], counts[part])
+            places = self.places[ranges(firsts[part], counts[part])]
+            item = np.searchsorted(self.offsets, places, "right") - 1
+
+            # On either side of the seed there is room for the rest of the item at twice its length.
+            starts = np.maximum(hit - 2 * (places - self.offsets[item]), words.offsets[text])
+            ends = np.minimum(hit + 2 * (self.offsets[item + 1] - places), words.offsets[text + 1])
+            spans = np.hstack([held, [text * len(self.ids) + item, starts, ends]])
+            spans = np.stack(merge_spans(*spans))
+
+            # The text of the next hit is not finished, and its stretches may still grow.
+            finished = spans[0] // len(self.ids) < texts[part.stop]
+            held, (pairs, starts, ends) = spans[:, ~finished], spans[:, finished]
+            passages = np.column_stack([*np.divmod(pairs, len(self.ids)), starts, ends])
+            yield from passages[np.lexsort((ends, starts))].tolist()
+
+    def _has_enough_words(self, item: int, passage: np.ndarray) -> bool:
+        words = self.words[self.offsets[item] : self.offsets[item + 1]].tolist()
         present = set(passage.tolist())
-        if MATCH * sum(word in present for word in words.tolist()) < needed:
-            return None
-        score, item_end, end = align(words, passage)
-        if score < needed:
+        return MATCH * sum(word in present for word in words) >= self.criteria.needed(len(words))
+
+    def _judge(
+        self, item: int, aligner: Callable, start: int, end: int, origin: int
+    ) -> tuple | None:
+        words = self.words[self.offsets[item] : self.offsets[item + 1]]
+        score, item_end, reach = aligner(start, end, 1)(words)
+        if score < self.criteria.needed(len(words)):
             return None
-        _, _, length = align(words[:item_end][::-1], passage[:end][::-1])
-        return self.ids[item], score / (MATCH * len(words)), origin + end - length, origin + end
+        end = start + reach
+        _, _, length = aligner(start, end, -1)(words[:item_end][::-1])
+        return self.ids[item], score / (MATCH * len(words)), end - length - origin, end - origin
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
@@ -199,7 +251,13 @@ def _searcher(docs: DataFrame, items: pa.Table, criteria: Criteria) -> Callable:
     words = _plain_words(items["text"].combine_chunks())
     if len(words.values) < criteria.seed_words:
         return lambda texts: pa.nulls(len(texts), pa.list_(_LEAK))
-    seeded = _SeededItems(items["item_id"].to_pylist(), words, _surprise(docs, words), criteria)
+    surprise, spans = _surprise(docs, words), [slice(*span) for span in pairwise(words.offsets)]
+    seeded = _SeededItems(
+        items["item_id"].to_pylist(),
+        [words.values[span] for span in spans],
+        [_seed_places(surprise[span], criteria) for span in spans],
+        criteria,
+    )
     shared = per_worker(docs.sparkSession, lambda: seeded)
     return lambda texts: shared().search(texts)
 
