@@ -19,6 +19,15 @@ class Automaton:
 
     states: tuple[dict[str, tuple[float, int]], ...]
 
+    @property
+    def prefix(self) -> str:
+        """What all strings that the automaton produces begin with."""
+        prefix, state = "", self.states[0]
+        while len(state) == 1 and END not in state:
+            ((symbol, (_, following)),) = state.items()
+            prefix, state = prefix + symbol, self.states[following]
+        return prefix
+
     def log_likelihood(self, text: str) -> float:
         """The binary log of the chance that the automaton produces ``text``."""
         total, state = 0.0, 0
