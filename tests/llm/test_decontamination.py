@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, in_order, prose, stored_rows, with_odd_rows
 from tests.support.results import values
 from tests.support.tables import frame
 from tillworks.llm.decontamination import (
+    BENCHMARK_BYTES,
     GAP,
     MATCH,
     MISMATCH,
@@ -17,9 +19,11 @@ from tillworks.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
+from tillworks.session import with_defaults
 
 ITEMS = [(item_id, prose(item_id, 30)) for item_id in range(100, 105)]
 QUESTION = ITEMS[0][1]
+LEAKS = ("doc_id", "inline(leaks)")
 ROWS = with_odd_rows(
     [
         f"{prose(0, 10)} {QUESTION} {prose(1, 10)} {ITEMS[1][1]}",
@@ -89,7 +93,36 @@ def test_a_few_words_of_a_short_item_are_no_leak(spark):
     assert values(found, "doc_id", "leaks.item_id") == [(1, []), (2, []), (3, [10, 11])]
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("session", ["cramped", "strained"])
+def test_a_large_benchmark_is_not_collected_and_gives_the_same_leaks(
+    spark, request, monkeypatch, session
+):
+    passage = prose(7, 60)
+    items = [*ITEMS, (None, QUESTION), *((n, f"{passage} {prose(n, 9)}") for n in range(10, 40))]
+    rows = [*ROWS, *((n, edited(passage, n, n % 30)) for n in range(1000, 1060))]
+    expected = values(find_leaks(documents(spark, rows), benchmark(spark, items)), *LEAKS)
+
+    spark = request.getfixturevalue(session)
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    with monkeypatch.context() as patch, with_defaults(spark, {BENCHMARK_BYTES.key: "1000"}):
+        patch.setattr(type(items), "toArrow", lambda _: pytest.fail("a table was collected"))
+        found = find_leaks(docs, items)
+    assert len(expected) > 1000 and values(found, *LEAKS) == expected
+
+
+def test_a_larger_benchmark_takes_no_more_passes_over_the_documents(cramped):
+    def texts_read(items):
+        reads = cramped.sparkContext.accumulator(0)
+        counted = F.udf(lambda text: reads.add(1) or text)
+        docs = documents(cramped, [(1, QUESTION)]).withColumn("text", counted("text"))
+        find_leaks(docs, benchmark(cramped, [(n, prose(n, 30)) for n in range(100, 100 + items)]))
+        return reads.value
+
+    assert 0 < texts_read(40) <= texts_read(8)
+
+
+def test_empty_tables(spark, cramped):
+    assert values(find_leaks(documents(cramped, []), benchmark(cramped))) == []
     assert values(find_leaks(documents(spark, []), benchmark(spark))) == []
     assert drop_contaminated(documents(spark, ROWS), benchmark(spark).limit(0)).count() == len(ROWS)
 

@@ -12,7 +12,7 @@ matter how many items hold it: a passage that they share is a leak of each of th
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,17 +20,27 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.sql import named
-from tillworks.llm.arrays import merge_spans, offsets_of, ranges, slices_by_size, window_hashes
+from tillworks.llm.arrays import (
+    flattened,
+    lists,
+    merge_spans,
+    offsets_of,
+    ranges,
+    slices_by_size,
+    structs,
+    window_hashes,
+)
 from tillworks.llm.tables import IDENTITY, identified, read_corpus, store
 from tillworks.llm.tasks import per_worker, text_function, text_slices
 from tillworks.llm.texts import Texts, Words
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, with_keys_of
 from tillworks.settings import Setting
 
-# The benchmark text that is broadcast at once. A larger benchmark takes a pass for each such share.
+# The benchmark text that is indexed at once. A larger benchmark stays in tables and is joined.
 BENCHMARK_BYTES = Setting("spark.tillworks.llm.benchmarkBytes", 16 * 1024 * 1024)
 
 # The alignment's reward for an equal word, and its cost for a different, added or missing one.
@@ -53,6 +63,10 @@ _LEAKS = "array<struct<item_id bigint, score double, start bigint, end bigint>>"
 _LEAK = pa.struct(
     {"item_id": pa.int64(), "score": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
+_SEEDED = (
+    "item bigint, item_id bigint, words array<bigint>,"
+    " seeds array<struct<place bigint, gram bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -156,7 +170,7 @@ def _seed_places(surprise: np.ndarray, criteria: Criteria) -> np.ndarray:
 
 
 class _SeededItems:
-    """Some benchmark items, each with its words and its seeds' places, and an index of the seeds."""
+    """Some benchmark items, given by their words and seed places, with an index of the seeds."""
 
     def __init__(
         self, ids: list, words: list[np.ndarray], places: list[np.ndarray], criteria: Criteria
@@ -238,13 +252,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     (text_bytes,) = items.selectExpr("nvl(sum(octet_length(text)), 0)").first()
     shares = text_bytes // BENCHMARK_BYTES.get(spark) + 1
 
-    found = []
-    for share in range(shares):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {shares}) = {share}").toArrow()
-        leaks = text_function(_searcher(docs, chosen, criteria), _LEAKS)("text").alias("leaks")
-        searched = docs.selectExpr(IDENTITY, "text").select("doc", leaks)
-        found.append(store(searched.selectExpr("doc", "inline(leaks)")))
-    return reduce(DataFrame.unionByName, found)
+    texts = docs.selectExpr(IDENTITY, "text")
+    if shares == 1:
+        leaks = text_function(_searcher(docs, items.toArrow(), criteria), _LEAKS)("text")
+    else:
+        texts = _with_hit_items(texts, _seeded_table(docs, items, criteria), shares, criteria)
+        leaks = text_function(partial(_search_hit_items, criteria), _LEAKS)("text", "items")
+    return store(texts.select("doc", leaks.alias("leaks")).selectExpr("doc", "inline(leaks)"))
 
 
 def _searcher(docs: DataFrame, items: pa.Table, criteria: Criteria) -> Callable:
@@ -282,6 +296,78 @@ def _surprise(docs: DataFrame, words: Words) -> np.ndarray:
     return np.log2(counts.sum() / counts)[spelling + 1]
 
 
+def _seeded_table(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each item's number ``item``, its ``item_id``, its ``words`` and its ``seeds``."""
+    numbered = items.withColumn("item", F.monotonically_increasing_id())
+    words = store(numbered.select("item", "item_id", F.posexplode(_grams(1)).alias("at", "word")))
+    counts = store(docs.select(F.explode(_grams(1)).alias("word")).groupBy("word").count())
+    # As in _surprise, each word of the benchmark counts once more, and so do all others together.
+    (total,) = counts.selectExpr("nvl(sum(count), 0)").first()
+    total += words.select("word").distinct().count() + 1
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            counted, offsets = flattened(batch["counted"])
+            hashes = counted.field("word").to_numpy()
+            surprise = np.log2(total / (counted.field("count").fill_null(0).to_numpy() + 1))
+            chosen = [_seed_places(surprise[slice(*span)], criteria) for span in pairwise(offsets)]
+            places, sizes = np.concatenate(chosen), list(map(len, chosen))
+            grams = window_hashes(hashes.view(np.uint64), criteria.seed_words).view(np.int64)
+            seeds = structs(place=places, gram=grams[places + np.repeat(offsets[:-1], sizes)])
+            yield (
+                batch.drop_columns("counted")
+                .append_column("words", lists(hashes, np.diff(offsets)))
+                .append_column("seeds", lists(seeds, sizes))
+            )
+
+    counted = join_dimension(words, counts, ["word"], "left", spread_by=["item", "at"])
+    in_order = named(counted="sort_array(collect_list(struct(at, word, count)))")
+    return store(counted.groupBy("item", "item_id").agg(*in_order).mapInArrow(choose, _SEEDED))
+
+
+def _with_hit_items(
+    texts: DataFrame, seeded: DataFrame, shares: int, criteria: Criteria
+) -> DataFrame:
+    """The texts that hold seeds, with those seeds' ``items``, in a row for each share of them."""
+    seeds = store(seeded.selectExpr("item", "explode(array_distinct(seeds.gram)) AS gram"))
+    gram = F.explode(F.array_distinct(_grams(criteria.seed_words))).alias("gram")
+    hits = store(with_keys_of(texts.select("doc", gram), seeds, ["gram"], spread_by=["doc"]))
+    pairs = join_dimension(hits, seeds, ["gram"], spread_by=["doc"]).select("doc", "item")
+    items = (
+        join_dimension(pairs.distinct(), seeded, ["item"], spread_by=["doc"])
+        .groupBy("doc", *named(share=f"pmod(xxhash64(item), {shares})"))
+        .agg(*named(items="collect_list(struct(item_id, words, seeds.place AS places))"))
+    )
+    return with_keys_of(texts, hits, ["doc"]).join(items, "doc")
+
+
+def _search_hit_items(criteria: Criteria, texts: pa.Array, items: pa.ListArray) -> pa.Array:
+    """The leaks in each text, among the items that come with it."""
+    leaks = [pa.array([], pa.list_(_LEAK))]
+    for row in range(len(texts)):
+        ids, words, places = items[row].values.flatten()
+        seeded = _SeededItems(
+            ids.to_pylist(),
+            [hashes.values.to_numpy().view(np.uint64) for hashes in words],
+            [chosen.values.to_numpy() for chosen in places],
+            criteria,
+        )
+        leaks.append(seeded.search(texts[row : row + 1]))
+    return pa.concat_arrays(leaks)
+
+
+def _grams(width: int) -> Column:
+    """The hash of each run of ``width`` words in the column ``text``."""
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        words = _plain_words(texts)
+        counts = np.maximum(words.counts - width + 1, 0)
+        grams = window_hashes(words.values, width)[ranges(words.offsets[:-1], counts)]
+        return lists(grams.view(np.int64), counts)
+
+    return text_function(hashed, "array<bigint>")("text")
+
+
 def _plain_words(texts: pa.Array) -> Words:
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
     return Texts.of(pc.utf8_lower(spaced)).words(_SEPARATORS)
