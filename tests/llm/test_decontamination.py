@@ -1,6 +1,7 @@
 """Finding benchmark items in documents. The items are made up for the tests."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, in_order, prose, stored_rows, with_odd_rows
 from tests.support.results import values
-from tests.support.tables import frame
+from tests.support.tables import arrow_table, frame
 from tillworks.llm.decontamination import (
     BENCHMARK_BYTES,
     GAP,
@@ -19,7 +20,9 @@ from tillworks.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
+from tillworks.llm.tables import CORPUS_SCHEMAS
 from tillworks.session import with_defaults
+from tillworks.sources.tables import table_path
 
 ITEMS = [(item_id, prose(item_id, 30)) for item_id in range(100, 105)]
 QUESTION = ITEMS[0][1]
@@ -146,3 +149,16 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     flagged = {doc_id for doc_id, contaminated in verdicts if contaminated}
     assert len(verdicts) == len(docs)
     assert quoting and quoting <= flagged and len(flagged) <= 1.2 * len(quoting)
+
+
+def test_the_query_lists_every_leak_with_its_score_and_place(spark, tmp_path):
+    partly = " ".join(QUESTION.split()[:24])
+    texts = [f"{prose(0, 10)} {partly} {prose(1, 10)} {ITEMS[1][1]}", prose(2, 50), None]
+    docs = [(n, text, None, "web", 0) for n, text in enumerate(texts)]
+    for table, rows in {"documents": docs, "benchmark": [*ITEMS, (None, QUESTION)]}.items():
+        pq.write_table(arrow_table(rows, CORPUS_SCHEMAS[table]), table_path(str(tmp_path), table))
+    assert values(benchmark_contamination(spark, str(tmp_path))) == [
+        (0, True, 3, 101, 1.0, "101:1.0:44:74,:0.8:10:34,100:0.8:10:34"),
+        (1, False, 0, None, 0.0, ""),
+        (2, False, 0, None, 0.0, ""),
+    ]

@@ -114,7 +114,12 @@ def drop_contaminated(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, how many, and its closest copy."""
+    """Whether each document holds a benchmark item, how many, its closest copy, and all leaks.
+
+    ``leaks`` lists them best first as ``item_id:score:start:end``, with commas between them. A null
+    id is left empty there.
+    """
+    leak = "concat_ws(':', nvl(string(l.item_id), ''), l.score, l.start, l.`end`)"
     found = find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -122,6 +127,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(leaks)) AS n_items",
         "get(leaks, 0).item_id AS item_id",
         "nvl(get(leaks, 0).score, 0D) AS score",
+        f"array_join(transform(leaks, l -> {leak}), ',') AS leaks",
     )
 
 
