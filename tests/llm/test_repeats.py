@@ -17,10 +17,12 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support.results import assert_same_records, records, values
+from tillworks.llm import repeats
 from tillworks.llm.definitions import REPEATED_PASSAGE_REMOVAL_SQL
 from tillworks.llm.substring_dedup import remove_repeated_passages, repeated_passage_removal
 from tillworks.llm.suffix_dedup import remove_repeated_bytes, repeated_byte_removal, sort_suffixes
 from tillworks.llm.texts import Texts
+from tillworks.llm.winnowing import Winnowing
 
 STORY, PHRASE = prose(0, 300), prose(1, 24)
 ROWS = with_odd_rows(
@@ -99,6 +101,19 @@ def test_an_empty_table_gives_no_rows(spark, remove):
     assert values(remove(documents(spark, []))) == []
 
 
+def test_the_segments_of_a_long_text_come_in_small_batches_and_hold_every_window_once():
+    text = prose(9, 200_000).encode()
+    search = repeats.RepeatSearch(Texts.of, Winnowing(400, 200), kernel=None)
+    tokens = search.tokenize(pa.array([text]))
+    seeds, origins = search.winnowing.seeds(tokens), np.zeros(1, np.int64)
+    batches = list(repeats._segments(tokens, seeds, search, pa.array([1]), origins))
+    assert max(batch.nbytes for batch in batches) < 250_000 < len(text)
+    segments = pa.Table.from_batches(batches).to_pylist()
+    assert all(row["content"] == text[row["start"] : row["end"]] for row in segments)
+    windows = [at for row in segments for at in range(row["start"], row["end"] - 399)]
+    assert windows == list(range(len(text) - 399))
+
+
 def test_the_radix_sort_orders_suffixes_to_the_depth_and_keeps_the_equal_ones():
     text = prose(8, 600, vocabulary=2).encode()
     starts = np.arange(len(text) - 18)
