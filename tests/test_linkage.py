@@ -1,15 +1,19 @@
 """The linking jobs that SQL cannot state, against brute force and held-out verdicts."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
+from zlib import crc32
 
 import pytest
 
-from tests.support.brute_force import components, greedy_pairs, jaccard
+from tests.support.brute_force import components, edit_distance, greedy_pairs, jaccard
 from tests.support.results import area_under_roc, ask, values
 from tests.support.tables import MILLER, NOON, NOWAK, SHOP, add_file, shop_feeds, write_shop
 from tillworks import queries
+from tillworks.linkage import learned
 from tillworks.linkage.learned import learn_score, reviewed_pairs, write_linked_report
+from tillworks.operators import joins
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.tables import read_table
 
@@ -128,6 +132,82 @@ def test_slips_are_linked_and_strangers_are_not(spark, medium_dir, tmp_path):
     assert written.counters == counters
 
 
+def feeds_of(session, folder, buyers, customers):
+    """Feeds with a sale for each buyer and a line for each customer, given as phone and name."""
+    lines = {
+        "sale": [f"{name}, +{phone}, S, P, T, 1, 1, 0, EUR" for phone, name in buyers],
+        "customer": [f"EWA, {name}, POL, HEL, PIER 1, +{phone}" for phone, name in customers],
+    }
+    return shop_feeds(session, folder, **lines)
+
+
+def test_linking_weighs_the_customers_that_brute_force_finds(strained, tmp_path):
+    # Made-up people from so few letters and digits that blocks are crowded.
+    rng = random.Random(4)
+
+    def person():
+        phone = rng.choice(["9", "77777", "12"]) + "".join(rng.choices("709", k=rng.randint(0, 8)))
+        return phone, rng.choice(["xyxyxy", "".join(rng.choices("xyż", k=rng.randint(1, 7)))])
+
+    customers = sorted({person() for _ in range(400)})
+    buyers = sorted({person() for _ in range(400)} - set(customers))
+    holders = Counter(part for customer in customers for part in customer)
+
+    def shortened(phone):
+        return {phone[:at] + phone[at + 1 :] for at in range(len(phone) + 1)}
+
+    def is_candidate(buyer, customer):
+        (typed, name), (phone, known_name) = buyer, customer
+        slips = (
+            typed[:at] + typed[at + width :] == phone[:at] + phone[at + 3 :]
+            for at in range(min(len(typed), len(phone)))
+            for width in (2, 3, 4)
+        )
+        return (
+            any(holders[part] == 1 for part in set(buyer) & set(customer))
+            or (name == known_name and any(slips))
+            or (shortened(typed) & shortened(phone) and edit_distance(name, known_name) <= 2)
+        )
+
+    def best_key(buyer):
+        found = [customer for customer in customers if is_candidate(buyer, customer)]
+        best = max(found, key=lambda own: crc32(";".join(buyer + own).encode()), default=None)
+        return best and "+" + ";".join(best)
+
+    spelled = "concat_ws(';', buyer_digits, buyer_name, customer_digits, customer_name)"
+    feeds = feeds_of(strained, tmp_path, buyers, customers)
+    links = learned.link_orphans(feeds, f"1D + crc32({spelled})")
+    found = values(links.where("match_key RLIKE ';[xyż]+$'"), "match_key", "customer_key")
+    assert found == sorted(("+" + ";".join(buyer), best_key(buyer)) for buyer in buyers)
+
+
+def test_linking_shuffles_neither_matched_sales_nor_a_customer_per_digit(
+    strained, tmp_path, monkeypatch
+):
+    # Made-up customers with five sales each, and one mistyped sale.
+    customers = [(f"{7**power % 10**12:012}", f"NAME{power}") for power in range(20, 120)]
+    feeds = feeds_of(strained, tmp_path, [*customers * 5, (customers[0][0], "NAMA20")], customers)
+    shuffled, salted_join = [], joins.salted_join
+
+    def watched_join(facts, dimension, hot, *how):
+        # This session does not even broadcast the short lookup lists.
+        if hot.keys not in [("store_id",), ("currency_code",)]:
+            shuffled.extend([facts, dimension])
+        return salted_join(facts, dimension, hot, *how)
+
+    for module in (joins, learned):
+        monkeypatch.setattr(module, "salted_join", watched_join)
+    score = "double(buyer_digits = customer_digits)"
+    written = write_linked_report(feeds, score, str(tmp_path / "out"))
+
+    def rows_with(*columns):
+        return sum(side.count() for side in shuffled if set(columns) <= set(side.columns))
+
+    assert written.counters["sales_linked"] == 1
+    assert 0 < rows_with("product_code") < 10
+    assert 0 < rows_with("customer_digits", "signature") < 3 * len(customers)
+
+
 def test_links_agree_with_held_out_verdicts_and_enter_the_report(spark, medium_dir, tmp_path):
     older = read_table(spark, medium_dir, "match_reviews").where("reviewed_at < '2026-03-01'")
     feeds = Feeds.in_folder(spark, medium_dir)

@@ -12,6 +12,7 @@ from tillworks.functions.sql import named
 from tillworks.operators.hot_keys import find_hot_keys
 from tillworks.operators.joins import join_dimension, salted_join
 from tillworks.operators.unions import union_all
+from tillworks.sinks.workspace import materialize
 
 DIRECT_BLOCK_SIZE = 32
 
@@ -25,12 +26,7 @@ def join_within_distance(probes: DataFrame, known: DataFrame, max_distance: int)
     Both sides have a ``block``. Probes spell their text in ``probe_text``, known rows in
     ``known_text``. Rows must be distinct. Other columns are kept, and ``distance`` is added.
     """
-    crowded = (
-        union_all(side.select("block") for side in (probes, known))
-        .groupBy("block")
-        .agg(*named(crowded=f"count(*) > {DIRECT_BLOCK_SIZE}"))
-        .where("crowded")
-    )
+    crowded = crowded_blocks(probes, known)
 
     def signed(rows: DataFrame, text: str, signatures: str) -> DataFrame:
         marked = join_dimension(rows, crowded, ["block"], "left", spread_by=["block", text])
@@ -45,6 +41,16 @@ def join_within_distance(probes: DataFrame, known: DataFrame, max_distance: int)
     return met.drop("signature").selectExpr("*", distance).where("distance >= 0").distinct()
 
 
+def crowded_blocks(*sides: DataFrame) -> DataFrame:
+    """Each ``block`` with too many rows to compare them directly, marked as ``crowded``.
+
+    They are stored, so their real size decides whether the sides are shuffled to look them up.
+    """
+    blocks = union_all(side.select("block") for side in sides).groupBy("block")
+    marked = blocks.agg(*named(crowded=f"count(*) > {DIRECT_BLOCK_SIZE}"))
+    return materialize(marked.where("crowded"))
+
+
 def _known_signatures(text: str, edits: int) -> str:
     pieces = _pieces(text, f"length({text})", "0", edits)
     return f"if(length({text}) <= {SHORT_TEXT}, {_deletions(text, edits)}, {pieces})"

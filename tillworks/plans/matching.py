@@ -119,15 +119,17 @@ def integrity_violations(feeds: Feeds) -> DataFrame:
     )
 
 
-def find_orphans(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The sales that match nobody, with the ``reason``."""
+def find_orphans(
+    sales: DataFrame, customers: DataFrame, spread_by: Sequence[str] = LINE
+) -> DataFrame:
+    """The sales that match nobody, with the ``reason``. Distinct buyers need no ``spread_by``."""
     standing = key_standing(customers).selectExpr(*KEY, "has_region", "size(regions) AS matches")
     reason = """
         CASE WHEN has_region THEN 'repeated_key'
              WHEN NOT has_region THEN 'blank_country'
              ELSE 'unknown_key' END AS reason"""
     return (
-        join_dimension(sales, standing, KEY, "left", LINE)
+        join_dimension(sales, standing, KEY, "left", spread_by)
         .where("coalesce(matches, 0) = 0")
         .selectExpr(*sales.columns, reason)
     )

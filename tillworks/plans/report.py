@@ -9,7 +9,7 @@ from tillworks.functions.keys import REGION_ARRAY
 from tillworks.functions.sql import comma_list, extend, named
 from tillworks.operators.guards import count_offenders, require_none
 from tillworks.operators.hot_keys import find_hot_keys
-from tillworks.operators.joins import join_dimension, salted_join
+from tillworks.operators.joins import join_dimension, narrowed_to, salted_join
 from tillworks.operators.ordered import KeyOrder, row_count, row_number
 from tillworks.operators.unions import union_all
 from tillworks.plans.audit import strict_checks
@@ -26,7 +26,7 @@ from tillworks.plans.matching import (
 from tillworks.plans.routing import merge_regions, split_by_region, with_country_name
 from tillworks.settings import RECORD_SALES
 from tillworks.sinks.outputs import JobResult, Output, replace_outputs, run_together
-from tillworks.sinks.workspace import materialize_counting, new_folder
+from tillworks.sinks.workspace import materialize, materialize_counting, new_folder
 from tillworks.sources.feeds import Feeds
 from tillworks.sources.layouts import CUSTOMER_RECORD, SALE_RECORD
 
@@ -47,6 +47,9 @@ _RECORD = (
 # How many oversized customers an error names.
 _NAMED_IN_ERROR = 10
 
+# Sales are first counted in buckets of keys. So many average buckets would fill one record.
+_BUCKETS_PER_RECORD = 100
+
 
 class RecordTooLarge(Exception):
     """Some customers have more sales than one row may hold."""
@@ -209,10 +212,18 @@ def _violations(feeds: Feeds) -> Output:
 
 def _require_records_fit(customers: DataFrame, sales: DataFrame, on: Sequence[str]) -> None:
     limit = RECORD_SALES.get(sales.sparkSession)
-    if sales.count() <= limit:
+    if (total := sales.count()) <= limit:
+        return
+    buckets = total * _BUCKETS_PER_RECORD // max(limit, 1)
+    keyed = sales.selectExpr(*on, f"pmod(hash({comma_list(on)}), {buckets}) AS bucket")
+    overfull = keyed.groupBy("bucket").count().where(f"count > {limit}").select("bucket")
+    overfull, suspects = materialize_counting(overfull)
+    if not suspects:
         return
-    large = sales.groupBy(*on).count().where(f"count > {limit}")
-    largest = join_dimension(large, customers, on).orderBy("count", ascending=False)
+    suspected = join_dimension(keyed, overfull, ["bucket"], "semi")
+    large = materialize(suspected.groupBy(*on).count().where(f"count > {limit}"))
+    owners = narrowed_to(customers, large, on)
+    largest = join_dimension(large, owners, on).orderBy("count", ascending=False)
     if found := largest.select(*CUSTOMER_KEY, "count").take(_NAMED_IN_ERROR):
         listed = comma_list(f"{key!r} in {region} ({count})" for region, key, count in found)
         raise RecordTooLarge(
